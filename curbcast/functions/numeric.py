@@ -20,6 +20,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def denoised(total: Column) -> Column:
+    """A sum of doubles to 12 significant digits; later digits depend on the order of its rows."""
+    return F.format_string("%.11e", total.cast("double")).cast("double")
+
+
 def sum_or_zero(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 

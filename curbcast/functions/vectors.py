@@ -15,8 +15,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def collect_dense(slot: Column, value: Column, length: int) -> Column:
-    """Aggregate to ``length`` values: each ``value`` at its ``slot`` (from 0), 0 elsewhere.
+def collect_dense(slot: Column, value: Column, length: int, filler: Column | int = 0) -> Column:
+    """Aggregate to ``length`` values: each ``value`` at its ``slot`` (from 0), else ``filler``.
 
     Slots must be unique within a group, and those out of range are ignored, so a group never
     holds more than ``length`` entries. The cost is linear, unlike a lookup in a Spark map.
@@ -25,7 +25,7 @@ def collect_dense(slot: Column, value: Column, length: int) -> Column:
     collected = F.sort_array(F.collect_list(F.when(slot.between(0, length - 1), entry)))
 
     def pad(entries: Column) -> Column:
-        slots, zero = entries["slot"], F.lit(0)
+        slots, absent = entries["slot"], F.lit(filler)
         gaps = F.zip_with(
             F.concat(F.array(F.lit(-1)), slots),
             F.concat(slots, F.array(F.lit(length))),
@@ -33,8 +33,8 @@ def collect_dense(slot: Column, value: Column, length: int) -> Column:
         )
         runs = F.zip_with(
             gaps,
-            F.concat(entries["value"], F.array(zero)),
-            lambda gap, present: F.concat(F.array_repeat(zero, gap), F.array(present)),
+            F.concat(entries["value"], F.array(absent)),
+            lambda gap, present: F.concat(F.array_repeat(absent, gap), F.array(present)),
         )
         return F.slice(F.flatten(runs), 1, length)
 

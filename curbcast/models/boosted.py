@@ -17,11 +17,9 @@ from curbcast.operators.features import LAGS, feature_matrix, feature_names
 from curbcast.operators.histories import Forecaster
 from curbcast.session import materialize
 from curbcast.sources.files import Folder
-from curbcast.study import Study
+from curbcast.study import DEFAULT_STUDY, Study
 
 MODEL_FOLDER = "boosted_model"
-# Hours of history that give one training row with all its lags.
-MIN_TRAINING_HOURS = max(LAGS) + 1
 
 _MIN_ROWS_PER_LEAF = 20
 # Boosting makes hundreds of passes, so a task must be large enough to outweigh its scheduling.
@@ -38,7 +36,7 @@ class BoostedModel:
 
     @classmethod
     def fit(
-        cls, matrix: DataFrame, n_trees: int = 100, seed: int = 42, lags: Sequence[int] = LAGS
+        cls, matrix: DataFrame, study: Study = DEFAULT_STUDY, lags: Sequence[int] = LAGS
     ) -> BoostedModel | None:
         """Train on every row of a feature matrix; ``None`` if it has none.
 
@@ -63,13 +61,13 @@ class BoostedModel:
         learner = GBTRegressor(
             labelCol="y",
             weightCol="weight",
-            maxIter=n_trees,
-            maxDepth=5,
+            maxIter=study.trees,
+            maxDepth=study.tree_depth,
             maxBins=255,
             # MLlib fits each tree to twice the residual, so this is a learning rate of 0.1.
             stepSize=0.05,
             minWeightFractionPerNode=min(_MIN_ROWS_PER_LEAF / rows, 0.25),
-            seed=seed,
+            seed=study.seed,
         )
         return cls(learner.fit(training), tuple(lags))
 
@@ -109,7 +107,7 @@ class TreeArrays:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeArrays:
-        """Read the nodes of a saved :class:`BoostedModel`: at most 63 per tree."""
+        """Read the nodes of a saved :class:`BoostedModel`; its depth bounds their number."""
         description = Folder(spark, path).read_json("features.json")
         nodes = (
             spark.read.parquet(f"{path}/trees/data")
@@ -151,7 +149,7 @@ class TreeArrays:
 def train_forecaster(dense: DataFrame, model_path: str, study: Study) -> Forecaster:
     """Fit on gap-free histories, save the model, and return its recursive forecaster."""
     spark = dense.sparkSession
-    model = BoostedModel.fit(feature_matrix(dense), study.trees, study.seed)
+    model = BoostedModel.fit(feature_matrix(dense), study)
     if model is None:
         return lambda horizon: F.lit(None).cast("array<double>")
     model.save(spark, model_path)

@@ -54,22 +54,19 @@ class ZeroShot:
 
     def median(self, horizon: int) -> Column:
         """A forecaster for the paths' hourly median. The paths never leave the worker."""
-        load_sampler = _sampler_loader(self.load_predictor, horizon, self.n_samples)
+        sample = _Sampler(self.load_predictor, horizon, self.n_samples)
 
         @F.pandas_udf("array<double>")
-        def median_path(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-            sample = load_sampler()
-            for histories, seeds in batches:
-                yield pd.Series([np.median(p, axis=0) for p in map(sample, histories, seeds)])
+        def median_path(histories: pd.Series, seeds: pd.Series) -> pd.Series:
+            return pd.Series([np.median(paths, axis=0) for paths in map(sample, histories, seeds)])
 
         return median_path("history", self._series_seed())
 
     def sample_paths(self, histories: DataFrame, horizon: int) -> DataFrame:
         """``unique_id``, ``last_ds`` and ``paths``, an array of ``n_samples`` arrays."""
-        load_sampler = _sampler_loader(self.load_predictor, horizon, self.n_samples)
+        sample = _Sampler(self.load_predictor, horizon, self.n_samples)
 
         def draw_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sample = load_sampler()
             for batch in batches:
                 for start in range(0, len(batch), _SERIES_PER_OUTPUT_BATCH):
                     series = batch.iloc[start : start + _SERIES_PER_OUTPUT_BATCH]
@@ -87,22 +84,20 @@ class ZeroShot:
         return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "unique_id"), 1)
 
 
-def _sampler_loader(load_predictor: PredictorLoader, horizon: int, n_samples: int) -> Callable:
-    """A loader for ``sample(history, seed)``, which calls the predictor and checks its output."""
+class _Sampler:
+    """Calls a predictor and checks its output. Each task's copy loads it on first use."""
 
-    def load() -> Callable[[np.ndarray, int], np.ndarray]:
-        predictor = load_predictor()
+    def __init__(self, load_predictor: PredictorLoader, horizon: int, n_samples: int) -> None:
+        self._load, self._shape = load_predictor, (n_samples, horizon)
+        self._predictor: Predictor | None = None
 
-        def sample(history: np.ndarray, seed: int) -> np.ndarray:
-            paths = np.asarray(predictor(history.copy(), horizon, n_samples, seed), dtype=float)
-            if paths.shape != (n_samples, horizon):
-                raise ValueError(
-                    f"predictor returned shape {paths.shape}, expected {(n_samples, horizon)}"
-                )
-            if not np.isfinite(paths).all():
-                raise ValueError("predictor returned values that are not finite")
-            return paths
-
-        return sample
-
-    return load
+    def __call__(self, history: np.ndarray, seed: int) -> np.ndarray:
+        if self._predictor is None:
+            self._predictor = self._load()
+        n_samples, horizon = self._shape
+        paths = np.asarray(self._predictor(history.copy(), horizon, n_samples, seed), dtype=float)
+        if paths.shape != self._shape:
+            raise ValueError(f"predictor returned shape {paths.shape}, expected {self._shape}")
+        if not np.isfinite(paths).all():
+            raise ValueError("predictor returned values that are not finite")
+        return paths

@@ -84,16 +84,13 @@ def score_by_step(results: DataFrame, models: Sequence[str]) -> DataFrame:
 
     Rows are summed per series and time first, so copies cannot swell a series' window.
     """
-    times = (
-        results.where(F.col("ds").isNotNull())
-        .groupBy(*KEY)
-        .agg(*(F.struct(F.lit(m).alias("model"), *error_sums(m)).alias(m) for m in models))
-    )
+    sums = (F.struct(F.lit(name).alias("model"), *error_sums(name)) for name in models)
+    times = results.groupBy(*KEY).agg(F.array(*sums).alias("models"))
     first_time = F.min("ds").over(Window.partitionBy("unique_id"))
     return (
         times.withColumn("step", hours_between(first_time, F.col("ds")) + 1)
-        .select("step", F.inline(F.array(*models)))
-        .where(F.col("n_scored") > 0)
+        .select("step", F.inline_outer("models"))
+        .where(F.col("step").isNotNull() & (F.col("n_scored") > 0))
         .groupBy("model", "step")
         .agg(
             F.sum("n_scored").alias("n_scored"),
@@ -104,15 +101,14 @@ def score_by_step(results: DataFrame, models: Sequence[str]) -> DataFrame:
     )
 
 
+def absolute_error(forecast: str) -> Column:
+    return F.abs(finite_or_null(F.col("y")) - finite_or_null(F.col(forecast)))
+
+
 def absolute_errors(results: DataFrame, models: Sequence[str]) -> DataFrame:
     """``model`` and ``abs_error`` for every row and model that has both values."""
-    actual = finite_or_null(F.col("y"))
-    errors = (F.abs(actual - finite_or_null(F.col(name))).alias(name) for name in models)
-    return (
-        results.select(*KEY, *errors)
-        .unpivot(KEY, list(models), "model", "abs_error")
-        .where(F.col("abs_error").isNotNull())
-    )
+    errors = results.select(*(absolute_error(name).alias(name) for name in models))
+    return errors.unpivot([], list(models), "model", "abs_error").dropna()
 
 
 def largest_errors(results: DataFrame, models: Sequence[str], k: int) -> DataFrame:
@@ -120,11 +116,13 @@ def largest_errors(results: DataFrame, models: Sequence[str], k: int) -> DataFra
 
     Spark applies the rank limit inside each task, so only ``k`` rows per model leave it.
     """
+    is_timed = F.col("ds").isNotNull()
     worst_first = Window.partitionBy("model").orderBy(F.desc("abs_error"), *KEY)
     return (
-        absolute_errors(results.where(F.col("ds").isNotNull()), models)
-        .groupBy("model", *KEY)
-        .agg(F.max("abs_error").alias("abs_error"))
+        results.groupBy(*KEY)
+        .agg(*(F.max(F.when(is_timed, absolute_error(name))).alias(name) for name in models))
+        .unpivot(KEY, list(models), "model", "abs_error")
+        .where(F.col("abs_error").isNotNull())
         .select("model", F.row_number().over(worst_first).alias("ranking"), *KEY, "abs_error")
         .where(F.col("ranking") <= k)
     )

@@ -6,45 +6,59 @@ never longer than its span has hours; the data grows in the number of rows, whic
 Splitting, lagging, forecasting and scoring are then row-local and need no further shuffle.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.times import add_hours, wall_clock
 from curbcast.functions.vectors import collect_dense, drop_last
-from curbcast.operators.panel import hour_slot, settle_reports
-from curbcast.period import Period
-from curbcast.session import task_count
+from curbcast.operators.panel import hour_slot, spread_series
+from curbcast.period import DAY_HOURS, Period
 
 # Given a horizon, an expression over a history frame for that many future values.
 Forecaster = Callable[[int], Column]
 
 
-def dense_histories(panel: DataFrame, span: Period) -> DataFrame:
-    """Every series of the panel over exactly the hours of ``span``, with 0 where it has no row."""
-    return _by_series(panel).agg(
-        wall_clock(span.last_hour).alias("last_ds"),
-        collect_dense(hour_slot(span), F.col("y"), span.hours).alias("history"),
-    )
-
+def dense_histories(reports: DataFrame, span: Period) -> DataFrame:
+    """Every series over exactly the hours of ``span``: its largest ``y`` in each, or else 0.
 
-def report_histories(reports: DataFrame, span: Period) -> DataFrame:
-    """:func:`dense_histories` straight from usable reports.
-
-    Reports outside ``span`` lose their time, so they collapse to one row per series before the
-    shuffle. A short span is then cheap, and a series that is silent in it still gets its zeros.
+    ``reports`` may be a panel or raw reports. They are first folded into one row per series and
+    day, with a column for each hour. That aggregate has a fixed size and runs on the map side,
+    so a series' repeats never pile up anywhere, and the shuffles move days instead of hours.
+    Reports outside the span fold into a single row, which keeps a silent series in the result.
     """
-    ds = F.col("ds")
-    return dense_histories(
-        settle_reports(reports.withColumn("ds", F.when(span.contains(ds), ds))), span
+    slot = F.when(span.contains(F.col("ds")), hour_slot(span))
+    placed = reports.select(
+        "unique_id", F.floor(slot / DAY_HOURS).alias("day"), (slot % DAY_HOURS).alias("hour"), "y"
+    )
+    hours = (F.expr(f"coalesce(max(y) FILTER (WHERE hour = {h}), 0)") for h in range(DAY_HOURS))
+    days = placed.groupBy("unique_id", "day").agg(F.array(*hours).alias("hours"))
+    every_day = collect_dense(
+        F.col("day"),
+        F.col("hours"),
+        math.ceil(span.hours / DAY_HOURS),
+        filler=F.array_repeat(F.lit(0.0), DAY_HOURS),
+    )
+    return (
+        spread_series(days)
+        .groupBy("unique_id")
+        .agg(
+            wall_clock(span.last_hour).alias("last_ds"),
+            F.slice(F.flatten(every_day), 1, span.hours).alias("history"),
+        )
     )
 
 
 def observed_histories(panel: DataFrame) -> DataFrame:
     """Each series as it is: absent hours are skipped and ``last_ds`` is the series' own."""
     in_time_order = F.sort_array(F.collect_list(F.struct("ds", "y")))
-    return _by_series(panel).agg(F.max("ds").alias("last_ds"), in_time_order["y"].alias("history"))
+    return (
+        spread_series(panel)
+        .groupBy("unique_id")
+        .agg(F.max("ds").alias("last_ds"), in_time_order["y"].alias("history"))
+    )
 
 
 def at_least(histories: DataFrame, values: int) -> DataFrame:
@@ -86,8 +100,3 @@ def future_rows(
         *keep,
         "values.*",
     )
-
-
-def _by_series(panel: DataFrame) -> GroupedData:
-    """Models run in the stage that follows this shuffle, so it gets a task for every core."""
-    return panel.repartition(task_count(panel.sparkSession), "unique_id").groupBy("unique_id")

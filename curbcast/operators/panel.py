@@ -8,9 +8,10 @@ group a panel by series. Raw input gets there through a map-side aggregate first
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.functions.numeric import is_finite, sum_or_zero
+from curbcast.functions.numeric import denoised, is_finite, sum_or_zero
 from curbcast.functions.times import add_hours, hour_number, hour_start, hours_between, wall_clock
 from curbcast.period import HOUR, Period
+from curbcast.session import task_count
 
 KEY = ["unique_id", "ds"]
 
@@ -54,17 +55,27 @@ def hour_slot(span: Period) -> Column:
     return hours_between(wall_clock(span.start), F.col("ds"))
 
 
+def spread_series(rows: DataFrame) -> DataFrame:
+    """Shuffle by series into a task for every core, since models run in the stage that follows."""
+    return rows.repartition(task_count(rows.sparkSession), "unique_id")
+
+
 def series_totals(fact: DataFrame, key: str, target: str) -> DataFrame:
     return (
         fact.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.sum(target).alias("total"), F.count(target).alias("n_hours"))
+        .agg(sum_or_zero(F.col(target)).alias("total"), F.count(target).alias("n_hours"))
     )
 
 
 def largest_totals(totals: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` largest of :func:`series_totals`; a tie goes to the smaller key."""
-    return totals.orderBy(F.desc("total"), key).limit(k)
+    """The ``k`` largest of :func:`series_totals` with their ``ranking``; ties go to the smaller key.
+
+    Each task keeps only its own top ``k``, and the window sees just the winners.
+    """
+    order = [F.desc("comparable"), key]
+    top = totals.withColumn("comparable", denoised(F.col("total"))).orderBy(*order).limit(k)
+    return top.withColumn("ranking", F.row_number().over(Window.orderBy(*order))).drop("comparable")
 
 
 def keep_top_series(fact: DataFrame, key: str, target: str, k: int) -> DataFrame:
@@ -101,7 +112,7 @@ def mark_holdout(panel: DataFrame, rows: int) -> DataFrame:
     series = Window.partitionBy("unique_id").orderBy("ds")
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     index = F.row_number().over(series)
-    return panel.withColumns(
+    return spread_series(panel).withColumns(
         {"row_index": index, "is_test": index > F.count("*").over(whole_series) - rows}
     )
 

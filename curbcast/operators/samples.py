@@ -10,20 +10,22 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.numeric import is_finite
+from curbcast.functions.numeric import is_finite, percent_or_zero
 from curbcast.functions.times import add_hours
 from curbcast.functions.vectors import sorted_quantile, transpose
-from curbcast.operators.panel import KEY
-from curbcast.session import materialize, task_count
+from curbcast.operators.accuracy import merge_forecast
+from curbcast.operators.panel import KEY, spread_series
+from curbcast.session import broadcast_if_small, task_count
 
 MEDIAN = {"zero_shot": 0.5}
 BAND = {"q10": 0.1, "q90": 0.9}
+DECILES = {f"q{tenth}0": tenth / 10 for tenth in range(1, 10)}
 
 _BAND_TOLERANCE = 1e-6
 
 
 def pooled_quantiles(
-    paths: DataFrame, quantiles: Mapping[str, float], max_gathered: int = 500
+    paths: DataFrame, quantiles: Mapping[str, float], max_gathered: int = 1000
 ) -> DataFrame:
     """``n_samples`` and one column per named quantile, for every non-empty pool.
 
@@ -34,12 +36,40 @@ def pooled_quantiles(
     most_paths = counts.agg(F.max("count")).first()[0] or 0
     if most_paths <= max_gathered:
         return _gathered_quantiles(paths, quantiles)
-    crowded = materialize(counts.where(F.col("count") > max_gathered).select("unique_id"))
+    crowded = broadcast_if_small(counts.where(F.col("count") > max_gathered).select("unique_id"))
     return _gathered_quantiles(paths.join(crowded, "unique_id", "anti"), quantiles).unionByName(
         _bracketed_quantiles(paths.join(crowded, "unique_id", "semi"), quantiles, most_paths)
     )
 
 
+def with_median(results: DataFrame, paths: DataFrame) -> DataFrame:
+    """``results`` with each pool's median as the ``zero_shot`` forecast."""
+    return merge_forecast(results, pooled_quantiles(paths, MEDIAN), "zero_shot")
+
+
+def quantile_loss(results: DataFrame, paths: DataFrame) -> DataFrame:
+    """For each decile, its weighted pinball loss and the share of actuals at or below it.
+
+    The loss is scaled so that it equals WAPE at the median. For well-calibrated paths the share
+    is close to the ``level``.
+    """
+    levels = (F.struct(F.lit(q).alias("level"), F.col(n).alias("value")) for n, q in DECILES.items())
+    y, level = F.col("y"), F.col("level")
+    excess = y - F.col("value")
+    pinball = F.greatest(level * excess, (level - 1) * excess)
+    return (
+        results.where(is_finite(y))
+        .join(pooled_quantiles(paths, DECILES), KEY)
+        .select(y, F.inline(F.array(*levels)))
+        .groupBy(level)
+        .agg(
+            F.count("*").alias("n_scored"),
+            percent_or_zero(2 * F.sum(pinball), F.sum(y)).alias("weighted_loss"),
+            (F.count_if(excess <= _BAND_TOLERANCE) / F.count("*")).alias("share_at_or_below"),
+        )
+    )
+
+
 def band_coverage(results: DataFrame, paths: DataFrame) -> DataFrame:
     """Per series, how often the actual ``y`` lies inside the paths' 80% band."""
     y, low, high = F.col("y"), F.col("q10"), F.col("q90")
@@ -65,8 +95,7 @@ def _step_time() -> Column:
 def _gathered_quantiles(paths: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Shuffle whole paths once by series; pooling and sorting then stay inside the task."""
     steps = (
-        paths.where(F.size("sample_path") > 0)
-        .repartition(task_count(paths.sparkSession), "unique_id")
+        spread_series(paths.where(F.size("sample_path") > 0))
         .groupBy("unique_id", "context_end")
         .agg(F.collect_list("sample_path").alias("paths"))
         .select("*", F.posexplode(transpose(F.col("paths"))).alias("position", "values"))
@@ -92,10 +121,11 @@ def _bracketed_quantiles(
     A sketch with a guaranteed rank error first puts a narrow bracket around each quantile.
     Moving every value outside the brackets onto a bracket's edge leaves the order statistics
     inside them unchanged, and shrinks a pool of ``n`` values to on the order of ``sqrt(n)``
-    distinct ones, which ``percentile`` counts on the map side.
+    distinct ones, which are counted on the map side.
     """
     values = (
-        paths.select("*", F.posexplode("sample_path").alias("position", "value"))
+        paths.repartition(task_count(paths.sparkSession))
+        .select("*", F.posexplode("sample_path").alias("position", "value"))
         .where(is_finite(F.col("value")))
         .select("unique_id", _step_time(), "value")
     )
@@ -106,22 +136,23 @@ def _bracketed_quantiles(
         for q in sorted(quantiles.values())
         for level in (max(q - margin, 0.0), min(q + margin, 1.0))
     ]
-    brackets = materialize(
-        values.groupBy(*KEY).agg(
-            F.count("*").alias("size"), F.percentile_approx("value", levels, accuracy).alias("edges")
-        )
+    brackets = values.groupBy(*KEY).agg(
+        F.count("*").alias("size"), F.percentile_approx("value", levels, accuracy).alias("edges")
     )
     value, edges = F.col("value"), F.col("edges")
     # In a small pool the margin would be narrower than the two values to interpolate between.
     snapped = F.when(F.col("size") <= 2 * accuracy, value)
     for low in range(0, len(levels), 2):
         snapped = snapped.when(value <= edges[low + 1], F.greatest(value, edges[low]))
-    exact = F.percentile(snapped.otherwise(edges[len(levels) - 1]), list(quantiles.values()))
+    exact = F.percentile(value, list(quantiles.values()), frequency=F.col("count"))
     return (
-        values.join(brackets, KEY)
-        .groupBy(*KEY)
+        values.join(broadcast_if_small(brackets), KEY)
+        # Not the join's own key, so Spark need not keep a pool together and may split it.
+        .groupBy(F.struct(*KEY).alias("pool"), snapped.otherwise(F.array_max(edges)).alias("value"))
+        .count()
+        .groupBy(*(F.col("pool")[name].alias(name) for name in KEY))
         .agg(
-            F.count("*").alias("n_samples"),
+            F.sum("count").alias("n_samples"),
             *(exact[index].alias(name) for index, name in enumerate(quantiles)),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbcast.models import boosted
 from curbcast.models.baselines import seasonal_naive
 from curbcast.operators import accuracy, demand
+from curbcast.operators.features import MIN_TRAINING_HOURS
 from curbcast.operators.histories import at_least, dense_histories, forecast, hold_out
 from curbcast.operators.panel import KEY, zone_panel
 from curbcast.period import DAY_HOURS
@@ -68,7 +69,7 @@ def boosted_next_month_backtest(
     if not later:
         raise InputError("testing on the next month needs a second trip file")
     dense = dense_histories(_hourly_panel(inputs.first_month_trips()), first.period)
-    training = materialize(at_least(dense, boosted.MIN_TRAINING_HOURS))
+    training = materialize(at_least(dense, MIN_TRAINING_HOURS))
     model = boosted.train_forecaster(training, warehouse.path(boosted.MODEL_FOLDER), study)
     hours = forecast(training, {"boosted": model}, study.horizon)
     forecasts = warehouse.replace("next_month_forecasts", hours)

@@ -16,6 +16,7 @@ from curbcast.models.arima import auto_arima
 from curbcast.models.baselines import seasonal_naive
 from curbcast.models.zero_shot import PredictorLoader, ZeroShot
 from curbcast.operators import accuracy, histories, panel
+from curbcast.operators.features import MIN_TRAINING_HOURS
 from curbcast.operators.histories import Forecaster
 from curbcast.operators.panel import KEY
 from curbcast.period import DAY_HOURS
@@ -70,7 +71,7 @@ def baseline_stage(
 
 def boosted_stage(zones: DataFrame, warehouse: Warehouse, study: Study) -> DataFrame:
     """Train one boosted model on all zones' training hours and forecast the holdout with it."""
-    training = materialize(filled_holdout(zones, study.horizon, boosted.MIN_TRAINING_HOURS))
+    training = materialize(filled_holdout(zones, study.horizon, MIN_TRAINING_HOURS))
     model = boosted.train_forecaster(training, warehouse.path(boosted.MODEL_FOLDER), study)
     hours = histories.forecast(training, {"boosted": model}, study.horizon)
     results = warehouse.replace(BOOSTED_RESULTS, hours.drop("step"))

@@ -7,6 +7,7 @@ from curbcast.models import boosted
 from curbcast.models.baselines import seasonal_naive
 from curbcast.models.zero_shot import PredictorLoader, ZeroShot, load_seasonal_draws
 from curbcast.operators import accuracy, panel
+from curbcast.operators.features import MIN_TRAINING_HOURS
 from curbcast.operators.histories import forecast
 from curbcast.period import DAY_HOURS
 from curbcast.plans.backtests import stages
@@ -71,14 +72,14 @@ def four_model_benchmark(
 ) -> DataFrame:
     """Rank seasonal naive, ARIMA, boosted trees and zero-shot on one shared holdout."""
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
-    training = materialize(stages.filled_holdout(zones, study.horizon, boosted.MIN_TRAINING_HOURS))
+    training = materialize(stages.filled_holdout(zones, study.horizon, MIN_TRAINING_HOURS))
     models = stages.statistical_models() | {
         "boosted": boosted.train_forecaster(training, warehouse.path(boosted.MODEL_FOLDER), study),
         "zero_shot": ZeroShot(load_predictor, study.n_samples, study.seed).median,
     }
     hours = forecast(training, models, study.horizon).drop("step")
     results = warehouse.replace("benchmark_results", hours)
-    scores = accuracy.leaderboard(results, list(models), BASELINE)
+    scores = accuracy.leaderboard(results, list(models), BASELINE).where(F.col("n_rows") > 0)
     return warehouse.replace(
         "leaderboard", scores.select("model", "n_scored", "sum_actual", "wape", "change_pct")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.numeric import percent_effect
 from curbcast.functions.times import wall_clock
 from curbcast.models.fixed_effects import two_way_fixed_effects
+from curbcast.models.regression import coefficient_table, least_squares
 from curbcast.operators import demand, did
 from curbcast.period import DAY
 from curbcast.plans.causal.effect import borough_design
@@ -49,6 +50,20 @@ def did_event_study(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
     return did.event_study(design, study.intervention.cutoff)
 
 
+def did_parallel_trends(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Test whether the boroughs were already drifting apart before the price changed.
+
+    Regresses their daily gap in log trips on time. A ``daily_drift`` that differs clearly from
+    0 would carry on past the cutoff and be mistaken for an effect.
+    """
+    gaps = did.daily_gaps(borough_design(Inputs(spark, data_dir, study)))
+    days_to_cutoff = F.datediff("ride_date", wall_clock(study.intervention.cutoff))
+    fit = least_squares(gaps.where(F.col("post") == 0), F.col("gap"), {"daily_drift": days_to_cutoff})
+    return coefficient_table(spark, fit)
+
+
 def did_zone_fixed_effects(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

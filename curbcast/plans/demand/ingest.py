@@ -1,41 +1,53 @@
 """Loading raw trip files and the zone lookup into stored tables."""
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.functions.times import day_start
+from curbcast.period import Period
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.schemas import PICKUP_TIME, PICKUP_ZONE, SURCHARGE, InputError
 from curbcast.sources.trips import read_trips
-from curbcast.sources.versioned import VersionedTable, by_day, day_names
+from curbcast.sources.versioned import VersionedTable
 from curbcast.sources.warehouse import Warehouse
 from curbcast.sources.zones import read_zone_csv
 from curbcast.study import DEFAULT_STUDY, Study, TripFile
 
 
-def trip_table(warehouse: Warehouse) -> VersionedTable:
-    """All ingested trips, by pickup day; ``read(day_names(month))`` opens that month alone."""
-    return VersionedTable(warehouse.spark, warehouse.path("trips"), by_day(PICKUP_TIME))
+class TripTable:
+    """All ingested trips with all their columns, in one partition per file's period."""
 
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._table = VersionedTable(warehouse.spark, warehouse.path("trips"))
 
-def ingest_files(table: VersionedTable, files: Sequence[TripFile]) -> list[str]:
-    """Load each file whose period is not in the table yet, and return the names of those loaded.
+    def read(self, period: Period | None = None) -> DataFrame:
+        """Every trip, or those of one ``period``, for which no other month is opened."""
+        if period is None:
+            return self._table.read()
+        return self._table.read(self._overlapping(period)).where(period.contains(F.col(PICKUP_TIME)))
 
-    A file appears whole or not at all, so after a stop the same call finishes the work.
-    """
-    loaded = []
-    for file in files:
-        days = set(day_names(file.period))
-        present = days & table.partitions()
-        if present == days:
-            continue
-        if present:
-            raise InputError(f"{file.path} overlaps a loaded period, from {min(present)} on")
-        table.replace(read_trips(table.spark, [file]), days)
-        loaded.append(file.name)
-    return loaded
+    def ingest(self, file: TripFile) -> bool:
+        """Load a file unless its period is in the table already; says whether it was loaded.
+
+        A file appears whole or not at all, so after a stop the same call finishes the work.
+        """
+        days = file.period.days
+        partition, loaded = f"{days[0]}_{days[-1]}", self._overlapping(file.period)
+        if loaded == [partition]:
+            return False
+        if loaded:
+            raise InputError(f"{file.path} overlaps the loaded periods {', '.join(loaded)}")
+        self._table.put(read_trips(self._table.spark, [file]), partition)
+        return True
+
+    def _overlapping(self, period: Period) -> list[str]:
+        return [
+            partition
+            for partition in sorted(self._table.partitions())
+            if period.overlaps(Period.of_days(*map(date.fromisoformat, partition.split("_"))))
+        ]
 
 
 def ingest_monthly_trips(
@@ -43,8 +55,9 @@ def ingest_monthly_trips(
 ) -> DataFrame:
     """Load the trip files that are new into one table, and summarise that table by day."""
     warehouse = Warehouse(spark, out_dir)
-    table = trip_table(warehouse)
-    warehouse.report("ingest", loaded=ingest_files(table, Inputs(spark, data_dir, study).trip_files))
+    table = TripTable(warehouse)
+    loaded = [file.name for file in Inputs(spark, data_dir, study).trip_files if table.ingest(file)]
+    warehouse.report("ingest", loaded=loaded)
     return (
         table.read()
         .groupBy(day_start(F.col(PICKUP_TIME)).alias("ride_date"), "source_table")

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.times import add_hours, wall_clock
 from curbcast.models import arima, boosted
-from curbcast.models.baselines import SEASONS
+from curbcast.models.baselines import SEASONS, seasonal_naive
 from curbcast.models.boosted import BoostedModel
-from curbcast.models.regression import coefficient_table, least_squares
-from curbcast.operators.accuracy import pooled_wape, rolling_seasonal_backtest
-from curbcast.operators.features import feature_matrix, feature_names
-from curbcast.operators.histories import forecast, future_rows, hold_out, report_histories
+from curbcast.models.recursive import LinearLagModel, recursive
+from curbcast.models.regression import LinearFit, coefficient_table, least_squares
+from curbcast.operators.accuracy import leaderboard, pooled_wape, rolling_seasonal_backtest
+from curbcast.operators.features import MIN_TRAINING_HOURS, feature_matrix, feature_names
+from curbcast.operators.histories import dense_histories, forecast, future_rows, hold_out
 from curbcast.operators.panel import KEY, observed_span
-from curbcast.period import DAY_HOURS
+from curbcast.period import DAY_HOURS, WEEK_HOURS
 from curbcast.plans.feed.prepare import training_matrix
 from curbcast.plans.feed.series import feed_histories, feed_reports
 from curbcast.session import materialize
+from curbcast.sources.results import BASELINE
 from curbcast.sources.warehouse import Warehouse
 from curbcast.study import DEFAULT_STUDY, Study
 
@@ -57,11 +59,11 @@ def boosted_all_series_backtest(
     """Backtest one boosted-tree model for all series, forecasting the holdout recursively."""
     warehouse = Warehouse(spark, out_dir)
     histories = feed_histories(spark, data_dir, study)
-    training = materialize(hold_out(histories, study.horizon, boosted.MIN_TRAINING_HOURS))
+    training = materialize(hold_out(histories, study.horizon, MIN_TRAINING_HOURS))
     model = boosted.train_forecaster(training, warehouse.path(boosted.MODEL_FOLDER), study)
     hours = forecast(training, {"boosted": model}, study.horizon)
-    results = warehouse.replace("boosted_backtest", hours.select(*KEY, "y", "boosted"))
-    warehouse.report("boosted_backtest", **pooled_wape(results, ["boosted"]))
+    results = warehouse.replace("feed_boosted_backtest", hours.select(*KEY, "y", "boosted"))
+    warehouse.report("feed_boosted_backtest", **pooled_wape(results, ["boosted"]))
     return results
 
 
@@ -74,9 +76,9 @@ def boosted_model_scoring(
     """
     warehouse, reports = Warehouse(spark, out_dir), feed_reports(spark, data_dir, study)
     span = observed_span(reports)
-    matrix = feature_matrix(materialize(report_histories(reports, span)))
+    matrix = feature_matrix(materialize(dense_histories(reports, span)))
     is_held_out = span.last(study.horizon).contains(F.col("ds"))
-    fitted = BoostedModel.fit(matrix.where(~is_held_out), study.trees, study.seed)
+    fitted = BoostedModel.fit(matrix.where(~is_held_out), study)
     if fitted is None:
         scores = matrix.limit(0).withColumn("prediction", F.lit(None).cast("double"))
     else:
@@ -94,17 +96,30 @@ def linear_lag_model_fit(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Least squares on the boosted model's features, as a benchmark that can be read."""
-    terms = {name: F.col(name) for name in feature_names()}
-    fit = least_squares(training_matrix(spark, data_dir, study), F.col("y"), terms)
+    fit = _fit_linear(training_matrix(spark, data_dir, study))
     return coefficient_table(spark, fit).select("term", "estimate", "std_error", "n_obs")
 
 
+def linear_lag_backtest(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Rank the fitted linear lag model, rolled over the holdout, against both seasonal baselines.
+
+    It trains in one pass where the trees take hundreds, so it shows what they have to beat.
+    """
+    histories = feed_histories(spark, data_dir, study)
+    training = materialize(hold_out(histories, study.horizon, MIN_TRAINING_HOURS))
+    models = {BASELINE: seasonal_naive(DAY_HOURS), "weekly_naive": seasonal_naive(WEEK_HOURS)}
+    if fit := _fit_linear(feature_matrix(training)):
+        models["linear_lags"] = recursive(LinearLagModel(fit.estimates))
+    scores = leaderboard(forecast(training, models, study.horizon), list(models), BASELINE)
+    return scores.select("model", "n_scored", "sum_actual", "wape", "change_pct", "ranking")
+
+
 def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Score the daily and weekly baselines from every day that leaves room for the backtest."""
     period = study.feed_period
-    histories = report_histories(feed_reports(spark, data_dir, study), period)
+    histories = dense_histories(feed_reports(spark, data_dir, study), period)
     origins = range(max(SEASONS), period.hours - study.horizon + 1, DAY_HOURS)
     return rolling_seasonal_backtest(histories, origins, SEASONS, study.horizon).select(
         add_hours(wall_clock(period.start), F.col("origin")).alias("origin"),
@@ -114,3 +129,7 @@ def rolling_origin_backtest(
         "abs_error",
         "wape",
     )
+
+
+def _fit_linear(matrix: DataFrame) -> LinearFit | None:
+    return least_squares(matrix, F.col("y"), {name: F.col(name) for name in feature_names()})

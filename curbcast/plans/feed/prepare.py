@@ -73,7 +73,7 @@ def top_series(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY)
     totals = materialize(panel.series_totals(hours, "unique_id", "y"))
     return panel.largest_totals(totals, "unique_id", study.top_k).select(
         "unique_id",
-        F.row_number().over(Window.orderBy(F.desc("total"), "unique_id")).alias("ranking"),
+        "ranking",
         "total",
         "n_hours",
         F.try_divide("total", totals.agg(F.sum("total")).scalar()).alias("share"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.operators.histories import report_histories
+from curbcast.operators.histories import dense_histories
 from curbcast.operators.panel import observed_span, usable_reports
 from curbcast.sources.inputs import Inputs
 from curbcast.study import Study
@@ -22,4 +22,4 @@ def feed_histories(
     """
     reports = feed_reports(spark, data_dir, study)
     span = observed_span(reports)
-    return report_histories(reports, span if last_hours is None else span.last(last_hours))
+    return dense_histories(reports, span if last_hours is None else span.last(last_hours))

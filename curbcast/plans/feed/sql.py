@@ -24,8 +24,8 @@ FROM counts LEFT JOIN gaps USING (unique_id)
 GROUP BY counts.unique_id, raw_rows, stray_rows, missing_rows"""
 
 TOP_SERIES_SQL = f"""
-SELECT unique_id, row_number() OVER (ORDER BY total DESC, unique_id)::INT AS ranking, total,
-       n_hours, total / nullif(sum(total) OVER (), 0) AS share
+SELECT unique_id, row_number() OVER (ORDER BY round(total, 9) DESC, unique_id)::INT AS ranking,
+       total, n_hours, total / nullif(sum(total) OVER (), 0) AS share
 FROM (SELECT unique_id, sum(y) AS total, count(*) AS n_hours FROM ({FEED_PANEL}) GROUP BY ALL)
 QUALIFY ranking <= 20"""
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.operators.accuracy import merge_forecast
 from curbcast.operators.panel import KEY
-from curbcast.operators.samples import BAND, MEDIAN, pooled_quantiles
+from curbcast.operators.samples import BAND, MEDIAN, pooled_quantiles, with_median
 from curbcast.session import materialize, small_frame
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.results import BASELINE_RESULTS, FINAL_RESULTS, read_results
@@ -49,8 +48,7 @@ def merge_model_forecasts(
     The results file may be the published one itself; the column is then replaced.
     """
     inputs, warehouse = Inputs(spark, data_dir, study), Warehouse(spark, out_dir)
-    medians = pooled_quantiles(inputs.sample_paths(), MEDIAN)
-    merged = materialize(merge_forecast(inputs.results(), medians, "zero_shot"))
+    merged = materialize(with_median(inputs.results(), inputs.sample_paths()))
     stored = warehouse.replace_results(FINAL_RESULTS, merged)
     rows, matched = merged.agg(F.count("*"), F.count("zero_shot")).first()
     warehouse.report("merge", rows=rows, rows_without_forecast=rows - matched)

@@ -64,3 +64,22 @@ def sample_band_coverage(
     """Per series, how often actual demand falls inside the 80% band of the sample paths."""
     inputs = Inputs(spark, data_dir, study)
     return samples.band_coverage(inputs.results(), inputs.sample_paths())
+
+
+def sample_quantile_loss(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Score the whole spread of the sample paths, decile by decile, and not just their median."""
+    inputs = Inputs(spark, data_dir, study)
+    return samples.quantile_loss(inputs.results(), inputs.sample_paths())
+
+
+def dashboard_headline(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The dashboard's top figures: each model's WAPE, the zero-shot median's too, and its change.
+
+    Only hours that every model forecast count, so that none gains by leaving hard ones out.
+    """
+    inputs = Inputs(spark, data_dir, study)
+    merged = samples.with_median(inputs.results(), inputs.sample_paths()).dropna()
+    scores = accuracy.leaderboard(merged, model_columns(merged), BASELINE)
+    return scores.select("model", "n_scored", "wape", "change_pct", "ranking")

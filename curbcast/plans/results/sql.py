@@ -15,14 +15,18 @@ SELECT unique_id, ds, y, unnest(['seasonal_naive', 'auto_arima', 'boosted']) AS
        unnest([seasonal_naive, auto_arima, boosted]) - y AS miss
 FROM ({TYPED_RESULTS_SQL})"""
 
-SAMPLE_QUANTILES_SQL = """
-SELECT unique_id, context_end + to_hours(step) AS ds, count(*) AS n_samples,
-       quantile_cont(x, 0.1) AS q10, quantile_cont(x, 0.5) AS zero_shot,
-       quantile_cont(x, 0.9) AS q90
-FROM (SELECT unique_id, context_end, unnest(sample_path) AS x,
-             generate_subscripts(sample_path, 1) AS step
-      FROM model_samples)
-WHERE isfinite(x) GROUP BY ALL"""
+_SAMPLE_VALUES = """(
+    SELECT unique_id, context_end + to_hours(step) AS ds, x
+    FROM (SELECT unique_id, context_end, unnest(sample_path) AS x,
+                 generate_subscripts(sample_path, 1) AS step
+          FROM model_samples)
+    WHERE isfinite(x))"""
+_DECILES = [tenth / 10 for tenth in range(1, 10)]
+
+SAMPLE_QUANTILES_SQL = f"""
+SELECT unique_id, ds, count(*) AS n_samples, quantile_cont(x, 0.1) AS q10,
+       quantile_cont(x, 0.5) AS zero_shot, quantile_cont(x, 0.9) AS q90
+FROM {_SAMPLE_VALUES} GROUP BY ALL"""
 
 MERGED_RESULTS_SQL = f"""
 SELECT results.*, zero_shot
@@ -72,3 +76,26 @@ SELECT unique_id, count(*) AS n_scored, count(*) FILTER (q10 - y > 0.000001) AS
        1 - (n_below + n_above) / n_scored AS coverage, avg(q90 - q10) AS mean_width
 FROM ({TYPED_RESULTS_SQL}) JOIN ({SAMPLE_QUANTILES_SQL}) USING (unique_id, ds)
 WHERE y IS NOT NULL GROUP BY unique_id"""
+
+QUANTILE_LOSS_SQL = f"""
+WITH deciles AS (
+    SELECT unique_id, ds, unnest({_DECILES}::DOUBLE[]) AS level,
+           unnest(quantile_cont(x, {_DECILES})) AS value
+    FROM {_SAMPLE_VALUES} GROUP BY unique_id, ds)
+SELECT level, count(*) AS n_scored,
+       {wape("2 * sum(abs(y - value) * if(y > value, level, 1 - level))", "sum(y)")}
+       AS weighted_loss,
+       avg((y - value <= 0.000001)::INT) AS share_at_or_below
+FROM ({TYPED_RESULTS_SQL}) JOIN deciles USING (unique_id, ds) WHERE y IS NOT NULL GROUP BY level"""
+
+HEADLINE_SCORES_SQL = f"""
+WITH scores AS (
+    SELECT unnest(['seasonal_naive', 'auto_arima', 'boosted', 'zero_shot']) AS model,
+           count(*) AS n_scored, sum(y) AS sum_actual, sum(abs(seasonal_naive - y)) AS baseline,
+           unnest([sum(abs(seasonal_naive - y)), sum(abs(auto_arima - y)), sum(abs(boosted - y)),
+                   sum(abs(zero_shot - y))]) AS abs_error
+    FROM ({MERGED_RESULTS_SQL}) WHERE COLUMNS(*) IS NOT NULL)
+SELECT model, n_scored, {wape()} AS wape,
+       100 * (wape / nullif({wape("baseline")}, 0) - 1) AS change_pct,
+       row_number() OVER (ORDER BY wape, model)::INT AS ranking
+FROM scores"""

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute a join's lookup side and broadcast it if its measured size allows.
+
+    A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits.
+    """
+    computed = materialize(frame)
+    size = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(computed) if size <= MAX_BROADCAST_BYTES else computed
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage should have.
 

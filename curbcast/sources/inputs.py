@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.sources.files import resolve
 from curbcast.sources.results import read_results
-from curbcast.sources.schemas import FEED_COLUMNS, SAMPLE_COLUMNS, conform
+from curbcast.sources.schemas import FEED_COLUMNS, SAMPLE_COLUMNS, read_checked
 from curbcast.sources.trips import read_trips
 from curbcast.sources.zones import read_zones
 from curbcast.study import DEFAULT_STUDY, Study, TripFile
@@ -49,5 +49,4 @@ class Inputs:
         return self._parquet(self.study.samples_file, SAMPLE_COLUMNS)
 
     def _parquet(self, file: str, columns: dict[str, str]) -> DataFrame:
-        path = self.locate(file)
-        return conform(self.spark.read.parquet(path), columns, path).select(*columns)
+        return read_checked(self.spark, self.locate(file), columns).select(*columns)

@@ -2,7 +2,8 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PICKUP_TIME = "tpep_pickup_datetime"
@@ -46,6 +47,17 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def read_checked(
+    spark: SparkSession, path: str, expected: Mapping[str, str], optional: Collection[str] = ()
+) -> DataFrame:
+    """A Parquet file or folder, held to the ``expected`` columns by :func:`conform`."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        raise InputError(f"cannot read {path}: {error.getMessage()}") from error
+    return conform(stored, expected, path, optional)
+
+
 def conform(
     frame: DataFrame, expected: Mapping[str, str], source: str, optional: Collection[str] = ()
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.sources.schemas import OPTIONAL_TRIP_COLUMNS, PICKUP_TIME, TRIP_COLUMNS, conform
+from curbcast.sources.schemas import OPTIONAL_TRIP_COLUMNS, PICKUP_TIME, TRIP_COLUMNS, read_checked
 from curbcast.study import TripFile
 
 
@@ -17,12 +17,8 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def read_raw_trips(spark: SparkSession, file: TripFile) -> DataFrame:
     """Every row and column of one file, checked, with the file's name as ``source_table``."""
-    trips = conform(
-        spark.read.parquet(file.path),
-        TRIP_COLUMNS | OPTIONAL_TRIP_COLUMNS,
-        file.path,
-        optional=OPTIONAL_TRIP_COLUMNS,
-    )
+    columns = TRIP_COLUMNS | OPTIONAL_TRIP_COLUMNS
+    trips = read_checked(spark, file.path, columns, optional=OPTIONAL_TRIP_COLUMNS)
     return trips.withColumn("source_table", F.lit(file.name))
 
 

@@ -72,7 +72,14 @@ class VersionedTable:
         if version["schema"] is None:
             self._publish(version, _extended(version, schema), {}, None)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] = (_WHOLE_TABLE,)) -> None:
+    def put(self, rows: DataFrame, partition: str = _WHOLE_TABLE) -> None:
+        """Make ``rows`` the whole content of one partition, as they are and without a shuffle."""
+        base, folder = self._current(), f"{_new_update()}/{_PARTITION}={partition}"
+        schema = _extended(base, rows.schema)
+        rows.write.parquet(self._folder.path(folder))
+        self._publish(base, schema, {partition: folder}, None)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the whole content of ``partitions``; all others stay as they are."""
         self._commit(self._current(), rows, partitions, None)
 
@@ -98,10 +105,9 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Partition folders that only older versions use, for a retention policy to expire."""
         written = {
-            f"data/{update}/{child}"
+            folder
             for update in self._folder.children("data")
-            for child in self._folder.children(f"data/{update}")
-            if child.startswith(f"{_PARTITION}=")
+            for folder in self._partition_folders(f"data/{update}").values()
         }
         return sorted(map(self._folder.path, written - set(self._current()["folders"].values())))
 
@@ -119,23 +125,19 @@ class VersionedTable:
     def _commit(
         self, base: dict, rows: DataFrame, partitions: Collection[str], batch: str | None
     ) -> None:
-        schema = _extended(base, rows.schema)
-        update = f"data/{uuid.uuid4().hex}"
-        self._arrange(rows.withColumn(_PARTITION, self._partition)).write.parquet(
-            self._folder.path(update), partitionBy=_PARTITION
-        )
-        written = {
-            child.removeprefix(f"{_PARTITION}="): f"{update}/{child}"
-            for child in self._folder.children(update)
-            if child.startswith(f"{_PARTITION}=")
-        }
+        schema, update = _extended(base, rows.schema), _new_update()
+        # Rebalancing gathers each partition into few files, yet splits an oversized one.
+        arranged = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        arranged.write.parquet(self._folder.path(update), partitionBy=_PARTITION)
+        written = self._partition_folders(update)
         if strays := sorted(written.keys() - set(partitions)):
             raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
         self._publish(base, schema, dict.fromkeys(partitions) | written, batch)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files, while still splitting an oversized one."""
-        return rows.hint("rebalance", _PARTITION)
+    def _partition_folders(self, update: str) -> dict[str, str]:
+        prefix = f"{_PARTITION}="
+        children = [child for child in self._folder.children(update) if child.startswith(prefix)]
+        return {child.removeprefix(prefix): f"{update}/{child}" for child in children}
 
     def _publish(self, base: dict, schema: StructType, folders: dict, batch: str | None) -> None:
         version = {
@@ -147,6 +149,10 @@ class VersionedTable:
         self._folder.publish_json(f"versions/{version['number']:012d}.json", version)
 
 
+def _new_update() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 def _extended(version: dict, incoming: StructType) -> StructType:
     """The stored columns followed by any new ones. A column cannot change its type."""
     stored = StructType.fromJson(version["schema"]) if version["schema"] else StructType()

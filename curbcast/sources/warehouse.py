@@ -46,14 +46,16 @@ class Warehouse:
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self._replaceable_path(name)
-        writer = self._detached(frame, name).write.option("partitionOverwriteMode", "static")
+        writer = frame.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def replace_results(self, name: str, results: DataFrame) -> DataFrame:
-        """Publish forecast results as a folder of CSV files with headers."""
+        """Publish results as CSV files with headers. They may derive from those they replace."""
         path = self._replaceable_path(name)
-        csv_writer(self._detached(results, name)).mode("overwrite").save(path)
+        if self._folder.exists(name) and self._is_read_by(results, name):
+            results = materialize(results)
+        csv_writer(results).mode("overwrite").save(path)
         as_text = ddl(dict.fromkeys(results.columns, "string"))
         return with_result_types(csv_reader(self.spark).load(path, schema=as_text))
 
@@ -78,11 +80,9 @@ class Warehouse:
         except json.JSONDecodeError:
             return None
 
-    def _detached(self, frame: DataFrame, name: str) -> DataFrame:
-        """``frame``, computed in advance if it reads the very files that it will replace."""
-        target = f"{urlsplit(self._folder.uri(name)).path}/"
-        reads_target = any(urlsplit(file).path.startswith(target) for file in frame.inputFiles())
-        return materialize(frame) if reads_target else frame
+    def _is_read_by(self, frame: DataFrame, name: str) -> bool:
+        folder = f"{urlsplit(self._folder.uri(name)).path}/"
+        return any(urlsplit(file).path.startswith(folder) for file in frame.inputFiles())
 
     def _replaceable_path(self, name: str) -> str:
         """The path of ``name``, provided that it holds nothing but an earlier Spark output."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from curbcast.sources.csv import csv_reader, is_csv
-from curbcast.sources.schemas import ZONE_COLUMNS, InputError, conform
+from curbcast.sources.schemas import ZONE_COLUMNS, InputError, conform, read_checked
 
 # Never left to inference, which would turn a zone named "007" into the number 7.
 _READ_AS_TEXT = {"locationid", "borough", "zone", "zone_name", "service_zone"}
@@ -15,7 +15,7 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """A hand-kept CSV lookup, which is validated, or the Parquet table loaded from one."""
     if is_csv(path):
         return read_zone_csv(spark, path)
-    return conform(spark.read.parquet(path), ZONE_COLUMNS, path)
+    return read_checked(spark, path, ZONE_COLUMNS)
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -65,7 +65,7 @@ def stream_did_monitor(
     table.create_if_missing(did.running_effect(design).schema)
 
     def store(days: DataFrame) -> None:
-        table.replace(did.running_effect(days))
+        table.put(did.running_effect(days))
 
     run_stream(design, "complete", store, table.path, settings)
     return table.read()

@@ -78,7 +78,7 @@ def stream_forecast_accuracy(
         results = accuracy.attach_actuals(forecasts, actuals).fillna({"y": 0.0})
         dated = results.withColumn("ride_date", day_start(F.col("ds")))
         scores = accuracy.score(dated, [BASELINE], by=["ride_date"])
-        table.replace(scores.select("ride_date", "n_scored", "sum_actual", "abs_error", "wape"))
+        table.put(scores.select("ride_date", "n_scored", "sum_actual", "abs_error", "wape"))
 
     if not table.exists():
         store(small_frame(spark, [], ddl(FEED_COLUMNS)))

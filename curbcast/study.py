@@ -67,6 +67,7 @@ class Study:
     horizon: int = WEEK_HOURS
     top_k: int = 20
     trees: int = 100
+    tree_depth: int = 4
     n_samples: int = 20
     seed: int = 42
 
@@ -76,7 +77,7 @@ class Study:
         for earlier, later in pairwise(self.trip_files):
             if later.period.start < earlier.period.end:
                 raise ValueError(f"{later.path} must cover a period after that of {earlier.path}")
-        for setting in ("horizon", "top_k", "trees", "n_samples"):
+        for setting in ("horizon", "top_k", "trees", "tree_depth", "n_samples"):
             if getattr(self, setting) < 1:
                 raise ValueError(f"{setting} must be at least 1")
 

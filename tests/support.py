@@ -78,20 +78,24 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows(frame), expected)
 
 
-def textbook_ols(design: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+def textbook_ols(design: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Estimates and classical standard errors from the whole design matrix."""
     n, k = design.shape
-    if n <= k or np.linalg.matrix_rank(design) < k:
-        return None
     estimates = np.linalg.lstsq(design, outcome)[0]
     variance = np.square(outcome - design @ estimates).sum() / (n - k)
     return estimates, np.sqrt(variance * np.linalg.inv(design.T @ design).diagonal())
 
 
 def executed_plan(frame: DataFrame) -> str:
-    """The physical plan that ran, after adaptive execution had its say."""
+    """The physical plan that ran, without the initial plans that adaptive execution replaced."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    kept, skipped_indent = [], None
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :"))
+        if skipped_indent is None or indent <= skipped_indent:
+            skipped_indent = indent if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def _order(row: tuple) -> tuple:
