@@ -68,7 +68,8 @@ _MODEL_SETTINGS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
-    given = {name: value for name, value in vars(parser.parse_args(argv)).items() if value is not None}
+    arguments = vars(parser.parse_args(argv))
+    given = {name: value for name, value in arguments.items() if value is not None}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curbcast").setLevel(logging.INFO)
     try:
@@ -108,7 +109,8 @@ def _study(given: dict) -> Study:
 
 
 def _for(settings_class: type, given: dict) -> dict:
-    return {field.name: given[field.name] for field in fields(settings_class) if field.name in given}
+    """The given options that are fields of a settings class."""
+    return {name: given[name] for name in given.keys() & {f.name for f in fields(settings_class)}}
 
 
 def _period(start: str, end: str) -> Period:

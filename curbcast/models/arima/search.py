@@ -33,7 +33,8 @@ def search_orders(values: np.ndarray, season: int, allow_mean: bool) -> list[Can
     """Move to a neighbouring order for as long as that lowers AICc; returns all models tried."""
     model = Arma(values, season)
     seasonal = len(values) // (3 * season)
-    limits = Order(*map(min, LARGEST_ORDER, (season - 1, season - 1, seasonal, seasonal, allow_mean)))
+    supported = (season - 1, season - 1, seasonal, seasonal, int(allow_mean))
+    limits = Order(*map(min, LARGEST_ORDER, supported))
     starts = {Order(*map(min, start, limits)) for start in _STARTS}
     tried = {order: _fit(model, order, model.mean_only) for order in starts}
     while True:

@@ -164,8 +164,9 @@ def _in_cell(name: str, outcome: Column) -> Column:
 def _cell_moments(name: str, window: WindowSpec | None = None) -> Column:
     outcome = _in_cell(name, F.col("log_trips"))
     moments = {"n": F.count(outcome), "mean": F.avg(outcome), "variance": F.var_pop(outcome)}
-    fields = ((value.over(window) if window else value).alias(key) for key, value in moments.items())
-    return F.struct(*fields).alias(name)
+    if window is not None:
+        moments = {key: aggregate.over(window) for key, aggregate in moments.items()}
+    return F.struct(*(aggregate.alias(key) for key, aggregate in moments.items())).alias(name)
 
 
 def _double_difference(means: dict[str, Column]) -> Column:

@@ -69,7 +69,7 @@ def series_totals(fact: DataFrame, key: str, target: str) -> DataFrame:
 
 
 def largest_totals(totals: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` largest of :func:`series_totals` with their ``ranking``; ties go to the smaller key.
+    """The ``k`` largest of :func:`series_totals`, ranked; a tie goes to the smaller key.
 
     Each task keeps only its own top ``k``, and the window sees just the winners.
     """

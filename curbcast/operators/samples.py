@@ -44,7 +44,7 @@ def pooled_quantiles(
 
 def with_median(results: DataFrame, paths: DataFrame) -> DataFrame:
     """``results`` with each pool's median as the ``zero_shot`` forecast."""
-    return merge_forecast(results, pooled_quantiles(paths, MEDIAN), "zero_shot")
+    return merge_forecast(results, broadcast_if_small(pooled_quantiles(paths, MEDIAN)), "zero_shot")
 
 
 def quantile_loss(results: DataFrame, paths: DataFrame) -> DataFrame:
@@ -53,13 +53,14 @@ def quantile_loss(results: DataFrame, paths: DataFrame) -> DataFrame:
     The loss is scaled so that it equals WAPE at the median. For well-calibrated paths the share
     is close to the ``level``.
     """
-    levels = (F.struct(F.lit(q).alias("level"), F.col(n).alias("value")) for n, q in DECILES.items())
+    levels = (
+        F.struct(F.lit(q).alias("level"), F.col(name).alias("value")) for name, q in DECILES.items()
+    )
     y, level = F.col("y"), F.col("level")
     excess = y - F.col("value")
     pinball = F.greatest(level * excess, (level - 1) * excess)
     return (
-        results.where(is_finite(y))
-        .join(pooled_quantiles(paths, DECILES), KEY)
+        _actuals_with_quantiles(results, paths, DECILES)
         .select(y, F.inline(F.array(*levels)))
         .groupBy(level)
         .agg(
@@ -75,8 +76,7 @@ def band_coverage(results: DataFrame, paths: DataFrame) -> DataFrame:
     y, low, high = F.col("y"), F.col("q10"), F.col("q90")
     below, above = low - y > _BAND_TOLERANCE, y - high > _BAND_TOLERANCE
     return (
-        results.where(is_finite(y))
-        .join(pooled_quantiles(paths, BAND), KEY)
+        _actuals_with_quantiles(results, paths, BAND)
         .groupBy("unique_id")
         .agg(
             F.count("*").alias("n_scored"),
@@ -88,6 +88,13 @@ def band_coverage(results: DataFrame, paths: DataFrame) -> DataFrame:
     )
 
 
+def _actuals_with_quantiles(
+    results: DataFrame, paths: DataFrame, quantiles: Mapping[str, float]
+) -> DataFrame:
+    actuals = results.where(is_finite(F.col("y"))).select(*KEY, "y")
+    return actuals.join(broadcast_if_small(pooled_quantiles(paths, quantiles)), KEY)
+
+
 def _step_time() -> Column:
     return add_hours(F.col("context_end"), F.col("position") + 1).alias("ds")
 

@@ -67,9 +67,6 @@ class Period:
         """The final ``hours`` hours, or the whole period if it is shorter."""
         return Period(max(self.start, self.end - hours * HOUR), self.end)
 
-    def without_last(self, hours: int) -> Period:
-        return Period(self.start, self.last(hours).start)
-
     def following(self, hours: int) -> Period:
         return Period(self.end, self.end + hours * HOUR)
 

@@ -14,7 +14,8 @@ WITH {_TOP_ZONES} SELECT unique_id, ds, y, is_filled, age < 168 AS is_test FROM
 
 UNFILLED_BASELINE_SQL = f"""
 WITH {_TOP_ZONES},
-numbered AS (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY ds DESC) AS back FROM panel),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY ds DESC) AS back
+             FROM panel),
 last_day AS (SELECT unique_id, max(ds) AS last_ds, list(y ORDER BY ds) AS counts
              FROM numbered WHERE back BETWEEN 169 AND 192 GROUP BY ALL HAVING count(*) = 24),
 forecasts AS (SELECT unique_id, last_ds + to_hours(ahead + 1) AS ds,

@@ -44,7 +44,9 @@ def filled_holdout(zones: DataFrame, horizon: int, min_training: int) -> DataFra
     return histories.hold_out(dense, horizon, min_training)
 
 
-def unfilled_backtest(split: DataFrame, models: Mapping[str, Forecaster], horizon: int) -> DataFrame:
+def unfilled_backtest(
+    split: DataFrame, models: Mapping[str, Forecaster], horizon: int
+) -> DataFrame:
     """Forecast the clock hours after each series' last training row, given a day's worth."""
     training = histories.observed_histories(split.where(~F.col("is_test")))
     forecasts = histories.forecast(histories.at_least(training, DAY_HOURS), models, horizon)

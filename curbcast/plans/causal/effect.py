@@ -76,10 +76,12 @@ def did_by_zone(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
     """The effect on each treated zone, against the whole control borough."""
     inputs, intervention = Inputs(spark, data_dir, study), study.intervention
     zone_days = demand.daily_zone_totals(inputs.trips(), inputs.zones())
-    treated = zone_days.where(F.col("borough") == intervention.treated)
-    control = demand.add_totals(zone_days.where(F.col("borough") == intervention.control), DAILY_KEY)
+    treated, control = (zone_days.where(F.col("borough") == name) for name in intervention.boroughs)
     return did.effect_against_shared(
-        did.design(treated, intervention), "zone_id", did.design(control, intervention), "control"
+        did.design(treated, intervention),
+        by="zone_id",
+        shared=did.design(demand.add_totals(control, DAILY_KEY), intervention),
+        side="control",
     )
 
 

@@ -58,9 +58,10 @@ def did_parallel_trends(
     Regresses their daily gap in log trips on time. A ``daily_drift`` that differs clearly from
     0 would carry on past the cutoff and be mistaken for an effect.
     """
-    gaps = did.daily_gaps(borough_design(Inputs(spark, data_dir, study)))
+    design = borough_design(Inputs(spark, data_dir, study))
+    gaps_before = did.daily_gaps(design).where(F.col("post") == 0)
     days_to_cutoff = F.datediff("ride_date", wall_clock(study.intervention.cutoff))
-    fit = least_squares(gaps.where(F.col("post") == 0), F.col("gap"), {"daily_drift": days_to_cutoff})
+    fit = least_squares(gaps_before, F.col("gap"), {"daily_drift": days_to_cutoff})
     return coefficient_table(spark, fit)
 
 

@@ -26,7 +26,8 @@ class TripTable:
         """Every trip, or those of one ``period``, for which no other month is opened."""
         if period is None:
             return self._table.read()
-        return self._table.read(self._overlapping(period)).where(period.contains(F.col(PICKUP_TIME)))
+        trips = self._table.read(self._overlapping(period))
+        return trips.where(period.contains(F.col(PICKUP_TIME)))
 
     def ingest(self, file: TripFile) -> bool:
         """Load a file unless its period is in the table already; says whether it was loaded.

@@ -25,7 +25,9 @@ def store_hourly_demand(
     return warehouse.replace(table, hourly.orderBy(*HOURLY_KEY))
 
 
-def report_hourly_demand(hourly: DataFrame, warehouse: Warehouse, table: str = HOURLY_TABLE) -> None:
+def report_hourly_demand(
+    hourly: DataFrame, warehouse: Warehouse, table: str = HOURLY_TABLE
+) -> None:
     first_rows = [row.asDict() for row in hourly.orderBy(*HOURLY_KEY).take(5)]
     warehouse.report(table, rows=hourly.count(), first_rows=first_rows)
 

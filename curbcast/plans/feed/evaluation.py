@@ -100,7 +100,9 @@ def linear_lag_model_fit(
     return coefficient_table(spark, fit).select("term", "estimate", "std_error", "n_obs")
 
 
-def linear_lag_backtest(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def linear_lag_backtest(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Rank the fitted linear lag model, rolled over the holdout, against both seasonal baselines.
 
     It trains in one pass where the trees take hundreds, so it shows what they have to beat.

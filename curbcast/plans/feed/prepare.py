@@ -35,7 +35,9 @@ def series_validation(
     return checks
 
 
-def approx_panel_size(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def approx_panel_size(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Estimate the series and series-hours of each day, and the series so far, to size a run.
 
     Tasks shuffle two sketches per day, whatever the number of series.

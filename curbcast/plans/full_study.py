@@ -16,10 +16,10 @@ from curbcast.plans.causal.effect import COEFFICIENT_TABLE, TREND_TABLE, causal_
 from curbcast.plans.demand import tables
 from curbcast.plans.demand.tables import DAILY_TABLE, HOURLY_TABLE
 from curbcast.session import small_frame
-from curbcast.sources.files import file_stamp, path_exists
+from curbcast.sources.files import file_stamp, require_paths
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.results import BASELINE_RESULTS, FINAL_RESULTS, read_results
-from curbcast.sources.schemas import InputError, ddl
+from curbcast.sources.schemas import ddl
 from curbcast.sources.warehouse import Warehouse
 from curbcast.study import DEFAULT_STUDY, Study
 
@@ -110,8 +110,8 @@ class StudyRun:
         """Fail before any work if an input is unusable; returns a digest of inputs and settings."""
         inputs = self.inputs
         paths = [*(file.path for file in inputs.trip_files), inputs.locate(self.study.zone_file)]
-        if missing := [path for path in paths if not path_exists(inputs.spark, path)]:
-            raise InputError(f"missing input: {', '.join(missing)}")
+        require_paths(inputs.spark, *paths)
+        # Opening an input checks its columns.
         inputs.trips()
         inputs.zones()
         stamps = [(path, file_stamp(inputs.spark, path)) for path in paths]
@@ -129,7 +129,8 @@ class StudyRun:
         tables.report_hourly_demand(hourly, self.warehouse)
 
     def _baselines(self) -> None:
-        stages.baseline_stage(self._zones(), self.warehouse, self.study, stages.statistical_models())
+        models = stages.statistical_models()
+        stages.baseline_stage(self._zones(), self.warehouse, self.study, models)
 
     def _boosted(self) -> None:
         stages.boosted_stage(self._zones(), self.warehouse, self.study)

@@ -73,12 +73,13 @@ def publish_dashboard(results_path: str, warehouse: Warehouse) -> DataFrame:
     if results is None:
         warehouse.report("dashboard", status="no data", results=results_path)
         return small_frame(warehouse.spark, [], _FEED_COLUMNS)
+    labels = [label for column, label in DASHBOARD_LINES.items() if column in results.columns]
     lines = (
         results.where(F.col("ds").isNotNull())
         .withColumn("bucket", by_hash(F.col("unique_id"), _FEED_BUCKETS))
         .hint("rebalance", "bucket")
         .withColumnsRenamed(DASHBOARD_LINES)
-        .unpivot(["bucket", *KEY], list(DASHBOARD_LINES.values()), "line", "demand")
+        .unpivot(["bucket", *KEY], labels, "line", "demand")
         .sortWithinPartitions("bucket", *KEY, "line")
     )
     feed = warehouse.replace(_FEED_TABLE, lines, partition_by=["bucket"]).drop("bucket")

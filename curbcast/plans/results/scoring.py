@@ -13,7 +13,9 @@ _ERROR_QUANTILES = {"error_p50": 0.5, "error_p90": 0.9, "error_p99": 0.99}
 _SKETCH_ACCURACY = 10_000
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Rank the models by pooled WAPE and compare each with the seasonal baseline."""
     results = Inputs(spark, data_dir, study).results()
     scores = accuracy.leaderboard(results, model_columns(results), BASELINE)
@@ -74,7 +76,9 @@ def sample_quantile_loss(
     return samples.quantile_loss(inputs.results(), inputs.sample_paths())
 
 
-def dashboard_headline(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def dashboard_headline(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The dashboard's top figures: each model's WAPE, the zero-shot median's too, and its change.
 
     Only hours that every model forecast count, so that none gains by leaving hard ones out.

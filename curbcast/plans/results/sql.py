@@ -5,7 +5,8 @@ from curbcast.plans.sql import finite, wape
 _PARSED = "try_strptime(ds, '%Y-%m-%d %H:%M:%S')"
 
 TYPED_RESULTS_SQL = f"""
-SELECT unique_id, CASE WHEN isfinite({_PARSED}) AND {_PARSED}::VARCHAR = ds THEN {_PARSED} END AS ds,
+SELECT unique_id,
+       CASE WHEN isfinite({_PARSED}) AND {_PARSED}::VARCHAR = ds THEN {_PARSED} END AS ds,
        {finite('seasonal_naive')} AS seasonal_naive, {finite('auto_arima')} AS auto_arima,
        {finite('boosted')} AS boosted, {finite('y')} AS y
 FROM forecast_archive"""
@@ -64,8 +65,8 @@ WHERE miss IS NOT NULL GROUP BY model, step"""
 
 LARGEST_ERRORS_SQL = f"""
 SELECT model,
-       row_number() OVER (PARTITION BY model ORDER BY abs_error DESC, unique_id, ds)::INT AS ranking,
-       unique_id, ds, abs_error
+       row_number() OVER (PARTITION BY model ORDER BY abs_error DESC, unique_id, ds)::INT
+       AS ranking, unique_id, ds, abs_error
 FROM (SELECT model, unique_id, ds, max(abs(miss)) AS abs_error
       FROM ({MODEL_ERRORS_SQL}) WHERE ds IS NOT NULL AND miss IS NOT NULL GROUP BY ALL)
 QUALIFY ranking <= 20"""

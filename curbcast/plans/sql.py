@@ -4,6 +4,9 @@ The SQL is in DuckDB's dialect, over views named like the input files. It is wri
 clarity, not for scale, and the tests hold the Spark jobs to it.
 """
 
+OBSERVED_SPAN = "SELECT min(ds) AS first_ds, max(ds) AS last_ds FROM panel"
+JANUARY_SPAN = "SELECT TIMESTAMP '2019-01-01' AS first_ds, TIMESTAMP '2019-01-31 23:00' AS last_ds"
+
 
 def finite(column: str) -> str:
     return f"CASE WHEN isfinite({column}) THEN {column} END"
@@ -23,7 +26,7 @@ def wape(abs_error: str = "abs_error", sum_actual: str = "sum_actual") -> str:
     return f"coalesce(100 * {abs_error} / nullif({sum_actual}, 0), 0)"
 
 
-def filled(panel: str, span: str = "SELECT min(ds) AS first_ds, max(ds) AS last_ds FROM panel") -> str:
+def filled(panel: str, span: str = OBSERVED_SPAN) -> str:
     """Common tables ``panel`` and its gap-free ``grid``.
 
     A grid row's ``age`` is its hours before the span's end, and ``n_hours`` is the span's length.
@@ -67,11 +70,11 @@ PLACED_TRIPS = f"""(
     FROM {PAID_TRIPS} JOIN taxi_zones ON pulocationid = locationid)"""
 STUDIED_TRIPS = f"(SELECT * FROM {PLACED_TRIPS} WHERE borough IN ('Manhattan', 'Brooklyn'))"
 BOROUGH_DAYS = f"""(
-    SELECT ride_date, borough, treated, post, count(*) AS trips FROM {STUDIED_TRIPS} GROUP BY ALL)"""
+    SELECT ride_date, borough, treated, post, count(*) AS trips
+    FROM {STUDIED_TRIPS} GROUP BY ALL)"""
 ZONE_PANEL = f"""
     SELECT pulocationid::VARCHAR AS unique_id, pickup_hour AS ds, count(*)::DOUBLE AS y
     FROM {DRIVEN_JANUARY_TRIPS} WHERE pulocationid IS NOT NULL GROUP BY ALL"""
-JANUARY_SPAN = "SELECT TIMESTAMP '2019-01-01' AS first_ds, TIMESTAMP '2019-01-31 23:00' AS last_ds"
 
 JANUARY_REPORTS = f"""(
     SELECT unique_id, date_trunc('hour', ds)::TIMESTAMP AS ds, {finite('y')} AS y

@@ -45,11 +45,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a join's lookup side and broadcast it if its measured size allows.
 
-    A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits.
+    For sides whose size Spark misjudges, as it does after an explode. A larger one goes to a
+    sort-merge join, whose skewed partitions adaptive execution splits.
     """
     computed = materialize(frame)
     size = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(computed) if size <= MAX_BROADCAST_BYTES else computed
+    return F.broadcast(computed) if size <= MAX_BROADCAST_BYTES else computed.hint("merge")
 
 
 def task_count(spark: SparkSession) -> int:

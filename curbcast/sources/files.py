@@ -7,6 +7,8 @@ from urllib.parse import urlsplit
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from curbcast.sources.schemas import InputError
+
 
 def resolve(folder: str, path: str) -> str:
     """``path`` inside ``folder``, unless it is absolute or a URI already."""
@@ -68,6 +70,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
 
+def require_paths(spark: SparkSession, *paths: str) -> None:
+    if missing := [path for path in paths if not path_exists(spark, path)]:
+        raise InputError(f"missing input: {', '.join(missing)}")
+
+
 def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """Size and modification time: a cheap way to notice that an input was replaced."""
     files, location = _file_system(spark, path), _hadoop_path(spark, path)

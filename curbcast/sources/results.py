@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.numeric import finite_or_null
 from curbcast.functions.times import parse_timestamp
 from curbcast.sources.csv import csv_reader, is_csv
-from curbcast.sources.files import path_exists
+from curbcast.sources.files import path_exists, require_paths
 from curbcast.sources.schemas import InputError
 
 BASELINE = "seasonal_naive"
@@ -25,10 +25,9 @@ def read_results(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
 
     With ``missing_ok``, a file that does not exist gives ``None`` instead of an error.
     """
-    if not path_exists(spark, path):
-        if missing_ok:
-            return None
-        raise InputError(f"{path} does not exist")
+    if missing_ok and not path_exists(spark, path):
+        return None
+    require_paths(spark, path)
     stored = csv_reader(spark).load(path) if is_csv(path) else spark.read.parquet(path)
     missing = [name for name in _FIXED_COLUMNS if name not in stored.columns]
     if missing:

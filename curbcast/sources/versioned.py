@@ -57,9 +57,6 @@ class VersionedTable:
         """Partitions that have been loaded, including those that turned out to be empty."""
         return set(self._current()["folders"])
 
-    def has_batch(self, batch: str) -> bool:
-        return batch in self._current()["batches"]
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows; with ``partitions``, only their files are listed and opened."""
         version = self._current()

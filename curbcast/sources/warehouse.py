@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from curbcast.session import fresh_folder, materialize
 from curbcast.sources.csv import csv_reader, csv_writer
 from curbcast.sources.files import Folder
 from curbcast.sources.results import with_result_types
-from curbcast.sources.schemas import InputError, ddl
+from curbcast.sources.schemas import InputError
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ class Warehouse:
         if self._folder.exists(name) and self._is_read_by(results, name):
             results = materialize(results)
         csv_writer(results).mode("overwrite").save(path)
-        as_text = ddl(dict.fromkeys(results.columns, "string"))
+        as_text = StructType([StructField(column, StringType()) for column in results.columns])
         return with_result_types(csv_reader(self.spark).load(path, schema=as_text))
 
     def register(self, name: str, database: str = "default") -> None:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from curbcast.sources.csv import csv_reader, is_csv
+from curbcast.sources.files import require_paths
 from curbcast.sources.schemas import ZONE_COLUMNS, InputError, conform, read_checked
 
 # Never left to inference, which would turn a zone named "007" into the number 7.
-_READ_AS_TEXT = {"locationid", "borough", "zone", "zone_name", "service_zone"}
+_READ_AS_TEXT = {"borough", "zone", "zone_name", "service_zone"}
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
@@ -19,20 +20,22 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load a lookup with the columns its header names, inferring the types of unfamiliar ones.
+    """Load a lookup with the columns its header names and the types its values have.
 
     Empty text becomes null. Ids must be distinct whole numbers, since a repeated id would
     multiply the trips joined to it.
     """
+    require_paths(spark, path)
     inferred = csv_reader(spark, empty_is_null=True).load(path, inferSchema=True).schema
     fields = [
         StructField(field.name, StringType()) if field.name.lower() in _READ_AS_TEXT else field
         for field in inferred
     ]
-    text = csv_reader(spark, empty_is_null=True).load(path, schema=StructType(fields))
-    zones = conform(text, dict.fromkeys(ZONE_COLUMNS, "string"), path).withColumn(
-        "locationid", F.col("locationid").try_cast("bigint")
-    )
+    zones = csv_reader(spark, empty_is_null=True).load(path, schema=StructType(fields))
+    if zones.isEmpty():
+        # A header alone gives nothing to infer from.
+        zones = zones.withColumn("locationid", F.lit(None))
+    zones = conform(zones, ZONE_COLUMNS, path)
     _require_distinct_ids(zones, path)
     return zones
 
@@ -42,6 +45,6 @@ def _require_distinct_ids(zones: DataFrame, path: str) -> None:
         F.count("*"), F.count("locationid"), F.count_distinct("locationid")
     ).first()
     if with_id < rows:
-        raise InputError(f"{path}: {rows - with_id} rows have no whole-number locationid")
+        raise InputError(f"{path}: {rows - with_id} rows have no locationid")
     if distinct < rows:
         raise InputError(f"{path}: {rows - distinct} rows repeat a locationid")

@@ -60,7 +60,8 @@ def stream_did_monitor(
     A late trip revises every estimate from its day on. The state is only two rows per day, so
     each batch simply derives all estimates from it again.
     """
-    design = did.design(_borough_totals(Inputs(spark, data_dir, study), settings), study.intervention)
+    daily = _borough_totals(Inputs(spark, data_dir, study), settings)
+    design = did.design(daily, study.intervention)
     table = VersionedTable(spark, Warehouse(spark, out_dir).path("live_effect"))
     table.create_if_missing(did.running_effect(design).schema)
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbcast.functions.times import add_hours, day_start, hours_between
+from curbcast.functions.times import day_start, hours_between
 from curbcast.functions.vectors import collect_dense
 from curbcast.models.baselines import seasonal_naive
 from curbcast.operators import accuracy, demand, histories, panel
@@ -84,7 +84,8 @@ def stream_forecast_accuracy(
         store(small_frame(spark, [], ddl(FEED_COLUMNS)))
     in_horizon = first.period.following(study.horizon).contains(F.col(PICKUP_TIME))
     trips = read_trip_stream(spark, later, settings).where(in_horizon)
-    run_stream(panel.zone_panel(demand.hourly_totals(trips)), "complete", store, table.path, settings)
+    counts = panel.zone_panel(demand.hourly_totals(trips))
+    run_stream(counts, "complete", store, table.path, settings)
     return table.read()
 
 

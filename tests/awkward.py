@@ -44,7 +44,8 @@ ZONES = [
     (14, None, "", "Outer"),
     (15, "Manhattan", "never used", "Core"),
 ]
-SERIES_IDS = ["7", "007", "7 ", "", "é", "é", 'Yard, "east"', "two\r\nlines", "#x\\", "x" * 320]
+_LOOK_ALIKES = ["7", "007", "7 ", "", "\u00e9", "e\u0301"]
+SERIES_IDS = [*_LOOK_ALIKES, 'Yard, "east"', "two\r\nlines", "#x\\", "x" * 320]
 _ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -3.5]
 _BAD_TIMES = [
     None,
@@ -74,7 +75,8 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 def write_table(file: Path, name: str, records: list[tuple]) -> None:
     schema = pa.schema(SCHEMAS[name])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in records], schema), file)
+    named = [dict(zip(schema.names, record)) for record in records]
+    pq.write_table(pa.Table.from_pylist(named, schema), file)
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
@@ -101,7 +103,8 @@ def _trips(chance: random.Random, start: datetime, end: datetime) -> list[tuple]
     for time in times:
         zone = chance.choice([2] * 7 + [9, 9, 9, 10, 10, 10, 11, 12, 13, 14, 999, None])
         fare = chance.choice([1.0, 1.01, 1.005, 0.004, 7.25, 12.5, 33.33, 123456789.12])
-        amounts = [_sometimes_odd(chance, x) for x in (fare, chance.randint(1, 900) / 100, fare + 3)]
+        distance = chance.randint(1, 900) / 100
+        amounts = [_sometimes_odd(chance, amount) for amount in (fare, distance, fare + 3)]
         flag = chance.choice(["N", "N", "N", "Y", "y", None])
         trips.append((time, zone, *amounts, flag, _sometimes_odd(chance, 2.5 * (zone in (2, 9)))))
     return trips + chance.choices(trips, k=200)
@@ -137,7 +140,10 @@ def _results(chance: random.Random) -> list[tuple]:
         for index, name in enumerate(SERIES_IDS)
         for ds in times[index:]
     ]
-    special = [("zeros", times[0], 1.0, None, nan, 0.0), ("unmeasured", times[0], 1e-9, 2e9, 3.0, None)]
+    special = [
+        ("zeros", times[0], 1.0, None, nan, 0.0),
+        ("unmeasured", times[0], 1e-9, 2e9, 3.0, None),
+    ]
     return results + chance.choices(results, k=20) + results[:1] * 200 + special
 
 

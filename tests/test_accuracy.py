@@ -42,7 +42,8 @@ def test_wape_is_zero_when_there_was_no_demand(spark):
 
 
 def test_error_quantiles_are_close_in_rank(spark, data_dir):
-    errors = f"SELECT model, list(abs(miss)) FROM ({MODEL_ERRORS_SQL}) WHERE miss NOTNULL GROUP BY 1"
+    errors = f"""
+        SELECT model, list(abs(miss)) FROM ({MODEL_ERRORS_SQL}) WHERE miss NOTNULL GROUP BY 1"""
     groups = {model: np.array(values) for model, values in sql_rows(data_dir, errors)}
     result = rows(scoring.approx_error_quantiles(spark, data_dir))
     assert {row[:3] for row in result} == {(m, len(g), g.max()) for m, g in groups.items()}
@@ -62,7 +63,8 @@ def test_the_distributed_route_handles_odd_paths(spark, awkward_data):
 def test_quantiles_of_a_crowded_series_are_exact(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random, n = np.random.default_rng(3), 20_000
-    spread, ties, huddled = random.lognormal(size=n), random.poisson(2, n), 5 + random.random(n) / 1e6
+    spread, ties = random.lognormal(size=n), random.poisson(2, n)
+    huddled = 5 + random.random(n) / 1e6
     two_camps = np.repeat([-1000.0, 1000.0], n // 2) + random.random(n)
     series = {"crowded": np.column_stack([spread, ties, huddled, two_camps]), "calm": np.eye(4)}
     records = [(name, hour(0), path) for name, paths in series.items() for path in paths.tolist()]

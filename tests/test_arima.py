@@ -37,7 +37,8 @@ def test_fit_recovers_a_planted_seasonal_model():
     values = 5 + apply_filter(noise(2000), lag_polynomial([-0.4], [0.6], 24), [1, -0.7])
     model, order = Arma(values, 24), Order(1, 1, 0, 1, 1)
     parameters, variance = model.fit(order, model.mean_only)
-    assert np.concatenate(coefficients(parameters, order)) == pytest.approx([0.7, -0.4, 0.6], abs=0.06)
+    found = np.concatenate(coefficients(parameters, order))
+    assert found == pytest.approx([0.7, -0.4, 0.6], abs=0.06)
     assert (parameters[-1], variance) == pytest.approx((5, 1), abs=0.1)
 
 
@@ -71,7 +72,8 @@ def test_differencing_suits_the_series(values, lags):
 @pytest.mark.parametrize("lags", [[], [1], [1, 1], [24], [24, 1]])
 def test_integrating_undoes_differencing(lags):
     values = noise(200)
-    assert integrate(values[:150], lags, difference(values, lags)[-50:]) == pytest.approx(values[150:])
+    future = difference(values, lags)[-50:]
+    assert integrate(values[:150], lags, future) == pytest.approx(values[150:])
 
 
 def test_exact_patterns_continue_and_hopeless_series_fall_back(spark):

@@ -49,7 +49,8 @@ def test_zero_shot_keeps_earlier_rows_and_stays_within_each_hours_range(spark, d
     assert_matches_sql(results.drop("zero_shot"), data_dir, UNFILLED_BASELINE_SQL)
     held_out = f"""
         SELECT unique_id, ds, min(y) FILTER (NOT is_test) OVER w, max(y) FILTER (NOT is_test) OVER w
-        FROM ({TOP_ZONE_PANEL_SQL}) WINDOW w AS (PARTITION BY unique_id, hour(ds)) QUALIFY is_test"""
+        FROM ({TOP_ZONE_PANEL_SQL})
+        WINDOW w AS (PARTITION BY unique_id, hour(ds)) QUALIFY is_test"""
     ranges = {(name, ds): limits for name, ds, *limits in sql_rows(data_dir, held_out)}
     for name, ds, median in rows(results, "unique_id", "ds", "zero_shot"):
         limits = ranges.get((name, ds))

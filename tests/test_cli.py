@@ -22,7 +22,8 @@ def test_help_lists_every_job(capsys):
 def test_input_file_period_and_table_are_options(awkward_data, warehouse):
     options = "--trips trips_feb.parquet 2019-02-01 2019-02-02 --table first_day".split()
     main(["build_hourly_demand", "--data", awkward_data, "--out", warehouse.root, *options])
-    assert {ds.date() for (ds,) in rows(warehouse.read("first_day"), "pickup_hour")} == {hour(744).date()}
+    hours = rows(warehouse.read("first_day"), "pickup_hour")
+    assert {ds.date() for (ds,) in hours} == {hour(744).date()}
 
 
 def test_the_result_of_a_pure_query_is_stored(awkward_data, warehouse):
@@ -41,16 +42,16 @@ def test_bad_input_ends_with_a_message(spark, tmp_path, capsys):
 def test_workers_need_no_copy_of_the_library(awkward_data, tmp_path):
     """Only the launching process can import the package here."""
     root = str(Path(curbcast.__file__).parents[1])
-    jobs = ["arima_order_report", "recursive_forecast", "zero_shot_forecast", "multi_model_forecast"]
+    jobs = "arima_order_report recursive_forecast zero_shot_forecast multi_model_forecast".split()
     script = (
         f"import sys; sys.path.insert(0, {root!r}); from curbcast.cli import main\n"
         f"for job in {jobs!r}: main([job, '--data', {awkward_data!r}])"
     )
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     environment["PYSPARK_SUBMIT_ARGS"] = (
-        "--master local[2] -c spark.ui.enabled=false -c spark.sql.shuffle.partitions=2 pyspark-shell"
-    )
-    run = subprocess.run(
-        [sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, timeout=300
+        "--master local[2] --conf spark.ui.enabled=false "
+        "--conf spark.sql.shuffle.partitions=2 pyspark-shell"
     )
+    command = [sys.executable, "-c", script]
+    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
     assert run.returncode == 0, run.stderr.decode()

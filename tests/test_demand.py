@@ -1,8 +1,8 @@
 """Demand tables: known answers, and incremental loads that must equal a rebuild."""
 
 from bisect import bisect_left, bisect_right
-from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +12,6 @@ from curbcast import Period, Study, TripFile
 from curbcast.plans.demand import incremental, ingest, quality, tables
 from curbcast.plans.demand.sql import DAILY_ZONE_DEMAND_SQL, hourly_demand_sql
 from curbcast.plans.sql import ALL_TRIPS, DRIVEN_TRIPS
-from curbcast.sources.inputs import Inputs
 from curbcast.sources.schemas import InputError
 from curbcast.study import DEFAULT_STUDY
 from tests.awkward import write_table, write_tables
@@ -57,19 +56,20 @@ def test_hourly_table_is_stored_in_order_and_reported(spark, dirty_data, warehou
 
 def test_daily_table_ignores_distance_and_takes_a_csv_lookup(spark, dirty_data):
     daily = tables.build_daily_borough_demand(spark, dirty_data, study=Study(zone_file="zones.csv"))
-    assert_same_rows(rows(daily), [(hour(0), "Manhattan", 3, 3.34), (hour(720), "Brooklyn", 1, 20.0)])
+    assert sorted(rows(daily)) == [(hour(0), "Manhattan", 3, 3.34), (hour(720), "Brooklyn", 1, 20)]
 
 
 def test_ingest_loads_each_file_once_and_months_read_alone(spark, awkward_data, warehouse):
     ingest.ingest_monthly_trips(spark, awkward_data, warehouse.root, JANUARY)
     summary = ingest.ingest_monthly_trips(spark, awkward_data, warehouse.root)
     assert warehouse.read_report("ingest") == {"loaded": ["trips_feb"]}
-    expected = f"SELECT ride_date, count(*), count(congestion_surcharge) FROM {ALL_TRIPS} GROUP BY 1"
-    assert_same_rows(rows(summary, "ride_date", "trips", "surcharge_rows"), sql_rows(awkward_data, expected))
+    days = f"SELECT ride_date, count(*), count(congestion_surcharge) FROM {ALL_TRIPS} GROUP BY 1"
+    counts = rows(summary, "ride_date", "trips", "surcharge_rows")
+    assert_same_rows(counts, sql_rows(awkward_data, days))
 
     table = ingest.TripTable(warehouse)
     assert all("2019-02-01" in file for file in table.read(FEBRUARY.trip_period).inputFiles())
-    straddling = replace(Inputs(spark, awkward_data).trip_files[0], period=Period(hour(720), hour(768)))
+    straddling = TripFile(f"{awkward_data}/trips_jan.parquet", Period(hour(720), hour(768)))
     with pytest.raises(InputError, match="overlaps"):
         table.ingest(straddling)
 
@@ -101,9 +101,7 @@ def test_late_trips_merge_once_without_the_on_time_file(spark, dirty_data, wareh
 
 
 def test_backfill_writes_only_unfinished_days(spark, awkward_data, warehouse):
-    def backfill(**options):
-        return incremental.daily_zone_demand_backfill(spark, awkward_data, warehouse.root, **options)
-
+    backfill = partial(incremental.daily_zone_demand_backfill, spark, awkward_data, warehouse.root)
     middle = backfill(days=Period(hour(720), hour(840)), slice_days=3, max_slices=1)
     assert {day for (day,) in rows(middle, "ride_date")} == {hour(720), hour(744), hour(768)}
     whole = backfill(slice_days=40)
@@ -115,7 +113,8 @@ def test_quarantine_keeps_rejected_rows_whole(spark, dirty_data, warehouse):
     quality.trip_quarantine(spark, dirty_data, warehouse.root)
     columns = ["tpep_pickup_datetime", "pulocationid", "fare_amount", "trip_distance"]
     rejected = warehouse.read("quarantined_trips")
-    assert (*DIRTY_TRIPS[3], "trips_jan", "bad_distance") in rows(rejected, *columns, "source_table", "status")
+    no_distance = rejected.where("status = 'bad_distance'")
+    assert rows(no_distance, *columns, "source_table") == [(*DIRTY_TRIPS[3], "trips_jan")]
     assert_same_rows(rows(rejected.union(warehouse.read("clean_trips")), *columns), DIRTY_TRIPS)
 
 

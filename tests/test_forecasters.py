@@ -62,7 +62,8 @@ def test_linear_backtest_equals_a_plain_loop(spark, sample_data):
         features |= {"intercept": 1, "hour_of_day": t % 24, "day_of_week": hour(t).weekday()}
         rolled[:, t] = sum(weights[name] * value for name, value in features.items())
     scores = dict(rows(evaluation.linear_lag_backtest(spark, sample_data), "model", "wape"))
-    assert scores["linear_lags"] == pytest.approx(100 * np.abs(rolled - actual).sum() / actual[:, 576:].sum())
+    wape = 100 * np.abs(rolled - actual).sum() / actual[:, 576:].sum()
+    assert scores["linear_lags"] == pytest.approx(wape)
 
 
 def test_default_paths_draw_from_the_same_hour_and_give_the_median(spark, awkward_data):
@@ -95,8 +96,9 @@ def test_a_pretrained_network_replaces_the_default_draws(spark, awkward_data, tm
     pytest.importorskip("onnxruntime")
     network = tmp_path / "repeat_day.onnx"
     network.write_bytes(repeat_day_network(spread=1.0))
+    loader = onnx_loader(spark, str(network))
     result = forecasts.zero_shot_forecast(
-        spark, awkward_data, study=Study(horizon=30), load_predictor=onnx_loader(spark, str(network))
+        spark, awkward_data, study=Study(horizon=30), load_predictor=loader
     )
     periodic = sorted(rows(result.where("unique_id = 'periodic'"), "ds", "samples"))
     distance = np.array([np.abs(np.array(samples) - ds.hour * 7 % 11) for ds, samples in periodic])

@@ -50,9 +50,11 @@ def test_absurd_amounts_do_not_overflow(spark):
 def test_hours_are_cut_by_the_wall_clock(spark):
     skipped, repeated = datetime(2019, 3, 10, 2, 30), datetime(2019, 11, 3, 1, 59, 59, 999999)
     moments = [skipped, repeated, datetime(1969, 12, 31, 23, 30)]
-    starts = evaluate(spark, "timestamp_ntz", moments, lambda x: times.hour_start(times.hour_number(x)))
+    numbers = evaluate(spark, "timestamp_ntz", moments, times.hour_number)
+    starts = evaluate(spark, "bigint", numbers, times.hour_start)
     assert starts == [moment.replace(minute=0, second=0, microsecond=0) for moment in moments]
-    later = evaluate(spark, "timestamp_ntz", [datetime(2019, 3, 10, 1, 30)], lambda x: times.add_hours(x, 1))
+    earlier = [datetime(2019, 3, 10, 1, 30)]
+    later = evaluate(spark, "timestamp_ntz", earlier, lambda x: times.add_hours(x, 1))
     assert later == [skipped]
 
 
@@ -77,8 +79,10 @@ def test_dense_vector_pads_every_gap_and_ignores_other_slots(spark):
 
 def test_vector_expressions(spark):
     values = [[1.0, 2.0, 3.0, 10.0], [4.0]]
-    assert evaluate(spark, "array<double>", values, lambda x: vectors.sorted_quantile(x, 0.5)) == [2.5, 4]
-    assert evaluate(spark, "array<double>", values, lambda x: vectors.repeat_last(x, 2, 3)) == [[3, 10, 3], []]
+    medians = evaluate(spark, "array<double>", values, lambda x: vectors.sorted_quantile(x, 0.5))
+    assert medians == [2.5, 4]
+    cycles = evaluate(spark, "array<double>", values, lambda x: vectors.repeat_last(x, 2, 3))
+    assert cycles == [[3, 10, 3], []]
     ragged = evaluate(spark, "array<array<int>>", [[[1, 2], [3]]], vectors.transpose)
     assert ragged == [[[1, 3], [2, None]]]
 

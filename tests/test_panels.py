@@ -51,7 +51,10 @@ def test_holding_out_drops_series_that_leave_too_little(spark):
 def test_features_use_earlier_values_and_count_weekdays_from_monday(spark):
     matrix = features.feature_matrix(histories_of(spark, {"a": [5, 6, 7, 8]}), lags=(1, 2))
     tuesday = 1
-    assert rows(matrix) == [("a", hour(2), 7, 6, 5, 2, tuesday), ("a", hour(3), 8, 7, 6, 3, tuesday)]
+    assert rows(matrix) == [
+        ("a", hour(2), 7, 6, 5, 2, tuesday),
+        ("a", hour(3), 8, 7, 6, 3, tuesday),
+    ]
 
 
 def test_holdout_split_reports_series_without_training_rows(spark, tmp_path, warehouse):

@@ -32,13 +32,15 @@ def daily_panel(spark, control, treated):
         for day, trips in enumerate(counts)
         if trips
     ]
-    return small_frame(spark, records, "ride_date timestamp_ntz, borough string, total_trips bigint")
+    schema = "ride_date timestamp_ntz, borough string, total_trips bigint"
+    return small_frame(spark, records, schema)
 
 
 def assert_textbook_fit(table, terms, observations):
     """``observations`` holds the outcome, then each term but the intercept."""
     matrix = np.array(observations, dtype=float)
-    estimates, errors = textbook_ols(np.column_stack([np.ones(len(matrix)), matrix[:, 1:]]), matrix[:, 0])
+    design = np.column_stack([np.ones(len(matrix)), matrix[:, 1:]])
+    estimates, errors = textbook_ols(design, matrix[:, 0])
     expected = zip(["intercept", *terms], estimates, errors, [len(matrix)] * len(errors))
     assert_same_rows(rows(table, "term", "estimate", "std_error", "n_obs"), expected)
 
@@ -62,11 +64,13 @@ def test_a_planted_drop_of_ten_percent_is_found(spark, warehouse):
         "interaction": [-0.105361, 0.088008, -1.197168, 0.297338, -0.349710, 0.138989, -10],
     }
     assert table == {term: pytest.approx(values, abs=1e-6) for term, values in expected.items()}
-    assert rows(warehouse.read("intervention_trend").where("is_cutoff"), "ride_date") == [(hour(48),)] * 2
+    marked = warehouse.read("intervention_trend").where("is_cutoff")
+    assert rows(marked, "ride_date") == [(hour(48),)] * 2
 
 
 def test_a_perfect_fit_has_no_t_test(spark, warehouse):
-    table = effect.causal_stage(daily_panel(spark, [7, 7, 9, 9], [30, 30, 11, 11]), warehouse, THIRD_DAY)
+    daily = daily_panel(spark, [7, 7, 9, 9], [30, 30, 11, 11])
+    table = effect.causal_stage(daily, warehouse, THIRD_DAY)
     assert rows(table, "std_error", "t_value", "p_value") == [(0, None, None)] * 4
 
 
@@ -117,7 +121,7 @@ def test_linear_lag_model_equals_the_whole_matrix_solution(spark, data_dir):
 
 
 def test_trend_check_equals_the_whole_matrix_solution(spark, data_dir):
-    before = f"SELECT gap, date_diff('day', DATE '2019-02-02', ride_date) FROM {DAILY_GAPS} WHERE post = 0"
+    before = f"SELECT gap, ride_date::DATE - DATE '2019-02-02' FROM {DAILY_GAPS} WHERE post = 0"
     table = robustness.did_parallel_trends(spark, data_dir)
     assert_textbook_fit(table, ["daily_drift"], sql_rows(data_dir, before))
 

@@ -23,10 +23,13 @@ from tests.awkward import SERIES_IDS, ZONES
 from tests.support import PANEL, hour, rows
 
 JANUARY = Period.month(2019, 1)
+FINITE_NUMBERS = st.floats(allow_nan=False, allow_infinity=False)
 
 
 def test_trip_columns_match_in_any_case_and_width(spark, tmp_path):
-    schema = "Trip_Distance float, PULocationID int, fare_amount int, tpep_pickup_datetime timestamp_ntz"
+    schema = (
+        "Trip_Distance float, PULocationID int, fare_amount int, tpep_pickup_datetime timestamp_ntz"
+    )
     small_frame(spark, [(1.5, 4, 7, hour(0))], schema).write.parquet(str(tmp_path / "trips"))
     trips = read_trips(spark, [TripFile(str(tmp_path / "trips"), JANUARY)])
     assert dict(trips.dtypes)["pulocationid"] == "bigint"
@@ -42,7 +45,7 @@ def test_every_problem_with_a_trip_file_is_named(spark, tmp_path):
 
 
 # The ids are made up to trip a CSV parser.
-@given(st.lists(st.tuples(st.text(), st.floats(allow_nan=False, allow_infinity=False)), min_size=20))
+@given(st.lists(st.tuples(st.text(), FINITE_NUMBERS), min_size=20))
 @example([(name, 0.1 + 0.2) for name in [*SERIES_IDS, '"', '""', " ", "\r", "\n", "a\rb", "null"]])
 def test_results_survive_csv_unchanged(spark, warehouse, values):
     records = [(name, hour(index), y) for index, (name, y) in enumerate(values)]
@@ -77,7 +80,7 @@ def test_zone_lookup_keeps_its_text(spark, awkward_data, tmp_path):
     assert sorted(rows(stored)) == [tuple(value or None for value in zone) for zone in ZONES]
 
 
-def test_zone_lookup_infers_unfamiliar_columns_only(spark, tmp_path):
+def test_zone_lookup_infers_numbers_but_never_in_names(spark, tmp_path):
     (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,area\n1,Brooklyn,007,2.5\n")
     assert rows(read_zone_csv(spark, str(tmp_path / "zones.csv"))) == [(1, "Brooklyn", "007", 2.5)]
 

@@ -58,7 +58,7 @@ def inbox(spark, tmp_path):
     ],
     ids=["hourly", "daily"],
 )
-def test_a_crash_after_storing_a_batch_counts_nothing_twice(inbox, awkward_data, monkeypatch, job, sql):
+def test_a_crash_after_a_batch_counts_nothing_twice(inbox, awkward_data, monkeypatch, job, sql):
     merge = VersionedTable.merge
 
     def merge_then_crash(*arguments, **options):
@@ -101,8 +101,12 @@ def test_forecasts_follow_new_and_corrected_counts(inbox):
         ("a", hour(25), hour(23), 2),
         *idle,
     ]
-    second = [("a", hour(h), y) for h, y in [(24.5, 0.0), (1, 7.0), (2, 0.5), (9000, 1.0), (30, None)]]
-    assert forecast_after(second) == [("a", hour(25), hour(24), 7), ("a", hour(26), hour(24), 3), *idle]
+    later = [(24.5, 0.0), (1, 7.0), (2, 0.5), (9000, 1.0), (30, None)]
+    assert forecast_after([("a", hour(h), y) for h, y in later]) == [
+        ("a", hour(25), hour(24), 7),
+        ("a", hour(26), hour(24), 3),
+        *idle,
+    ]
 
 
 def test_accuracy_starts_from_no_trips_and_keeps_its_forecast(inbox):
