@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.models.pretrained import onnx_loader
+from curbcast.models.onnx_network import onnx_loader
 from curbcast.period import Period
 from curbcast.plans import drills, full_study
 from curbcast.plans.backtests import all_zones, top_zones

@@ -9,6 +9,8 @@ _SEASON_REACH = 5
 # The 5% critical value of the KPSS test for level stationarity (Kwiatkowski et al. 1992).
 _KPSS_CRITICAL = 0.463
 _MAX_DIFFERENCES = 2
+# Deviations this small, relative to the series, come from a sender that rounded its values.
+_ROUNDING_NOISE = 1e-5
 
 
 def difference(values: np.ndarray, lags: list[int]) -> np.ndarray:
@@ -28,7 +30,7 @@ def integrate(history: np.ndarray, lags: list[int], future: np.ndarray) -> np.nd
 
 def exact_lags(history: np.ndarray, season: int) -> list[int] | None:
     """The differences that leave a constant, if the series is flat, a line or periodic."""
-    tolerance = 1e-10 * np.abs(history).max()
+    tolerance = _ROUNDING_NOISE * np.abs(history).max()
     for lags in ([], [1], [season]):
         rest = difference(history, lags)
         # A single difference always looks constant, so it counts only if it is zero.

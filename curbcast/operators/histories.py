@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.times import add_hours, wall_clock
 from curbcast.functions.vectors import collect_dense, drop_last
-from curbcast.operators.panel import hour_slot, spread_series
+from curbcast.operators.panel import hour_slot
 from curbcast.period import DAY_HOURS, Period
+from curbcast.session import spread
 
 # Given a horizon, an expression over a history frame for that many future values.
 Forecaster = Callable[[int], Column]
@@ -42,7 +43,7 @@ def dense_histories(reports: DataFrame, span: Period) -> DataFrame:
         filler=F.array_repeat(F.lit(0.0), DAY_HOURS),
     )
     return (
-        spread_series(days)
+        spread(days, "unique_id")
         .groupBy("unique_id")
         .agg(
             wall_clock(span.last_hour).alias("last_ds"),
@@ -55,7 +56,7 @@ def observed_histories(panel: DataFrame) -> DataFrame:
     """Each series as it is: absent hours are skipped and ``last_ds`` is the series' own."""
     in_time_order = F.sort_array(F.collect_list(F.struct("ds", "y")))
     return (
-        spread_series(panel)
+        spread(panel, "unique_id")
         .groupBy("unique_id")
         .agg(F.max("ds").alias("last_ds"), in_time_order["y"].alias("history"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.numeric import denoised, is_finite, sum_or_zero
 from curbcast.functions.times import add_hours, hour_number, hour_start, hours_between, wall_clock
 from curbcast.period import HOUR, Period
-from curbcast.session import task_count
+from curbcast.session import spread
 
 KEY = ["unique_id", "ds"]
 
@@ -55,11 +55,6 @@ def hour_slot(span: Period) -> Column:
     return hours_between(wall_clock(span.start), F.col("ds"))
 
 
-def spread_series(rows: DataFrame) -> DataFrame:
-    """Shuffle by series into a task for every core, since models run in the stage that follows."""
-    return rows.repartition(task_count(rows.sparkSession), "unique_id")
-
-
 def series_totals(fact: DataFrame, key: str, target: str) -> DataFrame:
     return (
         fact.where(F.col(key).isNotNull())
@@ -112,7 +107,7 @@ def mark_holdout(panel: DataFrame, rows: int) -> DataFrame:
     series = Window.partitionBy("unique_id").orderBy("ds")
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     index = F.row_number().over(series)
-    return spread_series(panel).withColumns(
+    return spread(panel, "unique_id").withColumns(
         {"row_index": index, "is_test": index > F.count("*").over(whole_series) - rows}
     )
 

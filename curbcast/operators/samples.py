@@ -14,8 +14,8 @@ from curbcast.functions.numeric import is_finite, percent_or_zero
 from curbcast.functions.times import add_hours
 from curbcast.functions.vectors import sorted_quantile, transpose
 from curbcast.operators.accuracy import merge_forecast
-from curbcast.operators.panel import KEY, spread_series
-from curbcast.session import broadcast_if_small, task_count
+from curbcast.operators.panel import KEY
+from curbcast.session import broadcast_if_small, spread
 
 MEDIAN = {"zero_shot": 0.5}
 BAND = {"q10": 0.1, "q90": 0.9}
@@ -36,10 +36,13 @@ def pooled_quantiles(
     most_paths = counts.agg(F.max("count")).first()[0] or 0
     if most_paths <= max_gathered:
         return _gathered_quantiles(paths, quantiles)
-    crowded = broadcast_if_small(counts.where(F.col("count") > max_gathered).select("unique_id"))
-    return _gathered_quantiles(paths.join(crowded, "unique_id", "anti"), quantiles).unionByName(
-        _bracketed_quantiles(paths.join(crowded, "unique_id", "semi"), quantiles, most_paths)
-    )
+    # Wrapped so that no later step relies on the join's partitioning, which lets Spark split it.
+    key = F.array("unique_id")
+    too_many = counts.where(F.col("count") > max_gathered)
+    crowded = broadcast_if_small(too_many.select(key.alias("id")))
+    few, many = (paths.join(crowded, key == F.col("id"), how) for how in ("anti", "semi"))
+    gathered = _gathered_quantiles(few, quantiles)
+    return gathered.unionByName(_bracketed_quantiles(many, quantiles, most_paths))
 
 
 def with_median(results: DataFrame, paths: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ def _step_time() -> Column:
 def _gathered_quantiles(paths: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Shuffle whole paths once by series; pooling and sorting then stay inside the task."""
     steps = (
-        spread_series(paths.where(F.size("sample_path") > 0))
+        spread(paths.where(F.size("sample_path") > 0), "unique_id")
         .groupBy("unique_id", "context_end")
         .agg(F.collect_list("sample_path").alias("paths"))
         .select("*", F.posexplode(transpose(F.col("paths"))).alias("position", "values"))
@@ -131,7 +134,7 @@ def _bracketed_quantiles(
     distinct ones, which are counted on the map side.
     """
     values = (
-        paths.repartition(task_count(paths.sparkSession))
+        spread(paths)
         .select("*", F.posexplode("sample_path").alias("position", "value"))
         .where(is_finite(F.col("value")))
         .select("unique_id", _step_time(), "value")

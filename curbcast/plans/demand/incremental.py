@@ -20,7 +20,7 @@ from curbcast.study import DEFAULT_STUDY, Study
 
 
 class HourlyDemandTable:
-    """Hourly demand kept as exact totals, so that any sequence of updates equals a rebuild."""
+    """Hourly demand kept as exact totals, so that adding trips later equals a rebuild."""
 
     def __init__(self, warehouse: Warehouse, name: str = "hourly_zone_totals") -> None:
         self._table = VersionedTable(warehouse.spark, warehouse.path(name), by_day("pickup_hour"))
@@ -29,7 +29,10 @@ class HourlyDemandTable:
         return demand.with_means(self._table.read())
 
     def load_period(self, trips: DataFrame, period: Period) -> None:
-        """Make ``trips`` the table's whole content for ``period``; other days are not touched."""
+        """Make ``trips`` the table's whole content for ``period``; other days are not touched.
+
+        This also supersedes late trips merged into those days, so a reload must include them.
+        """
         within = trips.where(period.contains(F.col(PICKUP_TIME)))
         self._table.replace(demand.hourly_totals(within), day_names(period))
 

@@ -11,8 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_BYTES_PER_HEAVY_TASK = 4 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -53,14 +56,17 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(computed) if size <= MAX_BROADCAST_BYTES else computed.hint("merge")
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should have.
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows ahead of a compute-heavy stage, by ``key`` or else evenly.
 
     Adaptive execution sizes stages by bytes, so it would pack small but costly rows, such as
-    series awaiting a model fit, into a few tasks. An explicit count keeps every core busy.
+    series awaiting a model fit, into a few tasks. This gives every core a task, and more tasks,
+    up to the session's shuffle partitions, as the data grows.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(spark.sparkContext.defaultParallelism, int(configured))
+    spark = frame.sparkSession
+    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    by_size = min(estimated_bytes // _BYTES_PER_HEAVY_TASK, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return frame.repartition(max(by_size, spark.sparkContext.defaultParallelism), *key)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:

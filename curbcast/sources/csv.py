@@ -4,6 +4,8 @@ Spark's defaults trim blanks, escape quotes with a backslash, split quoted line
 empty text as null. These settings follow RFC 4180 instead.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from curbcast.functions.times import TIMESTAMP_FORMAT
@@ -11,13 +13,12 @@ from curbcast.functions.times import TIMESTAMP_FORMAT
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 # A file with quoted line breaks cannot be split, so its size bounds the task that reads it.
 _ROWS_PER_FILE = 2_000_000
-# With a null marker that no text equals, an empty field is null and a quoted one is empty text.
-_UNUSED_NULL_MARKER = "\uffff\x00null"
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
@@ -28,11 +29,10 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
 
 def csv_reader(spark: SparkSession, empty_is_null: bool = False) -> DataFrameReader:
     """A reader that also refuses part files whose headers disagree."""
+    # With a null marker that no text equals, an empty field is null and a quoted one is text.
+    null_marker = "" if empty_is_null else uuid.uuid4().hex
     return spark.read.format("csv").options(
-        **_DIALECT,
-        multiLine=True,
-        enforceSchema=False,
-        nullValue="" if empty_is_null else _UNUSED_NULL_MARKER,
+        **_DIALECT, multiLine=True, enforceSchema=False, nullValue=null_marker
     )
 
 

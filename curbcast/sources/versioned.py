@@ -8,6 +8,7 @@ file is ever changed or removed. A table takes one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection
+from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ _PARTITION = "partition"
 _WHOLE_TABLE = "all"
 
 
+class Version(TypedDict):
+    """One published state of a table. A partition that was loaded but is empty has no folder."""
+
+    number: int
+    schema: dict | None
+    folders: dict[str, str | None]
+    batches: list[str]
+
+
+_NO_TABLE = Version(number=0, schema=None, folders={}, batches=[])
+
+
 def by_day(column: str) -> Column:
     """Partitions named like ``2019-01-31``."""
     return F.col(column).cast("date").cast("string")
@@ -49,6 +62,7 @@ class VersionedTable:
         self.spark, self.path = spark, path
         self._folder = Folder(spark, path)
         self._partition = F.lit(_WHOLE_TABLE) if partition is None else partition
+        self._version: Version | None = None
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -108,19 +122,22 @@ class VersionedTable:
         }
         return sorted(map(self._folder.path, written - set(self._current()["folders"].values())))
 
-    def _current(self) -> dict:
-        published = [name for name in self._folder.children("versions") if name.endswith(".json")]
-        if not published:
-            return {"number": 0, "schema": None, "folders": {}, "batches": []}
-        return self._folder.read_json(f"versions/{max(published)}")
+    def _current(self) -> Version:
+        """The newest version. After one listing, it only looks for successors of the last seen."""
+        if self._version is None:
+            files = [name for name in self._folder.children("versions") if name.endswith(".json")]
+            self._version = self._folder.read_json(f"versions/{max(files)}") if files else _NO_TABLE
+        while self._folder.exists(successor := _version_file(self._version["number"] + 1)):
+            self._version = self._folder.read_json(successor)
+        return self._version
 
-    def _scan(self, version: dict, partitions: Collection[str]) -> DataFrame:
+    def _scan(self, version: Version, partitions: Collection[str]) -> DataFrame:
         folders = filter(None, map(version["folders"].get, partitions))
         reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
         return reader.parquet(*map(self._folder.path, folders))
 
     def _commit(
-        self, base: dict, rows: DataFrame, partitions: Collection[str], batch: str | None
+        self, base: Version, rows: DataFrame, partitions: Collection[str], batch: str | None
     ) -> None:
         schema, update = _extended(base, rows.schema), _new_update()
         # Rebalancing gathers each partition into few files, yet splits an oversized one.
@@ -136,21 +153,25 @@ class VersionedTable:
         children = [child for child in self._folder.children(update) if child.startswith(prefix)]
         return {child.removeprefix(prefix): f"{update}/{child}" for child in children}
 
-    def _publish(self, base: dict, schema: StructType, folders: dict, batch: str | None) -> None:
-        version = {
-            "number": base["number"] + 1,
-            "schema": schema.jsonValue(),
-            "folders": base["folders"] | folders,
-            "batches": base["batches"] + ([] if batch is None else [batch]),
-        }
-        self._folder.publish_json(f"versions/{version['number']:012d}.json", version)
+    def _publish(self, base: Version, schema: StructType, folders: dict, batch: str | None) -> None:
+        version = Version(
+            number=base["number"] + 1,
+            schema=schema.jsonValue(),
+            folders=base["folders"] | folders,
+            batches=base["batches"] + ([] if batch is None else [batch]),
+        )
+        self._folder.publish_json(_version_file(version["number"]), version)
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
 
 
 def _new_update() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
-def _extended(version: dict, incoming: StructType) -> StructType:
+def _extended(version: Version, incoming: StructType) -> StructType:
     """The stored columns followed by any new ones. A column cannot change its type."""
     stored = StructType.fromJson(version["schema"]) if version["schema"] else StructType()
     kinds = {field.name: field.dataType for field in stored}

@@ -9,7 +9,6 @@ from curbcast.functions.times import day_start, hours_between
 from curbcast.functions.vectors import collect_dense
 from curbcast.models.baselines import seasonal_naive
 from curbcast.operators import accuracy, demand, histories, panel
-from curbcast.operators.changes import upsert
 from curbcast.period import DAY_HOURS
 from curbcast.session import small_frame
 from curbcast.sources.inputs import Inputs
@@ -75,7 +74,8 @@ def stream_forecast_accuracy(
     table = VersionedTable(spark, warehouse.path("live_accuracy"))
 
     def store(actuals: DataFrame) -> None:
-        results = accuracy.attach_actuals(forecasts, actuals).fillna({"y": 0.0})
+        # Spark sizes a batch by its new files, but this one is the whole state: never broadcast it.
+        results = accuracy.attach_actuals(forecasts, actuals.hint("merge")).fillna({"y": 0.0})
         dated = results.withColumn("ride_date", day_start(F.col("ds")))
         scores = accuracy.score(dated, [BASELINE], by=["ride_date"])
         table.put(scores.select("ride_date", "n_scored", "sum_actual", "abs_error", "wape"))
@@ -101,9 +101,10 @@ def _tracked_forecast(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 def _refreshed(stored: DataFrame, hours: DataFrame, horizon: int) -> DataFrame:
     """The stored rows, with those of the series in ``hours`` rebuilt from old and new counts."""
-    known = stored.join(hours, "unique_id", "left_semi").select("unique_id", F.inline("recent"))
-    changed = _from_last_day(panel.settle_reports(known.unionByName(hours)), horizon)
-    return upsert(stored, changed, ["unique_id"])
+    changed = hours.select("unique_id").distinct()
+    known = stored.join(changed, "unique_id", "semi").select("unique_id", F.inline("recent"))
+    rebuilt = _from_last_day(panel.settle_reports(known.unionByName(hours)), horizon)
+    return stored.join(changed, "unique_id", "anti").unionByName(rebuilt)
 
 
 def _from_last_day(hours: DataFrame, horizon: int) -> DataFrame:

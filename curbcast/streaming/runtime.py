@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.session import SHUFFLE_PARTITIONS
 from curbcast.sources.schemas import PICKUP_TIME, TRIP_COLUMNS, conform, ddl
 from curbcast.sources.trips import union_by_name
 from curbcast.study import TripFile
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -76,13 +75,13 @@ def run_stream(
         .trigger(**trigger)
     )
     conf = rows.sparkSession.conf
-    configured = conf.get(_SHUFFLE_PARTITIONS)
+    configured = conf.get(SHUFFLE_PARTITIONS)
     # A query copies the session's settings as it starts, so they can be restored right after.
-    conf.set(_SHUFFLE_PARTITIONS, settings.state_partitions or configured)
+    conf.set(SHUFFLE_PARTITIONS, settings.state_partitions or configured)
     try:
         query = writer.start()
     finally:
-        conf.set(_SHUFFLE_PARTITIONS, configured)
+        conf.set(SHUFFLE_PARTITIONS, configured)
     try:
         query.awaitTermination()
     finally:

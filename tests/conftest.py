@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from curbcast.sources.warehouse import Warehouse
@@ -16,6 +16,8 @@ settings.register_profile(
     max_examples=5,
     deadline=None,
     derandomize=True,
+    # Every example is a Spark job, so shrinking a failure would take minutes.
+    phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")

@@ -3,15 +3,20 @@
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
 
 from curbcast import Study
 from curbcast.models import baselines
-from curbcast.models.pretrained import onnx_loader
+from curbcast.models.onnx_network import onnx_loader
 from curbcast.models.recursive import LinearLagModel, recursive
+from curbcast.models.token_network import LAYERS, TokenNetwork
 from curbcast.models.zero_shot import ZeroShot
 from curbcast.operators.histories import forecast
 from curbcast.plans.feed import evaluation, forecasts
-from curbcast.plans.sql import FEED_PANEL, filled
+from curbcast.plans.sql import FEED_PANEL, REPEATED_DAY, filled
+from curbcast.session import small_frame
+from tests.awkward import write_tables
 from tests.onnx_stub import repeat_day_network
 from tests.support import histories_of, hour, rows, sql_rows
 
@@ -92,7 +97,36 @@ def test_draws_depend_on_seed_and_series_but_not_on_partitioning(spark):
     assert set(np.ravel(list(paths.values()))) == set(range(100))
 
 
-def test_a_pretrained_network_replaces_the_default_draws(spark, awkward_data, tmp_path):
+def test_token_network_computes_what_mllib_does(spark):
+    inputs = np.random.default_rng(0).normal(size=(LAYERS[-1], LAYERS[0]))
+    records = list(enumerate(inputs.tolist()))
+    examples = small_frame(spark, records, "label int, x array<double>").withColumn(
+        "features", array_to_vector("x")
+    )
+    model = MultilayerPerceptronClassifier(layers=list(LAYERS), maxIter=2).fit(examples)
+    expected = [row.probability.toArray() for row in model.transform(examples).collect()]
+    network = TokenNetwork.from_weights(model.weights.toArray())
+    assert network.probabilities(inputs) == pytest.approx(np.array(expected))
+    assert network.weights == list(model.weights)
+    one_day = np.arange(24.0)
+    assert network(one_day, 48, 2, seed=0) == pytest.approx(np.tile(one_day, (2, 2)))
+
+
+def test_network_pretrained_on_trips_transfers_to_the_feed(spark, sample_data, tmp_path, warehouse):
+    earlier = sql_rows(sample_data, "SELECT * FROM demand_series WHERE ds < '2019-01-25'")
+    feed_only = write_tables(tmp_path / "in", {"demand_series": earlier})
+    study = Study(feed_file=f"{feed_only}/demand_series.parquet")
+    result = rows(forecasts.pretrained_model_forecast(spark, sample_data, warehouse.root, study))
+    predicted = {(name, ds): value for name, ds, _, value in result}
+
+    held_out = sql_rows(sample_data, f"WITH {filled(FEED_PANEL)} SELECT * FROM {REPEATED_DAY}")
+    error = sum(abs(y - predicted.get((name, ds), 0)) for name, ds, y, _ in held_out)
+    assert error < 0.7 * sum(abs(y - repeated) for _, _, y, repeated in held_out)
+    reused = forecasts.pretrained_model_forecast(spark, feed_only, warehouse.root)
+    assert sorted(rows(reused)) == sorted(result)
+
+
+def test_an_onnx_network_replaces_the_default_draws(spark, awkward_data, tmp_path):
     pytest.importorskip("onnxruntime")
     network = tmp_path / "repeat_day.onnx"
     network.write_bytes(repeat_day_network(spread=1.0))

@@ -46,7 +46,7 @@ def test_every_problem_with_a_trip_file_is_named(spark, tmp_path):
 
 # The ids are made up to trip a CSV parser.
 @given(st.lists(st.tuples(st.text(), FINITE_NUMBERS), min_size=20))
-@example([(name, 0.1 + 0.2) for name in [*SERIES_IDS, '"', '""', " ", "\r", "\n", "a\rb", "null"]])
+@example([(name, 0.1 + 0.2) for name in [*SERIES_IDS, '"', '""', " ", "\r", "\n", '"\0', "null"]])
 def test_results_survive_csv_unchanged(spark, warehouse, values):
     records = [(name, hour(index), y) for index, (name, y) in enumerate(values)]
     records += [("no values", None, None), (None, hour(0), 1.0)]
