@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from curbcast.study import DEFAULT_STUDY, Study
 
 MODEL_FOLDER = "boosted_model"
 
+_BINS = 255
 _MIN_ROWS_PER_LEAF = 20
 # Boosting makes hundreds of passes, so a task must be large enough to outweigh its scheduling.
 _MIN_ROWS_PER_TASK = 10_000
@@ -38,16 +40,8 @@ class BoostedModel:
     def fit(
         cls, matrix: DataFrame, study: Study = DEFAULT_STUDY, lags: Sequence[int] = LAGS
     ) -> BoostedModel | None:
-        """Train on every row of a feature matrix; ``None`` if it has none.
-
-        Rows with equal features are merged first into one weighted row with their mean target.
-        Squared loss ranks all splits the same either way, and count data repeats so often that
-        each of the many passes gets much shorter.
-        """
-        names = feature_names(lags)
-        merged = materialize(
-            matrix.groupBy(*names).agg(F.avg("y").alias("y"), F.count("*").alias("weight"))
-        )
+        """Train on every row of a feature matrix; ``None`` if it has none."""
+        names, merged = feature_names(lags), weighted_rows(matrix, lags)
         distinct_rows, rows = merged.agg(F.count("*"), F.sum("weight")).first()
         if not distinct_rows:
             return None
@@ -63,7 +57,7 @@ class BoostedModel:
             weightCol="weight",
             maxIter=study.trees,
             maxDepth=study.tree_depth,
-            maxBins=255,
+            maxBins=_BINS,
             # MLlib fits each tree to twice the residual, so this is a learning rate of 0.1.
             stepSize=0.05,
             minWeightFractionPerNode=min(_MIN_ROWS_PER_LEAF / rows, 0.25),
@@ -147,7 +141,10 @@ class TreeArrays:
 
 
 def train_forecaster(dense: DataFrame, model_path: str, study: Study) -> Forecaster:
-    """Fit on gap-free histories, save the model, and return its recursive forecaster."""
+    """Fit on gap-free histories, save the model, and return its recursive forecaster.
+
+    Without a single training row there is no model, and the forecaster gives nulls.
+    """
     spark = dense.sparkSession
     model = BoostedModel.fit(feature_matrix(dense), study)
     if model is None:
@@ -156,6 +153,31 @@ def train_forecaster(dense: DataFrame, model_path: str, study: Study) -> Forecas
     return recursive(TreeArrays.load(spark, model_path))
 
 
+def weighted_rows(
+    matrix: DataFrame, lags: Sequence[int] = LAGS, bin_above: int = 2_000_000
+) -> DataFrame:
+    """Merge the rows that trees cannot tell apart into one with their mean ``y`` and a ``weight``.
+
+    Squared loss ranks splits the same on the merged rows, so the raw matrix is read once and
+    not once per tree level. First, rows with equal features merge. If more than ``bin_above``
+    remain, so do rows whose lags share quantile bins as fine as MLlib's own. The result then has
+    a fixed number of possible rows, however many series there are.
+    """
+    names = feature_names(lags)
+    merged = materialize(
+        matrix.groupBy(*names).agg(F.avg("y").alias("y"), F.count("*").alias("weight"))
+    )
+    if merged.count() <= bin_above:
+        return merged
+    lagged, calendar = names[: len(lags)], names[len(lags) :]
+    bins = [f"{name}_bin" for name in lagged]
+    binning = QuantileDiscretizer(numBuckets=_BINS, inputCols=lagged, outputCols=bins).fit(merged)
+    weight = F.col("weight")
+    means = ((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in [*lagged, "y"])
+    cells = binning.transform(merged).groupBy(*bins, *calendar)
+    return materialize(cells.agg(*means, F.sum(weight).alias("weight")).select(merged.columns))
+
+
 def _feature_vector(lags: Sequence[int]) -> Column:
     return array_to_vector(F.array(*feature_names(lags))).alias("features")
 

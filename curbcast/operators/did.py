@@ -116,6 +116,42 @@ def daily_gaps(borough_days: DataFrame) -> DataFrame:
     )
 
 
+def serial_robust_effect(borough_days: DataFrame, max_lag: int) -> DataFrame:
+    """The estimate from :func:`daily_gaps`, with a Newey-West error for each ``lag_days``.
+
+    Lag 0 treats days as independent; up to ``max_lag``, ever longer disturbances are allowed
+    for. The windows see one row per day.
+    """
+    period = Window.partitionBy("post")
+    weight = (2 * F.col("post") - 1) / F.count("*").over(period)
+    days = daily_gaps(borough_days).select(
+        "post",
+        F.unix_date(F.to_date("ride_date")).alias("day"),
+        (weight * F.col("gap")).alias("share"),
+        (weight * (F.col("gap") - F.avg("gap").over(period))).alias("influence"),
+    )
+    lags = range(max_lag + 1)
+    earlier = (F.sum("influence").over(Window.orderBy("day").rangeBetween(-k, -k)) for k in lags)
+    products = [F.coalesce(F.col("influence") * F.col("earlier")[k], F.lit(0.0)) for k in lags]
+
+    def error(lag: int) -> Column:
+        tapered = (2 * (1 - k / (lag + 1)) * products[k] for k in range(1, lag + 1))
+        variance = F.greatest(F.sum(sum(tapered, start=products[0])), F.lit(0.0))
+        return F.struct(F.lit(lag).alias("lag_days"), F.sqrt(variance).alias("std_error"))
+
+    return (
+        days.withColumn("earlier", F.array(*earlier))
+        .agg(
+            F.sum("share").alias("estimate"),
+            F.count("*").alias("n_days"),
+            (F.min("post") < F.max("post")).alias("has_both_periods"),
+            F.array(*map(error, lags)).alias("errors"),
+        )
+        .where("has_both_periods")
+        .select("estimate", "n_days", F.inline_outer("errors"))
+    )
+
+
 def bootstrap_interval(borough_days: DataFrame, replicates: int, seed: int) -> DataFrame:
     """A 95% interval from resampling whole days, so that shocks to both boroughs cancel.
 

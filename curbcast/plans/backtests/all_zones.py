@@ -37,7 +37,10 @@ def all_zones_backtest(
 def hierarchy_backtest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Sum the zones' seasonal forecasts up to boroughs and the city, and score each level."""
+    """Sum the zones' seasonal forecasts up to boroughs and the city, and score each level.
+
+    Errors cancel as zones are added up, so this shows at which level a forecast is usable.
+    """
     inputs = Inputs(spark, data_dir, study)
     needed = study.trip_files[0].period.last(study.horizon + DAY_HOURS)
     dense = dense_histories(_hourly_panel(inputs.first_month_trips()), needed)

@@ -22,7 +22,10 @@ from curbcast.study import DEFAULT_STUDY, Study
 def top_zone_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Store the busiest zones' gap-free panel, with the held-out hours marked."""
+    """Store the busiest zones' gap-free panel, with the held-out hours marked.
+
+    Zones are ranked over the whole month, and only the chosen ones set the panel's span.
+    """
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
     span = panel.observed_span(zones)
     is_test = span.last(study.horizon).contains(F.col("ds"))
@@ -37,7 +40,11 @@ def top_zone_panel(
 def baseline_backtest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Backtest seasonal naive and automatic ARIMA, gaps unfilled, and publish the results."""
+    """Backtest seasonal naive and automatic ARIMA, gaps unfilled, and publish the results.
+
+    Each zone trains on all but its last ``horizon`` non-empty hours. One with less than a day's
+    worth left is listed in ``series_too_short`` instead. ``y`` is null for an hour without trips.
+    """
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
     return stages.baseline_stage(zones, warehouse, study, stages.statistical_models())
 
@@ -45,7 +52,11 @@ def baseline_backtest(
 def boosted_backtest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Backtest one boosted-tree model with lag and calendar features for all busiest zones."""
+    """Backtest one boosted-tree model with lag and calendar features for all busiest zones.
+
+    The holdout is forecast recursively: the model's own predictions stand in for held-out lags.
+    There are no rows unless more than a week precedes the holdout.
+    """
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
     return stages.boosted_stage(zones, warehouse, study)
 
@@ -57,7 +68,11 @@ def zero_shot_backtest(
     study: Study = DEFAULT_STUDY,
     load_predictor: PredictorLoader = load_seasonal_draws,
 ) -> DataFrame:
-    """Publish the seasonal baseline's results, then add and score a zero-shot forecast."""
+    """Publish the seasonal baseline's results, then add and score a zero-shot forecast.
+
+    The rows are the baseline's. Where a zone has gaps, some lie outside the gap-free holdout that
+    the predictor forecasts, and their ``zero_shot`` is null.
+    """
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
     earlier = stages.baseline_stage(zones, warehouse, study, {BASELINE: seasonal_naive()})
     return stages.zero_shot_stage(zones, earlier, warehouse, study, load_predictor)
@@ -70,7 +85,11 @@ def four_model_benchmark(
     study: Study = DEFAULT_STUDY,
     load_predictor: PredictorLoader = load_seasonal_draws,
 ) -> DataFrame:
-    """Rank seasonal naive, ARIMA, boosted trees and zero-shot on one shared holdout."""
+    """Rank seasonal naive, ARIMA, boosted trees and zero-shot on one shared holdout.
+
+    Unlike the separate backtests, these scores are directly comparable. The hourly forecasts are
+    stored as ``benchmark_results``.
+    """
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
     training = materialize(stages.filled_holdout(zones, study.horizon, MIN_TRAINING_HOURS))
     models = stages.statistical_models() | {

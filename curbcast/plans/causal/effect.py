@@ -59,7 +59,11 @@ def causal_stage(daily: DataFrame, warehouse: Warehouse, intervention: Intervent
 def causal_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Estimate the price change's effect on the treated borough, with the coefficient table."""
+    """Estimate the price change's effect on the treated borough, with the coefficient table.
+
+    Regresses log daily trips on ``treated``, ``post`` and their ``interaction``, whose
+    ``percent_effect`` is the answer. A design that cannot be fitted is reported and gives no rows.
+    """
     warehouse = Warehouse(spark, out_dir)
     daily = store_daily_demand(Inputs(spark, data_dir, study), warehouse)
     return causal_stage(daily, warehouse, study.intervention)
@@ -73,7 +77,10 @@ def intervention_trend(
 
 
 def did_by_zone(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The effect on each treated zone, against the whole control borough."""
+    """The effect on each treated zone, against the whole control borough.
+
+    Days without trips are left out, so a zone needs trips both before and after to get a row.
+    """
     inputs, intervention = Inputs(spark, data_dir, study), study.intervention
     zone_days = demand.daily_zone_totals(inputs.trips(), inputs.zones())
     treated, control = (zone_days.where(F.col("borough") == name) for name in intervention.boroughs)
@@ -100,7 +107,10 @@ def did_by_hour_of_day(
 def counterfactual_demand(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Each zone's trips after the change, against its earlier mean for the same weekdays."""
+    """Each zone's trips after the change, against its earlier mean for the same weekdays.
+
+    It needs no control group, so the gap in untreated zones shows what changed everywhere.
+    """
     inputs, cutoff = Inputs(spark, data_dir, study), study.intervention.cutoff
     days = [day for file in study.trip_files for day in file.period.days]
     before = Counter(day.weekday() for day in days if day < cutoff.date())

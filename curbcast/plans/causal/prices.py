@@ -42,7 +42,11 @@ def trip_price_regression(
 
 
 def price_elasticity(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The relative change in trips per relative change in the fare including the surcharge."""
+    """The relative change in trips per relative change in the fare including the surcharge.
+
+    Both changes are differences-in-differences of daily logs. The elasticity is null if the
+    price did not move.
+    """
     inputs, intervention = Inputs(spark, data_dir, study), study.intervention
     surcharge = F.when(is_positive(F.col(SURCHARGE)), F.col(SURCHARGE)).otherwise(0)
     zone_days = (

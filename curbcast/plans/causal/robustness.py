@@ -93,3 +93,14 @@ def did_bootstrap_interval(
     """An interval from resampling whole days, which allows for shocks that hit both boroughs."""
     design = borough_design(Inputs(spark, data_dir, study))
     return did.bootstrap_interval(design, _BOOTSTRAP_REPLICATES, study.seed)
+
+
+def did_serial_robust_errors(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The estimate's standard error if disturbances last from zero days up to a week.
+
+    The regression assumes independent days. An error that grows with ``lag_days`` shows that
+    they are not, and that the regression overstates how sure it is.
+    """
+    return did.serial_robust_effect(borough_design(Inputs(spark, data_dir, study)), max_lag=7)

@@ -45,7 +45,11 @@ def build_hourly_demand(
     study: Study = DEFAULT_STUDY,
     table: str = HOURLY_TABLE,
 ) -> DataFrame:
-    """Store the first trip file's trips, mean fare and mean distance per hour and zone."""
+    """Store the first trip file's trips, mean fare and mean distance per hour and zone.
+
+    This is the table that every zone forecast starts from. An hour without trips has no row;
+    trips without a zone form a group of their own.
+    """
     warehouse = Warehouse(spark, out_dir)
     trips = Inputs(spark, data_dir, study).first_month_trips()
     hourly = store_hourly_demand(trips, warehouse, table)
@@ -60,7 +64,11 @@ def build_daily_borough_demand(
     study: Study = DEFAULT_STUDY,
     table: str = DAILY_TABLE,
 ) -> DataFrame:
-    """Store trips and mean fare per day for the treated and the control borough."""
+    """Store trips and mean fare per day for the treated and the control borough.
+
+    This is the panel behind the causal estimate. Trips from null or unknown zones drop out;
+    ``zone_join_audit`` shows how many.
+    """
     return store_daily_demand(Inputs(spark, data_dir, study), Warehouse(spark, out_dir), table)
 
 

@@ -119,7 +119,10 @@ def linear_lag_backtest(
 def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Score the daily and weekly baselines from every day that leaves room for the backtest."""
+    """Score the daily and weekly baselines from every day that leaves room for the backtest.
+
+    The spread across origins shows whether a single holdout's score is typical or luck.
+    """
     period = study.feed_period
     histories = dense_histories(feed_reports(spark, data_dir, study), period)
     origins = range(max(SEASONS), period.hours - study.horizon + 1, DAY_HOURS)

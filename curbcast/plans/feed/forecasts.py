@@ -24,7 +24,6 @@ from curbcast.period import DAY_HOURS, WEEK_HOURS
 from curbcast.plans.backtests.stages import busiest_zones
 from curbcast.plans.feed.series import feed_histories
 from curbcast.session import materialize
-from curbcast.sources.files import Folder
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.schemas import InputError
 from curbcast.sources.warehouse import Warehouse
@@ -69,7 +68,10 @@ def multi_model_forecast(
 def recursive_forecast(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, model: LagModel = LAG_BLEND
 ) -> DataFrame:
-    """Roll a given one-step lag model forward, feeding its predictions back as lags."""
+    """Roll a given one-step lag model forward, feeding its predictions back as lags.
+
+    There are no rows if the feed spans fewer hours than the model's longest lag.
+    """
     memory = max(model.lags)
     recent = at_least(feed_histories(spark, data_dir, study, memory), memory)
     return forecast(recent, {"forecast": recursive(model)}, study.horizon)
@@ -78,7 +80,10 @@ def recursive_forecast(
 def best_model_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Forecast each series by repeating its last day or last week, whichever backtests better."""
+    """Forecast each series by repeating its last day or last week, whichever backtests better.
+
+    Both candidates' errors on the series' last ``horizon`` hours are stored as ``model_choice``.
+    """
     warehouse = Warehouse(spark, out_dir)
     histories = at_least(feed_histories(spark, data_dir, study), study.horizon + WEEK_HOURS)
     chosen = materialize(baselines.choose_season(histories, study.horizon))
@@ -96,7 +101,11 @@ def sample_path_inference(
     study: Study = DEFAULT_STUDY,
     load_predictor: PredictorLoader = load_seasonal_draws,
 ) -> DataFrame:
-    """Store a predictor's sample paths for every series, one row per path."""
+    """Store a predictor's sample paths for every series, one row per path.
+
+    Element ``k`` of a path, from 1, is for ``context_end`` plus ``k`` hours. The table can be
+    fed straight to ``sample_quantile_forecast``.
+    """
     paths = _draw_paths(spark, data_dir, study, load_predictor)
     rows = paths.select("*", F.posexplode("paths").alias("sample_id", "sample_path")).select(
         "unique_id", "sample_id", F.col("last_ds").alias("context_end"), "sample_path"
@@ -140,7 +149,7 @@ def pretrained_model_forecast(
 
 
 def _own_network(inputs: Inputs, warehouse: Warehouse) -> PredictorLoader:
-    folder, study = Folder(inputs.spark, warehouse.root), inputs.study
+    folder, study = warehouse.folder, inputs.study
     if not folder.exists(_NETWORK_FILE):
         zones = busiest_zones(materialize(hourly_totals(inputs.trips())), study)
         network = TokenNetwork.pretrain(dense_histories(zones, study.trip_period), study.seed)

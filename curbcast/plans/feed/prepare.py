@@ -24,7 +24,11 @@ _SKETCH_PRECISION = 14
 def series_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Check each series for stray times, missing counts, repeats, gaps and enough history."""
+    """Check each series for stray times, missing counts, repeats, gaps and enough history.
+
+    Each raw row is counted once: as stray, as missing, as a usable hour or as surplus to one.
+    ``can_backtest`` says whether the usable hours cover the holdout and a day before it.
+    """
     warehouse, feed = Warehouse(spark, out_dir), Inputs(spark, data_dir, study).feed()
     checks = warehouse.replace(
         "series_validation",
@@ -93,7 +97,10 @@ def panel_fill_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
 def holdout_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Label each series' last rows ``test`` and the rest ``train``, without filling gaps."""
+    """Label each series' last rows ``test`` and the rest ``train``, without filling gaps.
+
+    A series no longer than the horizon is all test, and is listed in ``series_without_training``.
+    """
     warehouse = Warehouse(spark, out_dir)
     hours = panel.settle_reports(feed_reports(spark, data_dir, study))
     label = F.when(F.col("is_test"), "test").otherwise("train")
@@ -108,7 +115,10 @@ def holdout_split(
 
 
 def training_matrix(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The target, lags and calendar features of every training hour that has all its lags."""
+    """The target, lags and calendar features of every training hour that has all its lags.
+
+    This is what the global models learn from. Held-out hours appear nowhere in it.
+    """
     histories = feed_histories(spark, data_dir, study)
     return features.feature_matrix(hold_out(histories, study.horizon, min_training=1))
 

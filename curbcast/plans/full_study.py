@@ -69,18 +69,20 @@ class StudyRun:
         }
         if through is not None and through not in plan:
             raise ValueError(f"no stage named {through!r}; the stages are {', '.join(plan)}")
-        basis, ran = self._check_inputs(), []
+        folder, basis, ran = self.warehouse.folder, self._check_inputs(), []
         for name, (run_stage, outputs) in plan.items():
-            receipt = self.warehouse.read_report(f"stage_{name}") or {}
-            if receipt.get("basis") != basis or not all(map(self.warehouse.is_complete, outputs)):
+            receipt_file = f"receipts/{name}.json"
+            receipt = folder.find_json(receipt_file) or {}
+            if receipt.get("basis") == basis and all(map(self.warehouse.is_complete, outputs)):
+                log.info("stage %s is already finished", name)
+            else:
+                log.info("running stage %s", name)
                 # The old receipt must not vouch for outputs that this attempt half replaces.
-                self.warehouse.report(f"stage_{name}", basis=None)
+                folder.write_json(receipt_file, {})
                 run_stage()
                 receipt = {"basis": basis, "id": uuid.uuid4().hex}
-                self.warehouse.report(f"stage_{name}", **receipt)
+                folder.write_json(receipt_file, receipt)
                 ran.append(name)
-            else:
-                log.info("stage %s is already finished", name)
             if name == through:
                 break
             basis = receipt["id"]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from curbcast.operators.panel import KEY
 from curbcast.operators.samples import BAND, MEDIAN, pooled_quantiles, with_median
 from curbcast.session import materialize, small_frame
+from curbcast.sources.files import stored_bytes
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.results import BASELINE_RESULTS, FINAL_RESULTS, read_results
-from curbcast.sources.versioned import by_hash
+from curbcast.sources.versioned import by_day, by_hash
 from curbcast.sources.warehouse import Warehouse
 from curbcast.study import DEFAULT_STUDY, Study
 
@@ -19,14 +20,20 @@ DASHBOARD_LINES = {
     "zero_shot": "Zero-Shot Forecast",
 }
 _FEED_TABLE = "dashboard_feed"
+_FEED_LAYOUT = f"{_FEED_TABLE}/_layout.json"
 _FEED_COLUMNS = "unique_id string, ds timestamp_ntz, line string, demand double"
-_FEED_BUCKETS = 16
+# The feed gets more buckets as it grows, so fetching one series always reads about this much.
+_BYTES_PER_BUCKET = 2**30
+_MIN_BUCKETS = 4
 
 
 def results_csv_roundtrip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Publish the results as CSV, and return them as a reader of that file gets them."""
+    """Publish the results as CSV, and return them as a reader of that file gets them.
+
+    Ids, times and numbers come back exactly; unreadable times and non-finite numbers are null.
+    """
     warehouse = Warehouse(spark, out_dir)
     warehouse.replace_results(BASELINE_RESULTS, Inputs(spark, data_dir, study).results())
     return read_results(spark, warehouse.path(BASELINE_RESULTS))
@@ -58,7 +65,10 @@ def merge_model_forecasts(
 def dashboard_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Merge the sample paths into the results, then publish the dashboard's lines from them."""
+    """Merge the sample paths into the results, then publish the dashboard's lines from them.
+
+    Each timed results row gives one row per line of the chart, even where its value is null.
+    """
     warehouse = Warehouse(spark, out_dir)
     merge_model_forecasts(spark, data_dir, warehouse.root, study)
     return publish_dashboard(warehouse.path(FINAL_RESULTS), warehouse)
@@ -74,15 +84,18 @@ def publish_dashboard(results_path: str, warehouse: Warehouse) -> DataFrame:
         warehouse.report("dashboard", status="no data", results=results_path)
         return small_frame(warehouse.spark, [], _FEED_COLUMNS)
     labels = [label for column, label in DASHBOARD_LINES.items() if column in results.columns]
+    buckets = max(_MIN_BUCKETS, stored_bytes(warehouse.spark, results_path) // _BYTES_PER_BUCKET)
+    placement = {"bucket": by_hash(F.col("unique_id"), buckets), "day": by_day("ds")}
     lines = (
         results.where(F.col("ds").isNotNull())
-        .withColumn("bucket", by_hash(F.col("unique_id"), _FEED_BUCKETS))
-        .hint("rebalance", "bucket")
+        .withColumns(placement)
+        .hint("rebalance", *placement)
         .withColumnsRenamed(DASHBOARD_LINES)
         .unpivot(["bucket", *KEY], labels, "line", "demand")
         .sortWithinPartitions("bucket", *KEY, "line")
     )
     feed = warehouse.replace(_FEED_TABLE, lines, partition_by=["bucket"]).drop("bucket")
+    warehouse.folder.write_json(_FEED_LAYOUT, {"buckets": buckets})
     warehouse.replace("dashboard_series", feed.select("unique_id").distinct().orderBy("unique_id"))
     warehouse.report("dashboard", status="published", results=results_path)
     return feed
@@ -90,10 +103,7 @@ def publish_dashboard(results_path: str, warehouse: Warehouse) -> DataFrame:
 
 def series_chart(warehouse: Warehouse, unique_id: str) -> DataFrame:
     """One series' published lines in time order, read from the one bucket that holds them."""
-    in_bucket = F.col("bucket") == by_hash(F.lit(unique_id), _FEED_BUCKETS)
-    return (
-        warehouse.read(_FEED_TABLE, schema=f"{_FEED_COLUMNS}, bucket string")
-        .where(in_bucket & (F.col("unique_id") == unique_id))
-        .drop("bucket")
-        .orderBy("ds", "line")
-    )
+    feed = warehouse.read(_FEED_TABLE, schema=f"{_FEED_COLUMNS}, bucket string")
+    bucket = by_hash(F.lit(unique_id), warehouse.folder.read_json(_FEED_LAYOUT)["buckets"])
+    lines = feed.where((F.col("bucket") == bucket) & (F.col("unique_id") == unique_id))
+    return lines.drop("bucket").orderBy("ds", "line")

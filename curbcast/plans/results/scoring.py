@@ -16,7 +16,11 @@ _SKETCH_ACCURACY = 10_000
 def model_leaderboard(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Rank the models by pooled WAPE and compare each with the seasonal baseline."""
+    """Rank the models by pooled WAPE and compare each with the seasonal baseline.
+
+    ``wape`` divides by all actuals, which favours a model with missing forecasts;
+    ``paired_wape`` divides only by the actuals that the model forecast.
+    """
     results = Inputs(spark, data_dir, study).results()
     scores = accuracy.leaderboard(results, model_columns(results), BASELINE)
     return scores.drop("n_rows", "net_error", "scored_actual")
@@ -63,7 +67,10 @@ def approx_error_quantiles(
 def sample_band_coverage(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Per series, how often actual demand falls inside the 80% band of the sample paths."""
+    """Per series, how often actual demand falls inside the 80% band of the sample paths.
+
+    A ``coverage`` well below 0.8 means that the model is more confident than it should be.
+    """
     inputs = Inputs(spark, data_dir, study)
     return samples.band_coverage(inputs.results(), inputs.sample_paths())
 

@@ -1,4 +1,4 @@
-"""What the jobs need from the cluster: shared scratch space and a sense of its width."""
+"""How work meets the cluster: shared scratch space, checkpoints, broadcasts and task counts."""
 
 import tempfile
 import uuid

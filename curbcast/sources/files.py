@@ -48,6 +48,13 @@ class Folder:
         finally:
             stream.close()
 
+    def find_json(self, name: str) -> dict | None:
+        """Like :meth:`read_json`, but ``None`` for a file that is absent or was cut short."""
+        try:
+            return self.read_json(name) if self.exists(name) else None
+        except json.JSONDecodeError:
+            return None
+
     def write_json(self, name: str, content: dict) -> None:
         stream = self._fs.create(self._locate(name), True)
         try:
@@ -75,11 +82,19 @@ def require_paths(spark: SparkSession, *paths: str) -> None:
         raise InputError(f"missing input: {', '.join(missing)}")
 
 
+def require_folder(spark: SparkSession, path: str) -> None:
+    if not _file_system(spark, path).isDirectory(_hadoop_path(spark, path)):
+        raise InputError(f"{path} is not a folder")
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    return _file_system(spark, path).getContentSummary(_hadoop_path(spark, path)).getLength()
+
+
 def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """Size and modification time: a cheap way to notice that an input was replaced."""
-    files, location = _file_system(spark, path), _hadoop_path(spark, path)
-    size = files.getContentSummary(location).getLength()
-    return size, files.getFileStatus(location).getModificationTime()
+    status = _file_system(spark, path).getFileStatus(_hadoop_path(spark, path))
+    return stored_bytes(spark, path), status.getModificationTime()
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:

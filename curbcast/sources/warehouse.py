@@ -29,16 +29,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root or fresh_folder(spark))
-        self._folder = Folder(spark, self.root)
+        self.folder = Folder(spark, self.root)
 
     def path(self, name: str) -> str:
         if not _OUTPUT_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a plain table name")
-        return self._folder.path(name)
+        return self.folder.path(name)
 
     def is_complete(self, name: str) -> bool:
         """Whether the job that wrote ``name`` got as far as committing it."""
-        return self._folder.exists(f"{name}/_SUCCESS")
+        return self.folder.exists(f"{name}/_SUCCESS")
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         if not self.is_complete(name):
@@ -54,7 +54,7 @@ class Warehouse:
     def replace_results(self, name: str, results: DataFrame) -> DataFrame:
         """Publish results as CSV files with headers. They may derive from those they replace."""
         path = self._replaceable_path(name)
-        if self._folder.exists(name) and self._is_read_by(results, name):
+        if self.folder.exists(name) and self._is_read_by(results, name):
             results = materialize(results)
         csv_writer(results).mode("overwrite").save(path)
         as_text = StructType([StructField(column, StringType()) for column in results.columns])
@@ -71,25 +71,21 @@ class Warehouse:
     def report(self, name: str, **figures) -> None:
         """Log a job's key figures and keep them as ``reports/<name>.json``."""
         log.info("%s: %s", name, json.dumps(figures, default=str))
-        self._folder.write_json(f"reports/{name}.json", figures)
+        self.folder.write_json(f"reports/{name}.json", figures)
 
     def read_report(self, name: str) -> dict | None:
         """The figures of an earlier :meth:`report`; ``None`` if absent or cut short."""
-        try:
-            file = f"reports/{name}.json"
-            return self._folder.read_json(file) if self._folder.exists(file) else None
-        except json.JSONDecodeError:
-            return None
+        return self.folder.find_json(f"reports/{name}.json")
 
     def _is_read_by(self, frame: DataFrame, name: str) -> bool:
-        folder = f"{urlsplit(self._folder.uri(name)).path}/"
+        folder = f"{urlsplit(self.folder.uri(name)).path}/"
         return any(urlsplit(file).path.startswith(folder) for file in frame.inputFiles())
 
     def _replaceable_path(self, name: str) -> str:
         """The path of ``name``, provided that it holds nothing but an earlier Spark output."""
         path = self.path(name)
         if not self.is_complete(name):
-            for child in self._folder.children(name):
+            for child in self.folder.children(name):
                 if not child.startswith(("part-", "_", ".")) and "=" not in child:
                     raise FileExistsError(f"{path} holds {child}, which no job wrote")
         return path

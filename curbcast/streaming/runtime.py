@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.session import SHUFFLE_PARTITIONS
+from curbcast.sources.files import require_folder
 from curbcast.sources.schemas import PICKUP_TIME, TRIP_COLUMNS, conform, ddl
 from curbcast.sources.trips import union_by_name
 from curbcast.study import TripFile
@@ -37,6 +38,7 @@ def read_folder(
     schema: str | None = None,
 ) -> DataFrame:
     """The ``columns`` of the Parquet files that arrive in ``path`` with the declared schema."""
+    require_folder(spark, path)
     reader = spark.readStream.schema(schema or ddl(columns))
     if settings.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)

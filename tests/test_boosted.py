@@ -5,7 +5,7 @@ import pytest
 
 from curbcast import Study
 from curbcast.models.baselines import seasonal_naive
-from curbcast.models.boosted import BoostedModel, TreeArrays
+from curbcast.models.boosted import BoostedModel, TreeArrays, weighted_rows
 from curbcast.models.recursive import recursive
 from curbcast.operators.accuracy import pooled_wape
 from curbcast.operators.features import feature_matrix, feature_names
@@ -50,6 +50,18 @@ def test_trees_learn_the_weekend_that_the_baseline_misses(spark, weekly_pattern,
     assert scores["trees_wape"] < scores["naive_wape"] / 2
 
 
+def test_merged_rows_keep_every_rows_weight_and_target(spark):
+    levels = {str(k): np.full(180, 100 + k / 8) for k in range(2000)}
+    matrix = feature_matrix(histories_of(spark, levels | {"copy": levels["0"]}))
+    exact, binned = (np.array(rows(weighted_rows(matrix, bin_above=n))) for n in (24_000, 1000))
+    assert len(exact) == 2000 * 12 and len(binned) <= 3 * 255 * 12
+    for merged in (exact, binned):
+        lag_1, y, weight = merged[:, 0], merged[:, -2], merged[:, -1]
+        assert weight.sum() == 2001 * 12
+        assert y @ weight == pytest.approx(12 * (100 + sum(v[0] for v in levels.values())))
+        assert lag_1 == pytest.approx(y)
+
+
 def test_recursive_backtest_beats_repeating_the_last_day(spark, sample_data):
     result = rows(evaluation.boosted_all_series_backtest(spark, sample_data, study=FEW_TREES))
     baseline = sql_rows(sample_data, f"WITH {filled(FEED_PANEL)} SELECT * FROM {REPEATED_DAY}")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +12,7 @@ from curbcast.models import baselines
 from curbcast.models.onnx_network import onnx_loader
 from curbcast.models.recursive import LinearLagModel, recursive
 from curbcast.models.token_network import LAYERS, TokenNetwork
-from curbcast.models.zero_shot import ZeroShot
+from curbcast.models.zero_shot import ZeroShot, seasonal_draws
 from curbcast.operators.histories import forecast
 from curbcast.plans.feed import evaluation, forecasts
 from curbcast.plans.sql import FEED_PANEL, REPEATED_DAY, filled
@@ -97,6 +98,18 @@ def test_draws_depend_on_seed_and_series_but_not_on_partitioning(spark):
     assert set(np.ravel(list(paths.values()))) == set(range(100))
 
 
+def test_a_retried_task_draws_the_same_paths(spark):
+    def load_flaky():
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return seasonal_draws
+
+    series = histories_of(spark, {name: range(100) for name in "abc"})
+    models = (ZeroShot(), ZeroShot(load_flaky))
+    steady, flaky = (sorted(rows(model.sample_paths(series, 30))) for model in models)
+    assert steady == flaky
+
+
 def test_token_network_computes_what_mllib_does(spark):
     inputs = np.random.default_rng(0).normal(size=(LAYERS[-1], LAYERS[0]))
     records = list(enumerate(inputs.tolist()))

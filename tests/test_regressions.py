@@ -167,9 +167,25 @@ def test_bootstrap_is_close_to_its_normal_approximation(spark, data_dir):
     assert result[3:] == pytest.approx(limits, abs=0.6 * spread)
 
 
+def test_serial_robust_errors_equal_the_sandwich_formula(spark):
+    treated = [50, 61, 0, 66, 58, 41, 0, 0, 47, 52, 39, 44]
+    design = did.design(daily_panel(spark, [10] * 12, treated), Intervention(cutoff=hour(120)))
+    day = np.flatnonzero(treated)
+    gap, x = np.log(np.take(treated, day) / 10), np.column_stack([np.ones(len(day)), day >= 5])
+    projection = np.linalg.pinv(x)
+    influence = projection[1] * (gap - x @ projection @ gap)
+    kernels = (np.clip(1 - np.abs(day - day[:, None]) / (lag + 1), 0, 1) for lag in range(4))
+    expected = [
+        (projection[1] @ gap, len(day), lag, np.sqrt(influence @ kernel @ influence))
+        for lag, kernel in enumerate(kernels)
+    ]
+    assert_same_rows(rows(did.serial_robust_effect(design, max_lag=3)), expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [
+        robustness.did_serial_robust_errors,
         robustness.did_bootstrap_interval,
         robustness.did_zone_fixed_effects,
         prices.trip_price_regression,

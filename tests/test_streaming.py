@@ -12,6 +12,7 @@ from curbcast.plans.causal.effect import borough_design
 from curbcast.plans.demand.sql import DAILY_BOROUGH_DEMAND_SQL, hourly_demand_sql
 from curbcast.plans.sql import DRIVEN_TRIPS
 from curbcast.sources.inputs import Inputs
+from curbcast.sources.schemas import InputError
 from curbcast.sources.versioned import VersionedTable
 from curbcast.streaming import demand, forecasts
 from curbcast.streaming.runtime import StreamSettings
@@ -123,3 +124,8 @@ def test_accuracy_starts_from_no_trips_and_keeps_its_forecast(inbox):
     assert scores() == [(hour(744), 48, 2, 3, 150)]
     inbox.deliver("trips_feb", trips((752.5, 1), (752.9, 1)))
     assert scores() == [(hour(744), 48, 4, 1, 25)]
+
+
+def test_a_single_file_is_refused_as_a_stream(spark, awkward_data, warehouse):
+    with pytest.raises(InputError, match="not a folder"):
+        demand.stream_hourly_demand(spark, awkward_data, warehouse.root)
