@@ -181,11 +181,13 @@ def bootstrap_interval(borough_days: DataFrame, replicates: int, seed: int) -> D
         )
         .where(F.col("periods") == 2)
     )
-    return estimates.groupBy("estimate", "n_days").agg(
+    return estimates.agg(
+        F.max("estimate").alias("estimate"),
+        F.max("n_days").alias("n_days"),
         F.stddev("resampled").alias("std_error"),
         F.percentile("resampled", 0.025).alias("ci_low"),
         F.percentile("resampled", 0.975).alias("ci_high"),
-    )
+    ).where(F.col("estimate").isNotNull())
 
 
 def _side(treated: int) -> Column:

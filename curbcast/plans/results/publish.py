@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbcast.operators.panel import KEY
 from curbcast.operators.samples import BAND, MEDIAN, pooled_quantiles, with_median
-from curbcast.session import materialize, small_frame
+from curbcast.session import small_frame
 from curbcast.sources.files import stored_bytes
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.results import BASELINE_RESULTS, FINAL_RESULTS, read_results
@@ -55,9 +55,9 @@ def merge_model_forecasts(
     The results file may be the published one itself; the column is then replaced.
     """
     inputs, warehouse = Inputs(spark, data_dir, study), Warehouse(spark, out_dir)
-    merged = materialize(with_median(inputs.results(), inputs.sample_paths()))
+    merged = with_median(inputs.results(), inputs.sample_paths())
     stored = warehouse.replace_results(FINAL_RESULTS, merged)
-    rows, matched = merged.agg(F.count("*"), F.count("zero_shot")).first()
+    rows, matched = stored.agg(F.count("*"), F.count("zero_shot")).first()
     warehouse.report("merge", rows=rows, rows_without_forecast=rows - matched)
     return stored
 

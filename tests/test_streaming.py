@@ -1,5 +1,7 @@
 """Streams must end up where a batch job would, whatever the batches, order and stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -33,16 +35,19 @@ class Inbox:
         write_table(folder / "taxi_zones.parquet", "taxi_zones", TABLES["taxi_zones"])
 
     def deliver(self, table, records):
-        write_table(self.folder / table / f"{next(self.numbers)}.parquet", table, records)
+        """A file must appear whole, so it is written beside the folder and then moved in."""
+        file = self.folder / f"{next(self.numbers)}.parquet"
+        write_table(file, table, records)
+        file.rename(self.folder / table / file.name)
 
     def deliver_trips(self, part):
         for table in ("trips_jan", "trips_feb"):
             self.deliver(table, TABLES[table][part])
 
-    def run(self, job, horizon=168):
+    def run(self, job, horizon=168, interval=None):
         folders = tuple(TripFile(file.name, file.period) for file in DEFAULT_STUDY.trip_files)
         study = Study(trip_files=folders, feed_file="demand_series", horizon=horizon)
-        settings = StreamSettings(files_per_batch=1, state_partitions=2)
+        settings = StreamSettings(interval, files_per_batch=1, state_partitions=2)
         return job(self.spark, str(self.folder), str(self.folder / "out"), study, settings)
 
 
@@ -129,3 +134,22 @@ def test_accuracy_starts_from_no_trips_and_keeps_its_forecast(inbox):
 def test_a_single_file_is_refused_as_a_stream(spark, awkward_data, warehouse):
     with pytest.raises(InputError, match="not a folder"):
         demand.stream_hourly_demand(spark, awkward_data, warehouse.root)
+
+
+def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, inbox):
+    table = VersionedTable(spark, str(inbox.folder / "out" / "live_hourly_demand"))
+    with ThreadPoolExecutor() as background:
+        running = background.submit(inbox.run, demand.stream_hourly_demand, interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for delivered in (1, 2):
+                inbox.deliver("trips_jan", [(hour(0), 4, 5.0, 1.0)])
+                # The first wait may end with a batch that listed the folder just too early.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert rows(table.read(), "total_trips") == [(delivered,)]
+        finally:
+            query.stop()
+        assert rows(running.result(), "total_trips") == [(2,)]
