@@ -79,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"curbcast {given['job']}")
     try:
         _run(builder.getOrCreate(), study, given).show(truncate=40)
-    except InputError as error:
+    except (InputError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

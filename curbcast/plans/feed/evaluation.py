@@ -47,7 +47,10 @@ def auto_arima_forecast(
 def arima_order_report(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """The ARIMA orders, coefficients and AICc that the search picks on each whole series."""
+    """The ARIMA orders, coefficients and AICc that the search picks on each whole series.
+
+    ``models.arima.arima_fit`` explains the columns and what each ``status`` means.
+    """
     histories = feed_histories(spark, data_dir, study)
     fits = histories.select("unique_id", arima.arima_fit(horizon=1).alias("fit"))
     return fits.select("unique_id", "fit.*").drop("forecast")
@@ -60,7 +63,7 @@ def boosted_all_series_backtest(
     warehouse = Warehouse(spark, out_dir)
     histories = feed_histories(spark, data_dir, study)
     training = materialize(hold_out(histories, study.horizon, MIN_TRAINING_HOURS))
-    model = boosted.train_forecaster(training, warehouse.path(boosted.MODEL_FOLDER), study)
+    model = boosted.train_forecaster(training, warehouse.claim(boosted.MODEL_FOLDER), study)
     hours = forecast(training, {"boosted": model}, study.horizon)
     results = warehouse.replace("feed_boosted_backtest", hours.select(*KEY, "y", "boosted"))
     warehouse.report("feed_boosted_backtest", **pooled_wape(results, ["boosted"]))
@@ -82,7 +85,7 @@ def boosted_model_scoring(
     if fitted is None:
         scores = matrix.limit(0).withColumn("prediction", F.lit(None).cast("double"))
     else:
-        path = warehouse.path(boosted.MODEL_FOLDER)
+        path = warehouse.claim(boosted.MODEL_FOLDER)
         fitted.save(spark, path)
         expected = fitted.predict(matrix.where(is_held_out), "expected")
         checked = F.when(F.col("prediction") == F.col("expected"), F.col("prediction")).otherwise(

@@ -36,6 +36,19 @@ class Warehouse:
             raise ValueError(f"{name!r} is not a plain table name")
         return self.folder.path(name)
 
+    def claim(self, name: str) -> str:
+        """The path of ``name`` for a writer that will overwrite it.
+
+        A path is claimed only while it is still free, so whatever is later overwritten there is
+        this library's own output, and never data that a mistyped argument points at.
+        """
+        path, marker = self.path(name), f"_claimed/{name}.json"
+        if not self.folder.exists(marker):
+            if self.folder.exists(name):
+                raise FileExistsError(f"{path} exists and was not written by curbcast")
+            self.folder.write_json(marker, {})
+        return path
+
     def is_complete(self, name: str) -> bool:
         """Whether the job that wrote ``name`` got as far as committing it."""
         return self.folder.exists(f"{name}/_SUCCESS")
@@ -46,14 +59,15 @@ class Warehouse:
         return self.spark.read.load(self.path(name), "parquet", schema)
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        path = self._replaceable_path(name)
+        """Store ``frame`` as the Parquet table ``name``, in place of an earlier run's."""
+        path = self.claim(name)
         writer = frame.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def replace_results(self, name: str, results: DataFrame) -> DataFrame:
         """Publish results as CSV files with headers. They may derive from those they replace."""
-        path = self._replaceable_path(name)
+        path = self.claim(name)
         if self.folder.exists(name) and self._is_read_by(results, name):
             results = materialize(results)
         csv_writer(results).mode("overwrite").save(path)
@@ -80,12 +94,3 @@ class Warehouse:
     def _is_read_by(self, frame: DataFrame, name: str) -> bool:
         folder = f"{urlsplit(self.folder.uri(name)).path}/"
         return any(urlsplit(file).path.startswith(folder) for file in frame.inputFiles())
-
-    def _replaceable_path(self, name: str) -> str:
-        """The path of ``name``, provided that it holds nothing but an earlier Spark output."""
-        path = self.path(name)
-        if not self.is_complete(name):
-            for child in self.folder.children(name):
-                if not child.startswith(("part-", "_", ".")) and "=" not in child:
-                    raise FileExistsError(f"{path} holds {child}, which no job wrote")
-        return path

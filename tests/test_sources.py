@@ -96,8 +96,10 @@ def test_warehouse_replaces_only_its_own_outputs(spark, warehouse):
     notes = Path(warehouse.path("table"), "notes.txt")
     notes.parent.mkdir(parents=True)
     notes.write_text("keep me")
-    with pytest.raises(FileExistsError):
-        warehouse.replace("table", spark.range(1))
+    spark.range(5).write.parquet(warehouse.path("foreign"))
+    for name in ("table", "foreign"):
+        with pytest.raises(FileExistsError):
+            warehouse.replace(name, spark.range(1))
     with pytest.raises(ValueError):
         warehouse.replace("..", spark.range(1))
     with pytest.raises(InputError):
