@@ -1,16 +1,17 @@
-"""The global tree model. A handful of trees runs the same code as a hundred, much sooner."""
+"""The global tree model. Most tests use a few trees, which run the same code much sooner."""
 
 import numpy as np
 import pytest
 
 from curbcast import Study
 from curbcast.models.baselines import seasonal_naive
-from curbcast.models.boosted import BoostedModel, TreeArrays, weighted_rows
+from curbcast.models.boosted import MODEL_FOLDER, BoostedModel, TreeArrays, weighted_rows
 from curbcast.models.recursive import recursive
 from curbcast.operators.accuracy import pooled_wape
 from curbcast.operators.features import feature_matrix, feature_names
 from curbcast.operators.histories import forecast, hold_out
 from curbcast.plans.backtests import all_zones, top_zones
+from curbcast.plans.backtests.sql import TOP_ZONE_PANEL_SQL
 from curbcast.plans.feed import evaluation
 from curbcast.plans.sql import DRIVEN_TRIPS, FEED_PANEL, REPEATED_DAY, filled
 from tests.support import assert_same_rows, histories_of, hour, rows, sql_rows
@@ -62,6 +63,18 @@ def test_merged_rows_keep_every_rows_weight_and_target(spark):
         assert lag_1 == pytest.approx(y)
 
 
+def test_the_full_size_model_beats_the_baseline_on_the_busiest_zones(spark, sample_data, warehouse):
+    frame = top_zones.boosted_backtest(spark, sample_data, warehouse.root)
+    result = rows(frame, "unique_id", "ds", "y", "boosted")
+    zones = filled(f"SELECT unique_id, ds, y FROM ({TOP_ZONE_PANEL_SQL})")
+    baseline = sql_rows(sample_data, f"WITH {zones} SELECT * FROM {REPEATED_DAY}")
+    assert_same_rows([row[:3] for row in result], [row[:3] for row in baseline])
+    assert squared_error(result) < squared_error(baseline)
+    assert len(TreeArrays.load(spark, warehouse.path(MODEL_FOLDER)).roots) == 100
+    report = warehouse.read_report("boosted_backtest")
+    assert (report["train_rows"], report["test_rows"]) == (20 * 576, 20 * 168)
+
+
 def test_recursive_backtest_beats_repeating_the_last_day(spark, sample_data):
     result = rows(evaluation.boosted_all_series_backtest(spark, sample_data, study=FEW_TREES))
     baseline = sql_rows(sample_data, f"WITH {filled(FEED_PANEL)} SELECT * FROM {REPEATED_DAY}")
