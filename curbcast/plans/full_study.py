@@ -89,7 +89,11 @@ class StudyRun:
         return ran
 
     def summary(self) -> DataFrame:
-        """Table sizes, each model's WAPE on its own stage's rows, and the effect in percent."""
+        """Table sizes, each model's WAPE on its own stage's rows, and the effect in percent.
+
+        The zero-shot model is scored on the baselines' rows, where an hour that it did not
+        forecast counts as no error. On sparse zones, compare with ``four_model_benchmark``.
+        """
         warehouse = self.warehouse
         counts = {
             "hourly_rows": warehouse.read_report(HOURLY_TABLE)["rows"],
