@@ -2,11 +2,14 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from curbcast.session import fresh_folder
 from curbcast.sources.schemas import InputError
 
 
@@ -73,6 +76,18 @@ class Folder:
         return _hadoop_path(self._spark, self.path(name))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the cluster's shared space, removed again when the block ends."""
+    path = fresh_folder(spark)
+    file_system, folder = _file_system(spark, path), _hadoop_path(spark, path)
+    file_system.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(folder, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
