@@ -18,6 +18,7 @@ from curbcast.operators.features import LAGS, feature_matrix, feature_names
 from curbcast.operators.histories import Forecaster
 from curbcast.session import materialize
 from curbcast.sources.files import Folder
+from curbcast.sources.warehouse import Warehouse
 from curbcast.study import DEFAULT_STUDY, Study
 
 MODEL_FOLDER = "boosted_model"
@@ -71,7 +72,7 @@ class BoostedModel:
         return cls(GBTRegressionModel.load(f"{path}/trees"), tuple(lags))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.trees.write().overwrite().save(f"{path}/trees")
+        self.trees.save(f"{path}/trees")
         description = {
             "features": feature_names(self.lags),
             "lags": list(self.lags),
@@ -140,7 +141,7 @@ class TreeArrays:
             node = child
 
 
-def train_forecaster(dense: DataFrame, model_path: str, study: Study) -> Forecaster:
+def train_forecaster(dense: DataFrame, warehouse: Warehouse, study: Study) -> Forecaster:
     """Fit on gap-free histories, save the model, and return its recursive forecaster.
 
     Without a single training row there is no model, and the forecaster gives nulls.
@@ -149,8 +150,9 @@ def train_forecaster(dense: DataFrame, model_path: str, study: Study) -> Forecas
     model = BoostedModel.fit(feature_matrix(dense), study)
     if model is None:
         return lambda horizon: F.lit(None).cast("array<double>")
-    model.save(spark, model_path)
-    return recursive(TreeArrays.load(spark, model_path))
+    with warehouse.replacing(MODEL_FOLDER) as path:
+        model.save(spark, path)
+    return recursive(TreeArrays.load(spark, warehouse.path(MODEL_FOLDER)))
 
 
 def weighted_rows(

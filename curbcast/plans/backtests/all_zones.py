@@ -73,7 +73,7 @@ def boosted_next_month_backtest(
         raise InputError("testing on the next month needs a second trip file")
     dense = dense_histories(_hourly_panel(inputs.first_month_trips()), first.period)
     training = materialize(at_least(dense, MIN_TRAINING_HOURS))
-    model = boosted.train_forecaster(training, warehouse.claim(boosted.MODEL_FOLDER), study)
+    model = boosted.train_forecaster(training, warehouse, study)
     hours = forecast(training, {"boosted": model}, study.horizon)
     forecasts = warehouse.replace("next_month_forecasts", hours)
 

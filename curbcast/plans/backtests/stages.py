@@ -74,7 +74,7 @@ def baseline_stage(
 def boosted_stage(zones: DataFrame, warehouse: Warehouse, study: Study) -> DataFrame:
     """Train one boosted model on all zones' training hours and forecast the holdout with it."""
     training = materialize(filled_holdout(zones, study.horizon, MIN_TRAINING_HOURS))
-    model = boosted.train_forecaster(training, warehouse.claim(boosted.MODEL_FOLDER), study)
+    model = boosted.train_forecaster(training, warehouse, study)
     hours = histories.forecast(training, {"boosted": model}, study.horizon)
     results = warehouse.replace(BOOSTED_RESULTS, hours.drop("step"))
     sizes = training.agg(

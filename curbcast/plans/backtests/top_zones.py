@@ -93,7 +93,7 @@ def four_model_benchmark(
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
     training = materialize(stages.filled_holdout(zones, study.horizon, MIN_TRAINING_HOURS))
     models = stages.statistical_models() | {
-        "boosted": boosted.train_forecaster(training, warehouse.claim(boosted.MODEL_FOLDER), study),
+        "boosted": boosted.train_forecaster(training, warehouse, study),
         "zero_shot": ZeroShot(load_predictor, study.n_samples, study.seed).median,
     }
     hours = forecast(training, models, study.horizon).drop("step")

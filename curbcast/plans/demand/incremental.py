@@ -1,5 +1,6 @@
 """Keeping demand tables current without rebuilding them: new months, late trips, backfills."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date
 from itertools import islice
@@ -11,12 +12,13 @@ from curbcast.operators import demand
 from curbcast.operators.changes import with_outcome
 from curbcast.operators.demand import HOURLY_KEY
 from curbcast.period import DAY, Period
+from curbcast.sources.files import data_files
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.schemas import PICKUP_TIME
-from curbcast.sources.trips import read_trips
+from curbcast.sources.trips import read_delivered_trips, read_trips
 from curbcast.sources.versioned import VersionedTable, by_day, day_names
 from curbcast.sources.warehouse import Warehouse
-from curbcast.study import DEFAULT_STUDY, Study
+from curbcast.study import DEFAULT_STUDY, Study, TripFile
 
 
 class HourlyDemandTable:
@@ -28,21 +30,29 @@ class HourlyDemandTable:
     def read(self) -> DataFrame:
         return demand.with_means(self._table.read())
 
-    def load_period(self, trips: DataFrame, period: Period) -> None:
-        """Make ``trips`` the table's whole content for ``period``; other days are not touched.
+    def load_period(self, file: TripFile) -> None:
+        """Make a file's trips the table's whole content for its period; other days are untouched.
 
-        This also supersedes late trips merged into those days, so a reload must include them.
+        This supersedes late trips merged into those days, which can then be merged again.
         """
-        within = trips.where(period.contains(F.col(PICKUP_TIME)))
-        self._table.replace(demand.hourly_totals(within), day_names(period))
-
-    def add_late_trips(self, trips: DataFrame, batch: str) -> None:
-        """Add trips to the stored totals of their days, once per ``batch`` name."""
-        self._table.merge(
-            demand.hourly_totals(trips),
-            lambda stored, late: demand.add_totals(stored.unionByName(late), HOURLY_KEY),
-            batch,
-        )
+        listed = data_files(self._table.spark, file.path)
+        trips = read_delivered_trips(self._table.spark, file, listed)
+        self._table.replace(demand.hourly_totals(trips), day_names(file.period), listed)
+
+    def add_late_trips(self, file: TripFile) -> None:
+        """Add each data file's trips to the days of the period that do not count that file yet."""
+        counted, days = self._table.sources(), frozenset(day_names(file.period))
+        waiting = defaultdict(list)
+        for identity in data_files(self._table.spark, file.path):
+            if open_days := days - counted.get(identity, set()):
+                waiting[open_days].append(identity)
+        for open_days, listed in waiting.items():
+            trips = read_delivered_trips(self._table.spark, file, listed)
+            self._table.merge(
+                demand.hourly_totals(trips).where(by_day("pickup_hour").isin(*open_days)),
+                lambda stored, late: demand.add_totals(stored.unionByName(late), HOURLY_KEY),
+                dict.fromkeys(listed, open_days),
+            )
 
     def changes_since(self, earlier: DataFrame) -> DataFrame:
         """The current rows, each with its ``outcome`` relative to an earlier :meth:`read`."""
@@ -56,18 +66,22 @@ def hourly_demand_add_month(
     """Load each trip file's month into the hourly table, leaving all other months as they are."""
     table = HourlyDemandTable(Warehouse(spark, out_dir))
     for file in Inputs(spark, data_dir, study).trip_files:
-        table.load_period(read_trips(spark, [file]), file.period)
+        table.load_period(file)
     return table.read()
 
 
 def hourly_demand_add_late_trips(
     spark: SparkSession, data_dir: str, out_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Merge files of late trips into the hourly table, each file once, and show what changed."""
+    """Merge files of late trips into the hourly table, each file once, and show what changed.
+
+    A data file is known by its full URI, size and modification time. A folder can be offered again
+    whenever more files have arrived in it, even the one that the month was first loaded from.
+    """
     table = HourlyDemandTable(Warehouse(spark, out_dir))
     before = table.read()
     for file in Inputs(spark, data_dir, study).trip_files:
-        table.add_late_trips(read_trips(spark, [file]), batch=file.path)
+        table.add_late_trips(file)
     return table.changes_since(before)
 
 

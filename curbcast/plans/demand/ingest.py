@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.times import day_start
 from curbcast.period import Period
+from curbcast.sources.files import data_files
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.schemas import PICKUP_TIME, PICKUP_ZONE, SURCHARGE, InputError
-from curbcast.sources.trips import read_trips
+from curbcast.sources.trips import read_delivered_trips
 from curbcast.sources.versioned import VersionedTable
 from curbcast.sources.warehouse import Warehouse
 from curbcast.sources.zones import read_zone_csv
@@ -30,17 +31,19 @@ class TripTable:
         return trips.where(period.contains(F.col(PICKUP_TIME)))
 
     def ingest(self, file: TripFile) -> bool:
-        """Load a file unless its period is in the table already; says whether it was loaded.
+        """Load a file unless the table holds it already; says whether it was loaded.
 
-        A file appears whole or not at all, so after a stop the same call finishes the work.
+        Another file for a loaded period is refused. A file appears whole or not at all, so after a
+        stop the same call finishes the work.
         """
-        days = file.period.days
+        spark, days = self._table.spark, file.period.days
         partition, loaded = f"{days[0]}_{days[-1]}", self._overlapping(file.period)
-        if loaded == [partition]:
+        listed = data_files(spark, file.path)
+        if listed == {name for name, own in self._table.sources().items() if partition in own}:
             return False
         if loaded:
-            raise InputError(f"{file.path} overlaps the loaded periods {', '.join(loaded)}")
-        self._table.put(read_trips(self._table.spark, [file]), partition)
+            raise InputError(f"{file.path} is new but overlaps loaded periods: {', '.join(loaded)}")
+        self._table.put(read_delivered_trips(spark, file, listed), partition, listed)
         return True
 
     def _overlapping(self, period: Period) -> list[str]:

@@ -63,7 +63,7 @@ def boosted_all_series_backtest(
     warehouse = Warehouse(spark, out_dir)
     histories = feed_histories(spark, data_dir, study)
     training = materialize(hold_out(histories, study.horizon, MIN_TRAINING_HOURS))
-    model = boosted.train_forecaster(training, warehouse.claim(boosted.MODEL_FOLDER), study)
+    model = boosted.train_forecaster(training, warehouse, study)
     hours = forecast(training, {"boosted": model}, study.horizon)
     results = warehouse.replace("feed_boosted_backtest", hours.select(*KEY, "y", "boosted"))
     warehouse.report("feed_boosted_backtest", **pooled_wape(results, ["boosted"]))
@@ -85,8 +85,9 @@ def boosted_model_scoring(
     if fitted is None:
         scores = matrix.limit(0).withColumn("prediction", F.lit(None).cast("double"))
     else:
-        path = warehouse.claim(boosted.MODEL_FOLDER)
-        fitted.save(spark, path)
+        with warehouse.replacing(boosted.MODEL_FOLDER) as draft:
+            fitted.save(spark, draft)
+        path = warehouse.path(boosted.MODEL_FOLDER)
         expected = fitted.predict(matrix.where(is_held_out), "expected")
         checked = F.when(F.col("prediction") == F.col("expected"), F.col("prediction")).otherwise(
             F.raise_error(f"the model reloaded from {path} predicts differently")

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from curbcast.session import fresh_folder
 from curbcast.sources.schemas import InputError
@@ -69,8 +70,14 @@ class Folder:
         """Create ``name`` in one step, so that no reader sees part of it; it must be new."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         self.write_json(draft, content)
-        if self.exists(name) or not self._fs.rename(self._locate(draft), self._locate(name)):
-            raise FileExistsError(f"another writer has created {self.path(name)}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder; ``new_name`` must be free."""
+        target = self._locate(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._fs.rename(self._locate(name), target):
+            raise FileExistsError(f"another writer has created {self.path(new_name)}")
 
     def _locate(self, name: str) -> JavaObject:
         return _hadoop_path(self._spark, self.path(name))
@@ -112,6 +119,22 @@ def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     return stored_bytes(spark, path), status.getModificationTime()
 
 
+def file_identity() -> Column:
+    """A row's data file as qualified URI, size and modification time, however its path was spelled.
+
+    Spark applies a filter on this to the listing, so files that fail it are not read.
+    """
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return F.format_string("%s %d %d", "_metadata.file_path", "_metadata.file_size", modified)
+
+
+def data_files(spark: SparkSession, path: str) -> set[str]:
+    """The :func:`file_identity` of a file, or of each data file in a folder."""
+    require_paths(spark, path)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return {identity for (identity,) in listing.select(file_identity()).collect()}
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

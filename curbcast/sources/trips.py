@@ -1,11 +1,12 @@
 """Monthly trip files, whose columns differ from one month to the next."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.sources.files import file_identity
 from curbcast.sources.schemas import OPTIONAL_TRIP_COLUMNS, PICKUP_TIME, TRIP_COLUMNS, read_checked
 from curbcast.study import TripFile
 
@@ -28,3 +29,8 @@ def read_trips(spark: SparkSession, files: Iterable[TripFile]) -> DataFrame:
         read_raw_trips(spark, file).where(file.period.contains(F.col(PICKUP_TIME)))
         for file in files
     )
+
+
+def read_delivered_trips(spark: SparkSession, file: TripFile, listed: Collection[str]) -> DataFrame:
+    """The trips in the ``listed`` data files only, whatever else has arrived beside them."""
+    return read_trips(spark, [file]).where(file_identity().isin(sorted(listed)))

@@ -7,7 +7,7 @@ file is ever changed or removed. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,21 +19,25 @@ from curbcast.sources.files import Folder
 from curbcast.sources.schemas import InputError
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Sources = Mapping[str, Collection[str]]
 
 _PARTITION = "partition"
 _WHOLE_TABLE = "all"
 
 
 class Version(TypedDict):
-    """One published state of a table. A partition that was loaded but is empty has no folder."""
+    """One published state of a table. A partition that was loaded but is empty has no folder.
+
+    ``sources`` names each input that a writer declared, with the partitions that account for it.
+    """
 
     number: int
     schema: dict | None
     folders: dict[str, str | None]
-    batches: list[str]
+    sources: dict[str, list[str]]
 
 
-_NO_TABLE = Version(number=0, schema=None, folders={}, batches=[])
+_NO_TABLE = Version(number=0, schema=None, folders={}, sources={})
 
 
 def by_day(column: str) -> Column:
@@ -71,6 +75,10 @@ class VersionedTable:
         """Partitions that have been loaded, including those that turned out to be empty."""
         return set(self._current()["folders"])
 
+    def sources(self) -> dict[str, set[str]]:
+        """Each declared input, with the partitions whose current rows include it."""
+        return {source: set(names) for source, names in self._current()["sources"].items()}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows; with ``partitions``, only their files are listed and opened."""
         version = self._current()
@@ -81,35 +89,45 @@ class VersionedTable:
     def create_if_missing(self, schema: StructType) -> None:
         version = self._current()
         if version["schema"] is None:
-            self._publish(version, _extended(version, schema), {}, None)
+            self._publish(version, _extended(version, schema), {}, {})
+
+    def put(
+        self,
+        rows: DataFrame,
+        partition: str = _WHOLE_TABLE,
+        sources: Collection[str] = (),
+        superseding: Collection[str] = (),
+    ) -> None:
+        """Make ``rows`` the whole content of one partition, as they are and without a shuffle.
 
-    def put(self, rows: DataFrame, partition: str = _WHOLE_TABLE) -> None:
-        """Make ``rows`` the whole content of one partition, as they are and without a shuffle."""
-        base, folder = self._current(), f"{_new_update()}/{_PARTITION}={partition}"
-        schema = _extended(base, rows.schema)
+        The partitions that it is ``superseding`` leave the table in the same step.
+        """
+        base = _without(self._current(), {partition, *superseding})
+        schema, folder = _extended(base, rows.schema), f"{_new_update()}/{_PARTITION}={partition}"
         rows.write.parquet(self._folder.path(folder))
-        self._publish(base, schema, {partition: folder}, None)
+        self._publish(base, schema, {partition: folder}, dict.fromkeys(sources, [partition]))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the whole content of ``partitions``; all others stay as they are."""
-        self._commit(self._current(), rows, partitions, None)
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str], sources: Collection[str] = ()
+    ) -> None:
+        """Make ``rows``, read from ``sources``, the whole content of ``partitions``."""
+        base = _without(self._current(), set(partitions))
+        self._commit(base, rows, partitions, dict.fromkeys(sources, partitions))
 
-    def merge(self, changes: DataFrame, combine: Merge, batch: str | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Merge, sources: Sources | None = None) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        A named ``batch`` is recorded in the same step as its rows and skipped from then on,
-        which makes a ``combine`` that is not idempotent safe to retry.
+        ``sources`` are recorded in the same step as their rows. A caller that skips those already
+        recorded can therefore retry a ``combine`` that is not idempotent.
         """
         self.create_if_missing(changes.schema)
         version = self._current()
-        if batch in version["batches"]:
-            return
         changes.persist()
         try:
             touched = [name for (name,) in changes.select(self._partition).distinct().collect()]
             if touched:
                 merged = combine(self._scan(version, touched), changes)
-                self._commit(version, merged, touched, batch)
+                self._commit(version, merged, touched, sources or {})
         finally:
             changes.unpersist()
 
@@ -137,7 +155,7 @@ class VersionedTable:
         return reader.parquet(*map(self._folder.path, folders))
 
     def _commit(
-        self, base: Version, rows: DataFrame, partitions: Collection[str], batch: str | None
+        self, base: Version, rows: DataFrame, partitions: Collection[str], sources: Sources
     ) -> None:
         schema, update = _extended(base, rows.schema), _new_update()
         # Rebalancing gathers each partition into few files, yet splits an oversized one.
@@ -146,23 +164,33 @@ class VersionedTable:
         written = self._partition_folders(update)
         if strays := sorted(written.keys() - set(partitions)):
             raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
-        self._publish(base, schema, dict.fromkeys(partitions) | written, batch)
+        self._publish(base, schema, dict.fromkeys(partitions) | written, sources)
 
     def _partition_folders(self, update: str) -> dict[str, str]:
         prefix = f"{_PARTITION}="
         children = [child for child in self._folder.children(update) if child.startswith(prefix)]
         return {child.removeprefix(prefix): f"{update}/{child}" for child in children}
 
-    def _publish(self, base: Version, schema: StructType, folders: dict, batch: str | None) -> None:
+    def _publish(self, base: Version, schema: StructType, folders: dict, sources: Sources) -> None:
+        known = base["sources"]
+        added = {name: sorted({*known.get(name, ()), *more}) for name, more in sources.items()}
         version = Version(
             number=base["number"] + 1,
             schema=schema.jsonValue(),
             folders=base["folders"] | folders,
-            batches=base["batches"] + ([] if batch is None else [batch]),
+            sources=known | added,
         )
         self._folder.publish_json(_version_file(version["number"]), version)
 
 
+def _without(version: Version, partitions: set[str]) -> Version:
+    """The version as if these partitions had never been loaded."""
+    folders = {name: path for name, path in version["folders"].items() if name not in partitions}
+    left = {name: sorted(set(own) - partitions) for name, own in version["sources"].items()}
+    sources = {name: own for name, own in left.items() if own}
+    return version | {"folders": folders, "sources": sources}
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
 

@@ -3,13 +3,14 @@
 import json
 import logging
 import re
-from collections.abc import Sequence
-from urllib.parse import urlsplit
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from curbcast.session import fresh_folder, materialize
+from curbcast.session import fresh_folder
 from curbcast.sources.csv import csv_reader, csv_writer
 from curbcast.sources.files import Folder
 from curbcast.sources.results import with_result_types
@@ -36,18 +37,25 @@ class Warehouse:
             raise ValueError(f"{name!r} is not a plain table name")
         return self.folder.path(name)
 
-    def claim(self, name: str) -> str:
-        """The path of ``name`` for a writer that will overwrite it.
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A new path to write to, which becomes ``name`` if the block succeeds.
 
-        A path is claimed only while it is still free, so whatever is later overwritten there is
-        this library's own output, and never data that a mistyped argument points at.
+        Until then an earlier output stays readable, also as the writer's own input. It is then
+        kept under ``_replaced`` for a retention policy to expire. A name is claimed only while it
+        is free, so data that a mistyped argument points at is never touched.
         """
         path, marker = self.path(name), f"_claimed/{name}.json"
-        if not self.folder.exists(marker):
-            if self.folder.exists(name):
-                raise FileExistsError(f"{path} exists and was not written by curbcast")
+        if not self.folder.exists(name):
             self.folder.write_json(marker, {})
-        return path
+            yield path
+            return
+        if not self.folder.exists(marker):
+            raise FileExistsError(f"{path} exists and was not written by curbcast")
+        version = f"{name}/{uuid.uuid4().hex}"
+        yield self.folder.path(f"_drafts/{version}")
+        self.folder.move(name, f"_replaced/{version}")
+        self.folder.move(f"_drafts/{version}", name)
 
     def is_complete(self, name: str) -> bool:
         """Whether the job that wrote ``name`` got as far as committing it."""
@@ -60,27 +68,25 @@ class Warehouse:
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``frame`` as the Parquet table ``name``, in place of an earlier run's."""
-        path = self.claim(name)
-        writer = frame.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-        return self.spark.read.schema(frame.schema).parquet(path)
+        with self.replacing(name) as path:
+            frame.write.parquet(path, partitionBy=list(partition_by))
+        return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def replace_results(self, name: str, results: DataFrame) -> DataFrame:
         """Publish results as CSV files with headers. They may derive from those they replace."""
-        path = self.claim(name)
-        if self.folder.exists(name) and self._is_read_by(results, name):
-            results = materialize(results)
-        csv_writer(results).mode("overwrite").save(path)
+        with self.replacing(name) as path:
+            csv_writer(results).save(path)
         as_text = StructType([StructField(column, StringType()) for column in results.columns])
-        return with_result_types(csv_reader(self.spark).load(path, schema=as_text))
+        return with_result_types(csv_reader(self.spark).load(self.path(name), schema=as_text))
 
-    def register(self, name: str, database: str = "default") -> None:
-        """Make an unpartitioned table available to SQL; dropping it there keeps the files."""
-        table = f"{database}.{name}"
-        if self.spark.catalog.tableExists(table):
-            self.spark.catalog.refreshTable(table)
-        else:
-            self.spark.catalog.createTable(table, self.path(name), "parquet")
+    def register(self, name: str) -> None:
+        """Let this session's SQL read a stored table by its name.
+
+        The view lists the folder anew for every query, so it follows later replacements.
+        """
+        self.read(name)
+        path = self.path(name).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS FROM parquet.`{path}`")
 
     def report(self, name: str, **figures) -> None:
         """Log a job's key figures and keep them as ``reports/<name>.json``."""
@@ -90,7 +96,3 @@ class Warehouse:
     def read_report(self, name: str) -> dict | None:
         """The figures of an earlier :meth:`report`; ``None`` if absent or cut short."""
         return self.folder.find_json(f"reports/{name}.json")
-
-    def _is_read_by(self, frame: DataFrame, name: str) -> bool:
-        folder = f"{urlsplit(self.folder.uri(name)).path}/"
-        return any(urlsplit(file).path.startswith(folder) for file in frame.inputFiles())

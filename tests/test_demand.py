@@ -100,6 +100,31 @@ def test_late_trips_merge_once_without_the_on_time_file(spark, dirty_data, wareh
     assert all("2019-01-01" in file for file in rewritten)
 
 
+def test_each_late_file_counts_once_however_it_is_offered(spark, warehouse, tmp_path):
+    def total_after(job, path):
+        study = Study(trip_files=(TripFile(path, JANUARY.trip_period),))
+        return job(spark, str(tmp_path), warehouse.root, study).first().total_trips
+
+    load, merge = incremental.hourly_demand_add_month, incremental.hourly_demand_add_late_trips
+    trip = [(hour(0), 4, 5.0, 1.0)]
+    (tmp_path / "late trips").mkdir()
+    write_table(tmp_path / "month.parquet", "trips_jan", trip)
+    assert total_after(load, "month.parquet") == total_after(merge, "month.parquet") == 1
+    for total in (2, 3):
+        write_table(tmp_path / "late trips" / f"{total}.parquet", "trips_jan", trip)
+        assert total_after(merge, "late trips") == total
+    assert total_after(merge, f"file://{tmp_path}/./late trips/") == 3
+    assert total_after(merge, "late trips/2.parquet") == 3
+    assert total_after(load, "month.parquet") == 1
+    assert total_after(merge, "late trips") == 3
+
+
+def test_another_file_for_a_loaded_month_is_refused(spark, awkward_data, dirty_data, warehouse):
+    ingest.ingest_monthly_trips(spark, dirty_data, warehouse.root, JANUARY)
+    with pytest.raises(InputError, match="is new but overlaps"):
+        ingest.ingest_monthly_trips(spark, awkward_data, warehouse.root, JANUARY)
+
+
 def test_backfill_writes_only_unfinished_days(spark, awkward_data, warehouse):
     backfill = partial(incremental.daily_zone_demand_backfill, spark, awkward_data, warehouse.root)
     middle = backfill(days=Period(hour(720), hour(840)), slice_days=3, max_slices=1)

@@ -49,5 +49,5 @@ def test_model_benchmark(spark, awkward_data, lose_executors_before):
 def test_merge_whose_cached_changes_vanish(spark, awkward_data, warehouse, lose_executors_before):
     table = HourlyDemandTable(warehouse)
     lose_executors_before(demand, "add_totals")
-    table.add_late_trips(Inputs(spark, awkward_data).first_month_trips(), batch="everything")
+    table.add_late_trips(Inputs(spark, awkward_data).trip_files[0])
     assert_matches_sql(table.read(), awkward_data, HOURLY_DEMAND_SQL)

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curbcast import Period, Study, TripFile
+from curbcast.functions.times import wall_clock
 from curbcast.plans.demand.ingest import load_zone_lookup
 from curbcast.session import shared_folder, small_frame
 from curbcast.sources.csv import csv_writer
@@ -107,12 +108,24 @@ def test_warehouse_replaces_only_its_own_outputs(spark, warehouse):
     assert notes.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["table", "results.csv"])
+def test_a_write_that_fails_part_way_leaves_the_earlier_rows(spark, warehouse, name):
+    replace = warehouse.replace_results if name.endswith(".csv") else warehouse.replace
+    replace(name, small_frame(spark, [("old", hour(0), 1.0)], PANEL))
+    y = F.when(F.col("id") < 9000, 2.0).otherwise(F.raise_error("disk full"))
+    failing = spark.range(10_000).select(F.lit("new").alias("unique_id"), y.alias("y"))
+    with pytest.raises(PySparkException, match="disk full"):
+        replace(name, failing.withColumn("ds", wall_clock(hour(0))))
+    assert rows(read_results(spark, warehouse.path(name))) == [("old", hour(0), 1.0)]
+
+
 def test_registered_table_follows_replacements(spark, warehouse):
+    warehouse.replace("registered_numbers", spark.range(1))
+    warehouse.register("registered_numbers")
     for size in (2, 3):
         warehouse.replace("registered_numbers", spark.range(size))
-        warehouse.register("registered_numbers")
         assert spark.table("registered_numbers").count() == size
-    spark.sql("DROP TABLE registered_numbers")
+    spark.sql("DROP VIEW registered_numbers")
     assert warehouse.read("registered_numbers").count() == 3
 
 
@@ -141,17 +154,18 @@ class TestVersionedTable:
         assert table.partitions() == {"a", "b", "c"}
         assert [Path(folder).name for folder in table.superseded_folders()] == ["partition=b"]
 
-    def test_failed_merge_changes_nothing_and_a_batch_applies_once(self, spark, table):
+    def test_failed_merge_changes_nothing_and_records_no_source(self, spark, table):
         def failing(stored, changes):
             return changes.where(F.assert_true(F.col("n") < 0).isNull())
 
         late = self.frame(spark, ("a", 5))
         with pytest.raises(PySparkException):
-            table.merge(late, failing, batch="late")
-        assert sorted(rows(table.read())) == [("a", 1), ("b", 2)]
-        for _ in range(2):
-            table.merge(late, lambda stored, changes: stored.union(changes), batch="late")
+            table.merge(late, failing, {"late": ["a", "b"]})
+        assert (sorted(rows(table.read())), table.sources()) == ([("a", 1), ("b", 2)], {})
+        table.merge(late, lambda stored, changes: stored.union(changes), {"late": ["a", "b"]})
         assert sorted(rows(table.read())) == [("a", 1), ("a", 5), ("b", 2)]
+        table.replace(late, ["a"], ["reload"])
+        assert table.sources() == {"late": {"b"}, "reload": {"a"}}
 
     def test_the_slower_of_two_writers_fails(self, spark, table):
         def overtaken(stored, changes):
