@@ -1,14 +1,15 @@
 """Toxicity by a subsequence string-kernel support vector machine with Nyström landmarks.
 
-One insult makes a sentence toxic, and one sentence a document. The machine therefore judges
-word-sized spans, and a text is as toxic as its worst span, however long it is. It is trained on
-labelled sentences by the multiple-instance method of Andrews et al. (2002): all spans of a clean
-sentence must lie on the clean side of the margin, and a toxic sentence's worst on the other.
+A few insults make a text toxic, however long it is, so the machine judges word-sized spans. It is
+trained on labelled sentences by the multiple-instance method of Andrews et al. (2002): all spans
+of a clean sentence must lie on the clean side of the margin, and a toxic sentence's worst on the
+other. A logistic link turns the margins of a text's three worst spans into its score.
 """
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from curbcast.llm.batches import slices
 from curbcast.llm.labelled import labelled_sample
 from curbcast.llm.staging import scratch
 from curbcast.llm.texts import text_of
+from curbcast.session import spread
 
 _LONGEST_SPAN = 20
 _WORD = re.compile(r"[^\W_]+")
@@ -29,30 +31,59 @@ _SENTENCE = r"(?m)\S.{0,398}?(?:[.!?](?=\s)|$)|\S.{0,399}(?=\s)|\S{1,400}"
 _CUE_LENGTH = 5
 _MAX_CUES = 2000
 _NEGATIVES_PER_PASS = 1000
-# Maps the edges of the margin to scores of 0.02 and 0.98.
-_SLOPE = 4.0
+# Slopes for the three worst margins, and an intercept. Until it is fitted, the link follows the
+# worst span alone, from 0.02 at one edge of the margin to 0.98 at the other.
+_WORST_SPAN_LINK = (4.0, 0.0, 0.0, 0.0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     weights: np.ndarray
     bias: float
+    link: tuple[float, ...] = _WORST_SPAN_LINK
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, and 0.5 on the decision boundary. A null or a text without words is 0."""
-        return F.arrow_udf(self._scores, "double")(text_of(text))
+        """From 0 to 1, from the whole text. A null or a text without words scores as clean."""
+
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array) -> pa.Array:
+            return pa.array(_logistic(self._evidence(texts) @ self.link))
+
+        return toxicity(text_of(text))
 
     def margins(self, strings: list[str]) -> np.ndarray:
         return string_kernel.evaluate(self.weights, strings) + self.bias
 
-    def _scores(self, texts: pa.Array) -> pa.Array:
-        known, worst = {}, []
+    def calibrated(self, sample: DataFrame) -> Self:
+        """Fit the link to a bounded sample of documents, with ``text`` and ``label``.
+
+        Where harmless documents now and then hold one suspect word, one no longer suffices.
+        """
+
+        @F.arrow_udf("array<double>")
+        def evidence(texts: pa.Array) -> pa.Array:
+            return pa.array(self._evidence(texts).tolist())
+
+        table = spread(sample).select(evidence("text").alias("evidence"), "label").toArrow()
+        points, labels = np.array(table["evidence"].to_pylist()), table["label"].to_numpy()
+        points = points.reshape(-1, len(self.link))
+        # Steps against a bound on the curvature, so that they cannot overshoot.
+        step = np.linalg.inv(points.T @ points / 4 + np.eye(len(self.link)))
+        link = np.array(self.link)
+        for _ in range(1000):
+            link += step @ (points.T @ (labels - _logistic(points @ link)) + self.link - link)
+        return replace(self, link=tuple(link))
+
+    def _evidence(self, texts: pa.Array) -> np.ndarray:
+        """What the link sees of each text: its three worst margins, within -1 and 1, and a 1."""
+        known, evidence = {}, []
         for rows in slices(texts, 2**20):
             bags = [spans(text) for text in texts[rows].to_pylist()]
             new = list(set().union(*bags).difference(known))
             known.update(zip(new, self.margins(new).tolist()))
-            worst += [max(map(known.get, bag), default=-np.inf) for bag in bags]
-        return pa.array(0.5 + 0.5 * np.tanh(_SLOPE / 2 * np.array(worst)))
+            for bag in bags:
+                evidence.append([*sorted([*map(known.get, bag), -1.0, -1.0, -1.0])[:-4:-1], 1])
+        return np.clip(evidence, -1, 1)
 
 
 def spans(text: str) -> set[str]:
@@ -80,7 +111,7 @@ def train_toxicity(
     """
     with scratch(docs.sparkSession) as store:
         sample = store(labelled_sample(docs, labels, max_documents))
-        return fit_sentences(label_sentences(sample), **settings)
+        return fit_sentences(label_sentences(sample), **settings).calibrated(sample)
 
 
 def label_sentences(documents: DataFrame) -> DataFrame:
@@ -124,7 +155,7 @@ def fit_sentences(
     """Fit the machine to at most ``max_toxic`` and ``max_clean`` rows of ``sentence``, ``label``.
 
     Each pass takes the worst span of every toxic sentence and adds the clean spans that look
-    worst, then draws its landmarks from both. Without both kinds, every text scores 0.
+    worst, then draws its landmarks from both. Without both kinds, every text is clean.
     """
 
     def bags(label: int, limit: int):
@@ -188,3 +219,7 @@ def _linear_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.
         if (support == previous).all():
             break
     return plane
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
