@@ -110,7 +110,7 @@ class TokenFile:
         frames = (chunk[a - edges[0] : b - edges[0]] for a, b in zip(edges, edges[1:]))
         planes = np.stack([np.frombuffer(zstandard.decompress(each), np.uint8) for each in frames])
         if self._plane_bits == 1:
-            planes = np.unpackbits(planes, axis=1)
+            planes = np.unpackbits(planes, axis=1)[:, : self._block_ids]
         shifts = self._plane_bits * np.arange(n_planes, dtype=ID_TYPE)
         return np.bitwise_or.reduce(planes << shifts[:, None], axis=0)
 
