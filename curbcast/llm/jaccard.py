@@ -101,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
         versions = docs.join(broadcast_if_few(repeated), "doc_id", "semi")
         one = F.max_by(F.struct("*"), text_of("text")).alias("row")
         kept = kept.union(versions.groupBy("doc_id").agg(one).select("row.*"))
-    return kept.to(docs.schema)
+    return kept.to(docs.schema.toNullable())
 
 
 class _Join:
@@ -160,7 +160,7 @@ class _Join:
         tiles = members.groupBy("block", "tile").agg(
             F.min("n_shingles").alias("smallest"), F.max("max_overlap").alias("tile_overlap")
         )
-        bound = F.least("max_overlap", "tile_overlap").cast("long")
+        bound = F.least("max_overlap", "tile_overlap")
         may_link = is_similar(bound, F.col("n_shingles"), F.col("smallest"), self.threshold)
         visitors = visitors.withColumnRenamed("tile", "home").join(self.store(tiles), "block")
         visitors = self.store(visitors.where(should_visit & may_link).select(members.columns))
