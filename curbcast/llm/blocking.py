@@ -6,6 +6,9 @@ shingles last keeps boilerplate from gathering unrelated documents.
 
 A block per shingle would bring a pair together hundreds of times. A block is therefore named after
 the smallest document that leads with the shingle, which merges most of them.
+
+Most documents share a stray sentence with some other. A few more leading shingles than necessary
+make a similar pair share several, so each document can afford to leave its weakest blocks.
 """
 
 from collections.abc import Iterator
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.llm.batches import Batches, ranges, sliced, to_lists
+from curbcast.llm.count_tree import is_similar
 from curbcast.llm.shingles import shingle_sets
 from curbcast.llm.staging import Store
 
@@ -53,14 +57,41 @@ def common_shingles(summaries: DataFrame, limit: int, store: Store) -> pa.Table:
 
 
 def memberships(texts: DataFrame, common: pa.Table, width: int, threshold: Fraction) -> DataFrame:
-    """``block``, ``doc_id`` and ``max_overlap``, the most that a pair first met there can share."""
+    """``block``, ``doc_id`` and ``max_overlap``, the most it can share with a similar document."""
     lead = partial(_leading_shingles, common=common, width=width, threshold=threshold)
-    leading = texts.mapInArrow(lead, "doc_id long, key long, block long, remaining int")
+    leading = texts.mapInArrow(lead, "doc_id long, key long, block long, size long, remaining long")
     same_key = Window.partitionBy("key")
     first, last = F.min("doc_id").over(same_key), F.max("doc_id").over(same_key)
-    dealt = leading.withColumn("block", F.coalesce("block", F.when(first < last, first)))
-    dealt = dealt.where(F.col("block").isNotNull())
-    return dealt.groupBy("block", "doc_id").agg(F.max("remaining").alias("max_overlap"))
+    dealt = (
+        leading.withColumn("block", F.coalesce("block", F.when(first < last, first)))
+        .where(F.col("block").isNotNull())
+        .groupBy("block", "doc_id", "size")
+        .agg(F.count("*").alias("strength"), F.max("remaining").alias("remaining"))
+    )
+
+    own = Window.partitionBy("doc_id", "size")
+    weakest_first = own.orderBy("strength", "block").rowsBetween(Window.unboundedPreceding, 0)
+    dealt = dealt.withColumn("forgone", F.sum("strength").over(weakest_first))
+    # A similar pair's first common shingle leads in both, so none before a shared one is common.
+    dealt = dealt.withColumn("max_overlap", F.max("remaining").over(own))
+    spare, size, overlap = _spare_share(threshold), F.col("size"), F.col("max_overlap")
+    is_needed = F.col("forgone") * spare.denominator > size * spare.numerator
+    may_link = is_similar(overlap, size, overlap, threshold)
+    return dealt.where(is_needed & may_link).select("block", "doc_id", "max_overlap")
+
+
+def _spare_share(threshold: Fraction) -> Fraction:
+    """The share of its shingles that a document may forgo by leaving blocks."""
+    return threshold / 24
+
+
+def _leading_share(threshold: Fraction) -> Fraction:
+    """Just over this share of a set leads.
+
+    Two similar sets then have more leading shingles in common than both together may forgo. That
+    is tightest when one is ``threshold`` times as large as the other.
+    """
+    return 1 - threshold + _spare_share(threshold) * (1 + threshold)
 
 
 def _summaries(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
@@ -89,12 +120,12 @@ def _leading_shingles(
     # One more entry, at the end, stands for every shingle that is not common.
     frequencies = np.append(common["frequency"], np.int16(0))
     blocks = np.append(common["block"], 0)
+    leading = _leading_share(threshold)
     for batch in sliced(batches, "text"):
         shingles, bounds = shingle_sets(batch["text"], width)
         entries = pc.index_in(shingles, common["shingle"]).fill_null(-1).to_numpy()
         frequency, sizes = frequencies[entries], np.diff(bounds)
-        least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-        counts = np.minimum(sizes - least_overlap + 1, sizes)
+        counts = np.minimum(sizes * leading.numerator // leading.denominator + 1, sizes)
         places = np.concatenate(
             [
                 start + np.argsort(frequency[start:stop], kind="stable")[:count]
@@ -108,6 +139,7 @@ def _leading_shingles(
                 # A common shingle knows its block, so it need not become a hot key of the shuffle.
                 "key": np.where(is_rare, shingles[places], doc_ids),
                 "block": pa.array(blocks[entries[places]], mask=is_rare),
-                "remaining": (-ranges(-sizes, counts)).astype(np.int32),
+                "size": np.repeat(sizes, counts),
+                "remaining": -ranges(-sizes, counts),
             }
         )

@@ -1,35 +1,43 @@
-"""Texts as sets of word shingles, each shingle stood for by a 64-bit hash."""
+"""Texts as sets of word shingles, each shingle stood for by its length and a 56-bit hash."""
 
 import string
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from curbcast.llm.batches import Ragged, bounds_of, ranges
 from curbcast.llm.texts import split_words
 
 _MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
+_HASH_BITS, _LONGEST = 56, 127
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """Each text's distinct runs of ``width`` words, as ascending hashes.
+    """Each text's distinct runs of ``width`` words, as ascending numbers.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer words is one
-    shingle, and a text without words has none.
+    shingle, and a text without words has none. Long shingles come first: unlike runs of short
+    function words, they are hardly ever shared by chance.
     """
     words, word_bounds = split_words(texts, string.whitespace.encode())
     words = words.dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(words.dictionary)), np.uint64)
-    # Zeros after each text complete the shingle of a short one.
-    padded = np.insert(hashes[words.indices.to_numpy()], np.repeat(word_bounds[1:], width - 1), 0)
+    lengths = pc.binary_length(words.dictionary).to_numpy().astype(np.uint64)
+    # Empty words after each text complete the shingle of a short one.
+    numbers = np.insert(words.indices.to_numpy(), np.repeat(word_bounds[1:], width - 1), -1)
+    hashes, lengths = (np.append(each, np.uint64(0))[numbers] for each in (hashes, lengths))
 
-    rolled = np.zeros(len(padded) - width + 1, np.uint64)
+    rolled, total_length = np.zeros((2, len(numbers) - width + 1), np.uint64)
     for step in range(width):
-        rolled += padded[step : step + len(rolled)]
+        total_length += lengths[step : step + len(rolled)]
+        rolled += hashes[step : step + len(rolled)]
         rolled *= _MULTIPLIER
-        rolled ^= rolled >> np.uint64(29)
+        rolled ^= rolled >> 29
+    shortness = _LONGEST - np.minimum(total_length, _LONGEST)
+    rolled = shortness << _HASH_BITS | rolled >> 64 - _HASH_BITS
 
     n_words = np.diff(word_bounds)
     counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
