@@ -134,13 +134,13 @@ def label_sentences(documents: DataFrame) -> DataFrame:
         .withColumn("word", F.explode(_marked_words("sentence")))
         .withColumn("cue", _cues("word"))
         .join(F.broadcast(cues), "cue")
-        .groupBy("doc_id", "label", "sentence")
+        .groupBy("doc_id", "sentence")
         .agg(F.max("suspicion").alias("suspicion"))
         .withColumn("highest", F.max("suspicion").over(Window.partitionBy("doc_id")))
         .where("suspicion >= 0.9 * highest")
     )
-    labelled = sentences.where("label = 0").union(suspects.select(sentences.columns))
-    return labelled.select("sentence", "label")
+    clean = sentences.where("label = 0").select("sentence", F.lit(0).alias("label"))
+    return clean.union(suspects.select("sentence", F.lit(1)))
 
 
 def fit_sentences(
