@@ -12,25 +12,30 @@ from pyspark.sql import functions as F
 
 _LARGEST_EXACT_SUM = float(2**53)
 _BILLIONTHS_PER_HALF_HUNDREDTH = 5_000_000
+# Hundredths are stored times this power of two, which is exact and keeps any sum finite.
+_SCALE = 2.0**-72
 
 
 def sum_names(measure: str) -> list[str]:
     """The two columns that carry the exact sum of ``measure``. They merge by addition."""
-    return [f"{measure}_hundredths", f"{measure}_billionths"]
+    return [f"{measure}_scaled_hundredths", f"{measure}_billionths"]
 
 
 def exact_sums(amount: Column, measure: str) -> list[Column]:
     """Aggregates for the sum of a finite, positive amount with up to nine decimal places."""
     hundredths = F.rint(amount * 100)
     billionths = F.rint((amount - hundredths / 100) * 1e9)
-    parts = zip((hundredths, billionths), sum_names(measure))
+    is_whole = amount >= _LARGEST_EXACT_SUM
+    scaled = F.when(is_whole, amount * (100 * _SCALE)).otherwise(hundredths * _SCALE)
+    parts = zip((scaled, F.when(is_whole, 0.0).otherwise(billionths)), sum_names(measure))
     return [F.sum(part).alias(name) for part, name in parts]
 
 
 def rounded_mean(measure: str, count: Column) -> Column:
     """The mean of ``count`` amounts summed by :func:`exact_sums`, half up to two places."""
-    hundredths, billionths = map(F.col, sum_names(measure))
+    scaled, billionths = map(F.col, sum_names(measure))
+    hundredths = scaled / _SCALE
     halves = 2 * hundredths.cast("long") + F.floor(billionths / _BILLIONTHS_PER_HALF_HUNDREDTH)
     exact = F.call_function("div", halves + count, 2 * count)
-    approximate = F.rint(hundredths / count)
-    return F.when(hundredths < _LARGEST_EXACT_SUM, exact).otherwise(approximate) / 100
+    approximate = F.round(scaled / count / (100 * _SCALE), 2)
+    return F.when(hundredths < _LARGEST_EXACT_SUM, exact / 100).otherwise(approximate)

@@ -44,7 +44,8 @@ def test_rounded_mean_equals_decimal_arithmetic(spark, groups):
 
 
 def test_absurd_amounts_do_not_overflow(spark):
-    assert means_of(spark, [[1e300, 1.0], [1e17, 3e17]]) == pytest.approx([5e299, 2e17])
+    groups = [[1e300, 1.0], [1e17, 3e17], [1e307], [1.5e308] * 3]
+    assert means_of(spark, groups) == pytest.approx([5e299, 2e17, 1e307, 1.5e308])
 
 
 def test_hours_are_cut_by_the_wall_clock(spark):
