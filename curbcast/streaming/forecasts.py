@@ -1,7 +1,5 @@
 """Forecasts that follow arriving counts, and scores that follow arriving trips."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from curbcast.operators import accuracy, demand, histories, panel
 from curbcast.period import DAY_HOURS
 from curbcast.session import small_frame
 from curbcast.sources.inputs import Inputs
+from curbcast.sources.latest import LatestRows
 from curbcast.sources.results import BASELINE
 from curbcast.sources.schemas import FEED_COLUMNS, PICKUP_TIME, InputError, ddl
-from curbcast.sources.versioned import VersionedTable, by_hash
+from curbcast.sources.versioned import VersionedTable
 from curbcast.sources.warehouse import Warehouse
 from curbcast.streaming.runtime import (
     CATCH_UP,
@@ -25,8 +24,6 @@ from curbcast.streaming.runtime import (
 )
 from curbcast.study import DEFAULT_STUDY, Study
 
-_FORECAST_BUCKETS = 8
-
 
 def stream_forecast_refresh(
     spark: SparkSession,
@@ -39,16 +36,19 @@ def stream_forecast_refresh(
 
     The table is the state: one row per series holds its last day of counts and the forecast made
     from them, so both change in one commit. Unlike a stateful function per series, this lets a
-    batch be aggregated before any shuffle, however many of its reports one series sends.
+    batch be aggregated before any shuffle, however many of its reports one series sends. A batch
+    writes only the rows of the series that it changes.
     """
     folder = Inputs(spark, data_dir, study).locate(study.feed_file)
     feed = read_folder(spark, folder, FEED_COLUMNS, settings)
     path = Warehouse(spark, out_dir).path("live_forecasts")
-    table = VersionedTable(spark, path, by_hash(F.col("unique_id"), _FORECAST_BUCKETS))
-    table.create_if_missing(_from_last_day(feed, study.horizon).schema)
+    table = LatestRows(spark, path, "unique_id", _from_last_day(feed, study.horizon).schema)
 
     def store(reports: DataFrame) -> None:
-        table.merge(panel.settle_reports(reports), partial(_refreshed, horizon=study.horizon))
+        changed = reports.select("unique_id").distinct()
+        known = table.read(changed).select("unique_id", F.inline("recent"))
+        hours = panel.settle_reports(known.unionByName(reports))
+        table.update(_from_last_day(hours, study.horizon))
 
     run_stream(panel.usable_reports(feed, study.feed_period), "append", store, path, settings)
     hours = histories.future_rows(table.read(), {BASELINE: F.col("forecast")}, keep=["last_ds"])
@@ -99,14 +99,6 @@ def _tracked_forecast(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace("tracked_forecast", forecasts)
 
 
-def _refreshed(stored: DataFrame, hours: DataFrame, horizon: int) -> DataFrame:
-    """The stored rows, with those of the series in ``hours`` rebuilt from old and new counts."""
-    changed = hours.select("unique_id").distinct()
-    known = stored.join(changed, "unique_id", "semi").select("unique_id", F.inline("recent"))
-    rebuilt = _from_last_day(panel.settle_reports(known.unionByName(hours)), horizon)
-    return stored.join(changed, "unique_id", "anti").unionByName(rebuilt)
-
-
 def _from_last_day(hours: DataFrame, horizon: int) -> DataFrame:
     """Each series' own ``last_ds``, the ``recent`` counts of the day up to it, and its forecast.
 

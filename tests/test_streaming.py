@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -115,6 +116,19 @@ def test_forecasts_follow_new_and_corrected_counts(inbox):
     ]
 
 
+def test_a_refresh_writes_only_the_series_that_changed(inbox):
+    def rows_written():
+        files = inbox.folder.glob("out/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    inbox.deliver("demand_series", [(str(n), hour(0), 1.0) for n in range(10_000)])
+    inbox.run(forecasts.stream_forecast_refresh, horizon=24)
+    inbox.deliver("demand_series", [(str(n), hour(0), 2.0) for n in range(50)])
+    refreshed = inbox.run(forecasts.stream_forecast_refresh, horizon=24)
+    assert rows_written() == 10_050
+    assert dict(rows(refreshed.groupBy("seasonal_naive").count())) == {0: 230_000, 1: 9950, 2: 50}
+
+
 def test_accuracy_starts_from_no_trips_and_keeps_its_forecast(inbox):
     def trips(*times_and_zones):
         return [(hour(offset), zone, 5.0, 1.0) for offset, zone in times_and_zones]
