@@ -14,8 +14,8 @@ from curbcast.period import Period
 from curbcast.plans import drills, full_study
 from curbcast.plans.backtests import all_zones, top_zones
 from curbcast.plans.causal import effect, prices, robustness
-from curbcast.plans.demand import incremental, ingest, quality, tables
-from curbcast.plans.feed import evaluation, forecasts, prepare
+from curbcast.plans.demand import analyst, incremental, ingest, quality, tables
+from curbcast.plans.feed import evaluation, forecasts, prepare, transfer, tuning
 from curbcast.plans.results import publish, scoring
 from curbcast.sources.schemas import InputError
 from curbcast.sources.warehouse import Warehouse
@@ -25,9 +25,9 @@ from curbcast.streaming.runtime import StreamSettings
 from curbcast.study import DEFAULT_STUDY, Intervention, Study, TripFile
 
 _JOB_MODULES = (
-    *(tables, ingest, quality, incremental),
+    *(tables, ingest, quality, incremental, analyst),
     *(top_zones, all_zones),
-    *(prepare, forecasts, evaluation),
+    *(prepare, forecasts, evaluation, transfer, tuning),
     *(publish, scoring),
     *(effect, robustness, prices),
     *(full_study, drills),
@@ -42,6 +42,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and "data_dir" in inspect.signature(function).parameters
 }
 
+
+def _hours(text: str) -> tuple[int, ...]:
+    return tuple(map(int, text.split(",")))
+
+
 _PERIOD = {"nargs": 2, "metavar": ("START", "END")}
 # Options that a job offers if it has the parameter they feed.
 _JOB_OPTIONS = {
@@ -49,6 +54,10 @@ _JOB_OPTIONS = {
     "days": {"--days": {**_PERIOD, "help": "days to fill, END excluded"}},
     "slice_days": {"--slice-days": {"type": int, "help": "days per commit"}},
     "max_slices": {"--max-slices": {"type": int, "help": "stop after this many commits"}},
+    "sql": {"--sql": {"help": "a query on hourly_zone_demand and daily_borough_demand"}},
+    "series": {"--series": {"help": "id of the series to show"}},
+    "seasons": {"--seasons": {"type": _hours, "help": "season lengths to try, such as 24,168"}},
+    "lag_lists": {"--lag-lists": {"type": _hours, "nargs": "+", "help": "such as 1,24 1,24,168"}},
     "load_predictor": {"--network": {"help": "pretrained ONNX network for zero-shot forecasts"}},
     "settings": {
         "--interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
@@ -58,6 +67,7 @@ _JOB_OPTIONS = {
 }
 _MODEL_SETTINGS = {
     "horizon": "hours to forecast and to hold out",
+    "season": "hours after which the baseline and ARIMA expect demand to repeat",
     "top_k": "number of busiest zones, largest series or worst errors",
     "trees": "number of boosted trees",
     "tree_depth": "depth of each tree",
@@ -86,6 +96,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, study: Study, given: dict) -> DataFrame:
     """Run the chosen job. The result of one that stores nothing itself is stored by its name."""
     job = JOBS[given["job"]]
+    if "search_dir" in given:
+        study = tuning.with_chosen_settings(spark, given["search_dir"], study)
     accepted = inspect.signature(job).parameters
     offered = given | {"study": study, "settings": StreamSettings(**_for(StreamSettings, given))}
     if "days" in given:
@@ -149,6 +161,11 @@ def _study_options() -> argparse.ArgumentParser:
     files.add_argument("--feed", dest="feed_file", help="hourly reports of other series")
     files.add_argument("--feed-period", **_PERIOD, help="the time that the feed covers")
     files.add_argument("--results", dest="results_file", help="forecast results, CSV or Parquet")
+    files.add_argument(
+        "--single-line-results",
+        action="store_true",
+        help="no id in the results CSV holds a line break, so many tasks can share one file",
+    )
     files.add_argument("--samples", dest="samples_file", help="an outside model's sample paths")
     change = options.add_argument_group("the price change")
     change.add_argument("--treated", help="borough where the price changed")
@@ -158,4 +175,8 @@ def _study_options() -> argparse.ArgumentParser:
     for name, meaning in _MODEL_SETTINGS.items():
         default = getattr(DEFAULT_STUDY, name)
         models.add_argument(f"--{name.replace('_', '-')}", type=int, help=f"{meaning} ({default})")
+    models.add_argument("--lags", type=_hours, help="hours back that trees look (1,24,168)")
+    models.add_argument(
+        "--settings-from", dest="search_dir", help="take the season and lags that a search stored"
+    )
     return options

@@ -6,16 +6,20 @@ search runs where the series is, so its values cross to Python once and are neve
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.functions.vectors import bind, drop_last
 from curbcast.models.arima.arma import Arma, Order, coefficients
 from curbcast.models.arima.differencing import difference, exact_lags, integrate, stationary_lags
 from curbcast.models.arima.search import Candidate, search_orders
 from curbcast.models.baselines import seasonal_naive
 from curbcast.operators.histories import Forecaster
 from curbcast.period import DAY_HOURS
+from curbcast.session import materialize
 from curbcast.sources.schemas import ddl
+from curbcast.sources.warehouse import Warehouse
+from curbcast.study import Study
 
 _FIT_COLUMNS = {
     "status": "string",
@@ -23,7 +27,7 @@ _FIT_COLUMNS = {
     **dict.fromkeys(("ar", "ma", "seasonal_ar", "seasonal_ma"), "array<double>"),
     **dict.fromkeys(("constant", "sigma2", "aicc"), "double"),
     "n_candidates": "int",
-    "forecast": "array<double>",
+    **dict.fromkeys(("forecast", "std_error"), "array<double>"),
 }
 
 
@@ -31,8 +35,10 @@ def arima_fit(horizon: int, season: int = DAY_HOURS) -> Column:
     """A struct with each history's orders, coefficients, AICc, ``forecast`` and ``status``.
 
     The status is ``fitted``; ``exact`` for a flat, straight or periodic series, which has no
-    noise and so no AICc; ``too_short`` below three seasons; or ``failed`` if the numbers break
-    down. The last two have no other fields. ``constant`` is the mean of the differenced series.
+    noise and so no AICc; ``too_short`` below a day and a season; or ``failed`` if the numbers
+    break down. The last two have no other fields. Below three seasons only non-seasonal orders are
+    searched. ``constant`` is the mean of the differenced series, and ``std_error`` the standard
+    deviation of each forecast's error.
     """
 
     @F.pandas_udf(ddl(_FIT_COLUMNS))
@@ -52,6 +58,44 @@ def auto_arima(season: int = DAY_HOURS) -> Forecaster:
     return lambda horizon: with_fallback(arima_fit(horizon, season)["forecast"], horizon, season)
 
 
+def fit_and_record(histories: DataFrame, warehouse: Warehouse, study: Study) -> DataFrame:
+    """Fit every history once, and store each choice and status as ``arima_orders``.
+
+    Adds ``forecast``, ``std_error`` and ``fallback``. A series that could not be fitted falls back
+    to a seasonal random walk, which repeats its last season.
+    """
+    horizon, season = study.horizon, study.season
+    fits = histories.withColumn("fit", arima_fit(horizon, season)).select("*", "fit.*").drop("fit")
+    outcome = {
+        "fallback": F.col("forecast").isNull(),
+        "forecast": with_fallback(F.col("forecast"), horizon, season),
+        "std_error": F.coalesce("std_error", _random_walk_errors(horizon, season)),
+    }
+    fitted = materialize(fits.withColumns(outcome))
+    choices = [name for name in _FIT_COLUMNS if name not in outcome]
+    warehouse.replace("arima_orders", fitted.select("unique_id", *choices, "fallback"))
+    return fitted.drop(*choices)
+
+
+def recorded_forecast(horizon: int) -> Column:
+    """A forecaster for the histories that :func:`fit_and_record` returns."""
+    return F.slice("forecast", 1, horizon)
+
+
+def fallback_figures(fitted: DataFrame) -> dict[str, int]:
+    return {"arima_fallbacks": fitted.where("fallback").count()}
+
+
+def _random_walk_errors(horizon: int, season: int) -> Column:
+    """Each further season adds a step of the size that the history's own seasons differ by."""
+    history = F.col("history")
+    steps = F.transform(drop_last(history, season), lambda y, at: F.get(history, at + season) - y)
+    length = F.aggregate(steps, F.lit(0.0), lambda so_far, step: F.hypot(so_far, step))
+    typical = length / F.sqrt(F.greatest(F.size(history) - season, F.lit(1)))
+    seasons_ahead = F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda k: F.ceil(k / season))
+    return bind(typical, lambda step: F.transform(seasons_ahead, lambda n: step * F.sqrt(n)))
+
+
 def _try_fit(history: np.ndarray, season: int, horizon: int) -> dict:
     """One series that cannot be fitted must not fail the task that holds thousands of others."""
     try:
@@ -63,7 +107,7 @@ def _try_fit(history: np.ndarray, season: int, horizon: int) -> dict:
 
 def _fit(history: np.ndarray, season: int, horizon: int) -> dict:
     exact = exact_lags(np.asarray_chkfinite(history), season)
-    if exact is None and len(history) < 3 * season:
+    if exact is None and len(history) < min(season, DAY_HOURS):
         return {"status": "too_short"}
     lags = stationary_lags(history, season) if exact is None else exact
     values = difference(history, lags)
@@ -72,6 +116,7 @@ def _fit(history: np.ndarray, season: int, horizon: int) -> dict:
     tried = search_orders(values, season, allow_mean=len(lags) < 2) if exact is None else []
     best = min(tried, default=Candidate(np.nan, Order(0, 0, 0, 0, 1), 0.0, model.mean_only))
     ar, ma, seasonal_ar, seasonal_ma = coefficients(best.parameters, best.order)
+    response = integrate(np.zeros_like(history), lags, model.impulse_response(best.parameters))
     return {
         **best.order._asdict(),
         "status": "fitted" if tried else "exact",
@@ -87,4 +132,5 @@ def _fit(history: np.ndarray, season: int, horizon: int) -> dict:
         "aicc": best.aicc,
         "n_candidates": len(tried),
         "forecast": np.asarray_chkfinite(integrate(history, lags, model.forecast(best.parameters))),
+        "std_error": np.sqrt(best.variance * np.square(response).cumsum()),
     }

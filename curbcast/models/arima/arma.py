@@ -80,6 +80,10 @@ class Arma:
         shocks = self._transform(self._invert(errors)[: self.n])
         return parameters[-1] + self._invert(shocks / whitening)[self.n :]
 
+    def impulse_response(self, parameters: np.ndarray) -> np.ndarray:
+        """What a shock of 1 adds to its own hour and to each later one of the horizon."""
+        return self._invert(1 / self._spectra(parameters)[1])[: -self.n]
+
     def _spectra(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         polynomials = 1 - ((_IN_POLYNOMIAL * parameters) @ self._shifts.view(float)).view(complex)
         ar, ma, seasonal_ar, seasonal_ma = polynomials

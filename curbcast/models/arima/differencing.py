@@ -41,7 +41,9 @@ def exact_lags(history: np.ndarray, season: int) -> list[int] | None:
 
 def stationary_lags(history: np.ndarray, season: int) -> list[int]:
     """A seasonal difference if the season is strong, then plain ones while KPSS asks for them."""
-    lags = [season] if _seasonal_strength(history, season) > _STRONG_SEASON else []
+    # Fewer than three seasons cannot tell a pattern from noise.
+    is_long = len(history) >= 3 * season
+    lags = [season] if is_long and _seasonal_strength(history, season) > _STRONG_SEASON else []
     while len(lags) < _MAX_DIFFERENCES and _kpss(difference(history, lags)) > _KPSS_CRITICAL:
         lags.append(1)
     return lags

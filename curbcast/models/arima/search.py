@@ -18,6 +18,8 @@ _MOVES = (
     *((*pair, 0, 0, 0) for pair in _PAIRS),
     *((0, 0, 0, 0, step) for step in (-1, 1)),
 )
+# A short series supports one AR and one MA lag for every so many values.
+_VALUES_PER_LAG = 8
 
 
 class Candidate(NamedTuple):
@@ -32,8 +34,8 @@ class Candidate(NamedTuple):
 def search_orders(values: np.ndarray, season: int, allow_mean: bool) -> list[Candidate]:
     """Move to a neighbouring order for as long as that lowers AICc; returns all models tried."""
     model = Arma(values, season)
-    seasonal = len(values) // (3 * season)
-    supported = (season - 1, season - 1, seasonal, seasonal, int(allow_mean))
+    plain, seasonal = min(season - 1, len(values) // _VALUES_PER_LAG), len(values) // (3 * season)
+    supported = (plain, plain, seasonal, seasonal, int(allow_mean))
     limits = Order(*map(min, LARGEST_ORDER, supported))
     starts = {Order(*map(min, start, limits)) for start in _STARTS}
     tried = {order: _fit(model, order, model.mean_only) for order in starts}
@@ -55,5 +57,6 @@ def _neighbours(order: Order, limits: Order) -> Iterator[Order]:
 def _fit(model: Arma, order: Order, start: np.ndarray) -> Candidate:
     parameters, variance = model.fit(order, start)
     n, k = model.n, sum(order) + 1
-    aicc = n * (math.log(2 * math.pi * variance) + 1) + 2 * k * n / (n - k - 1)
+    penalty = 2 * k * n / (n - k - 1) if n > k + 1 else math.inf
+    aicc = n * (math.log(2 * math.pi * variance) + 1) + penalty
     return Candidate(aicc, order, variance, parameters)

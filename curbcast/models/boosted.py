@@ -7,19 +7,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.models.recursive import recursive
-from curbcast.operators.features import LAGS, feature_matrix, feature_names
+from curbcast.operators.features import feature_matrix, feature_names
 from curbcast.operators.histories import Forecaster
 from curbcast.session import materialize
 from curbcast.sources.files import Folder
 from curbcast.sources.warehouse import Warehouse
-from curbcast.study import DEFAULT_STUDY, Study
+from curbcast.study import DEFAULT_STUDY, LAGS, Study
 
 MODEL_FOLDER = "boosted_model"
 
@@ -38,10 +37,9 @@ class BoostedModel:
     lags: Sequence[int] = LAGS
 
     @classmethod
-    def fit(
-        cls, matrix: DataFrame, study: Study = DEFAULT_STUDY, lags: Sequence[int] = LAGS
-    ) -> BoostedModel | None:
-        """Train on every row of a feature matrix; ``None`` if it has none."""
+    def fit(cls, matrix: DataFrame, study: Study = DEFAULT_STUDY) -> BoostedModel | None:
+        """Train on every row of a feature matrix for the study's lags; ``None`` if it has none."""
+        lags = study.lags
         names, merged = feature_names(lags), weighted_rows(matrix, lags)
         distinct_rows, rows = merged.agg(F.count("*"), F.sum("weight")).first()
         if not distinct_rows:
@@ -141,43 +139,30 @@ class TreeArrays:
             node = child
 
 
-def train_forecaster(dense: DataFrame, warehouse: Warehouse, study: Study) -> Forecaster:
+def train_forecaster(
+    dense: DataFrame, warehouse: Warehouse, study: Study, name: str = MODEL_FOLDER
+) -> Forecaster:
     """Fit on gap-free histories, save the model, and return its recursive forecaster.
 
     Without a single training row there is no model, and the forecaster gives nulls.
     """
     spark = dense.sparkSession
-    model = BoostedModel.fit(feature_matrix(dense), study)
+    model = BoostedModel.fit(feature_matrix(dense, study.lags), study)
     if model is None:
         return lambda horizon: F.lit(None).cast("array<double>")
-    with warehouse.replacing(MODEL_FOLDER) as path:
+    with warehouse.replacing(name) as path:
         model.save(spark, path)
-    return recursive(TreeArrays.load(spark, warehouse.path(MODEL_FOLDER)))
+    return recursive(TreeArrays.load(spark, warehouse.path(name)))
 
 
-def weighted_rows(
-    matrix: DataFrame, lags: Sequence[int] = LAGS, bin_above: int = 2_000_000
-) -> DataFrame:
-    """Merge the rows that trees cannot tell apart into one with their mean ``y`` and a ``weight``.
+def weighted_rows(matrix: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
+    """Merge rows with identical features into one with their mean ``y`` and a ``weight``.
 
-    Squared loss ranks splits the same on the merged rows, so the raw matrix is read once and
-    not once per tree level. First, rows with equal features merge. If more than ``bin_above``
-    remain, so do rows whose lags share quantile bins as fine as MLlib's own. The result then has
-    a fixed number of possible rows, however many series there are.
+    Squared loss ranks every split the same on the merged rows. Counts repeat a lot, so each of
+    the hundreds of passes reads far fewer rows than the matrix has.
     """
-    names = feature_names(lags)
-    merged = materialize(
-        matrix.groupBy(*names).agg(F.avg("y").alias("y"), F.count("*").alias("weight"))
-    )
-    if merged.count() <= bin_above:
-        return merged
-    lagged, calendar = names[: len(lags)], names[len(lags) :]
-    bins = [f"{name}_bin" for name in lagged]
-    binning = QuantileDiscretizer(numBuckets=_BINS, inputCols=lagged, outputCols=bins).fit(merged)
-    weight = F.col("weight")
-    means = ((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in [*lagged, "y"])
-    cells = binning.transform(merged).groupBy(*bins, *calendar)
-    return materialize(cells.agg(*means, F.sum(weight).alias("weight")).select(merged.columns))
+    same_features = matrix.groupBy(*feature_names(lags))
+    return materialize(same_features.agg(F.avg("y").alias("y"), F.count("*").alias("weight")))
 
 
 def _feature_vector(lags: Sequence[int]) -> Column:

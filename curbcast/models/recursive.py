@@ -14,9 +14,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbcast.operators.features import LAGS, feature_names
+from curbcast.operators.features import feature_names
 from curbcast.operators.histories import Forecaster
 from curbcast.period import DAY_HOURS, WEEK_HOURS
+from curbcast.study import LAGS
 
 
 class LagModel(Protocol):

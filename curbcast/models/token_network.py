@@ -3,7 +3,8 @@
 It follows the recipe of the large time-series language models at a tiny size: values are scaled
 and quantised to tokens, the network learns the distribution of the next token, and paths are
 sampled from it hour by hour. MLlib trains it. It is no substitute for a large network (see
-``onnx_network``), but it needs no weights from outside.
+``onnx_network``), but it needs no weights from outside. Its context window is two weeks: each hour
+is predicted from the 336 before it, in training and in use.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import ArrayLike
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -55,12 +57,13 @@ class TokenNetwork:
         return np.append(self.hidden_layer, self.output_layer).tolist()
 
     @classmethod
-    def pretrain(cls, dense: DataFrame, seed: int) -> TokenNetwork | None:
-        """Learn from every hour that has two weeks before it; ``None`` if there is none."""
+    def pretrain(cls, dense: DataFrame, seed: int) -> TokenNetwork:
+        """Learn from every hour that has two weeks before it; without any, all tokens are alike."""
         corpus = at_least(dense, _MEMORY + 1).select("history")
         examples = materialize(corpus.mapInPandas(_examples, "inputs array<double>, label int"))
         if examples.isEmpty():
-            return None
+            n_inputs, n_hidden, n_tokens = LAYERS
+            return cls(np.zeros((n_inputs + 1, n_hidden)), np.zeros((n_hidden + 1, n_tokens)))
         learner = MultilayerPerceptronClassifier(
             layers=list(LAYERS), maxIter=_TRAINING_ITERATIONS, seed=seed
         )
@@ -68,7 +71,10 @@ class TokenNetwork:
         return cls.from_weights(model.weights.toArray())
 
     def __call__(self, history: np.ndarray, horizon: int, n_samples: int, seed: int) -> np.ndarray:
-        levels = np.random.default_rng(seed).random((horizon, n_samples, 1))
+        # Each hour, every path draws from another slice of the distribution: a steadier median.
+        random = np.random.default_rng(seed)
+        strata = random.permuted(np.tile(np.arange(n_samples), (horizon, 1)), axis=1)
+        levels = (strata + random.random(strata.shape))[:, :, None] / n_samples
         roots = np.tile(np.pad(_roots(_two_weeks(history)), (0, horizon)), (n_samples, 1))
         for step, level in enumerate(levels):
             inputs, anchor, noise = _describe(roots[:, step : step + _MEMORY])
@@ -91,9 +97,9 @@ def _roots(counts: np.ndarray) -> np.ndarray:
 
 
 def _two_weeks(history: np.ndarray) -> np.ndarray:
-    """The last two weeks. A shorter history is extended back by repeating its week or day."""
-    cycle = next(hours for hours in (_MEMORY, WEEK_HOURS, DAY_HOURS) if hours <= len(history))
-    return np.resize(history[-cycle:], _MEMORY)
+    """The last two weeks. A shorter history is kept whole, after repeats of its own beginning."""
+    cycle = WEEK_HOURS if len(history) >= WEEK_HOURS else DAY_HOURS
+    return np.append(np.resize(history[:cycle], _MEMORY), history)[-_MEMORY:]
 
 
 def _describe(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

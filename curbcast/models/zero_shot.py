@@ -6,7 +6,7 @@ returns the predictor. It runs once per task, so a pretrained network's weights
 the executors and reused for every series there.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,8 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.functions.vectors import bind, sorted_quantile, transpose
+from curbcast.operators.histories import future_rows
 from curbcast.period import DAY_HOURS
 
 Predictor = Callable[[np.ndarray, int, int, int], ArrayLike]
@@ -63,7 +65,7 @@ class ZeroShot:
         return median_path("history", self._series_seed())
 
     def sample_paths(self, histories: DataFrame, horizon: int) -> DataFrame:
-        """``unique_id``, ``last_ds`` and ``paths``, an array of ``n_samples`` arrays."""
+        """Replace each ``history`` by ``paths``, an array of ``n_samples`` arrays."""
         sample = _Sampler(self.load_predictor, horizon, self.n_samples)
 
         def draw_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,19 +73,25 @@ class ZeroShot:
                 for start in range(0, len(batch), _SERIES_PER_OUTPUT_BATCH):
                     series = batch.iloc[start : start + _SERIES_PER_OUTPUT_BATCH]
                     paths = [list(p) for p in map(sample, series["history"], series["seed"])]
-                    yield series[["unique_id", "last_ds"]].assign(paths=paths)
+                    yield series.drop(columns=["history", "seed"]).assign(paths=paths)
 
-        seeded = histories.select(
-            "unique_id", "last_ds", "history", self._series_seed().alias("seed")
-        )
-        return seeded.mapInPandas(
-            draw_paths, "unique_id string, last_ds timestamp_ntz, paths array<array<double>>"
-        )
+        result = histories.drop("history").withColumn("paths", F.array(F.array(F.lit(0.0))))
+        seeded = histories.withColumn("seed", self._series_seed())
+        return seeded.mapInPandas(draw_paths, result.schema.toNullable())
 
     def _series_seed(self) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "unique_id"), 1)
 
 
+def hourly_samples(
+    paths: DataFrame, median: str, vectors: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """One row per series and hour of its paths, with their ``samples`` and their ``median``."""
+    hours = future_rows(paths, {"samples": transpose(F.col("paths")), **(vectors or {})})
+    middle = bind(F.sort_array("samples"), lambda ascending: sorted_quantile(ascending, 0.5))
+    return hours.drop("step").withColumn(median, middle)
+
+
 class _Sampler:
     """Calls a predictor and checks its output. Each task's copy loads it on first use."""
 

@@ -57,10 +57,16 @@ def score(results: DataFrame, models: Sequence[str], by: Sequence[str] = ()) ->
     )
 
 
-def pooled_wape(results: DataFrame, models: Sequence[str]) -> dict[str, float]:
-    """``<model>_wape`` over all rows, for a job's report."""
-    scores = score(results, models).select("model", "wape").collect()
-    return {f"{model}_wape": value for model, value in scores}
+def pooled_scores(results: DataFrame, models: Sequence[str]) -> dict[str, float]:
+    """``<model>_wape``, ``_paired_wape`` and ``_n_scored`` over all rows, for a job's report.
+
+    An actual without a forecast counts as no error in WAPE. The paired WAPE leaves such rows out,
+    and is ``None`` if no row is left.
+    """
+    paired = F.when(F.col("n_scored") > 0, wape("scored_actual"))
+    scores = score(results, models).withColumn("paired_wape", paired).collect()
+    figures = ("wape", "paired_wape", "n_scored")
+    return {f"{row.model}_{figure}": row[figure] for row in scores for figure in figures}
 
 
 def leaderboard(results: DataFrame, models: Sequence[str], baseline: str) -> DataFrame:

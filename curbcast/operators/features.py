@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.times import add_hours
-from curbcast.period import DAY_HOURS, WEEK_HOURS
-
-LAGS = (1, DAY_HOURS, WEEK_HOURS)
-# Hours of history that give one training row with all its lags.
-MIN_TRAINING_HOURS = max(LAGS) + 1
+from curbcast.study import LAGS
 
 
 def feature_names(lags: Sequence[int] = LAGS) -> list[str]:

@@ -7,12 +7,12 @@ linearly between a pool's sorted values, so 1, 2, 3, 10 have the median 2.5.
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.numeric import is_finite, percent_or_zero
 from curbcast.functions.times import add_hours
-from curbcast.functions.vectors import sorted_quantile, transpose
+from curbcast.functions.vectors import sorted_quantile
 from curbcast.operators.accuracy import merge_forecast
 from curbcast.operators.panel import KEY
 from curbcast.session import broadcast_if_small, spread
@@ -21,7 +21,7 @@ MEDIAN = {"zero_shot": 0.5}
 BAND = {"q10": 0.1, "q90": 0.9}
 DECILES = {f"q{tenth}0": tenth / 10 for tenth in range(1, 10)}
 
-_BAND_TOLERANCE = 1e-6
+BAND_TOLERANCE = 1e-6
 
 
 def pooled_quantiles(
@@ -47,7 +47,7 @@ def pooled_quantiles(
 
 def with_median(results: DataFrame, paths: DataFrame) -> DataFrame:
     """``results`` with each pool's median as the ``zero_shot`` forecast."""
-    return merge_forecast(results, broadcast_if_small(pooled_quantiles(paths, MEDIAN)), "zero_shot")
+    return merge_forecast(results, _join_side(paths, MEDIAN), "zero_shot")
 
 
 def quantile_loss(results: DataFrame, paths: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def quantile_loss(results: DataFrame, paths: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_scored"),
             percent_or_zero(2 * F.sum(pinball), F.sum(y)).alias("weighted_loss"),
-            (F.count_if(excess <= _BAND_TOLERANCE) / F.count("*")).alias("share_at_or_below"),
+            (F.count_if(excess <= BAND_TOLERANCE) / F.count("*")).alias("share_at_or_below"),
         )
     )
 
@@ -77,7 +77,7 @@ def quantile_loss(results: DataFrame, paths: DataFrame) -> DataFrame:
 def band_coverage(results: DataFrame, paths: DataFrame) -> DataFrame:
     """Per series, how often the actual ``y`` lies inside the paths' 80% band."""
     y, low, high = F.col("y"), F.col("q10"), F.col("q90")
-    below, above = low - y > _BAND_TOLERANCE, y - high > _BAND_TOLERANCE
+    below, above = low - y > BAND_TOLERANCE, y - high > BAND_TOLERANCE
     return (
         _actuals_with_quantiles(results, paths, BAND)
         .groupBy("unique_id")
@@ -95,26 +95,26 @@ def _actuals_with_quantiles(
     results: DataFrame, paths: DataFrame, quantiles: Mapping[str, float]
 ) -> DataFrame:
     actuals = results.where(is_finite(F.col("y"))).select(*KEY, "y")
-    return actuals.join(broadcast_if_small(pooled_quantiles(paths, quantiles)), KEY)
+    return actuals.join(_join_side(paths, quantiles), KEY)
 
 
-def _step_time() -> Column:
-    return add_hours(F.col("context_end"), F.col("position") + 1).alias("ds")
+def _join_side(paths: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """The quantiles grow with the series, and Spark underestimates them: never broadcast them."""
+    return pooled_quantiles(paths, quantiles).hint("merge")
+
+
+def _timed_values(paths: DataFrame) -> DataFrame:
+    ds = add_hours(F.col("context_end"), F.col("position") + 1).alias("ds")
+    values = paths.select("*", F.posexplode("sample_path").alias("position", "value"))
+    return values.where(is_finite(F.col("value"))).select("unique_id", ds, "value")
 
 
 def _gathered_quantiles(paths: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Shuffle whole paths once by series; pooling and sorting then stay inside the task."""
-    steps = (
-        spread(paths.where(F.size("sample_path") > 0), "unique_id")
-        .groupBy("unique_id", "context_end")
-        .agg(F.collect_list("sample_path").alias("paths"))
-        .select("*", F.posexplode(transpose(F.col("paths"))).alias("position", "values"))
-    )
-    pool = F.sort_array(F.filter(F.flatten(F.collect_list("values")), is_finite))
     return (
-        steps.groupBy("unique_id", _step_time())
-        .agg(pool.alias("pool"))
-        .where(F.size("pool") > 0)
+        _timed_values(spread(paths, "unique_id"))
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list("value")).alias("pool"))
         .select(
             *KEY,
             F.size("pool").cast("long").alias("n_samples"),
@@ -133,12 +133,7 @@ def _bracketed_quantiles(
     inside them unchanged, and shrinks a pool of ``n`` values to on the order of ``sqrt(n)``
     distinct ones, which are counted on the map side.
     """
-    values = (
-        spread(paths)
-        .select("*", F.posexplode("sample_path").alias("position", "value"))
-        .where(is_finite(F.col("value")))
-        .select("unique_id", _step_time(), "value")
-    )
+    values = _timed_values(spread(paths))
     accuracy = 4 * math.isqrt(largest_pool)
     margin = 3 / accuracy
     levels = [

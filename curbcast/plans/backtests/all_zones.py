@@ -1,15 +1,13 @@
-"""Backtests that cover every pickup zone, including those that are mostly empty."""
+"""Backtests and forecasts that cover every pickup zone, including those that are mostly empty."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.models import boosted
 from curbcast.models.baselines import seasonal_naive
-from curbcast.operators import accuracy, demand
-from curbcast.operators.features import MIN_TRAINING_HOURS
+from curbcast.operators import accuracy, demand, hierarchy
 from curbcast.operators.histories import at_least, dense_histories, forecast, hold_out
 from curbcast.operators.panel import KEY, zone_panel
-from curbcast.period import DAY_HOURS
 from curbcast.plans.backtests.stages import filled_holdout
 from curbcast.session import materialize
 from curbcast.sources.inputs import Inputs
@@ -26,10 +24,10 @@ def all_zones_backtest(
     """Score repeating the last day on the first month's final week, zone by zone."""
     warehouse = Warehouse(spark, out_dir)
     zones = materialize(_hourly_panel(Inputs(spark, data_dir, study).first_month_trips()))
-    training = filled_holdout(zones, study.horizon, DAY_HOURS)
-    hours = forecast(training, {BASELINE: seasonal_naive()}, study.horizon)
+    training = filled_holdout(zones, study.horizon, study.season)
+    hours = forecast(training, {BASELINE: seasonal_naive(study.season)}, study.horizon)
     results = warehouse.replace("all_zones_forecasts", hours.drop("step"))
-    warehouse.report("all_zones_backtest", **accuracy.pooled_wape(results, [BASELINE]))
+    warehouse.report("all_zones_backtest", **accuracy.pooled_scores(results, [BASELINE]))
     scores = accuracy.score(results, [BASELINE], by=["unique_id"])
     return scores.select("unique_id", "sum_actual", "abs_error", "wape")
 
@@ -42,10 +40,10 @@ def hierarchy_backtest(
     Errors cancel as zones are added up, so this shows at which level a forecast is usable.
     """
     inputs = Inputs(spark, data_dir, study)
-    needed = study.trip_files[0].period.last(study.horizon + DAY_HOURS)
+    needed = study.trip_files[0].period.last(study.horizon + study.season)
     dense = dense_histories(_hourly_panel(inputs.first_month_trips()), needed)
-    training = hold_out(dense, study.horizon, DAY_HOURS)
-    hours = forecast(training, {BASELINE: seasonal_naive()}, study.horizon)
+    training = hold_out(dense, study.horizon, study.season)
+    hours = forecast(training, {BASELINE: seasonal_naive(study.season)}, study.horizon)
     zone_hours = hours.withColumn("zone_id", F.col("unique_id").cast("bigint"))
     levels = demand.roll_up(
         demand.with_borough(zone_hours, inputs.zones(), "zone_id"),
@@ -60,6 +58,23 @@ def hierarchy_backtest(
     )
 
 
+def hierarchy_reconciled_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Forecast zones, boroughs and the city each from its own counts, then make them add up.
+
+    A node's forecast is its median at that hour of the week. Medians of sparse zones fall short
+    of their borough's, so all levels are moved as little as their sizes allow until they agree.
+    """
+    inputs = Inputs(spark, data_dir, study)
+    hourly = demand.hourly_totals(inputs.trips()).withColumnRenamed("pickup_zone_id", "zone_id")
+    placed = demand.with_borough(hourly, inputs.zones(), "zone_id")
+    nodes = demand.roll_up(placed, "pickup_hour", F.sum("total_trips").alias("total_trips"))
+    future = study.trip_period.following(study.horizon)
+    separate = materialize(hierarchy.weekly_median_forecast(nodes, study.trip_days, future))
+    return Warehouse(spark, out_dir).replace("reconciled_forecast", hierarchy.reconcile(separate))
+
+
 def boosted_next_month_backtest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -72,7 +87,7 @@ def boosted_next_month_backtest(
     if not later:
         raise InputError("testing on the next month needs a second trip file")
     dense = dense_histories(_hourly_panel(inputs.first_month_trips()), first.period)
-    training = materialize(at_least(dense, MIN_TRAINING_HOURS))
+    training = materialize(at_least(dense, study.min_training_hours))
     model = boosted.train_forecaster(training, warehouse, study)
     hours = forecast(training, {"boosted": model}, study.horizon)
     forecasts = warehouse.replace("next_month_forecasts", hours)
@@ -81,7 +96,7 @@ def boosted_next_month_backtest(
     actuals = _hourly_panel(read_trips(spark, later).where(in_horizon))
     scored = accuracy.attach_actuals(forecasts, actuals).fillna({"y": 0.0})
     results = warehouse.replace("next_month_results", scored.select(*KEY, "y", "boosted"))
-    warehouse.report("next_month_backtest", **accuracy.pooled_wape(results, ["boosted"]))
+    warehouse.report("next_month_backtest", **accuracy.pooled_scores(results, ["boosted"]))
     return results
 
 

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.numeric import sum_or_zero
-from curbcast.models import boosted
-from curbcast.models.arima import auto_arima
+from curbcast.models import arima, boosted
 from curbcast.models.baselines import seasonal_naive
 from curbcast.models.zero_shot import PredictorLoader, ZeroShot
 from curbcast.operators import accuracy, histories, panel
-from curbcast.operators.features import MIN_TRAINING_HOURS
 from curbcast.operators.histories import Forecaster
 from curbcast.operators.panel import KEY
 from curbcast.period import DAY_HOURS
@@ -28,8 +26,9 @@ from curbcast.study import Study
 BOOSTED_RESULTS = "boosted_results"
 
 
-def statistical_models() -> dict[str, Forecaster]:
-    return {BASELINE: seasonal_naive(), "auto_arima": auto_arima()}
+def statistical_models(study: Study) -> dict[str, Forecaster]:
+    """Both baselines, for histories that have been through ``arima.fit_and_record``."""
+    return {BASELINE: seasonal_naive(study.season), "auto_arima": arima.recorded_forecast}
 
 
 def busiest_zones(hourly_demand: DataFrame, study: Study) -> DataFrame:
@@ -44,36 +43,45 @@ def filled_holdout(zones: DataFrame, horizon: int, min_training: int) -> DataFra
     return histories.hold_out(dense, horizon, min_training)
 
 
+def unfilled_histories(split: DataFrame, min_training: int) -> DataFrame:
+    """The training rows of each series that has enough, as they are."""
+    training = histories.observed_histories(split.where(~F.col("is_test")))
+    return histories.at_least(training, min_training)
+
+
 def unfilled_backtest(
-    split: DataFrame, models: Mapping[str, Forecaster], horizon: int
+    split: DataFrame, models: Mapping[str, Forecaster], horizon: int, min_training: int = DAY_HOURS
 ) -> DataFrame:
-    """Forecast the clock hours after each series' last training row, given a day's worth."""
-    training = histories.observed_histories(split.where(~F.col("is_test")))
-    forecasts = histories.forecast(histories.at_least(training, DAY_HOURS), models, horizon)
-    return accuracy.attach_actuals(forecasts.drop("step"), split.where("is_test"))
+    """Forecast the clock hours after each series' last training row."""
+    return _beside_actuals(unfilled_histories(split, min_training), split, models, horizon)
 
 
 def baseline_stage(
-    zones: DataFrame, warehouse: Warehouse, study: Study, models: Mapping[str, Forecaster]
+    zones: DataFrame, warehouse: Warehouse, study: Study, with_arima: bool = True
 ) -> DataFrame:
     """Backtest per-series models without filling gaps, and publish the first results file."""
-    split = panel.mark_holdout(zones, study.horizon)
-    # Sorting samples its input first, which must not fit every model a second time.
-    unsorted = materialize(unfilled_backtest(split, models, study.horizon))
-    results = warehouse.replace_results(BASELINE_RESULTS, unsorted.orderBy(*KEY))
+    split = materialize(panel.mark_holdout(zones, study.horizon))
     sizes = panel.split_sizes(split)
-    warehouse.replace("series_too_short", sizes.where(F.col("train_rows") < DAY_HOURS))
-    warehouse.report(
-        "baseline_backtest",
-        **panel.split_figures(sizes, DAY_HOURS),
-        **accuracy.pooled_wape(unsorted, list(models)),
-    )
+    warehouse.replace("series_too_short", sizes.where(F.col("train_rows") < study.season))
+    figures = panel.split_figures(sizes, study.season)
+
+    training = unfilled_histories(split, study.season)
+    models = {BASELINE: seasonal_naive(study.season)}
+    if with_arima:
+        training = arima.fit_and_record(training, warehouse, study)
+        models = statistical_models(study)
+        figures |= arima.fallback_figures(training)
+    # Sorting samples its input first, which must not run the backtest a second time.
+    unsorted = materialize(_beside_actuals(training, split, models, study.horizon))
+    results = warehouse.replace_results(BASELINE_RESULTS, unsorted.orderBy(*KEY))
+    figures |= accuracy.pooled_scores(unsorted, list(models))
+    warehouse.report("baseline_backtest", **figures)
     return results
 
 
 def boosted_stage(zones: DataFrame, warehouse: Warehouse, study: Study) -> DataFrame:
     """Train one boosted model on all zones' training hours and forecast the holdout with it."""
-    training = materialize(filled_holdout(zones, study.horizon, MIN_TRAINING_HOURS))
+    training = materialize(filled_holdout(zones, study.horizon, study.min_training_hours))
     model = boosted.train_forecaster(training, warehouse, study)
     hours = histories.forecast(training, {"boosted": model}, study.horizon)
     results = warehouse.replace(BOOSTED_RESULTS, hours.drop("step"))
@@ -82,7 +90,7 @@ def boosted_stage(zones: DataFrame, warehouse: Warehouse, study: Study) -> DataF
         sum_or_zero(F.size("actuals")).alias("test_rows"),
     ).first()
     warehouse.report(
-        "boosted_backtest", **sizes.asDict(), **accuracy.pooled_wape(results, ["boosted"])
+        "boosted_backtest", **sizes.asDict(), **accuracy.pooled_scores(results, ["boosted"])
     )
     return results
 
@@ -100,5 +108,12 @@ def zero_shot_stage(
     forecasts = histories.forecast(training, {"zero_shot": model.median}, study.horizon)
     merged = materialize(accuracy.merge_forecast(earlier, forecasts, "zero_shot"))
     results = warehouse.replace_results(FINAL_RESULTS, merged.orderBy(*KEY))
-    warehouse.report("zero_shot_backtest", **accuracy.pooled_wape(merged, model_columns(merged)))
+    warehouse.report("zero_shot_backtest", **accuracy.pooled_scores(merged, model_columns(merged)))
     return results
+
+
+def _beside_actuals(
+    training: DataFrame, split: DataFrame, models: Mapping[str, Forecaster], horizon: int
+) -> DataFrame:
+    forecasts = histories.forecast(training, models, horizon).drop("step")
+    return accuracy.attach_actuals(forecasts, split.where("is_test"))

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.models import boosted
+from curbcast.models import arima, boosted
 from curbcast.models.baselines import seasonal_naive
 from curbcast.models.zero_shot import PredictorLoader, ZeroShot, load_seasonal_draws
 from curbcast.operators import accuracy, panel
-from curbcast.operators.features import MIN_TRAINING_HOURS
 from curbcast.operators.histories import forecast
-from curbcast.period import DAY_HOURS
 from curbcast.plans.backtests import stages
 from curbcast.plans.demand.tables import store_hourly_demand
-from curbcast.session import materialize
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.results import BASELINE
 from curbcast.sources.warehouse import Warehouse
@@ -32,7 +29,7 @@ def top_zone_panel(
     stored = warehouse.replace(
         "top_zone_panel", panel.fill_gaps(zones, span).withColumn("is_test", is_test)
     )
-    figures = panel.split_figures(panel.split_sizes(stored), DAY_HOURS)
+    figures = panel.split_figures(panel.split_sizes(stored), study.season)
     warehouse.report("top_zone_panel", span=span if span.hours else None, **figures)
     return stored
 
@@ -42,11 +39,12 @@ def baseline_backtest(
 ) -> DataFrame:
     """Backtest seasonal naive and automatic ARIMA, gaps unfilled, and publish the results.
 
-    Each zone trains on all but its last ``horizon`` non-empty hours. One with less than a day's
-    worth left is listed in ``series_too_short`` instead. ``y`` is null for an hour without trips.
+    Each zone trains on all but its last ``horizon`` non-empty hours. One with less than a season
+    left is listed in ``series_too_short`` instead. ``y`` is null for an hour without trips. Each
+    zone's ARIMA and its status are stored as ``arima_orders``, and fallbacks are reported.
     """
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
-    return stages.baseline_stage(zones, warehouse, study, stages.statistical_models())
+    return stages.baseline_stage(zones, warehouse, study)
 
 
 def boosted_backtest(
@@ -74,7 +72,7 @@ def zero_shot_backtest(
     the predictor forecasts, and their ``zero_shot`` is null.
     """
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
-    earlier = stages.baseline_stage(zones, warehouse, study, {BASELINE: seasonal_naive()})
+    earlier = stages.baseline_stage(zones, warehouse, study, with_arima=False)
     return stages.zero_shot_stage(zones, earlier, warehouse, study, load_predictor)
 
 
@@ -91,8 +89,11 @@ def four_model_benchmark(
     stored as ``benchmark_results``.
     """
     zones, warehouse = _busiest_zones(spark, data_dir, out_dir, study)
-    training = materialize(stages.filled_holdout(zones, study.horizon, MIN_TRAINING_HOURS))
-    models = stages.statistical_models() | {
+    enough = max(study.min_training_hours, study.season)
+    training = stages.filled_holdout(zones, study.horizon, enough)
+    training = arima.fit_and_record(training, warehouse, study)
+    warehouse.report("four_model_benchmark", **arima.fallback_figures(training))
+    models = stages.statistical_models(study) | {
         "boosted": boosted.train_forecaster(training, warehouse, study),
         "zero_shot": ZeroShot(load_predictor, study.n_samples, study.seed).median,
     }
@@ -109,7 +110,7 @@ def gap_fill_sensitivity(
 ) -> DataFrame:
     """Score the seasonal baseline with and without gap filling, whose test sets differ."""
     zones, _ = _busiest_zones(spark, data_dir, out_dir, study)
-    models, horizon = {BASELINE: seasonal_naive()}, study.horizon
+    models, horizon = {BASELINE: seasonal_naive(study.season)}, study.horizon
 
     def summary(results: DataFrame, filled: bool) -> DataFrame:
         n_series = F.count_distinct("unique_id").alias("n_series")
@@ -122,8 +123,9 @@ def gap_fill_sensitivity(
             accuracy.wape().alias("wape"),
         )
 
-    as_observed = stages.unfilled_backtest(panel.mark_holdout(zones, horizon), models, horizon)
-    gap_free = forecast(stages.filled_holdout(zones, horizon, DAY_HOURS), models, horizon)
+    split = panel.mark_holdout(zones, horizon)
+    as_observed = stages.unfilled_backtest(split, models, horizon, study.season)
+    gap_free = forecast(stages.filled_holdout(zones, horizon, study.season), models, horizon)
     return summary(as_observed, False).unionByName(summary(gap_free, True))
 
 

@@ -17,8 +17,9 @@ _SKETCH_ACCURACY = 1000
 def trip_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Split raw trips into ``clean_trips`` and ``quarantined_trips``, and count both by status.
+    """Split raw trips into a clean and a quarantined table, and count both by status.
 
+    One pass writes them, as ``checked_trips/part=clean`` and ``checked_trips/part=quarantined``.
     The counts come from the stored tables, so they prove that every row ended up in one.
     """
     warehouse = Warehouse(spark, out_dir)
@@ -26,13 +27,11 @@ def trip_quarantine(
         read_raw_trips(spark, file).withColumn("status", demand.trip_status(file.period))
         for file in Inputs(spark, data_dir, study).trip_files
     )
-    is_valid = F.col("status") == demand.VALID
-    clean = warehouse.replace("clean_trips", trips.where(is_valid))
-    quarantined = warehouse.replace("quarantined_trips", trips.where(~is_valid))
+    part = F.when(F.col("status") == demand.VALID, "clean").otherwise("quarantined")
+    checked = warehouse.replace("checked_trips", trips.withColumn("part", part), ["part"])
     file_rows = F.sum("trips").over(Window.partitionBy("source_table"))
     return (
-        clean.unionByName(quarantined)
-        .groupBy("source_table", "status")
+        checked.groupBy("source_table", "status")
         .agg(F.count("*").alias("trips"))
         .withColumn("share", F.col("trips") / file_rows)
     )

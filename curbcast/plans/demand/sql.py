@@ -26,6 +26,15 @@ HOURLY_DEMAND_SQL = hourly_demand_sql(DRIVEN_JANUARY_TRIPS)
 DAILY_BOROUGH_DEMAND_SQL = f"""
 SELECT ride_date, borough, {_TRIPS_AND_FARE} FROM {STUDIED_TRIPS} GROUP BY ALL"""
 
+STORED_ROWS_BY_DAY_SQL = f"""
+SELECT table_name, ride_date, count(*) AS n_rows, sum(trips)::BIGINT AS total_trips,
+       max(trips) AS peak_trips
+FROM (SELECT 'daily_borough_demand', ride_date, total_trips FROM ({DAILY_BOROUGH_DEMAND_SQL})
+      UNION ALL
+      SELECT 'hourly_zone_demand', pickup_hour::DATE::TIMESTAMP, total_trips
+      FROM ({HOURLY_DEMAND_SQL})) stored(table_name, ride_date, trips)
+GROUP BY ALL"""
+
 DAILY_ZONE_DEMAND_SQL = f"""
 SELECT ride_date, pulocationid AS zone_id, borough, {_TRIPS_AND_FARE}
 FROM {PLACED_TRIPS} GROUP BY ALL"""

@@ -1,7 +1,5 @@
 """Full builds of the demand tables that forecasting and causal analysis start from."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from curbcast.functions.times import day_start
 from curbcast.functions.vectors import collect_dense
 from curbcast.operators import demand
 from curbcast.operators.demand import DAILY_KEY, HOURLY_KEY
+from curbcast.operators.hierarchy import hour_of_week, occurrences
 from curbcast.period import DAY_HOURS, WEEK_HOURS
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.warehouse import Warehouse
@@ -115,21 +114,18 @@ def zone_weekly_profile(
 ) -> DataFrame:
     """Each zone's trips in every hour of the week, in total and per occurrence of that hour."""
     hourly = demand.hourly_totals(Inputs(spark, data_dir, study).trips())
-    hour_of_week = F.weekday("pickup_hour") * DAY_HOURS + F.hour("pickup_hour")
+    slot = hour_of_week("pickup_hour").alias("slot")
     weeks = (
         hourly.where(F.col("pickup_zone_id").isNotNull())
-        .groupBy(F.col("pickup_zone_id").alias("zone_id"), hour_of_week.alias("slot"))
+        .groupBy(F.col("pickup_zone_id").alias("zone_id"), slot)
         .agg(F.sum("total_trips").alias("trips"))
         .groupBy("zone_id")
         .agg(collect_dense(F.col("slot"), F.col("trips"), WEEK_HOURS).alias("week"))
     )
-    weekdays = Counter(day.weekday() for file in study.trip_files for day in file.period.days)
-    weekday = F.floor(F.col("slot") / DAY_HOURS).cast("int")
-    occurrences = F.get(F.lit([weekdays[day] for day in range(7)]), weekday)
     return weeks.select("zone_id", F.posexplode("week").alias("slot", "trips")).select(
         "zone_id",
-        weekday.alias("day_of_week"),
+        F.floor(F.col("slot") / DAY_HOURS).cast("int").alias("day_of_week"),
         (F.col("slot") % DAY_HOURS).alias("hour_of_day"),
         "trips",
-        F.try_divide("trips", occurrences).alias("mean_trips"),
+        F.try_divide("trips", occurrences(F.col("slot"), study.trip_days)).alias("mean_trips"),
     )

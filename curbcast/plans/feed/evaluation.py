@@ -1,6 +1,6 @@
 """Fitting models to every series of the feed and testing them on its last hours."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.functions.times import add_hours, wall_clock
@@ -9,10 +9,11 @@ from curbcast.models.baselines import SEASONS, seasonal_naive
 from curbcast.models.boosted import BoostedModel
 from curbcast.models.recursive import LinearLagModel, recursive
 from curbcast.models.regression import LinearFit, coefficient_table, least_squares
-from curbcast.operators.accuracy import leaderboard, pooled_wape, rolling_seasonal_backtest
-from curbcast.operators.features import MIN_TRAINING_HOURS, feature_matrix, feature_names
+from curbcast.operators.accuracy import leaderboard, pooled_scores, rolling_seasonal_backtest
+from curbcast.operators.features import feature_matrix, feature_names
 from curbcast.operators.histories import dense_histories, forecast, future_rows, hold_out
 from curbcast.operators.panel import KEY, observed_span
+from curbcast.operators.samples import BAND_TOLERANCE
 from curbcast.period import DAY_HOURS, WEEK_HOURS
 from curbcast.plans.feed.prepare import training_matrix
 from curbcast.plans.feed.series import feed_histories, feed_reports
@@ -21,6 +22,9 @@ from curbcast.sources.results import BASELINE
 from curbcast.sources.warehouse import Warehouse
 from curbcast.study import DEFAULT_STUDY, Study
 
+# Standard normal quantiles that enclose 80% and 95%.
+_BAND_WIDTHS = {80: 1.281552, 95: 1.959964}
+
 
 def auto_arima_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
@@ -29,18 +33,45 @@ def auto_arima_forecast(
 
     A series that cannot be fitted repeats its last day and is marked as a ``fallback``.
     """
-    warehouse, horizon = Warehouse(spark, out_dir), study.horizon
-    training = hold_out(feed_histories(spark, data_dir, study), horizon, DAY_HOURS)
-    fits = training.withColumn("fit", arima.arima_fit(horizon)).select("*", "fit.*")
-    outcome = {
-        "fallback": F.col("forecast").isNull(),
-        "forecast": arima.with_fallback(F.col("forecast"), horizon),
-    }
-    fitted = materialize(fits.withColumns(outcome).drop("fit", "history"))
-    warehouse.replace("arima_orders", fitted.drop("last_ds", "actuals", "forecast"))
+    warehouse = Warehouse(spark, out_dir)
+    training = hold_out(feed_histories(spark, data_dir, study), study.horizon, study.season)
+    fitted = arima.fit_and_record(training, warehouse, study)
     hours = future_rows(fitted, {"auto_arima": F.col("forecast")}, keep=["fallback"])
     results = warehouse.replace("arima_backtest", hours.select(*KEY, "y", "auto_arima", "fallback"))
-    warehouse.report("arima_backtest", **pooled_wape(results, ["auto_arima"]))
+    scores = pooled_scores(results, ["auto_arima"])
+    warehouse.report("arima_backtest", **scores, **arima.fallback_figures(fitted))
+    return results
+
+
+def arima_prediction_intervals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Put 80% and 95% bands around each series' ARIMA backtest, and measure how often they hold.
+
+    The bands follow from the fitted coefficients and assume normal shocks, so they are not cut off
+    at zero. Each row repeats its series' coverage; the report has that of all series together.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    training = hold_out(feed_histories(spark, data_dir, study), study.horizon, study.season)
+    fitted = arima.fit_and_record(training, warehouse, study)
+
+    def coverage(width: float) -> Column:
+        misses = F.zip_with("actuals", "forecast", lambda y, centre: F.abs(y - centre))
+        beyond = F.zip_with(misses, "std_error", lambda miss, error: miss - width * error)
+        return F.size(F.filter(beyond, lambda by: by <= BAND_TOLERANCE)) / study.horizon
+
+    shares = {f"coverage_{level}": coverage(width) for level, width in _BAND_WIDTHS.items()}
+    vectors = {"auto_arima": F.col("forecast"), "std_error": F.col("std_error")}
+    hours = future_rows(fitted.withColumns(shares), vectors, keep=["fallback", *shares])
+    edges = (
+        (F.col("auto_arima") + sign * width * F.col("std_error")).alias(f"{side}_{level}")
+        for level, width in _BAND_WIDTHS.items()
+        for side, sign in (("lo", -1), ("hi", 1))
+    )
+    bands = hours.select(*KEY, "y", "auto_arima", "fallback", "std_error", *edges, *shares)
+    results = warehouse.replace("arima_intervals", bands)
+    pooled = results.agg(*(F.avg(name).alias(name) for name in shares)).first()
+    warehouse.report("arima_intervals", **pooled.asDict(), **arima.fallback_figures(fitted))
     return results
 
 
@@ -52,8 +83,8 @@ def arima_order_report(
     ``models.arima.arima_fit`` explains the columns and what each ``status`` means.
     """
     histories = feed_histories(spark, data_dir, study)
-    fits = histories.select("unique_id", arima.arima_fit(horizon=1).alias("fit"))
-    return fits.select("unique_id", "fit.*").drop("forecast")
+    fits = histories.select("unique_id", arima.arima_fit(1, study.season).alias("fit"))
+    return fits.select("unique_id", "fit.*").drop("forecast", "std_error")
 
 
 def boosted_all_series_backtest(
@@ -62,11 +93,11 @@ def boosted_all_series_backtest(
     """Backtest one boosted-tree model for all series, forecasting the holdout recursively."""
     warehouse = Warehouse(spark, out_dir)
     histories = feed_histories(spark, data_dir, study)
-    training = materialize(hold_out(histories, study.horizon, MIN_TRAINING_HOURS))
+    training = materialize(hold_out(histories, study.horizon, study.min_training_hours))
     model = boosted.train_forecaster(training, warehouse, study)
     hours = forecast(training, {"boosted": model}, study.horizon)
     results = warehouse.replace("feed_boosted_backtest", hours.select(*KEY, "y", "boosted"))
-    warehouse.report("feed_boosted_backtest", **pooled_wape(results, ["boosted"]))
+    warehouse.report("feed_boosted_backtest", **pooled_scores(results, ["boosted"]))
     return results
 
 
@@ -79,7 +110,7 @@ def boosted_model_scoring(
     """
     warehouse, reports = Warehouse(spark, out_dir), feed_reports(spark, data_dir, study)
     span = observed_span(reports)
-    matrix = feature_matrix(materialize(dense_histories(reports, span)))
+    matrix = feature_matrix(materialize(dense_histories(reports, span)), study.lags)
     is_held_out = span.last(study.horizon).contains(F.col("ds"))
     fitted = BoostedModel.fit(matrix.where(~is_held_out), study)
     if fitted is None:
@@ -100,7 +131,7 @@ def linear_lag_model_fit(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Least squares on the boosted model's features, as a benchmark that can be read."""
-    fit = _fit_linear(training_matrix(spark, data_dir, study))
+    fit = _fit_linear(training_matrix(spark, data_dir, study), study)
     return coefficient_table(spark, fit).select("term", "estimate", "std_error", "n_obs")
 
 
@@ -112,10 +143,10 @@ def linear_lag_backtest(
     It trains in one pass where the trees take hundreds, so it shows what they have to beat.
     """
     histories = feed_histories(spark, data_dir, study)
-    training = materialize(hold_out(histories, study.horizon, MIN_TRAINING_HOURS))
+    training = materialize(hold_out(histories, study.horizon, study.min_training_hours))
     models = {BASELINE: seasonal_naive(DAY_HOURS), "weekly_naive": seasonal_naive(WEEK_HOURS)}
-    if fit := _fit_linear(feature_matrix(training)):
-        models["linear_lags"] = recursive(LinearLagModel(fit.estimates))
+    if fit := _fit_linear(feature_matrix(training, study.lags), study):
+        models["linear_lags"] = recursive(LinearLagModel(fit.estimates, study.lags))
     scores = leaderboard(forecast(training, models, study.horizon), list(models), BASELINE)
     return scores.select("model", "n_scored", "sum_actual", "wape", "change_pct", "ranking")
 
@@ -140,5 +171,6 @@ def rolling_origin_backtest(
     )
 
 
-def _fit_linear(matrix: DataFrame) -> LinearFit | None:
-    return least_squares(matrix, F.col("y"), {name: F.col(name) for name in feature_names()})
+def _fit_linear(matrix: DataFrame, study: Study) -> LinearFit | None:
+    terms = {name: F.col(name) for name in feature_names(study.lags)}
+    return least_squares(matrix, F.col("y"), terms)

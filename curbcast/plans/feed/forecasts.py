@@ -1,30 +1,18 @@
 """Forecasts of the hours after the feed ends, for every series."""
 
 from collections.abc import Mapping
-from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.functions.vectors import bind, sorted_quantile, transpose
 from curbcast.models import baselines
 from curbcast.models.recursive import LagModel, LinearLagModel, recursive
-from curbcast.models.token_network import TokenNetwork
-from curbcast.models.zero_shot import PredictorLoader, ZeroShot, load_seasonal_draws
-from curbcast.operators.demand import hourly_totals
-from curbcast.operators.histories import (
-    Forecaster,
-    at_least,
-    dense_histories,
-    forecast,
-    future_rows,
-)
+from curbcast.models.zero_shot import PredictorLoader, ZeroShot, hourly_samples, load_seasonal_draws
+from curbcast.operators.histories import Forecaster, at_least, forecast, future_rows
 from curbcast.period import DAY_HOURS, WEEK_HOURS
-from curbcast.plans.backtests.stages import busiest_zones
 from curbcast.plans.feed.series import feed_histories
 from curbcast.session import materialize
-from curbcast.sources.inputs import Inputs
 from curbcast.sources.schemas import InputError
 from curbcast.sources.warehouse import Warehouse
 from curbcast.study import DEFAULT_STUDY, Study
@@ -39,15 +27,14 @@ SIMPLE_MODELS: Mapping[str, Forecaster] = MappingProxyType(
 # The weights add up to 1, so the blend keeps a series' level.
 LAG_BLEND = LinearLagModel({"lag_1": 0.2, "lag_24": 0.3, "lag_168": 0.5})
 
-_NETWORK_FILE = "token_network.json"
-
 
 def seasonal_naive_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Forecast by repeating the feed's last day; a series that had stopped by then gets 0."""
-    last_day = at_least(feed_histories(spark, data_dir, study, DAY_HOURS), DAY_HOURS)
-    forecasts = forecast(last_day, {"seasonal_naive": baselines.seasonal_naive()}, study.horizon)
+    """Forecast by repeating the feed's last season; a series that had stopped by then gets 0."""
+    last_season = at_least(feed_histories(spark, data_dir, study, study.season), study.season)
+    model = baselines.seasonal_naive(study.season)
+    forecasts = forecast(last_season, {"seasonal_naive": model}, study.horizon)
     return Warehouse(spark, out_dir).replace("seasonal_naive_forecast", forecasts)
 
 
@@ -122,9 +109,7 @@ def zero_shot_forecast(
 ) -> DataFrame:
     """Store each future hour's ``samples`` from a predictor, and their median as the forecast."""
     paths = _draw_paths(spark, data_dir, study, load_predictor)
-    hours = future_rows(paths, {"samples": transpose(F.col("paths"))}).drop("step")
-    median = bind(F.sort_array("samples"), lambda ascending: sorted_quantile(ascending, 0.5))
-    forecasts = hours.withColumn("zero_shot", median)
+    forecasts = hourly_samples(paths, "zero_shot")
     return Warehouse(spark, out_dir).replace("zero_shot_forecast", forecasts)
 
 
@@ -135,28 +120,16 @@ def pretrained_model_forecast(
     study: Study = DEFAULT_STUDY,
     load_predictor: PredictorLoader | None = None,
 ) -> DataFrame:
-    """Forecast every series as the median path of a network that has never seen the feed.
+    """Forecast every series as the median path of a pretrained network that the caller brings.
 
-    Unless the caller brings a network, the library's own small one is used. That is pretrained
-    on the city's busiest zones the first time, and then reused from ``out_dir``.
+    No weights ship with the library. ``cross_market_forecast`` trains a small network instead.
     """
-    warehouse = Warehouse(spark, out_dir)
-    load_predictor = load_predictor or _own_network(Inputs(spark, data_dir, study), warehouse)
+    if load_predictor is None:
+        raise InputError("this job needs pretrained weights: pass --network or load_predictor")
     model = ZeroShot(load_predictor, study.n_samples, study.seed)
     histories = at_least(feed_histories(spark, data_dir, study), DAY_HOURS)
     forecasts = forecast(histories, {"pretrained": model.median}, study.horizon)
-    return warehouse.replace("pretrained_forecast", forecasts)
-
-
-def _own_network(inputs: Inputs, warehouse: Warehouse) -> PredictorLoader:
-    folder, study = warehouse.folder, inputs.study
-    if not folder.exists(_NETWORK_FILE):
-        zones = busiest_zones(materialize(hourly_totals(inputs.trips())), study)
-        network = TokenNetwork.pretrain(dense_histories(zones, study.trip_period), study.seed)
-        if network is None:
-            raise InputError("pretraining a network needs more than two weeks of trips")
-        folder.publish_json(_NETWORK_FILE, {"weights": network.weights})
-    return partial(TokenNetwork.from_weights, folder.read_json(_NETWORK_FILE)["weights"])
+    return Warehouse(spark, out_dir).replace("pretrained_forecast", forecasts)
 
 
 def _draw_paths(

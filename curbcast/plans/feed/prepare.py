@@ -120,7 +120,7 @@ def training_matrix(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
     This is what the global models learn from. Held-out hours appear nowhere in it.
     """
     histories = feed_histories(spark, data_dir, study)
-    return features.feature_matrix(hold_out(histories, study.horizon, min_training=1))
+    return features.feature_matrix(hold_out(histories, study.horizon, min_training=1), study.lags)
 
 
 def series_context(
@@ -139,8 +139,8 @@ def series_context(
 
 
 def lag_correlations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """How closely each series follows its own values of an hour, a day and a week before."""
-    return features.autocorrelations(feed_histories(spark, data_dir, study))
+    """How closely each series follows its own values at each of the study's lags."""
+    return features.autocorrelations(feed_histories(spark, data_dir, study), study.lags)
 
 
 def merge_reports(reports: DataFrame, warehouse: Warehouse) -> DataFrame:

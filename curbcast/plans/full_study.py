@@ -92,7 +92,7 @@ class StudyRun:
         """Table sizes, each model's WAPE on its own stage's rows, and the effect in percent.
 
         The zero-shot model is scored on the baselines' rows, where an hour that it did not
-        forecast counts as no error. On sparse zones, compare with ``four_model_benchmark``.
+        forecast counts as no error. On sparse zones, see the paired WAPE in its report.
         """
         warehouse = self.warehouse
         counts = {
@@ -135,8 +135,7 @@ class StudyRun:
         tables.report_hourly_demand(hourly, self.warehouse)
 
     def _baselines(self) -> None:
-        models = stages.statistical_models()
-        stages.baseline_stage(self._zones(), self.warehouse, self.study, models)
+        stages.baseline_stage(self._zones(), self.warehouse, self.study)
 
     def _boosted(self) -> None:
         stages.boosted_stage(self._zones(), self.warehouse, self.study)

@@ -1,6 +1,6 @@
 """Merging another model into the results, and publishing them as files and dashboard data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.operators.panel import KEY
@@ -9,6 +9,7 @@ from curbcast.session import small_frame
 from curbcast.sources.files import stored_bytes
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.results import BASELINE_RESULTS, FINAL_RESULTS, read_results
+from curbcast.sources.schemas import ddl
 from curbcast.sources.versioned import by_day, by_hash
 from curbcast.sources.warehouse import Warehouse
 from curbcast.study import DEFAULT_STUDY, Study
@@ -22,6 +23,11 @@ DASHBOARD_LINES = {
 _FEED_TABLE = "dashboard_feed"
 _FEED_LAYOUT = f"{_FEED_TABLE}/_layout.json"
 _FEED_COLUMNS = "unique_id string, ds timestamp_ntz, line string, demand double"
+_VIEW_NAMES = {
+    "y": "actual_demand",
+    "boosted": "boosted_forecast",
+    "zero_shot": "zero_shot_forecast",
+}
 # The feed gets more buckets as it grows, so fetching one series always reads about this much.
 _BYTES_PER_BUCKET = 2**30
 _MIN_BUCKETS = 4
@@ -56,9 +62,11 @@ def merge_model_forecasts(
     """
     inputs, warehouse = Inputs(spark, data_dir, study), Warehouse(spark, out_dir)
     merged = with_median(inputs.results(), inputs.sample_paths())
+    written = Observation()
+    unmatched = F.count_if(F.col("zero_shot").isNull()).alias("rows_without_forecast")
+    merged = merged.observe(written, F.count("*").alias("rows"), unmatched)
     stored = warehouse.replace_results(FINAL_RESULTS, merged)
-    rows, matched = stored.agg(F.count("*"), F.count("zero_shot")).first()
-    warehouse.report("merge", rows=rows, rows_without_forecast=rows - matched)
+    warehouse.report("merge", **written.get)
     return stored
 
 
@@ -74,6 +82,38 @@ def dashboard_feed(
     return publish_dashboard(warehouse.path(FINAL_RESULTS), warehouse)
 
 
+def dashboard_series_view(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    series: str | None = None,
+) -> DataFrame:
+    """One series' actual demand beside its boosted and zero-shot forecasts, in time order.
+
+    The ids to pick from are stored as ``dashboard_series``, and the smallest is the default. An
+    unknown id gives no rows; missing results also report "no data". Results that lack the zero-shot
+    forecast get it from the sample paths of this one series.
+    """
+    inputs, warehouse = Inputs(spark, data_dir, study), Warehouse(spark, out_dir)
+    results = inputs.results(missing_ok=True)
+    if results is None:
+        warehouse.report("series_view", status="no data", results=study.results_file)
+        lines = ddl(dict.fromkeys(_VIEW_NAMES.values(), "double"))
+        return small_frame(spark, [], f"unique_id string, ds timestamp_ntz, {lines}")
+
+    timed = results.where(F.col("ds").isNotNull())
+    choices = _list_series(timed, warehouse)
+    if series is None:
+        series = choices.agg(F.min("unique_id")).first()[0]
+    warehouse.report("series_view", status="shown", series=series)
+    is_chosen = F.col("unique_id") == series
+    view = timed.where(is_chosen)
+    if "zero_shot" not in view.columns:
+        view = with_median(view, inputs.sample_paths().where(is_chosen))
+    return view.select(*KEY, *_VIEW_NAMES).withColumnsRenamed(_VIEW_NAMES).orderBy("ds")
+
+
 def publish_dashboard(results_path: str, warehouse: Warehouse) -> DataFrame:
     """Store the lines to draw and the list of series to choose from.
 
@@ -96,7 +136,7 @@ def publish_dashboard(results_path: str, warehouse: Warehouse) -> DataFrame:
     )
     feed = warehouse.replace(_FEED_TABLE, lines, partition_by=["bucket"]).drop("bucket")
     warehouse.folder.write_json(_FEED_LAYOUT, {"buckets": buckets})
-    warehouse.replace("dashboard_series", feed.select("unique_id").distinct().orderBy("unique_id"))
+    _list_series(feed, warehouse)
     warehouse.report("dashboard", status="published", results=results_path)
     return feed
 
@@ -107,3 +147,8 @@ def series_chart(warehouse: Warehouse, unique_id: str) -> DataFrame:
     bucket = by_hash(F.lit(unique_id), warehouse.folder.read_json(_FEED_LAYOUT)["buckets"])
     lines = feed.where((F.col("bucket") == bucket) & (F.col("unique_id") == unique_id))
     return lines.drop("bucket").orderBy("ds", "line")
+
+
+def _list_series(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    ids = rows.select("unique_id").distinct().orderBy("unique_id")
+    return warehouse.replace("dashboard_series", ids)

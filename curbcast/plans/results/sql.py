@@ -38,6 +38,11 @@ SELECT unique_id, ds, unnest(['Actual Demand', 'Boosted Forecast', 'Zero-Shot Fo
        unnest([y, boosted, zero_shot]) AS demand
 FROM ({MERGED_RESULTS_SQL}) WHERE ds IS NOT NULL"""
 
+FIRST_SERIES_VIEW_SQL = f"""
+SELECT unique_id, ds, y AS actual_demand, boosted AS boosted_forecast,
+       zero_shot AS zero_shot_forecast
+FROM ({MERGED_RESULTS_SQL}) WHERE ds IS NOT NULL QUALIFY unique_id = min(unique_id) OVER ()"""
+
 _SCORES = f"""count(miss) AS n_scored, coalesce(sum(abs(miss)), 0) AS abs_error,
     coalesce(sum(y), 0) AS sum_actual, {wape()} AS wape"""
 

@@ -27,12 +27,17 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
     )
 
 
-def csv_reader(spark: SparkSession, empty_is_null: bool = False) -> DataFrameReader:
-    """A reader that also refuses part files whose headers disagree."""
+def csv_reader(
+    spark: SparkSession, empty_is_null: bool = False, single_line: bool = False
+) -> DataFrameReader:
+    """A reader that also refuses part files whose headers disagree.
+
+    ``single_line`` promises that no field holds a line break, so that many tasks can share a file.
+    """
     # With a null marker that no text equals, an empty field is null and a quoted one is text.
     null_marker = "" if empty_is_null else uuid.uuid4().hex
     return spark.read.format("csv").options(
-        **_DIALECT, multiLine=True, enforceSchema=False, nullValue=null_marker
+        **_DIALECT, multiLine=not single_line, enforceSchema=False, nullValue=null_marker
     )
 
 

@@ -41,8 +41,9 @@ class Inputs:
         """Raw hourly reports from other markets, with repeats, corrections and stray times."""
         return self._parquet(self.study.feed_file, FEED_COLUMNS)
 
-    def results(self) -> DataFrame:
-        return read_results(self.spark, self.locate(self.study.results_file))
+    def results(self, missing_ok: bool = False) -> DataFrame | None:
+        path = self.locate(self.study.results_file)
+        return read_results(self.spark, path, missing_ok, self.study.single_line_results)
 
     def sample_paths(self) -> DataFrame:
         """An outside model's paths; element ``k``, from 1, is for ``context_end`` + ``k`` hours."""

@@ -20,15 +20,19 @@ def model_columns(results: DataFrame) -> list[str]:
     return [name for name in results.columns if name not in _FIXED_COLUMNS]
 
 
-def read_results(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame | None:
+def read_results(
+    spark: SparkSession, path: str, missing_ok: bool = False, single_line: bool = False
+) -> DataFrame | None:
     """Load results from CSV or Parquet, matching columns by name and keeping every row.
 
-    With ``missing_ok``, a file that does not exist gives ``None`` instead of an error.
+    With ``missing_ok``, a file that does not exist gives ``None`` instead of an error. One task
+    reads a whole CSV file, unless ``single_line`` promises that no id holds a line break.
     """
     if missing_ok and not path_exists(spark, path):
         return None
     require_paths(spark, path)
-    stored = csv_reader(spark).load(path) if is_csv(path) else spark.read.parquet(path)
+    read = csv_reader(spark, single_line=single_line).load if is_csv(path) else spark.read.parquet
+    stored = read(path)
     missing = [name for name in _FIXED_COLUMNS if name not in stored.columns]
     if missing:
         raise InputError(f"{path}: no column named {' or '.join(missing)}")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, time
+from datetime import date, datetime, time
 from itertools import pairwise
 from pathlib import PurePosixPath
 
-from curbcast.period import WEEK_HOURS, Period
+from curbcast.period import DAY_HOURS, WEEK_HOURS, Period
+
+LAGS = (1, DAY_HOURS, WEEK_HOURS)
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class Study:
     """Settings shared by all jobs. The defaults describe the 2019 congestion surcharge.
 
     Paths are relative to a job's data folder unless they are absolute. Zone backtests use the
-    first trip file; demand and causal jobs use all of them.
+    first trip file; demand and causal jobs use all of them. ``season`` is the period of the
+    seasonal baseline and of ARIMA, and ``lags`` are the hours back that global models look.
     """
 
     trip_files: tuple[TripFile, ...] = (
@@ -62,9 +65,12 @@ class Study:
     feed_file: str = "demand_series.parquet"
     feed_period: Period = Period.month(2019, 1)
     results_file: str = "forecast_archive.parquet"
+    single_line_results: bool = False
     samples_file: str = "model_samples.parquet"
     intervention: Intervention = Intervention()
     horizon: int = WEEK_HOURS
+    season: int = DAY_HOURS
+    lags: tuple[int, ...] = LAGS
     top_k: int = 20
     trees: int = 100
     tree_depth: int = 4
@@ -80,10 +86,23 @@ class Study:
         for setting in ("horizon", "top_k", "trees", "tree_depth", "n_samples"):
             if getattr(self, setting) < 1:
                 raise ValueError(f"{setting} must be at least 1")
+        if self.season < 2:
+            raise ValueError("season must be at least 2")
+        if not self.lags or min(self.lags) < 1 or len(set(self.lags)) < len(self.lags):
+            raise ValueError("lags must be one or more distinct positive numbers of hours")
+
+    @property
+    def min_training_hours(self) -> int:
+        """Hours of history that give one training row with all its lags."""
+        return max(self.lags) + 1
 
     @property
     def trip_period(self) -> Period:
         return Period(self.trip_files[0].period.start, self.trip_files[-1].period.end)
 
+    @property
+    def trip_days(self) -> list[date]:
+        return [day for file in self.trip_files for day in file.period.days]
+
 
 DEFAULT_STUDY = Study()

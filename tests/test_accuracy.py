@@ -1,6 +1,7 @@
 """Scores, sample quantiles and the published results."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -28,7 +29,7 @@ def test_a_gap_changes_the_test_set_and_a_missing_forecast_flatters_wape(spark):
     unfilled = histories.forecast(training, {"unfilled": seasonal_naive(2)}, 3)
     merged = accuracy.merge_forecast(accuracy.attach_actuals(unfilled, series), filled, "filled")
 
-    assert accuracy.pooled_wape(filled, ["filled"]) == {"filled_wape": pytest.approx(1700 / 38)}
+    assert accuracy.pooled_scores(filled, ["filled"])["filled_wape"] == pytest.approx(1700 / 38)
     board = accuracy.leaderboard(merged, ["filled", "unfilled"], baseline="unfilled")
     assert_same_rows(
         rows(board, "model", "wape", "paired_wape", "change_pct", "ranking"),
@@ -38,7 +39,7 @@ def test_a_gap_changes_the_test_set_and_a_missing_forecast_flatters_wape(spark):
 
 def test_wape_is_zero_when_there_was_no_demand(spark):
     results = small_frame(spark, [(0.0, 3.0), (float("nan"), 1.0)], "y double, model_a double")
-    assert accuracy.pooled_wape(results, ["model_a"]) == {"model_a_wape": 0}
+    assert accuracy.pooled_scores(results, ["model_a"])["model_a_wape"] == 0
 
 
 def test_error_quantiles_are_close_in_rank(spark, data_dir):
@@ -97,3 +98,25 @@ def test_dashboard_serves_one_series_in_time_order(spark, awkward_data, warehous
 def test_dashboard_without_results_says_no_data(warehouse):
     assert rows(publish.publish_dashboard(warehouse.path(FINAL_RESULTS), warehouse)) == []
     assert warehouse.read_report("dashboard")["status"] == "no data"
+
+
+def test_any_one_series_can_be_viewed_from_stored_results(spark, awkward_data, warehouse):
+    stored = replace(DEFAULT_STUDY, results_file=warehouse.path(FINAL_RESULTS))
+    view = partial(publish.dashboard_series_view, spark, warehouse.root, warehouse.root, stored)
+    assert rows(view()) == [] and warehouse.read_report("series_view")["status"] == "no data"
+
+    merged = publish.merge_model_forecasts(spark, awkward_data, warehouse.root).dropna(subset="ds")
+    everything = rows(merged, "unique_id", "ds", "y", "boosted", "zero_shot")
+    shown = rows(view("7 "))
+    assert_same_rows(shown, [row for row in everything if row[0] == "7 "])
+    assert [row[1] for row in shown] == sorted(row[1] for row in shown)
+    assert rows(view("unknown")) == []
+    assert rows(warehouse.read("dashboard_series")) == sorted({row[:1] for row in everything})
+
+
+def test_reports_show_how_little_a_sparse_model_was_scored_on(spark):
+    results = small_frame(spark, [(10, 5, None), (90, None, None)], "y double, a double, b double")
+    assert accuracy.pooled_scores(results, ["a", "b"]) == {
+        **{"a_wape": 5, "a_paired_wape": 50, "a_n_scored": 1},
+        **{"b_wape": 0, "b_paired_wape": None, "b_n_scored": 0},
+    }

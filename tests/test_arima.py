@@ -3,13 +3,16 @@
 import numpy as np
 import pytest
 
-from curbcast.models.arima import arima_fit, auto_arima
+from curbcast import Study
+from curbcast.models.arima import arima_fit, auto_arima, fallback_figures, fit_and_record
 from curbcast.models.arima.arma import Arma, Order, coefficients
 from curbcast.models.arima.differencing import difference, integrate, stationary_lags
 from curbcast.models.arima.search import search_orders
+from curbcast.plans.backtests import top_zones
 from curbcast.plans.feed import evaluation
 from curbcast.plans.sql import FEED_PANEL, REPEATED_DAY, filled
-from tests.support import assert_same_rows, histories_of, rows, sql_rows
+from tests.awkward import write_tables
+from tests.support import assert_same_rows, histories_of, hour, rows, sql_rows
 
 HOURS = np.arange(480)
 DAILY_SHAPE = 30 + 20 * np.sin(2 * np.pi * HOURS / 24) + 15 * (HOURS % 24 == 8)
@@ -77,14 +80,14 @@ def test_integrating_undoes_differencing(lags):
 
 
 def test_exact_patterns_continue_and_hopeless_series_fall_back(spark):
-    line, short, huge = 3 + HOURS / 10, noise(40), 1e200 * noise(100)
+    line, huge = 3 + HOURS / 10, 1e200 * noise(100)
     cases = {
         "zeros": (np.zeros(100), "exact", np.zeros(48)),
         "flat": (np.full(24, 0.1), "exact", np.full(48, 0.1)),
         "line": (line[:24], "exact", line[24:72]),
         "periodic": (DAILY_SHAPE[:25], "exact", DAILY_SHAPE[25:73]),
         "both": ((line + DAILY_SHAPE)[:100], "exact", (line + DAILY_SHAPE)[100:148]),
-        "short": (short, "too_short", np.resize(short[-24:], 48)),
+        "short": (noise(23), "too_short", []),
         "huge": (huge, "failed", np.resize(huge[-24:], 48)),
     }
     series = histories_of(spark, {name: case[0] for name, case in cases.items()})
@@ -102,7 +105,12 @@ def test_backtest_covers_every_series_and_stays_near_the_baseline(spark, data_di
     assert not any(fallback for *_, fallback in result)
     assert warehouse.read("arima_orders").count() == len(result) / 168
     wape = 100 * error / sum(row[2] for row in result)
-    assert warehouse.read_report("arima_backtest") == {"auto_arima_wape": pytest.approx(wape)}
+    assert warehouse.read_report("arima_backtest") == {
+        "auto_arima_wape": pytest.approx(wape),
+        "auto_arima_paired_wape": pytest.approx(wape),
+        "auto_arima_n_scored": len(result),
+        "arima_fallbacks": 0,
+    }
 
 
 def test_order_report_is_consistent(spark, awkward_data):
@@ -115,3 +123,55 @@ def test_order_report_is_consistent(spark, awkward_data):
         assert (fit.aicc is None) == (fit.status == "exact")
         assert (np.abs(np.roots([1, *(-c for c in fit.ar)])) < 1).all()
         assert (np.abs(np.roots([1, *fit.ma])) < 1).all()
+
+
+def test_zones_with_less_than_three_days_get_a_searched_model(spark, tmp_path, warehouse):
+    counts = {n: np.random.default_rng(n).integers(1, 9, n + 168) for n in (23, 24, 40, 71)}
+    trips = [
+        (hour(h), zone, 5.0, 1.0)
+        for zone, own in counts.items()
+        for h in np.repeat(range(len(own)), own).tolist()
+    ]
+    data_dir = write_tables(tmp_path / "in", {"trips_jan": trips})
+    results = top_zones.baseline_backtest(spark, data_dir, warehouse.root)
+    searched = warehouse.read("arima_orders").where("status = 'fitted' AND n_candidates > 4")
+    assert sorted(rows(searched, "unique_id")) == [("24",), ("40",), ("71",)]
+    assert results.where("auto_arima = seasonal_naive").count() < 0.1 * results.count()
+    report = warehouse.read_report("baseline_backtest")
+    assert (report["series_too_short"], report["arima_fallbacks"]) == (1, 0)
+    assert report["auto_arima_wape"] < report["seasonal_naive_wape"]
+
+
+def test_forecast_errors_follow_from_the_recorded_coefficients(spark, warehouse):
+    series = {
+        "seasonal": DAILY_SHAPE + apply_filter(noise(480), [1], [1, -0.6]),
+        "wandering": noise(480).cumsum(),
+        "huge": 1e200 * noise(100),
+    }
+    fitted = fit_and_record(histories_of(spark, series), warehouse, Study(horizon=60))
+    errors = dict(rows(fitted, "unique_id", "std_error"))
+    assert fallback_figures(fitted) == {"arima_fallbacks": 1}
+    step = 1e200 * np.sqrt(np.mean(difference(noise(100), [24]) ** 2))
+    assert errors["huge"] == pytest.approx(step * np.sqrt(np.arange(60) // 24 + 1))
+
+    for fit in warehouse.read("arima_orders").where("NOT fallback").collect():
+        ar = lag_polynomial(fit.ar, fit.seasonal_ar, 24)
+        for lag in [1] * fit.d + [24] * fit.seasonal_d:
+            ar = np.convolve(ar, lag_polynomial([], [1], lag))
+        ma = lag_polynomial(-np.array(fit.ma), -np.array(fit.seasonal_ma), 24)
+        variances = fit.sigma2 * np.square(apply_filter(np.eye(60)[0], ma, ar)).cumsum()
+        assert errors[fit.unique_id] == pytest.approx(np.sqrt(variances), rel=1e-5)
+
+
+def test_bands_widen_and_cover_most_held_out_hours(spark, sample_data, warehouse):
+    bands = evaluation.arima_prediction_intervals(spark, sample_data, warehouse.root)
+    bands = bands.toArrow().to_pandas().sort_values("ds")
+    assert bands.groupby("unique_id")["std_error"].is_monotonic_increasing.all()
+    for level, width, least in ((80, 1.281552, 0.65), (95, 1.959964, 0.8)):
+        low, centre, high = bands[f"lo_{level}"], bands.auto_arima, bands[f"hi_{level}"]
+        assert np.allclose([high - centre, centre - low], width * bands.std_error)
+        inside = bands.y.between(low - 1e-6, high + 1e-6)
+        shares = inside.groupby(bands.unique_id).transform("mean")
+        assert np.allclose(bands[f"coverage_{level}"], shares) and inside.mean() >= least
+        reported = warehouse.read_report("arima_intervals")[f"coverage_{level}"]
+        assert reported == pytest.approx(inside.mean())

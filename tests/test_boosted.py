@@ -1,13 +1,17 @@
 """The global tree model. Most tests use a few trees, which run the same code much sooner."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 
 from curbcast import Study
 from curbcast.models.baselines import seasonal_naive
-from curbcast.models.boosted import MODEL_FOLDER, BoostedModel, TreeArrays, weighted_rows
+from curbcast.models.boosted import MODEL_FOLDER, BoostedModel, TreeArrays
 from curbcast.models.recursive import recursive
-from curbcast.operators.accuracy import pooled_wape
+from curbcast.operators.accuracy import pooled_scores
 from curbcast.operators.features import feature_matrix, feature_names
 from curbcast.operators.histories import forecast, hold_out
 from curbcast.plans.backtests import all_zones, top_zones
@@ -47,20 +51,22 @@ def test_tree_arrays_predict_what_mllib_does(spark, weekly_pattern, saved_model)
 
 def test_trees_learn_the_weekend_that_the_baseline_misses(spark, weekly_pattern, saved_model):
     models = {"naive": seasonal_naive(), "trees": recursive(TreeArrays.load(spark, saved_model))}
-    scores = pooled_wape(forecast(weekly_pattern, models, 168), list(models))
+    scores = pooled_scores(forecast(weekly_pattern, models, 168), list(models))
     assert scores["trees_wape"] < scores["naive_wape"] / 2
 
 
-def test_merged_rows_keep_every_rows_weight_and_target(spark):
-    levels = {str(k): np.full(180, 100 + k / 8) for k in range(2000)}
-    matrix = feature_matrix(histories_of(spark, levels | {"copy": levels["0"]}))
-    exact, binned = (np.array(rows(weighted_rows(matrix, bin_above=n))) for n in (24_000, 1000))
-    assert len(exact) == 2000 * 12 and len(binned) <= 3 * 255 * 12
-    for merged in (exact, binned):
-        lag_1, y, weight = merged[:, 0], merged[:, -2], merged[:, -1]
-        assert weight.sum() == 2001 * 12
-        assert y @ weight == pytest.approx(12 * (100 + sum(v[0] for v in levels.values())))
-        assert lag_1 == pytest.approx(y)
+def test_each_distinct_feature_row_reaches_the_learner_with_its_own_lags(spark, monkeypatch):
+    received = []
+
+    def record(learner, training):
+        received.extend(rows(training, vector_to_array("features"), "y", "weight"))
+
+    monkeypatch.setattr(GBTRegressor, "fit", record)
+    series = {str(k): k + np.arange(180) / 256 for k in range(2000)}
+    matrix = feature_matrix(histories_of(spark, series | {"copy": series["0"]}))
+    BoostedModel.fit(matrix)
+    weights = {(*features, y): weight for features, y, weight in received}
+    assert len(received) == 2000 * 12 and weights == Counter(rows(matrix, *feature_names(), "y"))
 
 
 def test_the_full_size_model_beats_the_baseline_on_the_busiest_zones(spark, sample_data, warehouse):

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from curbcast import Period, Study, TripFile
-from curbcast.plans.demand import incremental, ingest, quality, tables
+from curbcast.plans.demand import analyst, incremental, ingest, quality, tables
 from curbcast.plans.demand.sql import DAILY_ZONE_DEMAND_SQL, hourly_demand_sql
 from curbcast.plans.sql import ALL_TRIPS, DRIVEN_TRIPS
 from curbcast.sources.schemas import InputError
@@ -137,10 +137,13 @@ def test_backfill_writes_only_unfinished_days(spark, awkward_data, warehouse):
 def test_quarantine_keeps_rejected_rows_whole(spark, dirty_data, warehouse):
     quality.trip_quarantine(spark, dirty_data, warehouse.root)
     columns = ["tpep_pickup_datetime", "pulocationid", "fare_amount", "trip_distance"]
-    rejected = warehouse.read("quarantined_trips")
+    clean, rejected = (
+        spark.read.parquet(f"{warehouse.path('checked_trips')}/part={part}")
+        for part in ("clean", "quarantined")
+    )
     no_distance = rejected.where("status = 'bad_distance'")
     assert rows(no_distance, *columns, "source_table") == [(*DIRTY_TRIPS[3], "trips_jan")]
-    assert_same_rows(rows(rejected.union(warehouse.read("clean_trips")), *columns), DIRTY_TRIPS)
+    assert_same_rows(rows(rejected.union(clean), *columns), DIRTY_TRIPS)
 
 
 def test_trip_quantiles_are_within_one_percent_in_rank(spark, data_dir):
@@ -156,3 +159,15 @@ def test_trip_quantiles_are_within_one_percent_in_rank(spark, data_dir):
             assert trips == len(group) and value in group
             assert bisect_left(group, value) <= (q + 0.01) * trips
             assert bisect_right(group, value) >= (q - 0.01) * trips
+
+
+def test_a_later_session_reads_the_stored_tables_by_name(spark, dirty_data, warehouse):
+    study = Study(zone_file="zones.csv")
+    analyst.demand_tables_sql(spark, dirty_data, warehouse.root, study)
+    later, sql = spark.newSession(), "SELECT max(avg_distance) FROM hourly_zone_demand"
+    assert rows(analyst.query_demand_tables(later, warehouse.root, sql)) == [(3.5,)]
+    assert later.table("daily_borough_demand").count() == 2
+
+    write_tables(Path(dirty_data), {"trips_jan": [(hour(0), 4, 5.0, 9.0)]})
+    tables.build_hourly_demand(spark, dirty_data, warehouse.root)
+    assert rows(later.sql(sql)) == [(9,)]

@@ -14,12 +14,13 @@ from curbcast.models.recursive import LinearLagModel, recursive
 from curbcast.models.token_network import LAYERS, TokenNetwork
 from curbcast.models.zero_shot import ZeroShot, seasonal_draws
 from curbcast.operators.histories import forecast
-from curbcast.plans.feed import evaluation, forecasts
+from curbcast.plans.feed import evaluation, forecasts, transfer
 from curbcast.plans.sql import FEED_PANEL, REPEATED_DAY, filled
 from curbcast.session import small_frame
+from curbcast.sources.schemas import InputError
 from tests.awkward import write_tables
 from tests.onnx_stub import repeat_day_network
-from tests.support import histories_of, hour, rows, sql_rows
+from tests.support import assert_same_rows, histories_of, hour, rows, sql_rows
 
 
 def test_a_callers_model_cannot_disturb_the_others(spark):
@@ -125,18 +126,41 @@ def test_token_network_computes_what_mllib_does(spark):
     assert network(one_day, 48, 2, seed=0) == pytest.approx(np.tile(one_day, (2, 2)))
 
 
-def test_network_pretrained_on_trips_transfers_to_the_feed(spark, sample_data, tmp_path, warehouse):
-    earlier = sql_rows(sample_data, "SELECT * FROM demand_series WHERE ds < '2019-01-25'")
-    feed_only = write_tables(tmp_path / "in", {"demand_series": earlier})
-    study = Study(feed_file=f"{feed_only}/demand_series.parquet")
-    result = rows(forecasts.pretrained_model_forecast(spark, sample_data, warehouse.root, study))
-    predicted = {(name, ds): value for name, ds, _, value in result}
+def test_network_trained_on_trips_transfers_to_the_feed(spark, sample_data, tmp_path, warehouse):
+    result = rows(transfer.cross_market_backtest(spark, sample_data, warehouse.root))
+    grid = f"""
+        WITH {filled(FEED_PANEL)}
+        SELECT unique_id, ds, y, (lag(y, 168) OVER w + lag(y, 336) OVER w) / 2
+        FROM grid WINDOW w AS (PARTITION BY unique_id ORDER BY ds) QUALIFY age < 168"""
+    assert_same_rows([(*row[:3], row[-1]) for row in result], sql_rows(sample_data, grid))
+    assert all(len(row[3]) == 20 and row[4] == np.median(row[3]) for row in result)
 
     held_out = sql_rows(sample_data, f"WITH {filled(FEED_PANEL)} SELECT * FROM {REPEATED_DAY}")
-    error = sum(abs(y - predicted.get((name, ds), 0)) for name, ds, y, _ in held_out)
+    error = sum(abs(y - median) for _, _, y, _, median, _ in result)
     assert error < 0.7 * sum(abs(y - repeated) for _, _, y, repeated in held_out)
-    reused = forecasts.pretrained_model_forecast(spark, feed_only, warehouse.root)
-    assert sorted(rows(reused)) == sorted(result)
+    report = warehouse.read_report("cross_market_backtest")
+    assert report["forecast_wape"] < 1.3 * report["two_week_mean_wape"]
+
+    earlier = sql_rows(sample_data, "SELECT * FROM demand_series WHERE ds < '2019-01-25'")
+    feed_only = write_tables(tmp_path / "in", {"demand_series": earlier})
+    reused = transfer.cross_market_forecast(spark, feed_only, warehouse.root)
+    forecasts = set(rows(reused, "unique_id", "ds", "forecast"))
+    assert forecasts and forecasts <= {(*row[:2], row[4]) for row in result}
+
+
+def test_every_hour_of_a_short_history_reaches_the_network():
+    n_weights = (LAYERS[0] + 1) * LAYERS[1] + (LAYERS[1] + 1) * LAYERS[2]
+    network = TokenNetwork.from_weights(np.zeros(n_weights))
+    plain, early_peak = np.ones(200), np.append(50.0, np.ones(199))
+    assert not np.allclose(network(plain, 24, 2, seed=0), network(early_peak, 24, 2, seed=0))
+
+
+def test_no_network_without_trips_or_weights(spark, tmp_path):
+    tables = {"trips_jan": [], "trips_feb": [], "demand_series": [("a", hour(0), 1.0)]}
+    data_dir = write_tables(tmp_path, tables)
+    assert rows(transfer.cross_market_backtest(spark, data_dir)) == []
+    with pytest.raises(InputError, match="pretrained weights"):
+        forecasts.pretrained_model_forecast(spark, data_dir)
 
 
 def test_an_onnx_network_replaces_the_default_draws(spark, awkward_data, tmp_path):
@@ -151,3 +175,7 @@ def test_an_onnx_network_replaces_the_default_draws(spark, awkward_data, tmp_pat
     distance = np.array([np.abs(np.array(samples) - ds.hour * 7 % 11) for ds, samples in periodic])
     assert distance.shape == (30, 20)
     assert 0.5 < distance[:24].max() <= 1 + 1e-6 < distance[24:].max() <= 2 + 1e-6
+    medians = forecasts.pretrained_model_forecast(
+        spark, awkward_data, study=Study(horizon=30), load_predictor=loader
+    )
+    assert_same_rows(rows(medians.drop("step")), rows(result.drop("samples")))

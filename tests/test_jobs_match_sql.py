@@ -7,7 +7,7 @@ from curbcast.plans.backtests import all_zones, top_zones
 from curbcast.plans.backtests import sql as backtest_sql
 from curbcast.plans.causal import effect, prices, robustness
 from curbcast.plans.causal import sql as causal_sql
-from curbcast.plans.demand import quality, tables
+from curbcast.plans.demand import analyst, quality, tables
 from curbcast.plans.demand import sql as demand_sql
 from curbcast.plans.feed import evaluation, forecasts, prepare
 from curbcast.plans.feed import sql as feed_sql
@@ -21,6 +21,7 @@ DEFINITIONS = {
     tables.demand_hierarchy: demand_sql.DEMAND_HIERARCHY_SQL,
     tables.demand_layers_reconcile: demand_sql.LAYER_DIFFERENCES_SQL,
     tables.zone_weekly_profile: demand_sql.WEEKLY_PROFILE_SQL,
+    analyst.demand_tables_sql: demand_sql.STORED_ROWS_BY_DAY_SQL,
     quality.trip_quarantine: demand_sql.TRIP_STATUS_SQL,
     quality.zone_join_audit: demand_sql.ZONE_JOIN_AUDIT_SQL,
     drills.backfill_recovery_drill: demand_sql.DAILY_ZONE_DEMAND_SQL,
@@ -44,6 +45,7 @@ DEFINITIONS = {
     publish.sample_quantile_forecast: results_sql.SAMPLE_QUANTILES_SQL,
     publish.merge_model_forecasts: results_sql.MERGED_RESULTS_SQL,
     publish.dashboard_feed: results_sql.DASHBOARD_FEED_SQL,
+    publish.dashboard_series_view: results_sql.FIRST_SERIES_VIEW_SQL,
     scoring.model_leaderboard: results_sql.LEADERBOARD_SQL,
     scoring.wape_by_series: results_sql.WAPE_BY_SERIES_SQL,
     scoring.wape_by_horizon: results_sql.WAPE_BY_HORIZON_SQL,

@@ -15,6 +15,7 @@ from curbcast.plans.demand.ingest import load_zone_lookup
 from curbcast.session import shared_folder, small_frame
 from curbcast.sources.csv import csv_writer
 from curbcast.sources.inputs import Inputs
+from curbcast.sources.latest import LatestRows
 from curbcast.sources.results import read_results
 from curbcast.sources.schemas import InputError
 from curbcast.sources.trips import read_trips
@@ -63,6 +64,30 @@ def test_results_columns_are_matched_by_name(spark, tmp_path):
     assert rows(results, "unique_id", "ds", "y", "boosted") == [("007", hour(5), 3.0, None)]
 
 
+def test_results_without_quoted_line_breaks_are_read_by_many_tasks(spark, tmp_path):
+    lines = (f'"0{n}, ""x""",2019-01-01 05:00:00,{n}\n' for n in range(3000))
+    (tmp_path / "r.csv").write_text("unique_id,ds,y\n" + "".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "30k")
+    whole, split = (
+        Inputs(session, str(tmp_path), Study(results_file="r.csv", single_line_results=single))
+        for single in (False, True)
+    )
+    assert len(set(rows(split.results(), F.spark_partition_id()))) > 3
+    assert sorted(rows(split.results())) == sorted(rows(whole.results()))
+
+
+def test_latest_rows_survive_folding_into_few_batches(spark, tmp_path):
+    def update(number):
+        return small_frame(spark, [(number % 3, number), (10 + number, number)], "key int, n int")
+
+    table = LatestRows(spark, str(tmp_path), "key", update(0).schema, fan_in=2)
+    for number in range(6):
+        table.update(update(number))
+    assert dict(rows(table.read())) == {0: 3, 1: 4, 2: 5} | {10 + n: n for n in range(6)}
+    assert VersionedTable(spark, str(tmp_path)).partitions() == {"4", "6"}
+
+
 def test_missing_results_are_an_error_unless_allowed(spark, tmp_path):
     assert read_results(spark, str(tmp_path / "none.csv"), missing_ok=True) is None
     with pytest.raises(InputError):
