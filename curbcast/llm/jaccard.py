@@ -123,12 +123,14 @@ class _Join:
         n_tiles = F.when(F.count("*") > 1, F.ceil(fill)).alias("n_tiles")
         members = members.join(store(members.groupBy("block").agg(n_tiles).dropna()), "block")
         tile = F.pmod(F.xxhash64("block", "doc_id"), "n_tiles")
-        self.members = store(members.withColumn("tile", tile)).withColumn("label", F.col("doc_id"))
+        members = broadcast_if_few(store(members.withColumn("tile", tile)))
 
-        needed = broadcast_if_few(store(self.members.select("doc_id").distinct()))
-        as_sets = partial(_as_sets, width=settings.width)
-        sets = texts.join(needed, "doc_id", "semi").mapInArrow(as_sets, "doc_id long, set binary")
-        self.sets = store(sets)
+        # Reads that leave out the sets stay small, as the table is stored by column.
+        with_sets = partial(_with_sets, width=settings.width)
+        members = members.join(texts, "doc_id")
+        schema = members.drop("text").withColumn("set", F.lit(b"")).schema.toNullable()
+        members = store(members.mapInArrow(with_sets, schema))
+        self.members = members.withColumn("label", F.col("doc_id"))
 
     def copies(self) -> DataFrame:
         firsts = self.firsts.select("fingerprint", F.col("doc_id").alias("first"))
@@ -136,7 +138,7 @@ class _Join:
         return found.select("doc_id", F.coalesce("first", "doc_id").alias("representative"))
 
     def split_members(self) -> DataFrame:
-        return self.members.where("n_tiles > 1")
+        return self.members.where("n_tiles > 1").drop("set")
 
     def within_tiles(self, spanning: bool) -> DataFrame:
         return self._links(self.members.withColumn("visits", F.lit(0)), spanning, within=True)
@@ -167,10 +169,10 @@ class _Join:
         hosts = members.join(visitors.select("block", "tile").distinct(), ["block", "tile"])
         entries = hosts.withColumn("visits", F.lit(0))
         entries = entries.unionByName(visitors.withColumn("visits", F.lit(1)))
-        return self._links(entries, spanning, within=False)
+        sets = self.members.where("n_tiles > 1").select("block", "doc_id", "set")
+        return self._links(entries.join(sets, ["block", "doc_id"]), spanning, within=False)
 
     def _links(self, entries: DataFrame, spanning: bool, within: bool) -> DataFrame:
-        entries = entries.join(self.sets, "doc_id")
         entries = entries.select("block", "tile", "visits", "label", "max_overlap", "set")
         tiles = spread(entries, "block", "tile").sortWithinPartitions("block", "tile", "visits")
         search = partial(_search_tiles, threshold=self.threshold, spanning=spanning, within=within)
@@ -209,10 +211,10 @@ class _Tile:
                 candidates = candidates[self.labels[candidates] != label]
 
 
-def _as_sets(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
+def _with_sets(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
         sets = to_binary(*shingle_sets(batch["text"], width))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "set": sets})
+        yield batch.drop_columns("text").append_column("set", sets)
 
 
 def _search_tiles(

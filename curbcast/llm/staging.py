@@ -36,8 +36,8 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Spare the texts a shuffle when they are joined with a counted, small number of ids."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    """Spare the texts a shuffle when they are joined with a counted, small table of numbers."""
+    return F.broadcast(ids) if ids.count() * len(ids.columns) <= MAX_BROADCAST_IDS else ids
 
 
 def with_offsets(frame: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
