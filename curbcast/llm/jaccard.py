@@ -5,9 +5,10 @@
 3. Each tile is indexed as an R-tree and joined with itself; surviving pairs are verified.
 4. Members of blocks with several tiles visit the other tiles' trees.
 
-When only classes are wanted, pairs already known to be connected are skipped. Step 3 connects
-nearly all of a large group of near copies, so only its strays take step 4, and the work for such a
-group is linear. No link that would join two classes is lost.
+When only classes are wanted, pairs already known to be connected are skipped. In step 3 a few
+scouts visit every tile of their block, which connects nearly all of a large group of near copies.
+Only its strays take step 4, so the work for such a group is linear. No link that would join two
+classes is lost.
 
 A null text or one without words has the empty set and links with nothing. Rows without an id take
 no part. Rows that share an id are one document, with the links of all its texts. Other columns
@@ -42,14 +43,16 @@ _LINKS_PER_BATCH = 10_000
 class JoinSettings:
     """Two documents link if their sets of ``width`` words reach the similarity ``threshold``.
 
-    The other settings bound memory and never change the result: the shingles and documents that a
-    tile holds on average, and the common shingles that are collected and broadcast.
+    The other settings bound memory and work, and never change the result: the shingles and
+    documents that a tile holds on average, the scouts of a block, and the common shingles that are
+    collected and broadcast.
     """
 
     width: int = 5
     threshold: Fraction = Fraction(3, 4)
     tile_shingles: int = 2**20
     tile_documents: int = 2048
+    scouts: int = 16
     max_common: int = 2**19
 
     def __post_init__(self) -> None:
@@ -120,10 +123,13 @@ class _Join:
         fill = F.greatest(
             F.sum("n_shingles") / settings.tile_shingles, F.count("*") / settings.tile_documents
         )
-        n_tiles = F.when(F.count("*") > 1, F.ceil(fill)).alias("n_tiles")
-        members = members.join(store(members.groupBy("block").agg(n_tiles).dropna()), "block")
-        tile = F.pmod(F.xxhash64("block", "doc_id"), "n_tiles")
-        members = broadcast_if_few(store(members.withColumn("tile", tile)))
+        blocks = members.groupBy("block").agg(F.ceil(fill), F.count("*"))
+        members = members.join(store(blocks.toDF("block", "n_tiles", "n").where("n > 1")), "block")
+        roles = {
+            "tile": F.pmod(F.xxhash64("block", "doc_id"), "n_tiles"),
+            "is_scout": F.pmod(F.xxhash64("doc_id"), "n") < settings.scouts,
+        }
+        members = broadcast_if_few(store(members.withColumns(roles).drop("n")))
 
         # Reads that leave out the sets stay small, as the table is stored by column.
         with_sets = partial(_with_sets, width=settings.width)
@@ -141,7 +147,12 @@ class _Join:
         return self.members.where("n_tiles > 1").drop("set")
 
     def within_tiles(self, spanning: bool) -> DataFrame:
-        return self._links(self.members.withColumn("visits", F.lit(0)), spanning, within=True)
+        every_tile = F.sequence(F.lit(0), F.col("n_tiles") - 1)
+        tiles = F.when(F.col("is_scout") & F.lit(spanning), every_tile).otherwise(F.array("home"))
+        members = self.members.withColumnRenamed("tile", "home")
+        entries = members.withColumn("tile", F.explode(tiles))
+        entries = entries.withColumn("visits", (F.col("tile") != F.col("home")).cast("int"))
+        return self._links(entries, spanning, within=True)
 
     def between_tiles(self) -> DataFrame:
         members = self.split_members()

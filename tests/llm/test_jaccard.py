@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from curbcast.llm import jobs, staging
+from curbcast.llm import jaccard, jobs, staging
 from curbcast.llm.count_tree import CountTree
 from curbcast.llm.jaccard import (
     JoinSettings,
@@ -23,7 +23,7 @@ from tests.support import assert_same_rows, rows
 
 SETTINGS = [
     JoinSettings(),
-    JoinSettings(tile_documents=5),
+    JoinSettings(tile_documents=5, scouts=0),
     JoinSettings(width=3, threshold=Fraction(4, 5), tile_shingles=400, max_common=20),
 ]
 
@@ -78,6 +78,20 @@ def test_no_pair_is_lost_across_tiles_or_without_broadcasts(spark, monkeypatch):
     assert_same_rows(rows(pairs), expected)
 
 
+def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    links, shipped = jaccard._Join._links, []
+
+    def counting(join, entries, *arguments, **options):
+        shipped.append(entries.count())
+        return links(join, entries, *arguments, **options)
+
+    monkeypatch.setattr(jaccard._Join, "_links", counting)
+    texts = [" ".join([*words(60, 0), str(n)]) for n in range(3000)]
+    found = similarity_classes(documents(spark, texts), JoinSettings(tile_documents=50))
+    assert set(rows(found, "component_id")) == {(0,)}
+    assert sum(shipped) < 2 * len(texts)
+
+
 def test_the_tree_rules_out_unrelated_sets_without_verifying_them():
     texts = [" ".join(words(100, seed)) for seed in range(600)] + [" ".join(words(110, 0))]
     tokens, bounds = shingle_sets(pa.array(texts), 5)
