@@ -27,6 +27,9 @@ ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that track a visitor without selecting content.
 _TRACKING = r"^(utm_\w+|gclid|fbclid)="
+# What sites customarily redirect between: a host's prefixes, and names of a folder's front page.
+_HOST_VARIANT = r"(?i)^(\w+://)(?:www|m|mobile)\.(?=[^/?#]*\.)"
+_FRONT_PAGE = r"^(\w+://[^?#]*?)/(?:index\.(?:html?|php))?(?=[?#]|\z)"
 # Comments and scripts are matched too, so that tags inside them are passed over.
 _HEAD_TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\s[^<>]*>)"
 _ATTRIBUTE = re.compile(r"""(?<![\w-])([\w-]+)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
@@ -52,12 +55,17 @@ def address_of(url: Column | str) -> Column:
     return F.concat(host, path, F.lit("?"), query)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    redirects: DataFrame | None = None,
+    assume_customary: bool = True,
+) -> DataFrame:
     """A verdict for every row of ``page_id``, ``url`` and ``html``.
 
     ``rules`` has ``host``, ``path`` and ``action``. Aliases come from the pages' own markup and
     from ``redirects``, such as a crawler's log, with ``source`` and ``target``. They need not be
-    pages themselves.
+    pages themselves. With ``assume_customary``, :func:`customary_redirects` count as well.
 
     Returns ``page_id``, ``host``, ``path``, the deciding ``rule`` or null, the ``verdict``, and
     ``blocked_by``: the smallest blocked alias of a page without a rule. Without a rule or such an
@@ -70,7 +78,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     with scratch(pages.sparkSession) as store:
         edges = store(edges)
         urls = pages.select("url").union(edges.select(F.explode(F.array("source", "target"))))
-        ruled = stored(match_rules(urls.distinct(), rules))
+        urls = store(urls.distinct())
+        if assume_customary:
+            edges = edges.union(customary_redirects(urls))
+        ruled = stored(match_rules(urls, rules))
         tainted = stored(_tainted_addresses(ruled, edges, store))
 
     judged = pages.select("page_id", "url", address_of("url").alias("node"))
@@ -117,6 +128,15 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     return found.mapInArrow(_resolve_tags, "source string, target string")
 
 
+def customary_redirects(urls: DataFrame) -> DataFrame:
+    """From each ``url`` to its form without ``www.`` or ``m.``, last slash or ``index.html``.
+
+    A crawl seldom records these, yet a rule on one spelling is surely meant for the others too.
+    """
+    plain = F.regexp_replace(F.regexp_replace("url", _HOST_VARIANT, "$1"), _FRONT_PAGE, "$1")
+    return urls.select("url", plain).toDF("source", "target").where("source != target")
+
+
 def _tainted_addresses(ruled: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
     """Every address (``node``) in a class with a blocked URL, and the smallest such URL."""
     decided = ruled.groupBy(address_of("url").alias("node")).agg(

@@ -71,6 +71,15 @@ def test_blocks_reach_aliases_but_stop_at_an_explicit_allow(spark, rules):
     ]
 
 
+@pytest.mark.parametrize(("assume_customary", "blocked"), [(True, [0, 1, 2]), (False, [0])])
+def test_a_block_covers_the_customary_spellings(spark, assume_customary, blocked):
+    urls = ["www.a.org/x/", "m.a.org/x/index.html", "a.org/x", "mobile.a.org/x", "blog.a.org/x/"]
+    pages = table(spark, [(n, f"http://{url}", "") for n, url in enumerate(urls)], PAGES)
+    rules = table(spark, [("www.a.org", "/x/", "block"), ("mobile.a.org", "/", "allow")], RULES)
+    verdicts = judge_urls(pages, rules, assume_customary=assume_customary)
+    assert sorted(rows(verdicts.where("verdict = 'block'"), "page_id")) == [(n,) for n in blocked]
+
+
 def test_only_real_tags_declare_aliases(spark):
     hidden = f"<!-- {canonical('/a')} --><script>'{canonical('/b')}'</script>"
     broken = canonical("http://[") + '<link rel="icon" href="canonical.png">' + "<link " * 9000
