@@ -8,6 +8,9 @@ The four filters return rows unchanged, with all their columns. A null text is t
 no rows give no rows. Repeated rows pass the classifiers alike and are then reduced to one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the sequences, as Parquet")
+    folders = parser.parse_args(argv)
+    pieces = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), folders.data)
+    packing.assemble_sequences(pieces, pad_id=jobs.END_ID).write.parquet(folders.out)
+
+
+if __name__ == "__main__":
+    main()
