@@ -30,7 +30,9 @@ def planted(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_exactly_the_clean_documents_are_packed_despite_lost_executors(spark, planted, monkeypatch):
+def test_the_clean_documents_are_packed_despite_lost_executors(
+    spark, planted, tmp_path, monkeypatch
+):
     environment, write = spark.sparkContext._jsc.sc().env(), staging._written
 
     def lose_shuffles_then_write(frame, path):
@@ -38,7 +40,8 @@ def test_exactly_the_clean_documents_are_packed_despite_lost_executors(spark, pl
         return write(frame, path)
 
     monkeypatch.setattr(staging, "_written", lose_shuffles_then_write)
-    pieces = corpus_pipeline.run(spark, planted)
+    corpus_pipeline.main([planted, str(tmp_path / "out")])
+    pieces = spark.read.parquet(str(tmp_path / "out")).selectExpr("inline(pieces)")
     assert sorted(rows(pieces.where("start = 0"), "doc_id")) == [(n,) for n in CLEAN]
 
 
