@@ -31,6 +31,25 @@ def sliced(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch[column]):
             yield batch[rows]
+    release_memory()
+
+
+def gathered(batches: Batches, max_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches, in groups that end once they hold ``max_bytes``."""
+    group = []
+    for batch in batches:
+        group.append(batch)
+        if sum(each.nbytes for each in group) >= max_bytes:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def runs(batches: Batches, *columns: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:

@@ -2,17 +2,31 @@
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from curbcast.llm.batches import Batches, Ragged, bounds_of, from_binary, slices, to_binary
+from curbcast.llm.batches import (
+    Batches,
+    Ragged,
+    bounds_of,
+    from_binary,
+    gathered,
+    release_memory,
+    sliced,
+    slices,
+    to_binary,
+)
 
 # The form in which operators hand out ids, as the bytes of a binary column.
 ID_TYPE = "<u4"
 
+# The more text shares one list of distinct words, the fewer words are encoded.
+_BYTES_PER_WORD_LIST = 32 * 2**20
+
 _LETTER, _PUNCTUATION, _BLANK = 1, 2, 3
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[[code for code in range(128) if chr(code).isalpha()]] = _LETTER
@@ -51,19 +65,23 @@ class Encoder:
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         """The rows in bounded slices, each with the ids of its ``text`` column."""
         self.tokenizer.encode_special_tokens = self.specials_as_text
-        for batch in filter(len, batches):
-            parts = [batch[rows] for rows in slices(batch["text"])]
-            words, word_bounds = zip(*(_cut(part["text"], self.by_words) for part in parts))
-            numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
-            word_ids = self._encode_each(numbered.dictionary.cast(pa.string()))
-
-            first_word = 0
-            for part, bounds in zip(parts, word_bounds):
-                lists = word_ids.take(numbered.indices.slice(first_word, bounds[-1]))
-                first_word += bounds[-1]
-                id_bounds = lists.offsets.to_numpy()[bounds]
-                ids = np.insert(lists.values.to_numpy(), id_bounds[1:], self.end_id)
-                yield part, (ids, id_bounds + np.arange(len(id_bounds)))
+        groups = gathered(sliced(batches, "text"), _BYTES_PER_WORD_LIST)
+        yield from chain.from_iterable(map(self._encode_together, groups))
+        release_memory()
+
+    def _encode_together(self, parts: list[pa.RecordBatch]) -> Iterator[tuple]:
+        words, word_bounds = zip(*(_cut(part["text"], self.by_words) for part in parts))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        release_memory()
+        word_ids = self._encode_each(words.dictionary.cast(pa.string()))
+
+        first_word = 0
+        for part, bounds in zip(parts, word_bounds):
+            lists = word_ids.take(words.indices.slice(first_word, bounds[-1]))
+            first_word += bounds[-1]
+            id_bounds = lists.offsets.to_numpy()[bounds]
+            ids = np.insert(lists.values.to_numpy(), id_bounds[1:], self.end_id)
+            yield part, (ids, id_bounds + np.arange(len(id_bounds)))
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [np.empty(0, self.dtype)], [np.empty(0, np.int64)]

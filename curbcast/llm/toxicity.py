@@ -8,6 +8,7 @@ other. A logistic link turns the margins of a text's three worst spans into its
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -31,6 +32,7 @@ _SENTENCE = r"(?m)\S.{0,398}?(?:[.!?](?=\s)|$)|\S.{0,399}(?=\s)|\S{1,400}"
 _CUE_LENGTH = 5
 _MAX_CUES = 2000
 _NEGATIVES_PER_PASS = 1000
+_MAX_REMEMBERED_SPANS = 300_000
 # Slopes for the three worst margins, and an intercept. Until it is fitted, the link follows the
 # worst span alone, from 0.02 at one edge of the margin to 0.98 at the other.
 _WORST_SPAN_LINK = (4.0, 0.0, 0.0, 0.0)
@@ -46,8 +48,8 @@ class ToxicityModel:
         """From 0 to 1, from the whole text. A null or a text without words scores as clean."""
 
         @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(_logistic(self._evidence(texts) @ self.link))
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (pa.array(_logistic(each @ self.link)) for each in self._evidence(batches))
 
         return toxicity(text_of(text))
 
@@ -61,8 +63,8 @@ class ToxicityModel:
         """
 
         @F.arrow_udf("array<double>")
-        def evidence(texts: pa.Array) -> pa.Array:
-            return pa.array(self._evidence(texts).tolist())
+        def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (pa.array(each.tolist()) for each in self._evidence(batches))
 
         table = spread(sample).select(evidence("text").alias("evidence"), "label").toArrow()
         points, labels = np.array(table["evidence"].to_pylist()), table["label"].to_numpy()
@@ -74,16 +76,19 @@ class ToxicityModel:
             link += step @ (points.T @ (labels - _logistic(points @ link)) + self.link - link)
         return replace(self, link=tuple(link))
 
-    def _evidence(self, texts: pa.Array) -> np.ndarray:
+    def _evidence(self, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
         """What the link sees of each text: its three worst margins, within -1 and 1, and a 1."""
-        known, evidence = {}, []
-        for rows in slices(texts, 2**20):
-            bags = [spans(text) for text in texts[rows].to_pylist()]
-            new = list(set().union(*bags).difference(known))
-            known.update(zip(new, self.margins(new).tolist()))
-            for bag in bags:
-                evidence.append([*sorted([*map(known.get, bag), -1.0, -1.0, -1.0])[:-4:-1], 1])
-        return np.clip(evidence, -1, 1)
+        known = {}
+        for texts in batches:
+            worst = []
+            for rows in slices(texts, 2**20):
+                if len(known) > _MAX_REMEMBERED_SPANS:
+                    known.clear()
+                bags = [spans(text) for text in texts[rows].to_pylist()]
+                new = list(set().union(*bags).difference(known))
+                known.update(zip(new, self.margins(new).tolist()))
+                worst += [sorted([*map(known.get, bag), -1.0, -1.0, -1.0])[:-4:-1] for bag in bags]
+            yield np.column_stack([np.clip(worst, -1, 1), np.ones(len(texts))])
 
 
 def spans(text: str) -> set[str]:
