@@ -9,7 +9,8 @@ no rows give no rows. Repeated rows pass the classifiers alike and are then redu
 """
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +18,49 @@ from pyspark.sql import functions as F
 from curbcast.llm import decontamination, jaccard, jobs, packing
 from curbcast.llm.staging import scratch, stored
 
+# Spark's default batches suit small rows. Batches of whole documents would take tens of megabytes
+# each, on and off the heap, and an executor keeps its peaks from one stage to the next.
+DOCUMENT_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Give the stage's session those ``DOCUMENT_BATCHES`` that it has not set itself."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for setting, value in DOCUMENT_BATCHES.items():
+            spark.conf.set(setting, spark.conf.get(setting, value))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(jobs.toxicity_model(spark, sf_dir).score("text") < jobs.SCORE_THRESHOLD)
 
 
+@_in_small_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(jobs.quality_model(spark, sf_dir).score("text") >= jobs.SCORE_THRESHOLD)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jaccard.drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all sequences, with their token ids and a checksum of them."""
     pieces = packing.pack_pieces(docs, jobs.packing_encoder())
