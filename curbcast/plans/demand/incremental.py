@@ -3,7 +3,9 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date
+from functools import cache, reduce
 from itertools import islice
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,11 @@ from curbcast.operators import demand
 from curbcast.operators.changes import with_outcome
 from curbcast.operators.demand import HOURLY_KEY
 from curbcast.period import DAY, Period
+from curbcast.session import materialize
 from curbcast.sources.files import data_files
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.schemas import PICKUP_TIME
-from curbcast.sources.trips import read_delivered_trips, read_trips
+from curbcast.sources.trips import read_delivered_trips, read_trips, union_by_name
 from curbcast.sources.versioned import VersionedTable, by_day, day_names
 from curbcast.sources.warehouse import Warehouse
 from curbcast.study import DEFAULT_STUDY, Study, TripFile
@@ -96,8 +99,9 @@ def daily_zone_demand_backfill(
 ) -> DataFrame:
     """Fill in daily demand per zone for a range of ``days``, skipping those already finished.
 
-    Each slice of days is committed on its own, together with the record that its days are done,
-    so a stop loses at most one slice. ``max_slices`` ends the run early, for a maintenance window.
+    Each slice of days is committed on its own, together with the record that its days are done.
+    A file is scanned once, when the first slice needs it. ``max_slices`` ends the run early, for a
+    maintenance window.
     """
     inputs = Inputs(spark, data_dir, study)
     path = Warehouse(spark, out_dir).path("daily_zone_demand")
@@ -106,14 +110,18 @@ def daily_zone_demand_backfill(
     # A day that no file covers stays open, so that a later run with that file still fills it.
     unfinished = {name for file in files for name in day_names(file.period)} - table.partitions()
     open_days = [day for day in (days or study.trip_period).days if day.isoformat() in unfinished]
-    for part in islice(_slices(open_days, slice_days), max_slices):
-        needed = [file for file in files if file.period.overlaps(part)]
-        trips = read_trips(spark, needed).where(part.contains(F.col(PICKUP_TIME)))
-        daily = demand.with_means(demand.daily_zone_totals(trips, zones))
-        table.replace(
-            daily.select("ride_date", "zone_id", "borough", "total_trips", "avg_fare"),
-            day_names(part),
-        )
+    parts = list(islice(_slices(open_days, slice_days), max_slices))
+
+    @cache
+    def daily_demand(file: TripFile) -> DataFrame:
+        wanted = reduce(or_, (part.contains(F.col(PICKUP_TIME)) for part in parts))
+        totals = demand.daily_zone_totals(read_trips(spark, [file]).where(wanted), zones)
+        columns = ["ride_date", "zone_id", "borough", "total_trips", "avg_fare"]
+        return materialize(demand.with_means(totals).select(columns))
+
+    for part in parts:
+        daily = union_by_name(daily_demand(file) for file in files if file.period.overlaps(part))
+        table.replace(daily.where(part.contains(F.col("ride_date"))), day_names(part))
     return table.read()
 
 
