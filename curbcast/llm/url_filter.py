@@ -158,14 +158,14 @@ def _resolve_tags(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         edges = []
         for url, tag in zip(batch["url"].to_pylist(), batch["tag"].to_pylist()):
-            if reference := _reference(tag).strip():
+            if link := _link_in(tag).strip():
                 # A link that cannot be parsed leads nowhere.
                 with suppress(ValueError):
-                    edges.append({"source": url, "target": urljoin(url, reference)})
+                    edges.append({"source": url, "target": urljoin(url, link)})
         yield pa.RecordBatch.from_pylist(edges, _EDGES)
 
 
-def _reference(tag: str) -> str:
+def _link_in(tag: str) -> str:
     values = {name.lower(): unescape(value.strip("'\"")) for name, value in _ATTRIBUTE.findall(tag)}
     if "canonical" in values.get("rel", "").lower().split():
         return values.get("href", "")
