@@ -25,8 +25,9 @@ MODEL_FOLDER = "boosted_model"
 _BINS = 255
 _MIN_ROWS_PER_LEAF = 20
 # Boosting makes hundreds of passes, so a task must be large enough to outweigh its scheduling.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_TREES_PER_CHECKPOINT = 25
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,7 @@ class BoostedModel:
             # MLlib fits each tree to twice the residual, so this is a learning rate of 0.1.
             stepSize=0.05,
             minWeightFractionPerNode=min(_MIN_ROWS_PER_LEAF / rows, 0.25),
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=study.seed,
         )
         return cls(learner.fit(training), tuple(lags))
