@@ -232,13 +232,17 @@ def _search_tiles(
     batches: Batches, threshold: Fraction, spanning: bool, within: bool
 ) -> Iterator[pa.RecordBatch]:
     def links() -> Iterator[tuple[int, int, float]]:
-        for (_, _, visits), entries in runs(batches, "block", "tile", "visits"):
+        indexed = None
+        for (*name, visits), entries in runs(batches, "block", "tile", "visits"):
             if not visits:
                 members = pa.concat_batches(list(entries))
-                tile = _Tile(members, threshold, spanning)
-                entries = [members] if within else []
-            for probes in entries:
-                yield from tile.links(probes, are_members=not visits)
+                indexed, tile = name, _Tile(members, threshold, spanning)
+                if within:
+                    yield from tile.links(members, are_members=True)
+            # Sets larger than a tile leave some tiles without members.
+            elif name == indexed:
+                for visitors in entries:
+                    yield from tile.links(visitors, are_members=False)
 
     found = links()
     while some := list(islice(found, _LINKS_PER_BATCH)):

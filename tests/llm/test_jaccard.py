@@ -92,6 +92,12 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(shipped) < 2 * len(texts)
 
 
+def test_documents_far_larger_than_a_tile(spark):
+    texts = [" ".join(words(n_words, 0)) for n_words in (30_000, 33_000, 60_000)]
+    found = similarity_classes(documents(spark, texts), JoinSettings(tile_shingles=5000))
+    assert sorted(rows(found, "doc_id", "component_id")) == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_the_tree_rules_out_unrelated_sets_without_verifying_them():
     texts = [" ".join(words(100, seed)) for seed in range(600)] + [" ".join(words(110, 0))]
     tokens, bounds = shingle_sets(pa.array(texts), 5)
