@@ -60,13 +60,17 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows ahead of a compute-heavy stage, by ``key`` or else evenly.
 
     Adaptive execution sizes stages by bytes, so it would pack small but costly rows, such as
-    series awaiting a model fit, into a few tasks. This gives every core a task, and more tasks,
-    up to the session's shuffle partitions, as the data grows.
+    series awaiting a model fit, into a few tasks.
     """
+    return frame.repartition(task_count(frame, _BYTES_PER_HEAVY_TASK), *key)
+
+
+def task_count(frame: DataFrame, bytes_per_task: int) -> int:
+    """A task for every core, and more, up to the session's shuffle partitions, as data grows."""
     spark = frame.sparkSession
     estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    by_size = min(estimated_bytes // _BYTES_PER_HEAVY_TASK, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return frame.repartition(max(by_size, spark.sparkContext.defaultParallelism), *key)
+    by_size = min(estimated_bytes // bytes_per_task, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return max(by_size, spark.sparkContext.defaultParallelism)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
