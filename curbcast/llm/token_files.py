@@ -26,7 +26,7 @@ from curbcast.llm import commits
 from curbcast.llm.batches import Batches, bounds_of, sized_slices, to_binary
 from curbcast.llm.staging import with_offsets
 from curbcast.llm.texts import text_of
-from curbcast.llm.tokenizing import ID_TYPE, Encoder
+from curbcast.llm.tokenizing import ID_TYPE, Encoder, encoding_tasks
 
 _MARK = b"IDPLANE1"
 _TRAILER = "<qqIBB8s"
@@ -52,8 +52,8 @@ def write_token_files(
         raise ValueError("a plane holds 1 or 8 bits of each id")
     uri = commits.unused_folder_uri(docs.sparkSession, path)
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = texts.repartitionByRange(encoding_tasks(docs), "doc_id")
+    ordered = ranges.sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
         writer, n_files = None, 0

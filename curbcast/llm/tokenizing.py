@@ -1,12 +1,13 @@
 """Token ids from a ``tokenizers`` vocabulary file, for batches of whole texts."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from curbcast.llm.batches import (
@@ -20,12 +21,14 @@ from curbcast.llm.batches import (
     slices,
     to_binary,
 )
+from curbcast.session import task_count
 
 # The form in which operators hand out ids, as the bytes of a binary column.
 ID_TYPE = "<u4"
 
-# The more text shares one list of distinct words, the fewer words are encoded.
-_BYTES_PER_WORD_LIST = 32 * 2**20
+_BYTES_PER_WORD_LIST = 8 * 2**20
+_MEMO_BYTES = 32 * 2**20
+_STORED_BYTES_PER_TASK = 128 * 2**20
 
 _LETTER, _PUNCTUATION, _BLANK = 1, 2, 3
 _KINDS = np.zeros(256, np.uint8)
@@ -41,13 +44,38 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def encoding_tasks(docs: DataFrame) -> int:
+    """How many tasks should encode ``docs``. The longer a task, the more of its words repeat."""
+    return task_count(docs, _STORED_BYTES_PER_TASK)
+
+
+class _Memo:
+    """The ids of the first words that a task meets, which include all frequent ones."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
+        self._encode = encode
+        self._words = pa.array([], pa.string())
+        self._ids = encode(self._words)
+
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        if self._words.nbytes + self._ids.nbytes < _MEMO_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(entries)
+
+
 class Encoder:
     """Encodes texts without special tokens and ends each with ``end_id``.
 
     The file is read where the job is submitted, and travels with the tasks. A special token that
     a text spells out gets its id, unless ``specials_as_text`` is set.
 
-    Most words of a batch are repeats, so each distinct word is encoded once. That gives the same
+    Most words are repeats, so a task encodes each distinct word only once. That gives the same
     ids wherever no token crosses a word boundary. A tokenizer that does not split a probe text at
     those boundaries is given whole texts instead.
     """
@@ -65,15 +93,16 @@ class Encoder:
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         """The rows in bounded slices, each with the ids of its ``text`` column."""
         self.tokenizer.encode_special_tokens = self.specials_as_text
-        groups = gathered(sliced(batches, "text"), _BYTES_PER_WORD_LIST)
-        yield from chain.from_iterable(map(self._encode_together, groups))
+        memo = _Memo(self._encode_each)
+        for parts in gathered(sliced(batches, "text"), _BYTES_PER_WORD_LIST):
+            yield from self._encode_together(parts, memo)
+        del memo
         release_memory()
 
-    def _encode_together(self, parts: list[pa.RecordBatch]) -> Iterator[tuple]:
+    def _encode_together(self, parts: list[pa.RecordBatch], memo: _Memo) -> Iterator[tuple]:
         words, word_bounds = zip(*(_cut(part["text"], self.by_words) for part in parts))
         words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        release_memory()
-        word_ids = self._encode_each(words.dictionary.cast(pa.string()))
+        word_ids = memo.ids_of(words.dictionary.cast(pa.string()))
 
         first_word = 0
         for part, bounds in zip(parts, word_bounds):

@@ -11,7 +11,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from curbcast.llm import jobs
+from curbcast.llm import jobs, tokenizing
 from curbcast.llm.packing import assemble_sequences, pack_pieces
 from curbcast.llm.token_files import TokenFile, read_token_files, write_token_files
 from curbcast.llm.tokenizing import Encoder, vocabulary_path
@@ -30,12 +30,14 @@ def whole_text_ids(path, texts):
 
 
 def encoded(encoder, texts):
-    ((_, (ids, bounds)),) = encoder.encode([pa.record_batch({"text": texts})])
-    return [ids[start:stop].tolist() for start, stop in pairwise(bounds)]
+    batches = encoder.encode(pa.table({"text": texts}).to_batches(max_chunksize=500))
+    return [ids[a:b].tolist() for _, (ids, bounds) in batches for a, b in pairwise(bounds)]
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
-def test_encoding_by_words_equals_encoding_whole_texts(name):
+def test_encoding_by_words_equals_encoding_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_BYTES_PER_WORD_LIST", 30_000)
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 300_000)
     # Made-up strings of everything that could join or split differently at a cut.
     spaces = [" ", " ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u3000"]
     marks = [*".,!?\"#$%&()*:;'<|", "'s", "'ll", "<|endoftext|>", "\u0301", "\u0338", "\x7f", "\0"]
