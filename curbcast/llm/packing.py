@@ -17,7 +17,7 @@ from curbcast.llm.batches import Batches, from_binary, ranges, row_numbers, slic
 from curbcast.llm.hilbert import hilbert_keys, squash
 from curbcast.llm.staging import stored, with_offsets
 from curbcast.llm.texts import text_of
-from curbcast.llm.tokenizing import ID_TYPE, Encoder
+from curbcast.llm.tokenizing import ID_TYPE, Encoder, encoding_tasks
 
 SEQUENCE_LENGTH = 2048
 
@@ -42,6 +42,7 @@ def pack_pieces(
     rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
+    texts = texts.coalesce(encoding_tasks(docs))
     encode = partial(_encode, encoder=encoder, axes=axes, seed=seed)
     encoded = texts.mapInArrow(encode, "doc_id long, key long, doc_tokens long, ids binary")
     encoded = stored(
