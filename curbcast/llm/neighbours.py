@@ -7,6 +7,9 @@ by their exact score and merged.
 
 How far a curve separates true neighbours depends on the data, so the window is measured. It is
 narrow for vectors of low intrinsic dimension, and a large share of the rows for isotropic noise.
+
+Every curve needs its own shuffled copy of the vectors. The curves are therefore searched a few at a
+time, so that the disk space needed does not grow with their number.
 """
 
 import logging
@@ -15,20 +18,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.llm.batches import Batches, runs
+from curbcast.llm.batches import Batches, runs, to_binary
 from curbcast.llm.hilbert import hilbert_keys, squash
-from curbcast.llm.staging import scratch, stored, with_offsets
-from curbcast.session import small_frame, spread
+from curbcast.llm.staging import scratch, short_lived_shuffles, stored, with_offsets
+from curbcast.session import small_frame
 
 log = logging.getLogger(__name__)
 
 _AXES = 12
 _MAX_SHIFT = 0.25
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 32
+_MIN_BLOCK_ROWS = 2048
+_MAX_BLOCK_VALUES = 2**22
 _SCORES = "query_id long, vec_id long, score double"
+_RANKS = "query_id long, rank int, vec_id long, score double"
 
 
 def nearest_neighbours(
@@ -41,7 +48,8 @@ def nearest_neighbours(
     window: int | None = None,
     sample_rows: int = 4096,
     sample_queries: int = 256,
-    block_rows: int = 8192,
+    block_rows: int | None = None,
+    curves_at_once: int = 2,
     seed: int = 0,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
@@ -49,6 +57,7 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. Every row is indexed; only the scale of the grid
     is fitted, on ``sample_rows`` of them. Without a ``window`` (rows on either side), the narrowest
     is taken that reaches ``recall`` against a brute-force search for ``sample_queries`` queries.
+    ``block_rows`` (the rows held at a time) and ``curves_at_once`` never change the result.
 
     Scores are inner products in double precision, ties go to the smaller id, and a query never
     finds its own id. Rows take no part if their id is null or their vector is null, zero or holds
@@ -56,29 +65,36 @@ def nearest_neighbours(
     smallest vector counts. Other columns are ignored, and no rows or no queries give no rows.
     """
     spark = vectors.sparkSession
-    with scratch(spark) as store:
-        rows, queries = store(_usable(vectors)), store(_usable(queries))
+    found = small_frame(spark, [], _RANKS)
+    with scratch(spark) as store, short_lived_shuffles(spark):
+        queries = store(_usable(queries))
         # Copies of a vector would all visit the same blocks, so one of them asks for the rest.
         asking = store(queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id")))
-        if rows.isEmpty() or asking.isEmpty():
-            return small_frame(spark, [], "query_id long, rank int, vec_id long, score double")
-
-        curves = _Curves(rows, n_curves, sample_rows, seed)
-        keys = store(curves.keys(rows, is_row=1).union(curves.keys(asking, is_row=0)))
-        places = with_offsets(keys, ["curve", "key", "is_row", "vec_id"], "is_row", "place")
-        earlier_curves = F.col("curve") * curves.n_rows
-        places = store(places.withColumn("place", F.col("place") - earlier_curves).drop("key"))
-
-        if window is None:
-            sample = _sample(asking, sample_queries, seed)
-            window = _window_for(recall, _exact(rows, sample, k, curves.size), places)
-            log.info("a window of %d in %d rows has recall %.2f", window, curves.n_rows, recall)
-        blocks = _blocks(rows, asking, places, max(window, k + 1), block_rows, curves.n_rows)
-        scores = blocks.mapInArrow(partial(_search_blocks, k=k + 1, size=curves.size), _SCORES)
-        found = store(_ranked(scores, k + 1).withColumnRenamed("query_id", "asker"))
+        with scratch(spark) as store_briefly:
+            rows = store_briefly(_usable(vectors))
+            if rows.isEmpty() or asking.isEmpty():
+                return found
+            curves = _Curves(rows, n_curves, sample_rows, seed)
+            keys = store_briefly(curves.keys(rows, is_row=1).union(curves.keys(asking, is_row=0)))
+            places = store_briefly(_places(keys, curves.n_rows))
+            if window is None:
+                sample = _sample(asking, sample_queries, seed)
+                window = _window_for(recall, _exact(rows, sample, k, curves.size), places)
+                log.info("a window of %d in %d rows has recall %.2f", window, curves.n_rows, recall)
+            index = store(_index(rows, asking, places))
+
+        window = max(window, k + 1)
+        block_rows = block_rows or _rows_per_block(window, curves.size)
+        search = partial(_search_blocks, k=k + 1, size=curves.size)
+        for first in range(0, n_curves, curves_at_once):
+            some = range(n_curves)[first : first + curves_at_once]
+            blocks = _blocks(index, some, window, block_rows, curves.n_rows)
+            scores = blocks.mapInArrow(search, _SCORES).union(found.drop("rank"))
+            found = store(_ranked(scores, k + 1))
 
         askers = queries.toDF("query_id", "vector").join(asking.toDF("vector", "asker"), "vector")
-        return stored(_ranked(askers.join(found, "asker").where("query_id != vec_id"), k))
+        answers = askers.join(found.withColumnRenamed("query_id", "asker"), "asker")
+        return stored(_ranked(answers.where("query_id != vec_id"), k))
 
 
 class _Curves:
@@ -120,31 +136,51 @@ class _Curves:
 
 
 class _Block:
-    """Some rows, to be scored exactly against the queries whose windows reach them."""
+    """Rows in the order of a curve, to be scored against the queries whose windows reach them."""
 
     def __init__(self, rows: pa.RecordBatch, size: int) -> None:
-        rows = rows.sort_by("vec_id")
         self.ids, self.places = rows["vec_id"].to_numpy(), rows["first"].to_numpy()
+        self.vectors = _matrix(rows["vector"], size)
+        self.rough = (self.vectors / np.abs(self.vectors).max()).astype(np.float32)
         # Copies share one product, so that rounding cannot break their tie.
-        vectors = _matrix(rows["vector"], size)
-        self.vectors, self.which = np.unique(vectors, axis=0, return_inverse=True)
+        as_bytes = to_binary(self.vectors.ravel(), size * np.arange(len(rows) + 1))
+        self.first_copy = pc.index_in(as_bytes, as_bytes).to_numpy()
 
     def best(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = queries.slice(start, _QUERIES_AT_ONCE)
             asked = _matrix(some["vector"], self.vectors.shape[1])
-            first, last = some["first"].to_numpy()[:, None], some["last"].to_numpy()[:, None]
-            near = np.flatnonzero((self.places >= first.min()) & (self.places <= last.max()))
-            in_window = (self.places[near] >= first) & (self.places[near] <= last)
-            distinct, back = np.unique(self.which[near], return_inverse=True)
+            first, last = some["first"].to_numpy(), some["last"].to_numpy()
+            starts, stops = np.searchsorted(self.places, [first, last + 1])
+            near = self._contenders(asked, starts, stops, k)
+            in_window = (near >= starts[:, None]) & (near < stops[:, None])
+            distinct, back = np.unique(self.first_copy[near], return_inverse=True)
             scores = np.where(in_window, (asked @ self.vectors[distinct].T)[:, back], -np.inf)
 
             query, row = np.nonzero(_largest(scores, min(k, len(near))) & in_window)
             # Summed in order, a pair's score is the same in every block that finds it.
-            exact = (asked[query] * self.vectors[self.which[near[row]]]).cumsum(axis=1)[:, -1]
+            exact = (asked[query] * self.vectors[near[row]]).cumsum(axis=1)[:, -1]
             columns = [some["vec_id"].take(query), self.ids[near[row]], exact]
             yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
+    def _contenders(
+        self, asked: np.ndarray, starts: np.ndarray, stops: np.ndarray, k: int
+    ) -> np.ndarray:
+        """The rows, by ascending id, that may be among the best ``k`` in some query's window.
+
+        Single precision rules out the rest. The margin covers its rounding, so none is lost.
+        """
+        asked = asked / np.abs(asked).max(axis=1, keepdims=True, initial=1e-300)
+        margins = (asked.shape[1] + 4) * np.finfo(np.float32).eps * (np.abs(asked).sum(axis=1) + 1)
+        lowest = starts.min()
+        products = asked.astype(np.float32) @ self.rough[lowest : stops.max()].T
+        contends = np.zeros(products.shape[1], bool)
+        for own, start, stop, margin in zip(products, starts - lowest, stops - lowest, margins):
+            kth = np.partition(own[start:stop], -k)[-k] if stop - start > k else -np.inf
+            contends[start:stop] |= own[start:stop] >= np.float32(kth - margin)
+        rows = lowest + np.flatnonzero(contends)
+        return rows[np.argsort(self.ids[rows])]
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -162,6 +198,12 @@ def _at_one_place(vectors: DataFrame) -> DataFrame:
     return vectors.withColumns({"first": F.lit(0), "last": F.lit(0)})
 
 
+def _places(keys: DataFrame, n_rows: int) -> DataFrame:
+    """In place of each ``key``, the number of rows that precede it on its curve."""
+    places = with_offsets(keys, ["curve", "key", "is_row", "vec_id"], "is_row", "place")
+    return places.withColumn("place", F.col("place") - F.col("curve") * n_rows).drop("key")
+
+
 def _exact(rows: DataFrame, queries: pa.RecordBatch, k: int, size: int) -> DataFrame:
     """The true neighbours of a few queries, from one pass over all rows."""
 
@@ -182,24 +224,41 @@ def _window_for(recall: float, truth: DataFrame, places: DataFrame) -> int:
     return int(np.quantile(distances, recall, method="higher")) if len(distances) else 0
 
 
+def _index(rows: DataFrame, asking: DataFrame, places: DataFrame) -> DataFrame:
+    """Each row and each query once, with its ``places`` on all curves."""
+    by_curve = F.sort_array(F.collect_list(F.struct("curve", "place")))
+    places = places.groupBy("vec_id", "is_row").agg(by_curve["place"].alias("places"))
+    both = rows.withColumn("is_row", F.lit(1)).unionByName(asking.withColumn("is_row", F.lit(0)))
+    return both.join(places, ["vec_id", "is_row"])
+
+
+def _rows_per_block(window: int, size: int) -> int:
+    """A whole window, so that a query visits two blocks of a curve, unless memory forbids."""
+    return min(max(2 * window, _MIN_BLOCK_ROWS), _MAX_BLOCK_VALUES // size + 1)
+
+
 def _blocks(
-    rows: DataFrame, asking: DataFrame, places: DataFrame, window: int, block_rows: int, n_rows: int
+    index: DataFrame, curves: range, window: int, block_rows: int, n_rows: int
 ) -> DataFrame:
-    """Stretches of each curve: their rows, followed by the queries whose windows reach them."""
-    place = F.col("place")
-    residents = places.where("is_row = 1").join(rows, "vec_id")
-    residents = residents.withColumns({"first": place, "last": place})
-    visitors = places.where("is_row = 0").join(asking, "vec_id")
-    visitors = visitors.withColumn("first", F.greatest(place - window, F.lit(0)))
-    visitors = visitors.withColumn("last", F.least(place + window, F.lit(n_rows - 1)))
-    reached = F.expr(f"sequence(first div {block_rows}, last div {block_rows})")
-    entries = residents.unionByName(visitors).withColumn("block", F.explode(reached))
-    entries = spread(entries, "curve", "block")
-    return entries.sortWithinPartitions("curve", "block", F.desc("is_row"), "first")
+    """Stretches of these curves: their rows, followed by the queries whose windows reach them."""
+    on_curves = F.posexplode(F.slice("places", curves.start + 1, len(curves)))
+    entries = index.select("vec_id", "vector", "is_row", on_curves.alias("curve", "place"))
+    place, reach = F.col("place"), F.when(F.col("is_row") == 0, window).otherwise(0)
+    entries = entries.withColumn("first", F.greatest(place - reach, F.lit(0)))
+    entries = entries.withColumn("last", F.least(place + reach, F.lit(n_rows - 1)))
+
+    per_curve = -(-n_rows // block_rows)
+    stretches = F.explode(F.expr(f"sequence(first div {block_rows}, last div {block_rows})"))
+    block = (F.col("curve") * per_curve + F.col("stretch")).cast("int")
+    entries = entries.withColumn("stretch", stretches).withColumn("block", block)
+    entries = entries.drop("curve", "place", "stretch")
+    n_tasks = len(curves) * min(per_curve, n_rows // _MIN_BLOCK_ROWS + 1)
+    entries = entries.repartitionById(n_tasks, "block")
+    return entries.sortWithinPartitions("block", F.desc("is_row"), "first")
 
 
 def _search_blocks(batches: Batches, k: int, size: int) -> Iterator[pa.RecordBatch]:
-    for (_, _, is_row), entries in runs(batches, "curve", "block", "is_row"):
+    for (_, is_row), entries in runs(batches, "block", "is_row"):
         if is_row:
             block = _Block(pa.concat_batches(list(entries)), size)
         else:

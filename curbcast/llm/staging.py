@@ -18,6 +18,7 @@ MAX_BROADCAST_IDS = 1_000_000
 
 # Rows can be as large as a document, and a reader holds a whole row group.
 _ROW_GROUP_BYTES = 16 * 2**20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -35,6 +36,20 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         yield lambda frame: _written(frame, f"{folder}/{next(numbers)}")
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not at some later time.
+
+    This suits steps whose results are stored, since nothing reads their shuffles again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Spare the texts a shuffle when they are joined with a counted, small table of numbers."""
     return F.broadcast(ids) if ids.count() * len(ids.columns) <= MAX_BROADCAST_IDS else ids

@@ -40,7 +40,7 @@ def test_narrow_windows_suffice_on_clusters_and_blocks_do_not_matter(spark):
     vectors = table(spark, list(enumerate(matrix.tolist())), VECTORS)
     whole, in_blocks = (
         rows(nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5, window=20, **blocks))
-        for blocks in ({}, {"block_rows": 16})
+        for blocks in ({}, {"block_rows": 16, "curves_at_once": 3})
     )
     assert sorted(whole) == sorted(in_blocks)
     assert recall(whole, matrix, 5) >= 0.9
@@ -54,6 +54,14 @@ def test_the_measured_window_holds_for_other_queries_and_unequal_norms(spark):
     assert 0.9 <= recall(rows(found), matrix, 10) < 1
 
 
+def test_differences_below_single_precision_still_decide(spark):
+    draw = np.random.default_rng(2)
+    matrix = draw.normal(size=24) + draw.normal(0, 1e-8, (400, 24))
+    vectors = table(spark, list(enumerate(matrix.tolist())), VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 7"), 5, n_curves=1, window=400)
+    assert recall(rows(found), matrix, 5) == 1
+
+
 def test_odd_vectors_copies_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0]]
     records = [(900 + n, vector) for n, vector in enumerate(unusable)] + [(None, [9.0, 9.0])]
