@@ -78,7 +78,7 @@ class TokenNetwork:
         roots = np.tile(np.pad(_roots(_two_weeks(history)), (0, horizon)), (n_samples, 1))
         for step, level in enumerate(levels):
             inputs, anchor, noise = _describe(roots[:, step : step + _MEMORY])
-            tokens = (self.probabilities(inputs).cumsum(axis=1)[:, :-1] < level).sum(axis=1)
+            tokens = (self._unskewed(inputs).cumsum(axis=1)[:, :-1] < level).sum(axis=1)
             roots[:, step + _MEMORY] = np.maximum(anchor + noise * _TOKEN_VALUES[tokens], 0)
         return np.square(roots[:, _MEMORY:])
 
@@ -90,6 +90,14 @@ class TokenNetwork:
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
+    def _unskewed(self, inputs: np.ndarray) -> np.ndarray:
+        """The probabilities, averaged with those for the same context turned upside down.
+
+        Sparse series are mostly below their anchor, so a network trained on them leans low for
+        busy ones too. This cancels the lean and keeps the reaction to the inputs.
+        """
+        return (self.probabilities(inputs) + self.probabilities(-inputs)[:, ::-1]) / 2
+
 
 def _roots(counts: np.ndarray) -> np.ndarray:
     """Square roots, whose noise is about the same in quiet and in busy hours."""

@@ -139,7 +139,7 @@ def test_network_trained_on_trips_transfers_to_the_feed(spark, sample_data, tmp_
     error = sum(abs(y - median) for _, _, y, _, median, _ in result)
     assert error < 0.7 * sum(abs(y - repeated) for _, _, y, repeated in held_out)
     report = warehouse.read_report("cross_market_backtest")
-    assert report["forecast_wape"] < 1.3 * report["two_week_mean_wape"]
+    assert report["forecast_wape"] < 1.15 * report["two_week_mean_wape"]
 
     earlier = sql_rows(sample_data, "SELECT * FROM demand_series WHERE ds < '2019-01-25'")
     feed_only = write_tables(tmp_path / "in", {"demand_series": earlier})
@@ -155,6 +155,15 @@ def test_every_hour_of_a_short_history_reaches_the_network():
     assert not np.allclose(network(plain, 24, 2, seed=0), network(early_peak, 24, 2, seed=0))
 
 
+def test_a_network_that_leans_low_does_not_drag_the_forecast_down():
+    n_inputs, n_hidden, n_tokens = LAYERS
+    output_layer = np.zeros((n_hidden + 1, n_tokens))
+    output_layer[-1, : n_tokens // 2] = 5
+    network = TokenNetwork(np.zeros((n_inputs + 1, n_hidden)), output_layer)
+    weeks = np.repeat([9.0**2, 11.0**2], 168)
+    assert np.sqrt(network(weeks, 1, 1000, seed=0)).mean() == pytest.approx(10, abs=0.05)
+
+
 def test_no_network_without_trips_or_weights(spark, tmp_path):
     tables = {"trips_jan": [], "trips_feb": [], "demand_series": [("a", hour(0), 1.0)]}
     data_dir = write_tables(tmp_path, tables)
