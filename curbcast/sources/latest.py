@@ -1,5 +1,7 @@
 """A table of one current row per key, whose updates cost what they change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,9 +25,15 @@ class LatestRows:
         self._table = VersionedTable(spark, path)
         self._table.create_if_missing(StructType(list(schema)).add(_BATCH, "long"))
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or of the given ones."""
+    def read(self, keys: DataFrame | None = None, columns: Sequence[str] = ()) -> DataFrame:
+        """The current rows, of all keys or of the given ones.
+
+        Name ``columns`` to read only those beside the key. A later ``select`` cannot narrow the
+        scan, because the newest row is chosen as a whole.
+        """
         rows = self._table.read()
+        if columns:
+            rows = rows.select(self._key, *columns, _BATCH)
         if keys is not None:
             rows = rows.join(keys, self._key, "semi")
         return self._newest(rows).drop(_BATCH)

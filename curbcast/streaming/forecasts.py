@@ -46,7 +46,7 @@ def stream_forecast_refresh(
 
     def store(reports: DataFrame) -> None:
         changed = reports.select("unique_id").distinct()
-        known = table.read(changed).select("unique_id", F.inline("recent"))
+        known = table.read(changed, ["recent"]).select("unique_id", F.inline("recent"))
         hours = panel.settle_reports(known.unionByName(reports))
         table.update(_from_last_day(hours, study.horizon))
 

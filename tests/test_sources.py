@@ -22,7 +22,7 @@ from curbcast.sources.trips import read_trips
 from curbcast.sources.versioned import VersionedTable
 from curbcast.sources.zones import read_zone_csv
 from tests.awkward import SERIES_IDS, ZONES
-from tests.support import PANEL, hour, rows
+from tests.support import PANEL, executed_plan, hour, rows
 
 JANUARY = Period.month(2019, 1)
 FINITE_NUMBERS = st.floats(allow_nan=False, allow_infinity=False)
@@ -88,6 +88,18 @@ def test_latest_rows_survive_folding_into_few_batches(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).partitions() == {"4", "6"}
 
 
+def test_latest_rows_scan_only_the_columns_asked_for(spark, tmp_path):
+    def update(count):
+        return small_frame(spark, [(1, count, "x")], "key long, count long, bulky string")
+
+    table = LatestRows(spark, str(tmp_path), "key", update(0).schema)
+    table.update(update(5))
+    table.update(update(3))
+    counts = table.read(columns=["count"])
+    assert rows(counts) == [(1, 3)]
+    assert "bulky" not in executed_plan(counts)
+
+
 def test_missing_results_are_an_error_unless_allowed(spark, tmp_path):
     assert read_results(spark, str(tmp_path / "none.csv"), missing_ok=True) is None
     with pytest.raises(InputError):
