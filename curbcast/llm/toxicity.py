@@ -22,7 +22,7 @@ from curbcast.llm.batches import slices
 from curbcast.llm.labelled import labelled_sample
 from curbcast.llm.staging import scratch
 from curbcast.llm.texts import text_of
-from curbcast.session import spread
+from curbcast.session import broadcast_if_small, spread
 
 _LONGEST_SPAN = 20
 _WORD = re.compile(r"[^\W_]+")
@@ -30,7 +30,6 @@ _SPELLED_OUT = re.compile(r" \w \w(?: \w)+\b")
 # Up to a sentence's end; failing that within 400 characters, up to a blank, or anywhere.
 _SENTENCE = r"(?m)\S.{0,398}?(?:[.!?](?=\s)|$)|\S.{0,399}(?=\s)|\S{1,400}"
 _CUE_LENGTH = 5
-_MAX_CUES = 2000
 _NEGATIVES_PER_PASS = 1000
 _MAX_REMEMBERED_SPANS = 300_000
 # Slopes for the three worst margins, and an intercept. Until it is fitted, the link follows the
@@ -112,10 +111,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` labelled documents; see :func:`fit_sentences`.
 
-    See :func:`labelled_sample` for null and repeated rows; other columns are ignored.
+    See :func:`labelled_sample` for null and repeated rows; other columns are ignored. Copies of a
+    text count once, with the label that most of them have; a tie is toxic.
     """
     with scratch(docs.sparkSession) as store:
-        sample = store(labelled_sample(docs, labels, max_documents))
+        sample = store(_distinct_texts(labelled_sample(docs, labels, max_documents)))
         return fit_sentences(label_sentences(sample), **settings).calibrated(sample)
 
 
@@ -124,21 +124,23 @@ def label_sentences(documents: DataFrame) -> DataFrame:
 
     Every sentence of a clean document is clean. Most sentences of a toxic one are harmless too,
     so only its most suspect are labelled toxic and the rest are left out. A sentence is as suspect
-    as the run of letters in it that is most confined to toxic documents.
+    as the run of letters in it that is most confined to toxic documents. Copies of a text count
+    once, and every toxic text that is not blank gives at least one sentence.
     """
+    documents = _distinct_texts(documents)
     by_word = documents.select("label", F.explode(_marked_words("text")).alias("word"))
     by_word = by_word.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     suspicion = (F.sum("toxic") / (F.sum("n") + 3)).alias("suspicion")
     cues = by_word.withColumn("cue", _cues("word")).groupBy("cue").agg(suspicion)
-    cues = cues.orderBy(F.desc("suspicion"), "cue").limit(_MAX_CUES)
 
     sentence = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("sentence")
     sentences = documents.select("doc_id", "label", sentence)
     suspects = (
         sentences.where("label = 1")
-        .withColumn("word", F.explode(_marked_words("sentence")))
+        .withColumn("word", F.explode_outer(_marked_words("sentence")))
         .withColumn("cue", _cues("word"))
-        .join(F.broadcast(cues), "cue")
+        .join(broadcast_if_small(cues), "cue", "left")
+        .fillna({"suspicion": 0.0})
         .groupBy("doc_id", "sentence")
         .agg(F.max("suspicion").alias("suspicion"))
         .withColumn("highest", F.max("suspicion").over(Window.partitionBy("doc_id")))
@@ -191,6 +193,11 @@ def fit_sentences(
     return model
 
 
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    label = (F.avg("label") >= 0.5).cast("int").alias("label")
+    return documents.groupBy("text").agg(F.min("doc_id").alias("doc_id"), label)
+
+
 def _marked_words(text: str) -> Column:
     words = F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{1,{_LONGEST_SPAN}}}"), 0)
     return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit("<"), word, F.lit(">")))

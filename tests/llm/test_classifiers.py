@@ -1,5 +1,6 @@
 """Toxicity and quality: the string kernel by its definition, and held-out accuracy."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -64,6 +65,25 @@ def test_only_the_insulting_sentences_of_a_toxic_document_are_labelled_so(spark)
     assert all(label == any(map(sentence.count, INSULTS)) for sentence, label in labelled)
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_document_crowd_out_no_other(spark, ending):
+    # Made-up text, with thousands of letter runs that no other document has.
+    draw = random.Random(0)
+    long_text = " ".join("".join(draw.choices("cjqvwxyz", k=8)) for _ in range(1000))
+    toxic = [insulting(80, n) for n in range(39)] + ["123 456"]
+    texts = [(text, 1) for text in toxic] + [(prose(80, n), 0) for n in range(40, 200)]
+    texts += [(long_text + ending.format(n), 1) for n in range(100)]
+
+    def labelled(some):
+        records = [(n, *each) for n, each in enumerate(some)]
+        return rows(label_sentences(table(spark, records, "doc_id long, text string, label int")))
+
+    found = labelled(texts)
+    suspects = {sentence for sentence, label in found if label}
+    assert sum(any(sentence in text for sentence in suspects) for text in toxic) == len(toxic)
+    assert sorted(found) == sorted(labelled(set(texts)))
+
+
 def test_quality_is_learned_from_whole_texts_whatever_the_partitioning(spark):
     texts = [prose(40, n) if n % 2 else junk(40, n) for n in range(200)]
     docs, labels = documents(spark, texts), table(spark, [(n, n % 2) for n in range(200)], LABELS)
