@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import filterfalse
 from typing import Self
 
 import numpy as np
@@ -76,7 +77,10 @@ class ToxicityModel:
         return replace(self, link=tuple(link))
 
     def _evidence(self, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-        """What the link sees of each text: its three worst margins, within -1 and 1, and a 1."""
+        """What the link sees of each text: its three worst margins, within -1 and 1, and a 1.
+
+        A span takes one of the three places each time that it occurs.
+        """
         known = {}
         for texts in batches:
             worst = []
@@ -86,23 +90,23 @@ class ToxicityModel:
                 bags = [spans(text) for text in texts[rows].to_pylist()]
                 new = list(set().union(*bags).difference(known))
                 known.update(zip(new, self.margins(new).tolist()))
-                worst += [sorted([*map(known.get, bag), -1.0, -1.0, -1.0])[:-4:-1] for bag in bags]
+                worst += [_three_worst(bag, known) for bag in bags]
             yield np.column_stack([np.clip(worst, -1, 1), np.ones(len(texts))])
 
 
-def spans(text: str) -> set[str]:
-    """The lower-cased words, also as they read with inner punctuation or spacing closed up."""
+def spans(text: str) -> Counter[str]:
+    """Counts the lower-cased words, also as they read with inner punctuation or gaps closed up."""
     text = text.lower()
-    found = {run.replace(" ", "") for run in _SPELLED_OUT.findall(f" {text}")}
-    for token in set(text.split()):
-        if token.isalnum():
-            found.add(token)
-        elif words := _WORD.findall(token):
-            found.update(words, ["".join(words)])
+    found = Counter(text.split())
+    for token in list(filterfalse(str.isalnum, found)):
+        count, words = found.pop(token), _WORD.findall(token)
+        for word in [*words, "".join(words)] if len(words) > 1 else words:
+            found[word] = found.get(word, 0) + count
+    found.update(run.replace(" ", "") for run in _SPELLED_OUT.findall(f" {text}"))
     for word in [word for word in found if len(word) > _LONGEST_SPAN]:
-        found.remove(word)
-        starts = range(0, len(word), _LONGEST_SPAN // 4)
-        found.update(word[start : start + _LONGEST_SPAN // 2] for start in starts[:-1])
+        count = found.pop(word)
+        for start in range(0, len(word), _LONGEST_SPAN // 4)[:-1]:
+            found[word[start : start + _LONGEST_SPAN // 2]] += count
     return found
 
 
@@ -162,7 +166,8 @@ def fit_sentences(
     """Fit the machine to at most ``max_toxic`` and ``max_clean`` rows of ``sentence``, ``label``.
 
     Each pass takes the worst span of every toxic sentence and adds the clean spans that look
-    worst, then draws its landmarks from both. Without both kinds, every text is clean.
+    worst, then draws its landmarks from both. The first pass has no margins yet, so it takes the
+    span with the most suspect run of letters. Without both kinds, every text is clean.
     """
 
     def bags(label: int, limit: int):
@@ -179,20 +184,27 @@ def fit_sentences(
     if not suspects or not harmless:
         return ToxicityModel(np.zeros(string_kernel.N_SUBSEQUENCES, np.float32), -np.inf)
 
-    positives = Counter({span: in_toxic[span] for span in suspects[:max_toxic]})
+    # One span for each sentence from the start, or its rare harmless spans would swamp the insult.
+    badness = _suspicions(suspects, toxic_bags, in_clean)
+    candidates = [[span for span in bag if span in badness] for bag in toxic_bags]
     hardest = np.random.default_rng(seed).permutation(len(harmless))
     negatives = []
     for _ in range(passes):
         harder = [harmless[row] for row in hardest[:_NEGATIVES_PER_PASS]]
         negatives = list(dict.fromkeys(harder + negatives))
+        positives = Counter(max(bag, key=badness.get) for bag in candidates if bag)
         model = _fit_spans(positives, negatives, n_landmarks, cost)
-        margin = dict(zip(suspects, model.margins(suspects)))
-        candidates = ([span for span in bag if span in margin] for bag in toxic_bags)
-        positives = Counter(max(bag, key=margin.get) for bag in candidates if bag)
+        badness = dict(zip(suspects, model.margins(suspects)))
         hardest = np.argsort(-model.margins(harmless), kind="stable")
     return model
 
 
+def _three_worst(bag: Counter[str], margins: dict[str, float]) -> list[float]:
+    worst = sorted(bag, key=margins.get)[-3:]
+    repeated = [margins[span] for span in worst for _ in range(min(bag[span], 3))]
+    return sorted([*repeated, -1.0, -1.0, -1.0])[:-4:-1]
+
+
 def _distinct_texts(documents: DataFrame) -> DataFrame:
     label = (F.avg("label") >= 0.5).cast("int").alias("label")
     return documents.groupBy("text").agg(F.min("doc_id").alias("doc_id"), label)
@@ -208,6 +220,24 @@ def _cues(word: str) -> Column:
     return F.explode(F.transform(starts, lambda start: F.substr(word, start, F.lit(_CUE_LENGTH))))
 
 
+def _suspicions(
+    suspects: list[str], toxic_bags: list[list[str]], in_clean: Counter
+) -> dict[str, float]:
+    """For each suspect, how far its most telling run of letters is confined to toxic sentences."""
+
+    def cues(span: str) -> set[str]:
+        marked = f"<{span}>"
+        starts = range(max(len(marked) - _CUE_LENGTH + 1, 1))
+        return {marked[start : start + _CUE_LENGTH] for start in starts}
+
+    toxic = Counter(cue for bag in toxic_bags for cue in set().union(*map(cues, bag)))
+    total = toxic.copy()
+    for span, count in in_clean.items():
+        for cue in toxic.keys() & cues(span):
+            total[cue] += count
+    return {span: max(toxic[cue] / (total[cue] + 3) for cue in cues(span)) for span in suspects}
+
+
 def _fit_spans(
     positives: Counter, negatives: list[str], n_landmarks: int, cost: float
 ) -> ToxicityModel:

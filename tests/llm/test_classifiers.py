@@ -23,6 +23,17 @@ def scores(spark, model, texts):
     return np.array([score for _, score in sorted(rows(scored))])
 
 
+@pytest.fixture(scope="module")
+def lenient_model(spark):
+    """Calibrated on made-up documents: one insult in each clean one, three in each toxic one."""
+    sentences = [(insulting(10, n), 1) for n in range(60)]
+    sentences += [(prose(10, n), 0) for n in range(60, 900)]
+    sample = [(f"{prose(30, n)} {INSULTS[n % 4]}", 0) for n in range(200)]
+    sample += [(" ".join([prose(30, n), *INSULTS[:3]]), 1) for n in range(200, 260)]
+    model = fit_sentences(table(spark, sentences, "sentence string, label int"))
+    return model.calibrated(table(spark, sample, "text string, label int"))
+
+
 def kernel_by_definition(one, other):
     def features(string):
         marked, found = f"^{string}^", Counter()
@@ -84,6 +95,15 @@ def test_copies_of_a_long_toxic_document_crowd_out_no_other(spark, ending):
     assert sorted(found) == sorted(labelled(set(texts)))
 
 
+def test_a_repeated_insult_weighs_more_than_a_stray_one(spark, lenient_model):
+    # A made-up insult, in several spellings.
+    stray = ["grobbit", "Grobbit!", "g r o b b i t"]
+    repeated = ["grobbit " * 39, "grobbit, GROBBIT! grobbit", "g r o b b i t ba " * 3]
+    found = scores(spark, lenient_model, [f"{prose(300, 1)} {end}" for end in stray + repeated])
+    assert (found[:3] < 0.3).all()
+    assert (found[3:] >= 0.3).all()
+
+
 def test_quality_is_learned_from_whole_texts_whatever_the_partitioning(spark):
     texts = [prose(40, n) if n % 2 else junk(40, n) for n in range(200)]
     docs, labels = documents(spark, texts), table(spark, [(n, n % 2) for n in range(200)], LABELS)
