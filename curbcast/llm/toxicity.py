@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from heapq import nlargest
 from itertools import filterfalse
 from typing import Self
 
@@ -26,6 +27,9 @@ from curbcast.llm.texts import text_of
 from curbcast.session import broadcast_if_small, spread
 
 _LONGEST_SPAN = 20
+# The widest window holds any landmark whole; the narrower ones keep a short one from being diluted.
+_WINDOW_WIDTHS = (10, 15, _LONGEST_SPAN)
+_WINDOWS_AT_ONCE = 2**16
 _WORD = re.compile(r"[^\W_]+")
 _SPELLED_OUT = re.compile(r" \w \w(?: \w)+\b")
 # Up to a sentence's end; failing that within 400 characters, up to a blank, or anywhere.
@@ -87,26 +91,39 @@ class ToxicityModel:
             for rows in slices(texts, 2**20):
                 if len(known) > _MAX_REMEMBERED_SPANS:
                     known.clear()
-                bags = [spans(text) for text in texts[rows].to_pylist()]
-                new = list(set().union(*bags).difference(known))
-                known.update(zip(new, self.margins(new).tolist()))
+                bags = [_words(text) for text in texts[rows].to_pylist()]
+                new = set().union(*bags).difference(known)
+                long = [word for word in new if len(word) > _LONGEST_SPAN]
+                short = list(new.difference(long))
+                known.update(zip(short, zip(self.margins(short).tolist())))
+                known.update(zip(long, map(self._worst_windows, long)))
                 worst += [_three_worst(bag, known) for bag in bags]
+                # These can be as large as a document, so they are not remembered.
+                for word in long:
+                    del known[word]
             yield np.column_stack([np.clip(worst, -1, 1), np.ones(len(texts))])
 
+    def _worst_windows(self, word: str) -> tuple[float, ...]:
+        """Up to three margins, worst first, of windows that share no letter and so no insult."""
+        bounds, worst = _windows(len(word)), []
+        parts = np.array_split(bounds, 1 + len(bounds) // _WINDOWS_AT_ONCE)
+        windows = ([word[start:end] for start, end in part.tolist()] for part in parts)
+        margins = np.concatenate([self.margins(some) for some in windows])
+        while len(margins) and len(worst) < 3:
+            start, end = bounds[margins.argmax()]
+            worst.append(float(margins.max()))
+            apart = (bounds[:, 0] >= end) | (bounds[:, 1] <= start)
+            bounds, margins = bounds[apart], margins[apart]
+        return tuple(worst)
+
 
 def spans(text: str) -> Counter[str]:
-    """Counts the lower-cased words, also as they read with inner punctuation or gaps closed up."""
-    text = text.lower()
-    found = Counter(text.split())
-    for token in list(filterfalse(str.isalnum, found)):
-        count, words = found.pop(token), _WORD.findall(token)
-        for word in [*words, "".join(words)] if len(words) > 1 else words:
-            found[word] = found.get(word, 0) + count
-    found.update(run.replace(" ", "") for run in _SPELLED_OUT.findall(f" {text}"))
+    """Counts the text's words, and in place of an overlong one its windows at every offset."""
+    found = _words(text)
     for word in [word for word in found if len(word) > _LONGEST_SPAN]:
         count = found.pop(word)
-        for start in range(0, len(word), _LONGEST_SPAN // 4)[:-1]:
-            found[word[start : start + _LONGEST_SPAN // 2]] += count
+        for start, end in _windows(len(word)).tolist():
+            found[word[start:end]] += count
     return found
 
 
@@ -199,9 +216,27 @@ def fit_sentences(
     return model
 
 
-def _three_worst(bag: Counter[str], margins: dict[str, float]) -> list[float]:
-    worst = sorted(bag, key=margins.get)[-3:]
-    repeated = [margins[span] for span in worst for _ in range(min(bag[span], 3))]
+def _words(text: str) -> Counter[str]:
+    """Counts the lower-cased words, also as they read with inner punctuation or gaps closed up."""
+    text = text.lower()
+    found = Counter(text.split())
+    for token in list(filterfalse(str.isalnum, found)):
+        count, words = found.pop(token), _WORD.findall(token)
+        for word in [*words, "".join(words)] if len(words) > 1 else words:
+            found[word] = found.get(word, 0) + count
+    found.update(run.replace(" ", "") for run in _SPELLED_OUT.findall(f" {text}"))
+    return found
+
+
+def _windows(length: int) -> np.ndarray:
+    """The start and end of each window over an overlong word."""
+    by_width = (np.arange(length - width + 1)[:, None] + [0, width] for width in _WINDOW_WIDTHS)
+    return np.concatenate(list(by_width))
+
+
+def _three_worst(bag: Counter[str], margins: dict[str, tuple[float, ...]]) -> list[float]:
+    worst = nlargest(3, bag, key=margins.get)
+    repeated = [margin for word in worst for margin in margins[word] * min(bag[word], 3)]
     return sorted([*repeated, -1.0, -1.0, -1.0])[:-4:-1]
 
 

@@ -11,7 +11,7 @@ import pytest
 from curbcast.llm import jobs, string_kernel
 from curbcast.llm.labelled import labelled_sample
 from curbcast.llm.quality import train_quality
-from curbcast.llm.toxicity import fit_sentences, label_sentences, train_toxicity
+from curbcast.llm.toxicity import fit_sentences, label_sentences, spans, train_toxicity
 from tests.llm.support import INSULTS, ODD_TEXTS, documents, insulting, junk, prose, table
 from tests.support import rows
 
@@ -34,6 +34,11 @@ def lenient_model(spark):
     return model.calibrated(table(spark, sample, "text string, label int"))
 
 
+def at_every_offset(insult):
+    filler = "tamilokedusaperihonamude"
+    return [filler[:at] + insult + filler[at:] for at in range(len(filler) + 1)]
+
+
 def kernel_by_definition(one, other):
     def features(string):
         marked, found = f"^{string}^", Counter()
@@ -104,6 +109,24 @@ def test_a_repeated_insult_weighs_more_than_a_stray_one(spark, lenient_model):
     assert (found[3:] >= 0.3).all()
 
 
+def test_an_insult_is_caught_at_every_offset_of_a_long_token(spark):
+    # Made-up insults of 7 to 20 letters.
+    insults = [*INSULTS, "quazzlewrench", "vexjowlycrumpwhizzox"]
+    sentences = [(f"{insults[n % 6]} {prose(10, n)}", 1) for n in range(60)]
+    sentences += [(prose(10, n), 0) for n in range(60, 900)]
+    model = fit_sentences(table(spark, sentences, "sentence string, label int"))
+    tokens = {token: insult for insult in insults for token in at_every_offset(insult)}
+    assert (scores(spark, model, [*tokens, *map(" ".join, tokens)]) >= 0.3).sum() == 2 * len(tokens)
+    assert all(any(insult in span for span in spans(token)) for token, insult in tokens.items())
+    assert (scores(spark, model, at_every_offset("bala")) < 0.3).all()
+
+
+def test_overlapping_windows_count_an_insult_once(spark, lenient_model):
+    once = at_every_offset("fuzzclump")
+    assert (scores(spark, lenient_model, once) < 0.3).all()
+    assert (scores(spark, lenient_model, [token * 3 for token in once]) >= 0.3).all()
+
+
 def test_quality_is_learned_from_whole_texts_whatever_the_partitioning(spark):
     texts = [prose(40, n) if n % 2 else junk(40, n) for n in range(200)]
     docs, labels = documents(spark, texts), table(spark, [(n, n % 2) for n in range(200)], LABELS)
