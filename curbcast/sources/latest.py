@@ -1,29 +1,34 @@
-"""A table of one current row per key, whose updates cost what they change."""
+"""A table of one current row per key, whose updates are appended and now and then compacted."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbcast.sources.versioned import VersionedTable
+from curbcast.sources.files import Folder
+from curbcast.sources.schemas import InputError
 
 _BATCH = "batch"
+_CHANGES, _WHOLE = "changes", "whole"
 
 
 class LatestRows:
-    """Updates are appended as numbered batches, and readers take each key's newest row.
+    """Updates are appended as numbered Parquet folders, and readers take each key's newest row.
 
-    Every ``fan_in`` batches are folded into one, every ``fan_in`` of those again, and so on. The
-    number of batches, and of times that a row is rewritten, thus grows only logarithmically.
+    Every ``fan_in``-th update rewrites the whole table, and readers start from there. A folder gets
+    its name once it is complete, and is never changed or removed. It takes one writer at a time.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, key: str, schema: StructType, fan_in: int = 8
     ) -> None:
-        self._key, self._fan_in = key, fan_in
-        self._table = VersionedTable(spark, path)
-        self._table.create_if_missing(StructType(list(schema)).add(_BATCH, "long"))
+        self._spark, self._key, self._fan_in = spark, key, fan_in
+        self._schema = StructType(list(schema)).add(_BATCH, "long").toNullable()
+        self._folder = Folder(spark, path)
+        if self._folder.exists("versions"):
+            raise InputError(f"{path} holds a versioned table; use a new output folder")
 
     def read(self, keys: DataFrame | None = None, columns: Sequence[str] = ()) -> DataFrame:
         """The current rows, of all keys or of the given ones.
@@ -31,7 +36,7 @@ class LatestRows:
         Name ``columns`` to read only those beside the key. A later ``select`` cannot narrow the
         scan, because the newest row is chosen as a whole.
         """
-        rows = self._table.read()
+        rows = self._scan()
         if columns:
             rows = rows.select(self._key, *columns, _BATCH)
         if keys is not None:
@@ -40,14 +45,23 @@ class LatestRows:
 
     def update(self, rows: DataFrame) -> None:
         """Make ``rows`` the current ones of their keys, all at once."""
-        batches = self._table.partitions()
-        number, reach = max(map(int, batches), default=0) + 1, 1
-        while number % (reach * self._fan_in) == 0:
-            reach *= self._fan_in
-        rows = rows.withColumn(_BATCH, F.lit(number).cast("long"))
-        if folded := [batch for batch in batches if int(batch) > number - reach]:
-            rows = self._newest(self._table.read(folded).unionByName(rows))
-        self._table.put(rows, str(number), superseding=folded)
+        number = max(self._numbers(_CHANGES) + self._numbers(_WHOLE), default=0) + 1
+        rows, kind = rows.withColumn(_BATCH, F.lit(number).cast("long")), _CHANGES
+        if number % self._fan_in == 0:
+            rows, kind = self._newest(self._scan().unionByName(rows)), _WHOLE
+        draft = f"drafts/{uuid.uuid4().hex}"
+        rows.to(self._schema).write.parquet(self._folder.path(draft))
+        self._folder.move(draft, f"{kind}/{number}")
+
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(map(int, self._folder.children(kind)))
+
+    def _scan(self) -> DataFrame:
+        # Changes are listed first, so that a compaction in between cannot leave a gap.
+        changes, start = self._numbers(_CHANGES), max(self._numbers(_WHOLE), default=0)
+        names = [f"{_WHOLE}/{start}"] if start else []
+        names += [f"{_CHANGES}/{number}" for number in changes if number > start]
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder.path, names))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("*"), _BATCH).alias("newest")

@@ -92,17 +92,10 @@ class VersionedTable:
             self._publish(version, _extended(version, schema), {}, {})
 
     def put(
-        self,
-        rows: DataFrame,
-        partition: str = _WHOLE_TABLE,
-        sources: Collection[str] = (),
-        superseding: Collection[str] = (),
+        self, rows: DataFrame, partition: str = _WHOLE_TABLE, sources: Collection[str] = ()
     ) -> None:
-        """Make ``rows`` the whole content of one partition, as they are and without a shuffle.
-
-        The partitions that it is ``superseding`` leave the table in the same step.
-        """
-        base = _without(self._current(), {partition, *superseding})
+        """Make ``rows`` the whole content of one partition, as they are and without a shuffle."""
+        base = _without(self._current(), {partition})
         schema, folder = _extended(base, rows.schema), f"{_new_update()}/{_PARTITION}={partition}"
         rows.write.parquet(self._folder.path(folder))
         self._publish(base, schema, {partition: folder}, dict.fromkeys(sources, [partition]))

@@ -85,7 +85,30 @@ def test_latest_rows_survive_folding_into_few_batches(spark, tmp_path):
     for number in range(6):
         table.update(update(number))
     assert dict(rows(table.read())) == {0: 3, 1: 4, 2: 5} | {10 + n: n for n in range(6)}
-    assert VersionedTable(spark, str(tmp_path)).partitions() == {"4", "6"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"6"}
+
+
+def test_latest_rows_are_plain_parquet_and_outlast_a_failed_update(spark, tmp_path):
+    def reopened():
+        return LatestRows(spark, str(tmp_path), "key", first.schema, fan_in=2)
+
+    first = small_frame(spark, [(1, 1), (2, 1)], "key int, n int")
+    assert rows(reopened().read()) == []
+    reopened().update(first)
+    with pytest.raises(Exception, match="stopped"):
+        reopened().update(first.withColumn("n", F.raise_error("stopped").cast("int")))
+    reopened().update(small_frame(spark, [(2, 2)], "key int, n int"))
+    reopened().update(small_frame(spark, [(1, 3)], "key int, n int"))
+    assert dict(rows(reopened().read())) == {1: 3, 2: 2}
+    assert not list(tmp_path.rglob("*.json"))
+    assert dict(rows(spark.read.parquet(str(tmp_path / "whole/2")), "key", "n")) == {1: 1, 2: 2}
+
+
+def test_latest_rows_do_not_mistake_a_versioned_table_for_an_empty_one(spark, tmp_path):
+    schema = spark.range(0).schema
+    VersionedTable(spark, str(tmp_path)).create_if_missing(schema)
+    with pytest.raises(InputError, match="versioned table"):
+        LatestRows(spark, str(tmp_path), "id", schema)
 
 
 def test_latest_rows_scan_only_the_columns_asked_for(spark, tmp_path):
