@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -28,6 +29,8 @@ _MIN_ROWS_PER_LEAF = 20
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
 _TREES_PER_CHECKPOINT = 25
+# Rows descend the trees in blocks whose working arrays fit the processor's cache.
+_NODES_PER_BLOCK = 12_000
 
 
 @dataclass(frozen=True)
@@ -46,12 +49,11 @@ class BoostedModel:
         if not distinct_rows:
             return None
         # MLlib pairs cached rows with their residuals by position, so a partition that is
-        # recomputed after a lost executor must come back in the same order.
-        training = (
-            merged.repartition(_training_tasks(matrix.sparkSession, distinct_rows), *names)
-            .sortWithinPartitions(*names)
-            .select(_feature_vector(lags), "y", "weight")
-        )
+        # recomputed after a lost executor must come back in the same order. It also reads its
+        # input several times before caching it, which would repeat the shuffle and the sort.
+        tasks = _training_tasks(matrix.sparkSession, distinct_rows)
+        ordered = materialize(merged.repartition(tasks, *names).sortWithinPartitions(*names))
+        training = ordered.select(_feature_vector(lags), "y", "weight")
         learner = GBTRegressor(
             labelCol="y",
             weightCol="weight",
@@ -90,7 +92,7 @@ class BoostedModel:
 class TreeArrays:
     """A saved model's nodes as arrays, so that a task can apply it hour after hour.
 
-    A leaf is its own child, which lets all trees be descended together until none moves.
+    A leaf is its own child, which lets all trees be descended together to the full depth.
     """
 
     lags: Sequence[int]
@@ -132,13 +134,23 @@ class TreeArrays:
         )
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        node = np.tile(self.roots, (len(features), 1))
-        while True:
-            tested = np.take_along_axis(features, self.feature[node], axis=1)
-            child = self.children[2 * node + (tested > self.threshold[node])]
-            if np.array_equal(child, node):
-                return self.value[node].sum(axis=1)
-            node = child
+        blocks = max(1, math.ceil(len(features) * len(self.roots) / _NODES_PER_BLOCK))
+        return np.concatenate([self._descend(rows) for rows in np.array_split(features, blocks)])
+
+    @cached_property
+    def _depth(self) -> int:
+        pairs, level, depth = self.children.reshape(-1, 2), self.roots, 0
+        while len(inner := level[pairs[level, 0] != level]):
+            level, depth = pairs[inner].ravel(), depth + 1
+        return depth
+
+    def _descend(self, features: np.ndarray) -> np.ndarray:
+        row_starts = features.shape[1] * np.arange(len(features))[:, None]
+        node = self.roots
+        for _ in range(max(1, self._depth)):
+            tested = features.take(row_starts + self.feature.take(node))
+            node = self.children.take(2 * node + (tested > self.threshold.take(node)))
+        return self.value.take(node).sum(axis=1)
 
 
 def train_forecaster(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.operators import demand
+from curbcast.session import unsorted_writes
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.schemas import DISTANCE, FARE, PICKUP_ZONE
 from curbcast.sources.trips import read_raw_trips, union_by_name
@@ -28,7 +29,8 @@ def trip_quarantine(
         for file in Inputs(spark, data_dir, study).trip_files
     )
     part = F.when(F.col("status") == demand.VALID, "clean").otherwise("quarantined")
-    checked = warehouse.replace("checked_trips", trips.withColumn("part", part), ["part"])
+    with unsorted_writes(spark, folders=2):
+        checked = warehouse.replace("checked_trips", trips.withColumn("part", part), ["part"])
     file_rows = F.sum("trips").over(Window.partitionBy("source_table"))
     return (
         checked.groupBy("source_table", "status")

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_HEAVY_TASK = 4 * 2**20
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,6 +75,21 @@ def task_count(frame: DataFrame, bytes_per_task: int) -> int:
     return max(by_size, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Within the block, a task streams its rows into up to so many partition folders at once.
+
+    Otherwise Spark keeps one file open, and first sorts all of the task's rows in memory.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    # Spark goes back to sorting as soon as the limit is reached, so it must lie one higher.
+    spark.conf.set(_OPEN_FILES, max(int(before), folders + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few computed rows as a DataFrame, passed through Arrow so that no worker has to start."""
     schema = StructType.fromDDL(ddl)

@@ -57,6 +57,20 @@ def test_residuals_and_forecast_equal_the_plain_recursion():
     assert model.forecast(parameters) == pytest.approx(extended[-50:], abs=1e-6)
 
 
+def test_the_search_transforms_few_values_per_candidate(monkeypatch):
+    transformed, irfft = [], np.fft.irfft
+
+    def counting(*arguments):
+        series = irfft(*arguments)
+        transformed.append(series.size)
+        return series
+
+    monkeypatch.setattr(np.fft, "irfft", counting)
+    values = 5 + apply_filter(noise(744), lag_polynomial([-0.4], [0.6], 24), [1, -0.7])
+    tried = search_orders(values, 24, allow_mean=True)
+    assert sum(transformed) / (len(tried) * len(values)) < 45
+
+
 def test_search_finds_the_planted_dynamics():
     best = min(search_orders(apply_filter(noise(2000), [1], [1, -0.7]), 24, allow_mean=True))
     ar, ma, *_ = coefficients(best.parameters, best.order)

@@ -1,5 +1,6 @@
 """The global tree model. Most tests use a few trees, which run the same code much sooner."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -18,7 +19,7 @@ from curbcast.plans.backtests import all_zones, top_zones
 from curbcast.plans.backtests.sql import TOP_ZONE_PANEL_SQL
 from curbcast.plans.feed import evaluation
 from curbcast.plans.sql import DRIVEN_TRIPS, FEED_PANEL, REPEATED_DAY, filled
-from tests.support import assert_same_rows, histories_of, hour, rows, sql_rows
+from tests.support import assert_same_rows, executed_plan, histories_of, hour, rows, sql_rows
 
 FEW_TREES = Study(trees=6)
 
@@ -69,6 +70,16 @@ def test_each_distinct_feature_row_reaches_the_learner_with_its_own_lags(spark,
     assert len(received) == 2000 * 12 and weights == Counter(rows(matrix, *feature_names(), "y"))
 
 
+def test_the_learner_rereads_its_rows_without_shuffling_or_sorting_them_again(
+    weekly_pattern, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(GBTRegressor, "fit", lambda _, frame: plans.append(executed_plan(frame)))
+    BoostedModel.fit(feature_matrix(weekly_pattern))
+    (plan,) = plans
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
 def test_the_full_size_model_beats_the_baseline_on_the_busiest_zones(spark, sample_data, warehouse):
     frame = top_zones.boosted_backtest(spark, sample_data, warehouse.root)
     result = rows(frame, "unique_id", "ds", "y", "boosted")
@@ -132,3 +143,26 @@ def test_a_single_training_row_is_enough(spark):
     matrix = feature_matrix(histories_of(spark, {"a": [1] * 168 + [7]}))
     model = BoostedModel.fit(matrix, Study(trees=2))
     assert rows(model.predict(matrix), "prediction") == [(7,)]
+
+
+def test_many_rows_descend_uneven_trees_in_little_memory():
+    """Each tree gives 1 up to a first feature of 0.5, and beyond it 2 or 3 by the second."""
+    roots = 5 * np.arange(100)
+    trees = TreeArrays(
+        lags=(1,),
+        roots=roots,
+        feature=np.tile([0, 0, 1, 0, 0], 100),
+        threshold=np.tile([0.5, np.nan, 0.25, np.nan, np.nan], 100),
+        children=(roots[:, None] + [1, 2, 1, 1, 3, 4, 3, 3, 4, 4]).ravel(),
+        value=np.tile([0.0, 1.0, 0.0, 2.0, 3.0], 100),
+    )
+    features = np.random.default_rng(1).integers(0, 5, (10_001, 3)) / 4
+    tracemalloc.start()
+    try:
+        predicted = trees.predict(features)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = np.select([features[:, 0] <= 0.5, features[:, 1] <= 0.25], [100, 200], 300)
+    assert np.array_equal(predicted, expected)
+    assert peak_bytes < 2 * 2**20

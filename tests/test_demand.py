@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbcast import Period, Study, TripFile
 from curbcast.plans.demand import analyst, incremental, ingest, quality, tables
@@ -146,6 +147,28 @@ def test_quarantine_keeps_rejected_rows_whole(spark, dirty_data, warehouse):
     assert_same_rows(rows(rejected.union(clean), *columns), DIRTY_TRIPS)
 
 
+def test_quarantine_writes_without_sorting_and_leaves_the_session_as_it_was(
+    spark, dirty_data, monkeypatch
+):
+    spark.sql("CREATE TABLE two_parts (id long, part long) USING parquet PARTITIONED BY (part)")
+    sorted_while_writing, write = [], DataFrameWriter.parquet
+
+    def partitioned_writes_sort():
+        plan = spark.sql("EXPLAIN INSERT INTO two_parts SELECT id, id % 2 FROM range(9)")
+        return "Sort" in plan.first()[0]
+
+    def record(writer, *arguments, **options):
+        sorted_while_writing.append(partitioned_writes_sort())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    try:
+        quality.trip_quarantine(spark, dirty_data)
+        assert sorted_while_writing == [False] and partitioned_writes_sort()
+    finally:
+        spark.sql("DROP TABLE two_parts")
+
+
 def test_trip_quantiles_are_within_one_percent_in_rank(spark, data_dir):
     values = f"""
         SELECT pulocationid, list_sort(list(fare_amount)), list_sort(list(trip_distance))
