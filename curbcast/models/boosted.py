@@ -1,4 +1,4 @@
-"""One gradient-boosted tree model for all series, trained by MLlib."""
+"""One gradient-boosted tree model for all series, kept as an MLlib model."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.models.block_boosting import MAX_DEPTH, fit_in_blocks
 from curbcast.models.recursive import recursive
 from curbcast.operators.features import feature_matrix, feature_names
 from curbcast.operators.histories import Forecaster
@@ -29,6 +30,8 @@ _MIN_ROWS_PER_LEAF = 20
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
 _TREES_PER_CHECKPOINT = 25
+# From here on the rows cost more than the jobs, and the same trees grow sooner over blocks.
+_MIN_ROWS_FOR_BLOCKS = 250_000
 # Rows descend the trees in blocks whose working arrays fit the processor's cache.
 _NODES_PER_BLOCK = 12_000
 
@@ -53,7 +56,6 @@ class BoostedModel:
         # input several times before caching it, which would repeat the shuffle and the sort.
         tasks = _training_tasks(matrix.sparkSession, distinct_rows)
         ordered = materialize(merged.repartition(tasks, *names).sortWithinPartitions(*names))
-        training = ordered.select(_feature_vector(lags), "y", "weight")
         learner = GBTRegressor(
             labelCol="y",
             weightCol="weight",
@@ -66,7 +68,9 @@ class BoostedModel:
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=study.seed,
         )
-        return cls(learner.fit(training), tuple(lags))
+        if distinct_rows >= _MIN_ROWS_FOR_BLOCKS and study.tree_depth <= MAX_DEPTH:
+            return cls(fit_in_blocks(learner, ordered, names, distinct_rows, rows), tuple(lags))
+        return cls(learner.fit(ordered.select(_feature_vector(lags), "y", "weight")), tuple(lags))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
