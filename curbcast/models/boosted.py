@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -33,7 +33,8 @@ _TREES_PER_CHECKPOINT = 25
 # From here on the rows cost more than the jobs, and the same trees grow sooner over blocks.
 _MIN_ROWS_FOR_BLOCKS = 250_000
 # Rows descend the trees in blocks whose working arrays fit the processor's cache.
-_NODES_PER_BLOCK = 12_000
+_NODES_PER_BLOCK = 40_000
+_MAX_LEAF_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,8 @@ class BoostedModel:
 class TreeArrays:
     """A saved model's nodes as arrays, so that a task can apply it hour after hour.
 
-    A leaf is its own child, which lets all trees be descended together to the full depth.
+    A leaf is its own child, which lets all trees be descended together to the full depth. Trees
+    with few leaves need no descent: one lookup per feature rules out all leaves but the right one.
     """
 
     lags: Sequence[int]
@@ -139,7 +141,8 @@ class TreeArrays:
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         blocks = max(1, math.ceil(len(features) * len(self.roots) / _NODES_PER_BLOCK))
-        return np.concatenate([self._descend(rows) for rows in np.array_split(features, blocks)])
+        apply = self._look_up if 2**self._depth <= _MAX_LEAF_BITS else self._descend
+        return np.concatenate([apply(rows) for rows in np.array_split(features, blocks)])
 
     @cached_property
     def _depth(self) -> int:
@@ -148,6 +151,46 @@ class TreeArrays:
             level, depth = pairs[inner].ravel(), depth + 1
         return depth
 
+    @cached_property
+    def _leaf_tables(self) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The values by tree and leaf, and each feature's thresholds with a table of bit sets.
+
+        A table has a line for each gap between thresholds: per tree, the leaves open to that gap.
+        """
+        pairs, n_trees, n_leaves = self.children.reshape(-1, 2), len(self.roots), 2**self._depth
+        is_inner, every_leaf = pairs[:, 0] != np.arange(len(pairs)), 2**n_leaves - 1
+        values, tables = np.zeros((n_trees, n_leaves)), []
+        for feature in range(self.feature.max() + 1):
+            cuts = np.unique(self.threshold[is_inner & (self.feature == feature)])
+            shape = len(cuts) + 1, n_trees
+            tables.append((cuts, np.full(shape, every_leaf, np.min_scalar_type(every_leaf))))
+        waiting = [(tree, root, 0, n_leaves) for tree, root in enumerate(self.roots)]
+        while waiting:
+            tree, node, first, width = waiting.pop()
+            (cuts, table), (left, right) = tables[self.feature[node]], pairs[node]
+            if is_inner[node]:
+                beyond, half = cuts.searchsorted(self.threshold[node]) + 1, width // 2
+                on_the_left = (2**half - 1) << first
+                table[beyond:, tree] &= every_leaf - on_the_left
+                table[:beyond, tree] &= every_leaf - (on_the_left << half)
+                waiting += [(tree, left, first, half), (tree, right, first + half, half)]
+            else:
+                # A leaf above the full depth keeps only the first of its bits.
+                table[:, tree] &= every_leaf - ((2**width - 2) << first)
+                values[tree, first] = self.value[node]
+        return values, tables
+
+    def _look_up(self, features: np.ndarray) -> np.ndarray:
+        values, tables = self._leaf_tables
+        # NaN exceeds no threshold, but would be sorted after them all.
+        columns = np.fmax(features.T, -np.inf)
+        still_open = (
+            table.take(cuts.searchsorted(column), axis=0)
+            for column, (cuts, table) in zip(columns, tables)
+        )
+        leaf = np.bitwise_count(reduce(np.bitwise_and, still_open) - 1)
+        return values.take(leaf + np.arange(0, values.size, values.shape[1])).sum(axis=1)
+
     def _descend(self, features: np.ndarray) -> np.ndarray:
         row_starts = features.shape[1] * np.arange(len(features))[:, None]
         node = self.roots

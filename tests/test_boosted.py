@@ -166,3 +166,24 @@ def test_many_rows_descend_uneven_trees_in_little_memory():
     expected = np.select([features[:, 0] <= 0.5, features[:, 1] <= 0.25], [100, 200], 300)
     assert np.array_equal(predicted, expected)
     assert peak_bytes < 2 * 2**20
+
+
+@pytest.mark.parametrize("depth", [0, 1, 4, 6, 7])
+def test_shallow_trees_are_applied_without_a_descent(depth, monkeypatch):
+    random, nodes = np.random.default_rng(depth), np.arange(2 ** (depth + 1) - 1)[:, None]
+    roots = len(nodes) * np.arange(5)
+    pairs = np.where(nodes < len(nodes) // 2, 2 * nodes + [1, 2], nodes)
+    feature, threshold, value = random.integers(0, [3, 6, 1000], (5 * len(nodes), 3)).T
+    children = (roots[:, None, None] + pairs).ravel()
+    trees = TreeArrays((1,), roots, feature, threshold / 2, children, value / 8)
+
+    def walk(row, node):
+        for _ in range(depth):
+            node = children[2 * node + (row[feature[node]] > threshold[node] / 2)]
+        return value[node] / 8
+
+    if depth <= 6:
+        monkeypatch.delattr(TreeArrays, "_descend")
+    features = random.choice([np.nan, -np.inf, np.inf, *np.arange(-1, 12) / 4], (300, 3))
+    expected = [sum(walk(row, root) for root in roots) for row in features]
+    assert trees.predict(features).tolist() == expected
