@@ -8,7 +8,7 @@ from curbcast import Period, Study
 from curbcast.models import block_boosting, boosted
 from curbcast.models.boosted import BoostedModel
 from curbcast.operators.features import feature_matrix
-from curbcast.plans.feed import tuning
+from curbcast.plans.feed import evaluation, tuning
 from tests.awkward import write_tables
 from tests.support import histories_of, hour, rows
 
@@ -55,3 +55,14 @@ def test_the_settings_search_fits_large_matrices_in_blocks(spark, only_blocks, r
         ("boosted", "1", 18, 0, False, None),
         ("boosted", "3", 18, 0, True, 0),
     ]
+
+
+def test_a_model_grown_in_blocks_is_saved_reloaded_and_scored(
+    spark, only_blocks, repeating_feed, warehouse
+):
+    only_blocks()
+    study = Study(horizon=6, trees=2)
+    scored = evaluation.boosted_model_scoring(spark, repeating_feed, warehouse.root, study)
+    assert rows(scored.orderBy("ds"), "y", "prediction") == [(1, 1), (2, 2), (6, 6)] * 2
+    saved = BoostedModel.load(spark, warehouse.path(boosted.MODEL_FOLDER))
+    assert (saved.lags, saved.trees.treeWeights) == (study.lags, [1, 0.05])
