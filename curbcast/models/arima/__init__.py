@@ -4,6 +4,9 @@ MLlib has no ARIMA. Spark builds the histories and spreads them over tasks, and
 search runs where the series is, so its values cross to Python once and are never shuffled again.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.vectors import bind, drop_last
 from curbcast.models.arima.arma import Arma, Order, coefficients
 from curbcast.models.arima.differencing import difference, exact_lags, integrate, stationary_lags
-from curbcast.models.arima.search import Candidate, search_orders
+from curbcast.models.arima.search import Candidate, search_each
 from curbcast.models.baselines import seasonal_naive
 from curbcast.operators.histories import Forecaster
 from curbcast.period import DAY_HOURS
@@ -29,6 +32,8 @@ _FIT_COLUMNS = {
     "n_candidates": "int",
     **dict.fromkeys(("forecast", "std_error"), "array<double>"),
 }
+# Every model tried stays in memory until the searches that run together have all ended.
+_SERIES_PER_SEARCH = 2500
 
 
 def arima_fit(horizon: int, season: int = DAY_HOURS) -> Column:
@@ -43,7 +48,9 @@ def arima_fit(horizon: int, season: int = DAY_HOURS) -> Column:
 
     @F.pandas_udf(ddl(_FIT_COLUMNS))
     def fit_series(histories: pd.Series) -> pd.DataFrame:
-        fits = [_try_fit(history, season, horizon) for history in histories]
+        fits, values = [], histories.tolist()
+        for first in range(0, len(values), _SERIES_PER_SEARCH):
+            fits += _fit_all(values[first : first + _SERIES_PER_SEARCH], season, horizon)
         return pd.DataFrame({name: [fit.get(name) for fit in fits] for name in _FIT_COLUMNS})
 
     return fit_series("history")
@@ -96,24 +103,38 @@ def _random_walk_errors(horizon: int, season: int) -> Column:
     return bind(typical, lambda step: F.transform(seasons_ahead, lambda n: step * F.sqrt(n)))
 
 
-def _try_fit(history: np.ndarray, season: int, horizon: int) -> dict:
+def _fit_all(histories: Sequence[np.ndarray], season: int, horizon: int) -> list[dict]:
+    fits, lags, noisy = [{"status": "failed"} for _ in histories], {}, {}
+    for at, history in enumerate(histories):
+        with _unless_it_breaks_down():
+            exact = exact_lags(np.asarray_chkfinite(history), season)
+            if exact is not None:
+                fits[at] = _best_fit(history, exact, [], season, horizon)
+            elif len(history) < min(season, DAY_HOURS):
+                fits[at] = {"status": "too_short"}
+            else:
+                lags[at] = stationary_lags(history, season)
+                # After two differences a mean would be a quadratic trend.
+                noisy[at] = difference(history, lags[at]), len(lags[at]) < 2
+    for at, tried in zip(noisy, search_each(list(noisy.values()), season)):
+        if tried:
+            with _unless_it_breaks_down():
+                fits[at] = _best_fit(histories[at], lags[at], tried, season, horizon)
+    return fits
+
+
+@contextmanager
+def _unless_it_breaks_down() -> Iterator[None]:
     """One series that cannot be fitted must not fail the task that holds thousands of others."""
-    try:
+    with suppress(ArithmeticError, ValueError):
         with np.errstate(over="raise", invalid="raise", divide="raise"):
-            return _fit(history, season, horizon)
-    except (ArithmeticError, ValueError):
-        return {"status": "failed"}
-
-
-def _fit(history: np.ndarray, season: int, horizon: int) -> dict:
-    exact = exact_lags(np.asarray_chkfinite(history), season)
-    if exact is None and len(history) < min(season, DAY_HOURS):
-        return {"status": "too_short"}
-    lags = stationary_lags(history, season) if exact is None else exact
-    values = difference(history, lags)
-    model = Arma(values, season, horizon)
-    # After two differences a mean would be a quadratic trend.
-    tried = search_orders(values, season, allow_mean=len(lags) < 2) if exact is None else []
+            yield
+
+
+def _best_fit(
+    history: np.ndarray, lags: list[int], tried: list[Candidate], season: int, horizon: int
+) -> dict:
+    model = Arma(difference(history, lags), season, horizon)
     best = min(tried, default=Candidate(np.nan, Order(0, 0, 0, 0, 1), 0.0, model.mean_only))
     ar, ma, seasonal_ar, seasonal_ma = coefficients(best.parameters, best.order)
     response = integrate(np.zeros_like(history), lags, model.impulse_response(best.parameters))

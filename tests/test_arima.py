@@ -7,7 +7,7 @@ from curbcast import Study
 from curbcast.models.arima import arima_fit, auto_arima, fallback_figures, fit_and_record
 from curbcast.models.arima.arma import Arma, Order, coefficients
 from curbcast.models.arima.differencing import difference, integrate, stationary_lags
-from curbcast.models.arima.search import search_orders
+from curbcast.models.arima.search import search_each, search_orders
 from curbcast.plans.backtests import top_zones
 from curbcast.plans.feed import evaluation
 from curbcast.plans.sql import FEED_PANEL, REPEATED_DAY, filled
@@ -71,6 +71,21 @@ def test_the_search_transforms_few_values_per_candidate(monkeypatch):
     assert sum(transformed) / (len(tried) * len(values)) < 45
 
 
+def test_series_searched_together_share_their_transforms_but_not_their_results(monkeypatch):
+    calls, irfft = [], np.fft.irfft
+    monkeypatch.setattr(np.fft, "irfft", lambda *arguments: calls.append(1) or irfft(*arguments))
+    series = [(apply_filter(noise(60 + (k == 49), k), [1], [1, -0.7]), k > 3) for k in range(70)]
+    series.insert(5, (1e200 * noise(60), True))
+    together = search_each(series, 24)
+    shared_calls = len(calls)
+    alone = [search_orders(values, 24, allow_mean) for values, allow_mean in series[::5]]
+    assert shared_calls < len(calls) - shared_calls
+    assert [at for at, tried in enumerate(together) if not tried] == [5]
+    for found, expected in zip(together[::5], alone, strict=True):
+        assert [fit.order for fit in found] == [fit.order for fit in expected]
+        assert [fit.aicc for fit in found] == pytest.approx([fit.aicc for fit in expected])
+
+
 def test_search_finds_the_planted_dynamics():
     best = min(search_orders(apply_filter(noise(2000), [1], [1, -0.7]), 24, allow_mean=True))
     ar, ma, *_ = coefficients(best.parameters, best.order)
