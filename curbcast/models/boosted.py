@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from curbcast.models.block_boosting import MAX_DEPTH, fit_in_blocks
 from curbcast.models.recursive import recursive
@@ -88,14 +90,28 @@ class BoostedModel:
         Folder(spark, path).write_json("features.json", description)
 
     def predict(self, matrix: DataFrame, column: str = "prediction") -> DataFrame:
-        """Add the one-step prediction for each row of a feature matrix."""
-        featured = matrix.select("*", _feature_vector(self.lags))
-        return self.trees.transform(featured, {self.trees.predictionCol: column}).drop("features")
+        """Add the one-step prediction for each row of a feature matrix.
+
+        These are MLlib's values up to rounding. Tasks look up the leaves of whole batches, which
+        costs a fraction of building a vector and descending every tree for each row.
+        """
+        trees, names = TreeArrays.of(self), feature_names(self.lags)
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if missing := [name for name in names if batch[name].null_count]:
+                    raise ValueError(f"cannot predict from a null in {', '.join(missing)}")
+                # MLlib sends NaN to the right of every split.
+                features = np.fmin(np.column_stack([batch[name] for name in names]), np.inf)
+                yield batch.append_column(column, pa.array(trees.predict(features)))
+
+        schema = StructType([*matrix.schema, StructField(column, DoubleType())])
+        return matrix.mapInArrow(score, schema)
 
 
 @dataclass(frozen=True)
 class TreeArrays:
-    """A saved model's nodes as arrays, so that a task can apply it hour after hour.
+    """A model's nodes as arrays, so that a task can apply it to many rows, hour after hour.
 
     A leaf is its own child, which lets all trees be descended together to the full depth. Trees
     with few leaves need no descent: one lookup per feature rules out all leaves but the right one.
@@ -108,6 +124,29 @@ class TreeArrays:
     children: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def of(cls, model: BoostedModel) -> TreeArrays:
+        """The nodes of a model in memory, from MLlib's listing, which prints numbers in full."""
+        weights, roots, nodes, children, unfinished = model.trees.treeWeights, [], [], [], []
+        for line in model.trees.toDebugString.splitlines()[1:]:
+            node = len(nodes)
+            match line.rstrip(")").split():
+                case ["Tree", *_]:
+                    roots.append(node)
+                case ["If", "(feature", feature, "<=", threshold]:
+                    nodes.append((int(feature), float(threshold), math.nan))
+                    children.append([node + 1])
+                    unfinished.append(node)
+                case ["Else", *_]:
+                    children[unfinished.pop()].append(node)
+                case ["Predict:", value]:
+                    nodes.append((0, math.nan, float(value) * weights[len(roots) - 1]))
+                    children.append([node, node])
+                case _:
+                    raise ValueError(f"neither a leaf nor a split at a threshold: {line.strip()}")
+        feature, threshold, value = map(np.array, zip(*nodes))
+        return cls(model.lags, np.array(roots), feature, threshold, np.ravel(children), value)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeArrays:
         """Read the nodes of a saved :class:`BoostedModel`; its depth bounds their number."""

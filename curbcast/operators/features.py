@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.times import add_hours
+from curbcast.period import DAY_HOURS, WEEK_HOURS
 from curbcast.study import LAGS
 
 
@@ -20,13 +21,17 @@ def lag_features(dense: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """
     position = F.col("position")
     ds = add_hours(F.col("last_ds"), position + 1 - F.size("history"))
-    return dense.select("*", F.posexplode("history").alias("position", "y")).select(
+    # Calendar functions are costly, so they place each series in the week and its hours count on.
+    start = DAY_HOURS * F.weekday("last_ds") + F.hour("last_ds") + 1 - F.size("history")
+    placed = dense.withColumn("start_in_week", start)
+    hour_of_week = F.pmod(F.col("start_in_week") + position, WEEK_HOURS)
+    return placed.select("*", F.posexplode("history").alias("position", "y")).select(
         "unique_id",
         ds.alias("ds"),
         "y",
         *(F.get("history", position - lag).alias(f"lag_{lag}") for lag in lags),
-        F.hour(ds).alias("hour_of_day"),
-        F.weekday(ds).alias("day_of_week"),
+        (hour_of_week % DAY_HOURS).alias("hour_of_day"),
+        (hour_of_week / DAY_HOURS).cast("int").alias("day_of_week"),
     )
 
 

@@ -78,6 +78,11 @@ def hold_out(dense: DataFrame, horizon: int, min_training: int) -> DataFrame:
     )
 
 
+def keep_last(dense: DataFrame, hours: int) -> DataFrame:
+    """The last ``hours`` hours of each series that has so many."""
+    return at_least(dense, hours).withColumn("history", F.slice("history", -hours, hours))
+
+
 def forecast(histories: DataFrame, models: Mapping[str, Forecaster], horizon: int) -> DataFrame:
     """One row per series and future hour, with one column for each of ``models``."""
     return future_rows(histories, {name: model(horizon) for name, model in models.items()})

@@ -11,7 +11,7 @@ from curbcast.models.recursive import LinearLagModel, recursive
 from curbcast.models.regression import LinearFit, coefficient_table, least_squares
 from curbcast.operators.accuracy import leaderboard, pooled_scores, rolling_seasonal_backtest
 from curbcast.operators.features import feature_matrix, feature_names
-from curbcast.operators.histories import dense_histories, forecast, future_rows, hold_out
+from curbcast.operators.histories import dense_histories, forecast, future_rows, hold_out, keep_last
 from curbcast.operators.panel import KEY, observed_span
 from curbcast.operators.samples import BAND_TOLERANCE
 from curbcast.period import DAY_HOURS, WEEK_HOURS
@@ -109,17 +109,17 @@ def boosted_model_scoring(
     The scores come from the reloaded model, and the job fails if the fitted one disagrees.
     """
     warehouse, reports = Warehouse(spark, out_dir), feed_reports(spark, data_dir, study)
-    span = observed_span(reports)
-    matrix = feature_matrix(materialize(dense_histories(reports, span)), study.lags)
-    is_held_out = span.last(study.horizon).contains(F.col("ds"))
-    fitted = BoostedModel.fit(matrix.where(~is_held_out), study)
+    histories = materialize(dense_histories(reports, observed_span(reports)))
+    training = hold_out(histories, study.horizon, study.min_training_hours)
+    held_out = feature_matrix(keep_last(histories, max(study.lags) + study.horizon), study.lags)
+    fitted = BoostedModel.fit(feature_matrix(training, study.lags), study)
     if fitted is None:
-        scores = matrix.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+        scores = held_out.limit(0).withColumn("prediction", F.lit(None).cast("double"))
     else:
         with warehouse.replacing(boosted.MODEL_FOLDER) as draft:
             fitted.save(spark, draft)
         path = warehouse.path(boosted.MODEL_FOLDER)
-        expected = fitted.predict(matrix.where(is_held_out), "expected")
+        expected = fitted.predict(held_out, "expected")
         checked = F.when(F.col("prediction") == F.col("expected"), F.col("prediction")).otherwise(
             F.raise_error(f"the model reloaded from {path} predicts differently")
         )

@@ -5,20 +5,22 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import functions as F
 
 from curbcast import Study
 from curbcast.models.baselines import seasonal_naive
 from curbcast.models.boosted import MODEL_FOLDER, BoostedModel, TreeArrays
 from curbcast.models.recursive import recursive
 from curbcast.operators.accuracy import pooled_scores
-from curbcast.operators.features import feature_matrix, feature_names
+from curbcast.operators.features import feature_matrix, feature_names, lag_features
 from curbcast.operators.histories import forecast, hold_out
 from curbcast.plans.backtests import all_zones, top_zones
 from curbcast.plans.backtests.sql import TOP_ZONE_PANEL_SQL
 from curbcast.plans.feed import evaluation
 from curbcast.plans.sql import DRIVEN_TRIPS, FEED_PANEL, REPEATED_DAY, filled
+from tests.awkward import write_tables
 from tests.support import assert_same_rows, executed_plan, histories_of, hour, rows, sql_rows
 
 FEW_TREES = Study(trees=6)
@@ -43,6 +45,12 @@ def saved_model(spark, weekly_pattern, tmp_path_factory):
     return path
 
 
+@pytest.fixture
+def rising_feed(tmp_path):
+    """One made-up series whose count is the number of its hour."""
+    return write_tables(tmp_path, {"demand_series": [("a", hour(h), float(h)) for h in range(240)]})
+
+
 def test_tree_arrays_predict_what_mllib_does(spark, weekly_pattern, saved_model):
     scored = BoostedModel.load(spark, saved_model).predict(feature_matrix(weekly_pattern))
     table = np.array(rows(scored, *feature_names(), "prediction"))
@@ -50,6 +58,43 @@ def test_tree_arrays_predict_what_mllib_does(spark, weekly_pattern, saved_model)
     assert predicted == pytest.approx(table[:, -1], rel=1e-12)
 
 
+@pytest.mark.parametrize("depth", [4, 7])
+def test_batches_are_scored_as_mllib_scores_single_rows(spark, weekly_pattern, depth, monkeypatch):
+    model = BoostedModel.fit(feature_matrix(weekly_pattern), Study(trees=3, tree_depth=depth))
+    # Made-up counts: halves fall on the thresholds, and some values are not finite.
+    values = np.random.default_rng(1).choice([np.nan, np.inf, -np.inf, *np.arange(240) / 2], 2000)
+    matrix = feature_matrix(histories_of(spark, {"a": values}))
+    vectors = matrix.withColumn("features", array_to_vector(F.array(*feature_names())))
+    expected = dict(rows(model.trees.transform(vectors), "ds", "prediction"))
+    monkeypatch.setattr(GBTRegressionModel, "transform", None)
+    scored = model.predict(matrix, "score")
+    assert scored.columns == [*matrix.columns, "score"]
+    assert dict(rows(scored, "ds", "score")) == pytest.approx(expected, rel=1e-12)
+
+
+def test_rows_without_all_their_lags_are_refused(spark, weekly_pattern, saved_model):
+    with pytest.raises(Exception, match="cannot predict from a null in lag_1, lag_24, lag_168"):
+        BoostedModel.load(spark, saved_model).predict(lag_features(weekly_pattern)).collect()
+
+
+def test_scoring_trains_on_every_earlier_hour_without_dating_each(spark, rising_feed, monkeypatch):
+    received = []
+    monkeypatch.setattr(BoostedModel, "fit", lambda matrix, _: received.append(matrix))
+    evaluation.boosted_model_scoring(spark, rising_feed, study=Study(horizon=6))
+    matrix = received[0].select("y", *feature_names())
+    expected = [(h, h - 1, h - 24, h - 168, h % 24, hour(h).weekday()) for h in range(168, 234)]
+    assert sorted(rows(matrix)) == expected
+    per_hour, _ = executed_plan(matrix).split("Generate")
+    assert "last_ds" not in per_hour
+
+
+def test_scoring_fails_if_another_model_is_reloaded(spark, rising_feed, saved_model, monkeypatch):
+    other = BoostedModel.load(spark, saved_model)
+    monkeypatch.setattr(BoostedModel, "load", lambda *_: other)
+    with pytest.raises(Exception, match="predicts differently"):
+        evaluation.boosted_model_scoring(spark, rising_feed, study=Study(horizon=6, trees=2))
+
+
 def test_trees_learn_the_weekend_that_the_baseline_misses(spark, weekly_pattern, saved_model):
     models = {"naive": seasonal_naive(), "trees": recursive(TreeArrays.load(spark, saved_model))}
     scores = pooled_scores(forecast(weekly_pattern, models, 168), list(models))
