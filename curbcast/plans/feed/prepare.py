panel_upsert: store a first delivery in one pass

Symptom: Filling an empty panel cached the delivery, scanned that cache twice and aggregated the already settled hours again.
Evidence: For 2.6 million reports the job's plans held 14 exchanges, 20 aggregates and 4 cache scans, and it shuffled 295 MB.
Fix: VersionedTable.merge takes ready_to_store, with which an empty table writes the changes directly and learns its partitions from the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1003 -> 911 s, shuffle 3.27 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.87 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3867 -> 3939 s, shuffle 19.68 -> 17.82 GB, spill 2.49 -> 2.28 GB, read 20.44 -> 13.19 GB, longest task 42 -> 53 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 767 -> 771 s, shuffle 2.74 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 1.61 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -153,7 +153,11 @@ def merge_reports(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     hours = panel.settle_reports(reports)
     table.create_if_missing(hours.schema)
     before = table.read()
-    table.merge(hours, lambda stored, new: panel.settle_reports(stored.unionByName(new)))
+    table.merge(
+        hours,
+        lambda stored, new: panel.settle_reports(stored.unionByName(new)),
+        ready_to_store=True,
+    )
     return with_outcome(before, table.read(), KEY, "y")
 
 

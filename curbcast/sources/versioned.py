@@ -23,6 +23,8 @@ Sources = Mapping[str, Collection[str]]
 
 _PARTITION = "partition"
 _WHOLE_TABLE = "all"
+# Where Spark writes the rows whose partition is null.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Version(TypedDict):
@@ -107,14 +109,26 @@ class VersionedTable:
         base = _without(self._current(), set(partitions))
         self._commit(base, rows, partitions, dict.fromkeys(sources, partitions))
 
-    def merge(self, changes: DataFrame, combine: Merge, sources: Sources | None = None) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Merge,
+        sources: Sources | None = None,
+        ready_to_store: bool = False,
+    ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
         ``sources`` are recorded in the same step as their rows. A caller that skips those already
         recorded can therefore retry a ``combine`` that is not idempotent.
+
+        ``ready_to_store`` promises that ``combine`` leaves ``changes`` as they are when nothing is
+        stored. An empty table is then filled in a single pass over them.
         """
         self.create_if_missing(changes.schema)
         version = self._current()
+        if ready_to_store and not any(version["folders"].values()):
+            self._commit(version, changes, None, sources or {})
+            return
         changes.persist()
         try:
             touched = [name for (name,) in changes.select(self._partition).distinct().collect()]
@@ -148,13 +162,18 @@ class VersionedTable:
         return reader.parquet(*map(self._folder.path, folders))
 
     def _commit(
-        self, base: Version, rows: DataFrame, partitions: Collection[str], sources: Sources
+        self, base: Version, rows: DataFrame, partitions: Collection[str] | None, sources: Sources
     ) -> None:
+        """Make ``rows`` the content of ``partitions``, or else of whichever they fall in."""
         schema, update = _extended(base, rows.schema), _new_update()
         # Rebalancing gathers each partition into few files, yet splits an oversized one.
         arranged = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
         arranged.write.parquet(self._folder.path(update), partitionBy=_PARTITION)
         written = self._partition_folders(update)
+        if partitions is None:
+            if not written:
+                return
+            partitions = written.keys() - {_UNNAMED}
         if strays := sorted(written.keys() - set(partitions)):
             raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
         self._publish(base, schema, dict.fromkeys(partitions) | written, sources)

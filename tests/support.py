@@ -1,7 +1,7 @@
 """Helpers for building small inputs and for comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -98,6 +98,21 @@ def executed_plan(frame: DataFrame) -> str:
     return "\n".join(kept)
 
 
+def executed_steps(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """A description of each plan step of every query that ``action`` runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+
+    def queries() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {query.executionId() for query in as_list(store.executionsList())}
+
+    earlier = queries()
+    action()
+    graphs = map(store.planGraph, sorted(queries() - earlier))
+    return [step.desc() for graph in graphs for step in as_list(graph.allNodes())]
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | int | list)]
     numbers = [float(f"{value:.7g}") for value in row if isinstance(value, float | int)]

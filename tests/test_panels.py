@@ -9,8 +9,18 @@ from curbcast.operators import features, histories, panel
 from curbcast.plans.feed import prepare
 from curbcast.plans.sql import USABLE_REPORTS
 from curbcast.session import small_frame
+from curbcast.sources.versioned import VersionedTable
 from tests.awkward import write_tables
-from tests.support import assert_same_rows, histories_of, hour, panel_of, rows, sql_rows
+from tests.support import (
+    PANEL,
+    assert_same_rows,
+    executed_steps,
+    histories_of,
+    hour,
+    panel_of,
+    rows,
+    sql_rows,
+)
 
 gappy_series = st.dictionaries(
     st.sampled_from(["9", "10", "010"]),
@@ -86,6 +96,38 @@ def test_panel_merge_keeps_the_larger_count(spark, tmp_path, warehouse):
     )
 
 
+def test_a_first_delivery_is_stored_in_one_pass(spark, warehouse):
+    reports = panel_of(spark, {"a": range(30), "b": range(3)})
+    steps = executed_steps(spark, lambda: prepare.merge_reports(reports, warehouse))
+    assert sum(step.startswith("Exchange hashpartitioning(unique_id") for step in steps) == 1
+    assert not any(step.startswith("InMemoryTableScan") for step in steps)
+    stored = VersionedTable(spark, warehouse.path("series_panel"))
+    assert stored.partitions() == {"2019-01-01", "2019-01-02"}
+    assert_same_rows(rows(stored.read()), rows(reports))
+
+
+def test_panel_merge_takes_empty_repeated_and_null_reports(spark, warehouse):
+    def deliver(*reports):
+        return rows(prepare.merge_reports(small_frame(spark, reports, PANEL), warehouse))
+
+    assert deliver() == []
+    with pytest.raises(ValueError, match="outside"):
+        deliver(("a", hour(0), 9.0), ("a", None, 1.0))
+    first = [(None, hour(0), 1.0), (None, hour(0.5), 2.0), ("a", hour(30), None)]
+    assert_same_rows(
+        deliver(*first, *first),
+        [(None, hour(0), 2.0, None, "inserted"), ("a", hour(30), None, None, "inserted")],
+    )
+    assert_same_rows(
+        deliver((None, hour(0), 3.0)),
+        [(None, hour(0), 3.0, 2.0, "updated"), ("a", hour(30), None, None, "inserted")],
+    )
+    assert_same_rows(
+        deliver(),
+        [(None, hour(0), 3.0, 3.0, "unchanged"), ("a", hour(30), None, None, "inserted")],
+    )
+
+
 def test_panel_size_estimates_are_within_five_percent(spark, data_dir):
     exact = f"""
         WITH reports AS (SELECT *, date_trunc('day', ds)::TIMESTAMP AS d FROM {USABLE_REPORTS})
