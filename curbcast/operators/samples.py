sample_band_coverage: score each series where its paths are pooled

Symptom: Scoring 18 MB of paths and results shuffled 58 MB.
Evidence: After 39 MB of paths had been shuffled by series, the join shuffled their hourly bands again (12 MB), and the totals once more.
Fix: Actuals go to the tasks that pool the paths, which are now sized for both tables; a series too large for one task is still joined by hour.
Effect: at 1 GB of input CPU 440 -> 402 s, shuffle 0.63 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 168 -> 143 MB; at 6 GB of input CPU 1287 -> 1239 s, shuffle 3.87 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.00 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 411 -> 152 MB; with hot keys, at 1 GB of input CPU 560 -> 599 s, shuffle 0.71 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.63 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 168 -> 114 MB.

@@ -15,7 +15,8 @@ from curbcast.functions.times import add_hours
 from curbcast.functions.vectors import sorted_quantile
 from curbcast.operators.accuracy import merge_forecast
 from curbcast.operators.panel import KEY
-from curbcast.session import broadcast_if_small, spread
+from curbcast.session import broadcast_if_small, joins_in_place, materialize, spread
+from curbcast.sources.schemas import SAMPLE_COLUMNS
 
 MEDIAN = {"zero_shot": 0.5}
 BAND = {"q10": 0.1, "q90": 0.9}
@@ -23,25 +24,31 @@ DECILES = {f"q{tenth}0": tenth / 10 for tenth in range(1, 10)}
 
 BAND_TOLERANCE = 1e-6
 
+# The most that one task takes of a single series.
+MAX_GATHERED_PATHS = 1000
+MAX_GATHERED_RESULTS = 100_000
+
 
 def pooled_quantiles(
-    paths: DataFrame, quantiles: Mapping[str, float], max_gathered: int = 1000
+    paths: DataFrame,
+    quantiles: Mapping[str, float],
+    max_gathered: int = MAX_GATHERED_PATHS,
+    is_gathered: bool = False,
 ) -> DataFrame:
     """``n_samples`` and one column per named quantile, for every non-empty pool.
 
     A series with up to ``max_gathered`` paths is sorted in one task. A series with more is
-    never gathered anywhere; it takes a distributed route that is just as exact.
+    never gathered anywhere; it takes a distributed route that is just as exact. ``is_gathered``
+    says that the caller has set those apart, and has partitioned the rest by series.
     """
-    counts = paths.groupBy("unique_id").count()
-    most_paths = counts.agg(F.max("count")).first()[0] or 0
-    if most_paths <= max_gathered:
+    if is_gathered:
         return _gathered_quantiles(paths, quantiles)
-    # Wrapped so that no later step relies on the join's partitioning, which lets Spark split it.
-    key = F.array("unique_id")
-    too_many = counts.where(F.col("count") > max_gathered)
-    crowded = broadcast_if_small(too_many.select(key.alias("id")))
-    few, many = (paths.join(crowded, key == F.col("id"), how) for how in ("anti", "semi"))
-    gathered = _gathered_quantiles(few, quantiles)
+    too_many = _series_over(paths, max_gathered)
+    most_paths = too_many.agg(F.max("count")).first()[0]
+    if most_paths is None:
+        return _gathered_quantiles(spread(paths, "unique_id"), quantiles)
+    [few], [many] = _set_apart(too_many, paths)
+    gathered = _gathered_quantiles(spread(few, "unique_id"), quantiles)
     return gathered.unionByName(_bracketed_quantiles(many, quantiles, most_paths))
 
 
@@ -75,32 +82,77 @@ def quantile_loss(results: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def band_coverage(results: DataFrame, paths: DataFrame) -> DataFrame:
-    """Per series, how often the actual ``y`` lies inside the paths' 80% band."""
+    """Per series, how often the actual ``y`` lies inside the paths' 80% band.
+
+    A series is scored in the task that gathers its paths, which spares shuffling its bands. One
+    with too many paths or results for a single task is shared among tasks by hour.
+    """
+    too_large = _series_over(paths, MAX_GATHERED_PATHS).unionByName(
+        _series_over(results, MAX_GATHERED_RESULTS)
+    )
+    if too_large.isEmpty():
+        return _gathered_coverage(results, paths)
+    small, large = _set_apart(too_large, results, paths)
+    return _gathered_coverage(*small).unionByName(_coverage_by_hour(*large))
+
+
+def _gathered_coverage(results: DataFrame, paths: DataFrame) -> DataFrame:
+    """Computed right away, since Spark reads the join setting only when a plan runs."""
+    scored = _actuals_with_quantiles(results, paths, BAND, gather=True)
+    with joins_in_place(results.sparkSession):
+        return materialize(_coverage(scored))
+
+
+def _coverage_by_hour(results: DataFrame, paths: DataFrame) -> DataFrame:
+    return _coverage(_actuals_with_quantiles(results, paths, BAND))
+
+
+def _coverage(scored: DataFrame) -> DataFrame:
     y, low, high = F.col("y"), F.col("q10"), F.col("q90")
     below, above = low - y > BAND_TOLERANCE, y - high > BAND_TOLERANCE
-    return (
-        _actuals_with_quantiles(results, paths, BAND)
-        .groupBy("unique_id")
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.count_if(below).alias("n_below"),
-            F.count_if(above).alias("n_above"),
-            (F.count_if(~below & ~above) / F.count("*")).alias("coverage"),
-            F.avg(high - low).alias("mean_width"),
-        )
+    return scored.groupBy("unique_id").agg(
+        F.count("*").alias("n_scored"),
+        F.count_if(below).alias("n_below"),
+        F.count_if(above).alias("n_above"),
+        (F.count_if(~below & ~above) / F.count("*")).alias("coverage"),
+        F.avg(high - low).alias("mean_width"),
     )
 
 
+def _series_over(frame: DataFrame, rows: int) -> DataFrame:
+    return frame.groupBy("unique_id").count().where(F.col("count") > rows)
+
+
+def _set_apart(series: DataFrame, *frames: DataFrame) -> list[list[DataFrame]]:
+    """The ``frames`` without the rows of these ``series``, and the ``frames`` with only those."""
+    # Wrapped so that no later step relies on the join's partitioning, which lets Spark split it.
+    key = F.array("unique_id")
+    crowded = broadcast_if_small(series.select(key.alias("id")))
+    return [
+        [frame.join(crowded, key == F.col("id"), how) for frame in frames]
+        for how in ("anti", "semi")
+    ]
+
+
 def _actuals_with_quantiles(
-    results: DataFrame, paths: DataFrame, quantiles: Mapping[str, float]
+    results: DataFrame, paths: DataFrame, quantiles: Mapping[str, float], gather: bool = False
 ) -> DataFrame:
+    """``gather`` is for series that one task each can both pool and join."""
     actuals = results.where(is_finite(F.col("y"))).select(*KEY, "y")
-    return actuals.join(_join_side(paths, quantiles), KEY)
+    if not gather:
+        return actuals.join(_join_side(paths, quantiles), KEY)
+    # Spread as one frame, so that the number of tasks grows with either table.
+    both = paths.select(*SAMPLE_COLUMNS).unionByName(actuals, allowMissingColumns=True)
+    by_series = spread(both, "unique_id").where(F.col("sample_path").isNotNull())
+    # In this order a task has finished pooling before it takes memory to sort the actuals.
+    return _join_side(by_series, quantiles, is_gathered=True).join(actuals, KEY)
 
 
-def _join_side(paths: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+def _join_side(
+    paths: DataFrame, quantiles: Mapping[str, float], is_gathered: bool = False
+) -> DataFrame:
     """The quantiles grow with the series, and Spark underestimates them: never broadcast them."""
-    return pooled_quantiles(paths, quantiles).hint("merge")
+    return pooled_quantiles(paths, quantiles, is_gathered=is_gathered).hint("merge")
 
 
 def _timed_values(paths: DataFrame) -> DataFrame:
@@ -110,9 +162,9 @@ def _timed_values(paths: DataFrame) -> DataFrame:
 
 
 def _gathered_quantiles(paths: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    """Shuffle whole paths once by series; pooling and sorting then stay inside the task."""
+    """For paths partitioned by series, whose pooling and sorting stay inside the task."""
     return (
-        _timed_values(spread(paths, "unique_id"))
+        _timed_values(paths)
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list("value")).alias("pool"))
         .select(

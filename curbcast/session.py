@@ -17,6 +17,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_HEAVY_TASK = 4 * 2**20
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_BY_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -90,6 +91,20 @@ def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
         spark.conf.set(_OPEN_FILES, before)
 
 
+@contextmanager
+def joins_in_place(spark: SparkSession) -> Iterator[None]:
+    """A join run within the block leaves a side in place that is partitioned by some of its keys.
+
+    Otherwise Spark shuffles it again by all keys, in case of skew. The caller must rule that out.
+    """
+    before = spark.conf.get(_BY_ALL_JOIN_KEYS)
+    spark.conf.set(_BY_ALL_JOIN_KEYS, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BY_ALL_JOIN_KEYS, before)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few computed rows as a DataFrame, passed through Arrow so that no worker has to start."""
     schema = StructType.fromDDL(ddl)

@@ -1,5 +1,6 @@
 """Scores, sample quantiles and the published results."""
 
+import re
 from dataclasses import replace
 from functools import partial
 
@@ -17,7 +18,16 @@ from curbcast.sources.inputs import Inputs
 from curbcast.sources.results import FINAL_RESULTS
 from curbcast.sources.schemas import SAMPLE_COLUMNS, ddl
 from curbcast.study import DEFAULT_STUDY
-from tests.support import assert_matches_sql, assert_same_rows, hour, panel_of, rows, sql_rows
+from tests.support import (
+    PANEL,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_steps,
+    hour,
+    panel_of,
+    rows,
+    sql_rows,
+)
 
 QUANTILES = {"q10": 0.1, "zero_shot": 0.5, "q90": 0.9}
 
@@ -78,6 +88,59 @@ def test_quantiles_of_a_crowded_series_are_exact(spark, monkeypatch, broadcast_b
         assert values == pytest.approx(np.quantile(pool, [0.1, 0.5, 0.9]), rel=1e-14, abs=1e-12)
 
 
+class TestBandCoverage:
+    """Every series has the band from 1 to 9, and actuals below, inside and above it in turn."""
+
+    @staticmethod
+    def shuffles(spark, n_paths, n_actuals):
+        """Score a series of that size beside a small one; give each shuffle's keys and tasks."""
+        sizes = {"small": (2, 3), "other": (n_paths, n_actuals)}
+        paths, actuals = [], []
+        for name, (length, count) in sizes.items():
+            paths += [(name, hour(0), path) for path in [[0.0], [10.0], *[[None]] * (length - 2)]]
+            actuals += [(name, hour(1), 5.0 * (n % 3)) for n in range(count)]
+        frames = small_frame(spark, actuals, PANEL), small_frame(spark, paths, ddl(SAMPLE_COLUMNS))
+
+        def score():
+            assert_same_rows(
+                rows(samples.band_coverage(*frames)),
+                [(name, n, n // 3, n // 3, 1 / 3, 8.0) for name, (_, n) in sizes.items()],
+            )
+
+        steps = re.sub(r"#\d+", "", "\n".join(executed_steps(spark, score)))
+        found = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", steps)
+        return {(keys, int(tasks)) for keys, tasks in found}
+
+    def test_only_whole_series_are_shuffled(self, spark):
+        assert self.shuffles(spark, 2, 6) == {("unique_id", 4)}
+        assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+    @pytest.mark.parametrize(("n_paths", "n_actuals"), [(1001, 6), (2, 100_002), (1001, 100_002)])
+    def test_a_large_series_is_shared_among_tasks(self, spark, n_paths, n_actuals):
+        assert ("unique_id, ds", 4) in self.shuffles(spark, n_paths, n_actuals)
+
+    def test_tasks_grow_with_the_results_even_if_paths_are_few(self, spark, monkeypatch):
+        monkeypatch.setattr(session, "_BYTES_PER_HEAVY_TASK", 1000)
+        roomy = spark.newSession()
+        roomy.conf.set(session.SHUFFLE_PARTITIONS, 8)
+        assert self.shuffles(roomy, 2, 600) == {("unique_id", 8)}
+
+    def test_null_repeated_and_empty_rows(self, spark):
+        def coverage(actuals, paths):
+            results = small_frame(spark, actuals, PANEL)
+            return samples.band_coverage(results, small_frame(spark, paths, ddl(SAMPLE_COLUMNS)))
+
+        nan = float("nan")
+        values = [[0.0, nan], [10.0, None], [], None]
+        paths = [(name, hour(0), path) for name in ("a", None, "unseen") for path in values]
+        paths += [("a", None, [99.0])]
+        timed = [(hour(1), 10.0), (hour(1), 10.0), (hour(1), 5.0), (hour(1), nan), (hour(1), None)]
+        timed += [(hour(2), 5.0), (None, 5.0)]
+        actuals = [(name, *actual) for name in ("a", None, "unsampled") for actual in timed]
+        assert_same_rows(rows(coverage(actuals, paths)), [("a", 3, 0, 2, 1 / 3, 8.0)])
+        assert rows(coverage([], paths)) == rows(coverage(actuals, [])) == []
+
+
 def test_merging_into_the_published_file_again_replaces_the_column(spark, awkward_data, warehouse):
     publish.merge_model_forecasts(spark, awkward_data, warehouse.root)
     in_place = replace(DEFAULT_STUDY, results_file=warehouse.path(FINAL_RESULTS))
