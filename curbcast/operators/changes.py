panel_upsert: compare only the days that a delivery rewrote

Symptom: Reporting what a delivery changed read the whole stored panel twice, however few days the delivery covered.
Evidence: Storing 24 days and then merging one new week read 9,864,654 rows and shuffled 132 MB, with the untouched days joined to themselves.
Fix: Only rewritten days are read in both versions and joined; the other days are read once and bypass the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1003 -> 911 s, shuffle 3.27 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.87 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3867 -> 3939 s, shuffle 19.68 -> 17.82 GB, spill 2.49 -> 2.28 GB, read 20.44 -> 13.19 GB, longest task 42 -> 53 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 767 -> 771 s, shuffle 2.74 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 1.61 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,19 +12,31 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return kept.unionByName(changes)
 
 
-def with_outcome(before: DataFrame, after: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """``after`` with ``previous_<value>`` and an ``outcome``: inserted, updated or unchanged."""
-    previous = F.col(f"old.{value}")
-    outcome = (
-        F.when(previous.isNull(), "inserted")
-        .when(previous == F.col(f"new.{value}"), "unchanged")
-        .otherwise("updated")
-    )
-    return (
+def with_outcome(
+    before: DataFrame,
+    after: DataFrame,
+    key: Sequence[str],
+    value: str,
+    kept: DataFrame | None = None,
+) -> DataFrame:
+    """``after`` with ``previous_<value>`` and an ``outcome``: inserted, updated or unchanged.
+
+    Rows that both would hold can instead be given once, as ``kept``, which spares them the join.
+    """
+    previous = f"previous_{value}"
+    compared = (
         after.alias("new")
         .join(before.alias("old"), _same_key(key), "left")
-        .select("new.*", previous.alias(f"previous_{value}"), outcome.alias("outcome"))
+        .select("new.*", F.col(f"old.{value}").alias(previous))
+    )
+    if kept is not None:
+        compared = compared.unionByName(kept.withColumn(previous, F.col(value)))
+    outcome = (
+        F.when(F.col(previous).isNull(), "inserted")
+        .when(F.col(previous) == F.col(value), "unchanged")
+        .otherwise("updated")
     )
+    return compared.select("*", outcome.alias("outcome"))
 
 
 def _same_key(key: Sequence[str]) -> list[Column]:

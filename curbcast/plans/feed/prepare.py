@@ -152,13 +152,16 @@ def merge_reports(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = VersionedTable(warehouse.spark, warehouse.path("series_panel"), by_day("ds"))
     hours = panel.settle_reports(reports)
     table.create_if_missing(hours.schema)
-    before = table.read()
+    earlier = table.version()
     table.merge(
         hours,
         lambda stored, new: panel.settle_reports(stored.unionByName(new)),
         ready_to_store=True,
     )
-    return with_outcome(before, table.read(), KEY, "y")
+    days = table.rewritten_since(earlier)
+    other_days = table.partitions() - days
+    kept = table.read(other_days) if other_days else None
+    return with_outcome(table.read(days, as_of=earlier), table.read(days), KEY, "y", kept)
 
 
 def panel_upsert(

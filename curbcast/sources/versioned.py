@@ -81,9 +81,23 @@ class VersionedTable:
         """Each declared input, with the partitions whose current rows include it."""
         return {source: set(names) for source, names in self._current()["sources"].items()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows; with ``partitions``, only their files are listed and opened."""
-        version = self._current()
+    def version(self) -> Version:
+        """The current state, which stays readable after later updates."""
+        return self._current()
+
+    def rewritten_since(self, earlier: Version) -> set[str]:
+        """Partitions whose files are no longer those of an ``earlier`` version."""
+        folders = self._current()["folders"]
+        return {name for name in folders if folders[name] != earlier["folders"].get(name)}
+
+    def read(
+        self, partitions: Collection[str] | None = None, as_of: Version | None = None
+    ) -> DataFrame:
+        """The current rows, or those ``as_of`` a :meth:`version`.
+
+        With ``partitions``, only their files are listed and opened.
+        """
+        version = as_of or self._current()
         if version["schema"] is None:
             raise InputError(f"no table has been stored at {self.path}")
         return self._scan(version, version["folders"] if partitions is None else partitions)

@@ -113,6 +113,12 @@ def executed_steps(spark: SparkSession, action: Callable[[], object]) -> list[st
     return [step.desc() for graph in graphs for step in as_list(graph.allNodes())]
 
 
+def scanned_files(frame: DataFrame) -> list[str]:
+    """The files behind ``frame``, each as often as its plan scans it."""
+    scans = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [file for n in range(scans.size()) for file in scans.apply(n).relation().inputFiles()]
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | int | list)]
     numbers = [float(f"{value:.7g}") for value in row if isinstance(value, float | int)]

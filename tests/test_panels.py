@@ -19,6 +19,7 @@ from tests.support import (
     hour,
     panel_of,
     rows,
+    scanned_files,
     sql_rows,
 )
 
@@ -106,6 +107,27 @@ def test_a_first_delivery_is_stored_in_one_pass(spark, warehouse):
     assert_same_rows(rows(stored.read()), rows(reports))
 
 
+def test_days_without_new_reports_are_read_once(spark, warehouse):
+    def deliver(*reports):
+        return prepare.merge_reports(small_frame(spark, reports, PANEL), warehouse)
+
+    deliver(("a", hour(0), 1.0), ("a", hour(24), 2.0), ("b", hour(24), 3.0))
+    result = deliver(("a", hour(24), 4.0), ("a", hour(48), 5.0))
+    # A later merge must not show in the result of an earlier one.
+    deliver(("a", hour(0), 9.0), ("a", hour(24), 9.0))
+    files = scanned_files(result)
+    assert len(files) == len(set(files)) == 4
+    assert_same_rows(
+        rows(result),
+        [
+            ("a", hour(0), 1.0, 1.0, "unchanged"),
+            ("a", hour(24), 4.0, 2.0, "updated"),
+            ("b", hour(24), 3.0, 3.0, "unchanged"),
+            ("a", hour(48), 5.0, None, "inserted"),
+        ],
+    )
+
+
 def test_panel_merge_takes_empty_repeated_and_null_reports(spark, warehouse):
     def deliver(*reports):
         return rows(prepare.merge_reports(small_frame(spark, reports, PANEL), warehouse))
